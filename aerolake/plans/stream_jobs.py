@@ -93,3 +93,30 @@ def late_poll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_service").isNull()).cast("bigint").alias("undated_polls"),
         F.max("_late").cast("int").alias("max_lateness_days"),
     )
+
+
+def incremental_warehouse_refresh(
+    spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "warehouse", buckets: int = 64
+) -> DataFrame:
+    """Publish the files-only curated star, stream the polls into Silver, then refresh the
+    published star in place of a rebuild: existing ids are kept, new ones appended."""
+    from aerolake.operators import incremental, stars
+    from aerolake.plans.star_jobs import publish_tables
+
+    work = work or scratch_path(spark, "warehouse-refresh")
+    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store.initialize(raw_records(spark, tables_dir), FILE_RANK)
+    before = store.silver(with_key=True).checkpoint(eager=True)
+    placed = stars.place_silver(before)
+    old_built = stars.curated_dims(before)
+    old = {**old_built, "fact_flights": stars.curated_fact(placed, old_built)}
+    publish_tables(spark, old, database, f"{work}/warehouse")
+    old_keys = placed.select(F.col(stars.POSITION).alias("flight_id"), *incremental.KEY_COLS)
+
+    pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
+    after = store.silver(with_key=True).checkpoint(eager=True)
+    old_dims = {name: spark.table(f"{database}.{name}") for name in incremental.DIM_IDS}
+    refreshed = incremental.refresh_curated_star(old_dims, old_keys.checkpoint(eager=True), after)
+    refreshed = {k: v.checkpoint(eager=True) for k, v in refreshed.items()}
+    publish_tables(spark, refreshed, database)
+    return incremental.fact_values({k: spark.table(f"{database}.{k}") for k in refreshed})

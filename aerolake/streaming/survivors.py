@@ -107,6 +107,14 @@ class SurvivorStore:
         self._write(merged)
         return touched
 
-    def silver(self, buckets: list[int] | None = None) -> DataFrame:
-        """The stored survivors cleaned and typed like Silver, with their source ids."""
-        return clean_fields(self.read(buckets)).select("src_file", "src_pos", "poll_id", *SILVER_COLUMNS[2:], "_bucket")
+    def silver(self, buckets: list[int] | None = None, with_key: bool = False) -> DataFrame:
+        """The stored survivors cleaned and typed like Silver, with their source ids.
+
+        `with_key` keeps the raw event key as `_k_<field>` columns, the identity of a
+        flight across refreshes.
+        """
+        rows = self.read(buckets)
+        keys = [F.col(k).alias(f"_k_{k}") for k in BUSINESS_KEY] if with_key else []
+        rows = rows.select("*", *keys)
+        cols = ["src_file", "src_pos", "poll_id", *SILVER_COLUMNS[2:], "_bucket"] + [f"_k_{k}" for k in BUSINESS_KEY if with_key]
+        return clean_fields(rows).select(*cols)

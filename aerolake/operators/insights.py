@@ -19,7 +19,8 @@ from aerolake.operators.ids import bounded_broadcast
 from aerolake.operators.reports import _fixed_domain, kpi_summary
 from aerolake.schemas import ANALYSED_AIRPORTS
 
-_ROWS = F.count(F.lit(1)).cast("bigint")
+def _rows() -> Column:
+    return F.count(F.lit(1)).cast("bigint")
 
 
 def _cancellations() -> Column:
@@ -33,7 +34,7 @@ def traffic_growth(af: DataFrame) -> DataFrame:
     (`sequence` over the per-airport bounds), so the window below sees one row per
     month, not per flight.
     """
-    counts = af.groupBy("departure_airport", "month").agg(_ROWS.alias("departures"))
+    counts = af.groupBy("departure_airport", "month").agg(_rows().alias("departures"))
     bounds = counts.groupBy("departure_airport").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
     spine = bounds.select(
         "departure_airport",
@@ -84,14 +85,14 @@ def cancellations_over_time(af: DataFrame, grain: str = "month") -> DataFrame:
     if grain not in _GRAIN_FORMATS:
         raise ValueError("grain must be day, month or year")
     agg = af.groupBy(period_of(F.col("flight_date_clean"), grain).alias("period")).agg(
-        _ROWS.alias("flights"), _cancellations().alias("cancellations")
+        _rows().alias("flights"), _cancellations().alias("cancellations")
     )
     return agg.withColumn("cancellation_rate_pct", percent(F.col("cancellations"), F.col("flights")))
 
 
 def weekday_vs_weekend(af: DataFrame) -> DataFrame:
     """Departures, observed days and departures per day for weekdays and weekends."""
-    per_day = af.groupBy("flight_date_clean").agg(_ROWS.alias("_n"))
+    per_day = af.groupBy("flight_date_clean").agg(_rows().alias("_n"))
     per_day = per_day.withColumn("day_type", F.when(is_weekend(F.col("flight_date_clean")), "weekend").otherwise("weekday"))
     out = _fixed_domain(
         per_day,
@@ -115,7 +116,7 @@ def cancellation_extremes(af: DataFrame, min_flights: int = 2000, n: int = 5) ->
 
     def members(col: str, scope: str) -> DataFrame:
         return af.groupBy(F.col(col).alias("member")).agg(
-            _ROWS.alias("flights"), _cancellations().alias("cancellations")
+            _rows().alias("flights"), _cancellations().alias("cancellations")
         ).withColumn("scope", F.lit(scope))
 
     pool = members("airline", "airline").where(F.col("flights") >= F.lit(min_flights)).unionByName(
@@ -142,7 +143,7 @@ def cancellation_extremes(af: DataFrame, min_flights: int = 2000, n: int = 5) ->
 def aircraft_activity(af: DataFrame) -> DataFrame:
     """Departures and active days per airline, airport and aircraft registration."""
     keys = ["airline", "departure_airport", "aircraft_registration"]
-    per_day = af.groupBy(*keys, "flight_date_clean").agg(_ROWS.alias("_n"))
+    per_day = af.groupBy(*keys, "flight_date_clean").agg(_rows().alias("_n"))
     return per_day.groupBy(*keys).agg(
         F.sum("_n").cast("bigint").alias("departures"), F.count(F.lit(1)).cast("bigint").alias("days")
     )
@@ -183,7 +184,7 @@ def traffic_concentration(silver: DataFrame, airports_ref: DataFrame, airports:
 def traffic_share(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Each analysed airport's departures and percentage share of all frame rows."""
     out = _fixed_domain(af, "departure_airport", airports, {"departures": lambda hit: F.count_if(hit).cast("bigint")})
-    total = af.select(_ROWS).scalar()
+    total = af.select(_rows()).scalar()
     return out.select(
         F.col("label").alias("departure_airport"),
         "departures",
@@ -213,7 +214,7 @@ def arrivals_vs_departures(silver: DataFrame, airports: Sequence[str] = ANALYSED
 
 
 def _top_airline(af: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per = af.groupBy(*keys, "airline").agg(_ROWS.alias("_n"))
+    per = af.groupBy(*keys, "airline").agg(_rows().alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col("airline").asc())
     return per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*keys, F.col("airline").alias("top_airline"))
 
@@ -221,7 +222,7 @@ def _top_airline(af: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_airport_scorecard(af: DataFrame, silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Per airport and month: volume, cancellations, delay, arrivals, share and leading airline."""
     base = af.groupBy("departure_airport", "month").agg(
-        _ROWS.alias("departures"),
+        _rows().alias("departures"),
         _cancellations().alias("cancellations"),
         F.avg("departure_delay_min_clean").alias("avg_departure_delay_min"),
     )
@@ -249,7 +250,7 @@ def monthly_airport_scorecard(af: DataFrame, silver: DataFrame, airports: Sequen
 def airline_monthly_trend(af: DataFrame) -> DataFrame:
     """Per airline and month: departures, cancellation rate, mean delay and rank that month."""
     agg = af.groupBy("airline", "month").agg(
-        _ROWS.alias("departures"),
+        _rows().alias("departures"),
         _cancellations().alias("_c"),
         F.avg("departure_delay_min_clean").alias("avg_departure_delay_min"),
     )
@@ -274,7 +275,7 @@ def route_delay_profile(silver: DataFrame, airports: Sequence[str] = ANALYSED_AI
         "arr_delay",
     ).where(F.col("departure_airport").isin(list(airports)))
     return routes.groupBy("departure_airport", "arrival_airport").agg(
-        _ROWS.alias("flights"),
+        _rows().alias("flights"),
         F.count_if(F.col("_c")).cast("bigint").alias("cancellations"),
         F.avg("dep_delay").cast("double").alias("avg_dep_delay"),
         F.avg("arr_delay").cast("double").alias("avg_arr_delay"),
@@ -283,7 +284,7 @@ def route_delay_profile(silver: DataFrame, airports: Sequence[str] = ANALYSED_AI
 
 def airline_airport_pivot(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Departures per airline with one column per analysed airport and their total."""
-    wide = af.groupBy("airline").pivot("departure_airport", list(airports)).agg(_ROWS)
+    wide = af.groupBy("airline").pivot("departure_airport", list(airports)).agg(_rows())
     cols = [F.coalesce(F.col(a), F.lit(0)).cast("bigint").alias(a.lower()) for a in airports]
     out = wide.select("airline", *cols)
     total = sum((F.col(a.lower()) for a in airports), F.lit(0))
@@ -292,7 +293,7 @@ def airline_airport_pivot(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRP
 
 def traffic_rollup(af: DataFrame) -> DataFrame:
     """Departures and cancellations by airport and month with all subtotals (a cube)."""
-    return af.cube("departure_airport", "month").agg(_ROWS.alias("departures"), _cancellations().alias("cancellations"))
+    return af.cube("departure_airport", "month").agg(_rows().alias("departures"), _cancellations().alias("cancellations"))
 
 
 def aircraft_coverage_by_airline(silver: DataFrame, registry: DataFrame) -> DataFrame:
@@ -306,7 +307,7 @@ def aircraft_coverage_by_airline(silver: DataFrame, registry: DataFrame) -> Data
     known = F.coalesce(F.col("_known"), F.lit(False))
     mismatch = known & (F.col("airline_iata").isNull() | (F.col("_operator") != F.col("airline_iata")))
     return joined.groupBy("airline_iata").agg(
-        _ROWS.alias("flights"),
+        _rows().alias("flights"),
         F.count("aircraft_registration").cast("bigint").alias("with_registration"),
         F.count_if(known).cast("bigint").alias("in_registry"),
         F.count_if(F.coalesce(mismatch, F.lit(False))).cast("bigint").alias("operator_mismatch"),
@@ -316,7 +317,7 @@ def aircraft_coverage_by_airline(silver: DataFrame, registry: DataFrame) -> Data
 def quality_profile(silver: DataFrame, outlier_minutes: int = 1440) -> DataFrame:
     """Per month: rows, arrival-delay outliers, missing-aircraft share and day coverage."""
     per_day = silver.where(F.col("flight_date").isNotNull()).groupBy("flight_date").agg(
-        _ROWS.alias("_n"),
+        _rows().alias("_n"),
         F.count_if(F.col("arr_delay") > F.lit(outlier_minutes)).alias("_out"),
         F.count_if(F.col("aircraft_registration").isNull()).alias("_miss"),
     )
@@ -348,7 +349,7 @@ def arrival_delay_percentiles(silver: DataFrame, airports: Sequence[str] = ANALY
         F.col("departure_airport").isin(list(airports))
     )
     agg = rows.groupBy("departure_airport").agg(
-        _ROWS.alias("rows"),
+        _rows().alias("rows"),
         F.percentile_approx("arr_delay", [0.5, 0.9, 0.99], accuracy).alias("_p"),
     )
     return agg.select(
@@ -393,13 +394,13 @@ def traffic_by_period(af: DataFrame, grain: str = "month", by: str = "airport")
     """Departures and cancellations per period and airport (or airline)."""
     member = {"airport": "departure_airport", "airline": "airline"}[by]
     return af.groupBy(period_of(F.col("flight_date_clean"), grain).alias("period"), F.col(member).alias("member")).agg(
-        _ROWS.alias("departures"), _cancellations().alias("cancellations")
+        _rows().alias("departures"), _cancellations().alias("cancellations")
     )
 
 
 def peak_periods(af: DataFrame, n: int = 5) -> DataFrame:
     """Busiest days of each airport; ties share a rank and the next rank skips."""
-    per_day = af.groupBy("departure_airport", "flight_date_clean").agg(_ROWS.alias("departures"))
+    per_day = af.groupBy("departure_airport", "flight_date_clean").agg(_rows().alias("departures"))
     w = Window.partitionBy("departure_airport").orderBy(F.col("departures").desc())
     ranked = per_day.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= F.lit(n))
     return ranked.select(
@@ -410,7 +411,7 @@ def peak_periods(af: DataFrame, n: int = 5) -> DataFrame:
 def airline_airport_scorecard(af: DataFrame) -> DataFrame:
     """Per airport and airline: departures, cancellations, rate and mean delay."""
     agg = af.groupBy("departure_airport", "airline").agg(
-        _ROWS.alias("departures"),
+        _rows().alias("departures"),
         _cancellations().alias("cancellations"),
         F.avg("departure_delay_min_clean").cast("double").alias("avg_departure_delay_min"),
     )
@@ -426,7 +427,7 @@ def airline_airport_scorecard(af: DataFrame) -> DataFrame:
 
 def busiest_airlines_per_airport(af: DataFrame, n: int = 5) -> DataFrame:
     """Top `n` airlines by departures within each airport, ties by name."""
-    agg = af.groupBy("departure_airport", "airline").agg(_ROWS.alias("departures"))
+    agg = af.groupBy("departure_airport", "airline").agg(_rows().alias("departures"))
     w = Window.partitionBy("departure_airport").orderBy(F.col("departures").desc(), F.col("airline").asc())
     ranked = agg.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= F.lit(n))
     return ranked.select("departure_airport", "position", "airline", "departures")

@@ -52,10 +52,8 @@ def number_members(members: DataFrame, order: Sequence[Column | str], id_col: st
 def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast a lookup table only when its measured size allows it.
 
-    The table is checkpointed (it is read by several joins anyway) and counted; a
-    table above `max_rows` is returned unhinted so the join falls back to a
-    shuffled sort-merge join instead of overloading executors.
+    The table is counted (callers pass stored tables or checkpointed dimensions, so
+    this is cheap); a table above `max_rows` is returned unhinted so the join falls
+    back to a shuffled sort-merge join instead of overloading executors.
     """
-    work_dir(dim.sparkSession)
-    stored = dim.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

@@ -6,10 +6,11 @@ objects.  Anything else is rejected whole and goes to quarantine.
 
 Spark's JSON reader stops at the end of the first value and ignores what follows,
 so on its own it would accept JSON Lines, trailing junk or a stray ']'.  The
-document is therefore wrapped as `[<text>,"<end marker>"]` and parsed as an array
-of strings: only a text that is exactly one JSON value yields two elements whose
-second is the marker.  A second parse with the record schema rejects top-level
-scalars and arrays holding anything but objects.  Both parses run in the JVM.
+document is therefore also read wrapped as `[<text>,"<end marker>"]`: only a text
+that is exactly one JSON value makes an array of two elements whose second is the
+marker.  The strict parse with the record schema rejects malformed values,
+top-level scalars and arrays holding anything but objects.  All of it runs in the
+JVM.
 """
 
 from __future__ import annotations
@@ -38,6 +39,21 @@ _END_ESCAPED = "\\u0000aerolake-end"
 _END_VALUE = "\u0000aerolake-end"
 
 
+def spread_for_parsing(objects: DataFrame) -> DataFrame:
+    """Spread objects over all cores when the scan gives fewer splits than there are cores.
+
+    Parsing is CPU-bound; a table stored as one small file would otherwise be parsed
+    by a single task.  A large input already has many more splits than cores and is
+    left as it is, so no shuffle is added at scale.
+    """
+    if objects.isStreaming:
+        return objects
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores)
+
+
 def _text(content: Column) -> Column:
     return content.cast("string")
 
@@ -46,27 +62,29 @@ def parse_objects(objects: DataFrame, name_col: str = "name", content_col: str =
     """Add `accepted` (BOOLEAN) and `_records` (array of raw record structs) to JSON objects.
 
     Only objects whose name ends in '.json' are returned; the rest are not flight files.
+    The framing check only scans tokens (`json_array_length`, `get_json_object`), so
+    the document is materialised once, by the strict record parse.  That parse also
+    enforces strictness (quotes, numbers, control characters) on the document; the
+    framing check adds that nothing follows it.
     """
     text = _text(F.col(content_col))
-    framed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',"{_END_ESCAPED}"]')), T.ArrayType(T.StringType()), STRICT_JSON
-    )
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_ESCAPED}"]'))
     records = F.from_json(text, T.ArrayType(RAW_RECORD_SCHEMA), STRICT_JSON)
-    parsed = objects.where(F.col(name_col).endswith(".json")).select(
-        "*",
-        F.is_valid_utf8(F.col(content_col)).alias("_utf8"),
-        framed.alias("_framed"),
-        records.alias("_records"),
+    one_document = (
+        F.is_valid_utf8(F.col(content_col))
+        & F.coalesce(F.json_array_length(framed) == 2, F.lit(False))
+        & F.coalesce(F.get_json_object(framed, "$[1]") == F.lit(_END_VALUE), F.lit(False))
+        & ~F.coalesce(text.contains(_END_ESCAPED), F.lit(False))
+    )
+    parsed = spread_for_parsing(objects.where(F.col(name_col).endswith(".json"))).select(
+        "*", one_document.alias("_one_document"), records.alias("_records")
     )
     accepted = (
-        F.col("_utf8")
-        & F.coalesce(F.size("_framed") == 2, F.lit(False))
-        & F.coalesce(F.element_at("_framed", 2) == F.lit(_END_VALUE), F.lit(False))
-        & ~F.coalesce(text.contains(_END_ESCAPED), F.lit(False))
+        F.col("_one_document")
         & F.col("_records").isNotNull()
         & ~F.coalesce(F.exists("_records", lambda r: r.isNull()), F.lit(False))
     )
-    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop("_utf8", "_framed")
+    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop("_one_document")
 
 
 def malformed_objects(files: DataFrame) -> DataFrame:
@@ -80,8 +98,11 @@ def records_of(parsed: DataFrame, name_col: str = "name") -> DataFrame:
     An array gives a record per element (positions from 0); an object gives one
     record at position 0.  Absent keys and null parents give nulls.
     """
-    exploded = parsed.where(F.col("accepted")).select(
-        F.col(name_col).alias("src_file"), F.posexplode("_records").alias("src_pos", "_rec")
+    # Acceptance gates the generator's input instead of a filter, so the optimizer
+    # cannot push a predicate below the parse and evaluate `from_json` twice.
+    exploded = parsed.select(
+        F.col(name_col).alias("src_file"),
+        F.posexplode(F.when(F.col("accepted"), F.col("_records"))).alias("src_pos", "_rec"),
     )
     return exploded.select(
         "src_file",

@@ -171,8 +171,14 @@ CURATED_TABLES = ["dim_date", "dim_airline", "dim_aircraft", "dim_airport", "fac
 
 def curated_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The curated star: four dimensions and the flight fact (dimensions checkpointed)."""
-    dims = curated_dims(silver)
-    return {**dims, "fact_flights": curated_fact(place_silver(silver), dims)}
+    return curated_star_from_placed(place_silver(silver))
+
+
+def curated_star_from_placed(placed: DataFrame) -> dict[str, DataFrame]:
+    """The curated star from Silver already placed in Silver order (and checkpointed):
+    dimensions and fact all read that one stored copy."""
+    dims = curated_dims(placed)
+    return {**dims, "fact_flights": curated_fact(placed, dims)}
 
 
 def curated_dims(silver: DataFrame) -> dict[str, DataFrame]:
@@ -238,9 +244,12 @@ def gold_dim_aircraft(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Silver rows looked up by single attributes; a multi-member value multiplies the row."""
-    f = _lookup(silver, dims["gold_dim_date"], [("flight_date", "flight_date")], "date_id", "date_id", False)
+def gold_fact(placed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Silver rows looked up by single attributes; a multi-member value multiplies the row.
+
+    `placed` is Silver with its place in Silver order, which leads the fact's order.
+    """
+    f = _lookup(placed, dims["gold_dim_date"], [("flight_date", "flight_date")], "date_id", "date_id", False)
     f = _lookup(f, dims["gold_dim_airline"], [("airline_name", "airline_name")], "airline_id", "airline_id", False)
     f = _lookup(
         f, dims["gold_dim_aircraft"], [("aircraft_registration", "aircraft_registration")], "aircraft_id", "aircraft_id", False
@@ -249,7 +258,7 @@ def gold_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     f = _lookup(f, dims["gold_dim_airport"], [("arr_iata", "iata_code")], "airport_id", "arrival_airport_id", False)
     numbered = number_rows(
         f,
-        silver_order() + [F.col(c).asc() for c in ("airline_id", "aircraft_id", "departure_airport_id", "arrival_airport_id")],
+        [F.col(POSITION).asc()] + [F.col(c).asc() for c in ("airline_id", "aircraft_id", "departure_airport_id", "arrival_airport_id")],
         "flight_id",
     )
     return numbered.select(
@@ -286,8 +295,13 @@ def gold_dims(silver: DataFrame) -> dict[str, DataFrame]:
 
 def gold_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The gold star: four dimensions and the (possibly fanned-out) flight fact."""
-    dims = gold_dims(silver)
-    return {**dims, "gold_fact_flights": gold_fact(silver, dims)}
+    return gold_star_from_placed(place_silver(silver))
+
+
+def gold_star_from_placed(placed: DataFrame) -> dict[str, DataFrame]:
+    """The gold star from Silver already placed in Silver order (and checkpointed)."""
+    dims = gold_dims(placed)
+    return {**dims, "gold_fact_flights": gold_fact(placed, dims)}
 
 
 def gold_fanout(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

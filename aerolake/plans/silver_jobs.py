@@ -192,19 +192,17 @@ def produce_reports(
 
 
 def write_reports(af: DataFrame, output_dir: str, min_flights: int = 2000) -> DataFrame:
-    """Write one table per series (one per chart) plus the KPI row; return them stacked."""
+    """Write every series (one folder per chart, `report=<name>`) and the KPI row as CSV.
+
+    The series are stacked and written in one job, partitioned by report, so each
+    chart still gets its own output; the stacked table is returned from what was written.
+    """
     spark = af.sparkSession
-    series = reports.report_series(af, min_flights)
-    for name, df in series.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-    reports.kpi_summary(af).coalesce(1).write.mode("overwrite").option("header", "true").csv(
-        f"{output_dir.rstrip('/')}/kpi_summary_csv"
-    )
-    parts = [spark.read.parquet(f"{output_dir.rstrip('/')}/{name}") for name in series]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    root = output_dir.rstrip("/")
+    stacked = reports.produce_reports(af, min_flights)
+    stacked.coalesce(1).write.mode("overwrite").partitionBy("report").parquet(f"{root}/series")
+    reports.kpi_summary(af).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{root}/kpi_summary_csv")
+    return spark.read.parquet(f"{root}/series").select("report", "label", "position", "value")
 
 
 # Analyses ----------------------------------------------------------------------------

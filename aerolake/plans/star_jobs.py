@@ -61,7 +61,7 @@ def gold_fact_flights(spark, tables_dir):
 
 
 def gold_fanout_report(spark, tables_dir):
-    s = silver(spark, tables_dir)
+    s = silver(spark, tables_dir).checkpoint(eager=True)
     return stars.gold_fanout(s, stars.gold_dims(s))
 
 
@@ -83,9 +83,9 @@ def enrich_aircraft_dimension(spark, tables_dir):
 
 def star_constraint_check(spark, tables_dir):
     """Declared-key violations of both stars, built once from one Silver checkpoint."""
-    s = silver(spark, tables_dir).checkpoint(eager=True)
-    curated = stars.curated_star(s)
-    gold = stars.gold_star(s)
+    placed = stars.place_silver(silver(spark, tables_dir))
+    curated = stars.curated_star_from_placed(placed)
+    gold = stars.gold_star_from_placed(placed)
     return quality.star_constraints("curated", curated).unionByName(quality.star_constraints("gold", gold))
 
 
@@ -109,9 +109,9 @@ def build_curated_star(spark: SparkSession, tables_dir: str, output_dir: str | N
     A fact whose row count differs from Silver's is logged as a warning, not an error.
     """
     output_dir = output_dir or scratch_path(spark, "curated")
-    s = silver(spark, tables_dir).checkpoint(eager=True)
-    counts = write_tables(stars.curated_star(s), output_dir)
-    silver_rows = s.count()
+    placed = stars.place_silver(silver(spark, tables_dir))
+    counts = write_tables(stars.curated_star_from_placed(placed), output_dir)
+    silver_rows = placed.count()
     fact_rows = counts.where(F.col("table_name") == "fact_flights").first()["row_count"]
     if fact_rows != silver_rows:
         log.warning("curated fact has %d rows but Silver has %d", fact_rows, silver_rows)
@@ -124,8 +124,8 @@ def build_gold_layer(spark: SparkSession, tables_dir: str, output_dir: str | Non
     from aerolake.operators import marts
 
     output_dir = output_dir or scratch_path(spark, "gold")
-    s = silver(spark, tables_dir).checkpoint(eager=True)
-    tables = stars.gold_star(s)
+    s = stars.place_silver(silver(spark, tables_dir))
+    tables = stars.gold_star_from_placed(s)
     tables.update(
         {
             "kpi_by_airport": marts.kpi_by_airport(s),
@@ -151,8 +151,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
 def publish_warehouse(spark: SparkSession, tables_dir: str, database: str = "warehouse", location: str | None = None) -> DataFrame:
     """Build the curated star and publish every table of it to the warehouse database."""
     location = location or scratch_path(spark, "warehouse")
-    s = silver(spark, tables_dir).checkpoint(eager=True)
-    return publish_tables(spark, stars.curated_star(s), database, location)
+    return publish_tables(spark, stars.curated_star(silver(spark, tables_dir)), database, location)
 
 
 # Star resolution and reports from a star ---------------------------------------------------
@@ -232,8 +231,7 @@ def reports_from_curated_star(spark: SparkSession, tables_dir: str, database: st
 
 def reports_from_gold_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report table from the gold star; every fact row counts, fan-out copies included."""
-    s = silver(spark, tables_dir).checkpoint(eager=True)
-    g = stars.gold_star(s)
+    g = stars.gold_star(silver(spark, tables_dir))
     wide = denormalize_star(
         g["gold_fact_flights"],
         g["gold_dim_airport"].withColumnRenamed("iata_code", "iata"),

@@ -17,6 +17,11 @@ from aerolake.streaming.sources import stream_table
 from aerolake.streaming.survivors import FILE_RANK, SurvivorStore
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Store buckets follow the session's shuffle parallelism (`spark.sql.shuffle.partitions`)."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def poll_feed_records(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The raw poll table: one row per distinct poll, appended by the poll stream."""
     work = work or scratch_path(spark, "poll-feed")
@@ -24,44 +29,44 @@ def poll_feed_records(spark: SparkSession, tables_dir: str, work: str | None = N
     return spark.read.parquet(f"{work}/table").select("poll_id", "polled_at", *RAW_FIELDS)
 
 
-def poll_stream_latest_state(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int = 64) -> DataFrame:
+def poll_stream_latest_state(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Current cleaned state of every polled flight, from the poll feed alone."""
     work = work or scratch_path(spark, "poll-state")
-    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
     store.initialize()
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     return store.silver().select("poll_id", *SILVER_COLUMNS[2:])
 
 
-def refresh_from_poll_stream(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int = 64) -> DataFrame:
+def refresh_from_poll_stream(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Silver built from the landed files, kept current by upserting the poll stream."""
     work = work or scratch_path(spark, "silver-refresh")
-    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     return store.silver().drop("_bucket")
 
 
-def live_kpi_by_airport(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int = 64) -> DataFrame:
+def live_kpi_by_airport(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """The airport mart kept current while polls stream in on top of the file-built Silver."""
     work = work or scratch_path(spark, "live-kpi")
-    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
     mart = pj.BucketedMart(spark, f"{work}/mart", ["dep_iata"], pj.airport_mart_partials)
-    mart.refresh(store, list(range(buckets)))
+    mart.refresh(store, list(range(store.buckets)))
     pj.upsert_polls(
         stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: mart.refresh(store, t)
     )
     return pj.airport_mart_from_partials(mart.read())
 
 
-def live_airport_board(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int = 64) -> DataFrame:
+def live_airport_board(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Per analysed airport and service day, counts from the poll feed's current state."""
     work = work or scratch_path(spark, "live-board")
-    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
     store.initialize()
     board = pj.BucketedMart(spark, f"{work}/board", ["departure_airport", "flight_date"], pj.board_partials)
-    board.refresh(store, list(range(buckets)))
+    board.refresh(store, list(range(store.buckets)))
     pj.upsert_polls(
         stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: board.refresh(store, t)
     )
@@ -96,7 +101,7 @@ def late_poll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_warehouse_refresh(
-    spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "warehouse", buckets: int = 64
+    spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "warehouse", buckets: int | None = None
 ) -> DataFrame:
     """Publish the files-only curated star, stream the polls into Silver, then refresh the
     published star in place of a rebuild: existing ids are kept, new ones appended."""
@@ -104,12 +109,11 @@ def incremental_warehouse_refresh(
     from aerolake.plans.star_jobs import publish_tables
 
     work = work or scratch_path(spark, "warehouse-refresh")
-    store = SurvivorStore(spark, f"{work}/state", buckets)
+    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
-    before = store.silver(with_key=True).checkpoint(eager=True)
+    before = store.silver(with_key=True)
     placed = stars.place_silver(before)
-    old_built = stars.curated_dims(before)
-    old = {**old_built, "fact_flights": stars.curated_fact(placed, old_built)}
+    old = stars.curated_star_from_placed(placed)
     publish_tables(spark, old, database, f"{work}/warehouse")
     old_keys = placed.select(F.col(stars.POSITION).alias("flight_id"), *incremental.KEY_COLS)
 

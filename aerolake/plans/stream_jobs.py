@@ -84,20 +84,9 @@ def file_stream_ingest(spark: SparkSession, tables_dir: str, work: str | None =
 
 def late_poll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late the feed delivers polls relative to the service date, per month of delivery."""
-    polls = read_table(spark, tables_dir, "flight_polls").select("poll_id", "polled_at", "flight_date")
-    distinct = polls.dropDuplicates(["poll_id"])
-    service = F.try_to_date(strip_ws(F.col("flight_date")), "yyyy-MM-dd")
-    rows = distinct.select(
-        year_month(F.col("polled_at")).alias("polled_month"),
-        service.alias("_service"),
-        F.datediff(F.to_date("polled_at"), service).alias("_late"),
-    )
-    return rows.groupBy("polled_month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("polls"),
-        F.count_if(F.col("_late") >= 2).cast("bigint").alias("late_polls"),
-        F.count_if(F.col("_service").isNull()).cast("bigint").alias("undated_polls"),
-        F.max("_late").cast("int").alias("max_lateness_days"),
-    )
+    from aerolake.sources.polls import late_poll_profile as profile
+
+    return profile(read_table(spark, tables_dir, "flight_polls"))
 
 
 def incremental_warehouse_refresh(

@@ -131,3 +131,59 @@ def verify_landing(listing: DataFrame, landed: DataFrame, src_prefix: str = "inc
         .otherwise("partial")
     )
     return j.select("name", F.coalesce("dest_name", "_dest").alias("dest_name"), state.alias("state"))
+
+
+# Reference SQL (DuckDB dialect) over the stored listings, for testing the jobs above
+# with the default prefixes 'incoming' and 'raw/'.
+
+_PLAN_CTE = """plan AS (
+    SELECT name,
+           'raw/' || CASE WHEN starts_with(name, 'incoming') THEN ltrim(substr(name, 9), '/') ELSE name END AS dest_name,
+           size
+    FROM flight_files
+    WHERE NOT ends_with(name, '/')
+)"""
+
+OBJECT_MANIFEST_SQL = """
+SELECT name, size FROM flight_files WHERE NOT ends_with(name, '/')
+"""
+
+INGEST_PLAN_SQL = f"""
+WITH {_PLAN_CTE}
+SELECT name, dest_name, CAST(size AS DOUBLE) / 1048576.0 AS size_mib FROM plan
+"""
+
+LANDING_OUTCOMES_SQL = f"""
+WITH {_PLAN_CTE}
+SELECT p.name, p.dest_name, p.size,
+       CASE WHEN EXISTS (SELECT 1 FROM landed_objects l WHERE l.name = p.dest_name) THEN 'skip-exists' ELSE 'ok' END AS status
+FROM plan p
+"""
+
+INGEST_OUTCOME_SUMMARY_SQL = f"""
+WITH outcomes AS ({LANDING_OUTCOMES_SQL}),
+     statuses(status) AS (VALUES ('ok'), ('skip-exists'), ('missing'), ('error'))
+SELECT s.status, CAST(count(o.status) AS BIGINT) AS n
+FROM statuses s LEFT JOIN outcomes o ON o.status = s.status
+GROUP BY s.status
+"""
+
+STORAGE_INVENTORY_SQL = """
+SELECT 'source' AS side, CAST(count(*) AS BIGINT) AS objects,
+       CAST(coalesce(sum(size), 0) AS DOUBLE) / 1048576.0 AS total_mib
+FROM flight_files WHERE NOT ends_with(name, '/')
+UNION ALL
+SELECT 'destination', CAST(count(*) AS BIGINT), CAST(coalesce(sum(size), 0) AS DOUBLE) / 1048576.0
+FROM landed_objects WHERE starts_with(name, 'raw/')
+"""
+
+VERIFY_LANDING_SQL = f"""
+WITH {_PLAN_CTE},
+     dst AS (SELECT name, size FROM landed_objects WHERE starts_with(name, 'raw/'))
+SELECT p.name, coalesce(p.dest_name, d.name) AS dest_name,
+       CASE WHEN p.name IS NULL THEN 'orphan'
+            WHEN d.name IS NULL THEN 'absent'
+            WHEN p.size = d.size THEN 'landed'
+            ELSE 'partial' END AS state
+FROM plan p FULL OUTER JOIN dst d ON p.dest_name = d.name
+"""

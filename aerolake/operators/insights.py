@@ -149,13 +149,31 @@ def aircraft_activity(af: DataFrame) -> DataFrame:
     )
 
 
-def traffic_concentration(silver: DataFrame, airports_ref: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
+def traffic_concentration(
+    silver: DataFrame,
+    airports_ref: DataFrame,
+    airports: Sequence[str] = ANALYSED_AIRPORTS,
+    airlines: Sequence[str] = (),
+    months: Sequence[str] = (),
+    seasons: Sequence[str] = (),
+) -> DataFrame:
     """Outbound and inbound flights between each analysed airport and every other airport.
 
+    Optional filters select the map's slice: airline names (stripped), months
+    ('yyyy-MM') and seasons of the flight date; an empty list means no filter.
     Each flight is read once and emitted in both roles (`inline`), then aggregated;
     the airport reference table (bounded) is broadcast after a size check.
     """
-    dated = silver.where(F.col("flight_date").isNotNull()).select(
+    from aerolake.functions.calendar import season
+
+    dated = silver.where(F.col("flight_date").isNotNull())
+    if airlines:
+        dated = dated.where(strip_ws(F.col("airline_name")).isin(list(airlines)))
+    if months:
+        dated = dated.where(year_month(F.col("flight_date")).isin(list(months)))
+    if seasons:
+        dated = dated.where(season(F.col("flight_date")).isin(list(seasons)))
+    dated = dated.select(
         upper_code(F.col("dep_iata")).alias("_dep"), upper_code(F.col("arr_iata")).alias("_arr")
     )
     roles = dated.select(
@@ -431,3 +449,43 @@ def busiest_airlines_per_airport(af: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("departure_airport").orderBy(F.col("departures").desc(), F.col("airline").asc())
     ranked = agg.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= F.lit(n))
     return ranked.select("departure_airport", "position", "airline", "departures")
+
+
+def on_time_performance(silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS, threshold_minutes: int = 15) -> DataFrame:
+    """Per analysed airport and airline: departed flights, on-time departures and the on-time share.
+
+    Airport and airline follow the analysis frame's rules (upper-cased stripped code,
+    stripped name or 'Unknown'); a flight has departed when it has an actual departure
+    time, and is on time when its departure delay is at most `threshold_minutes`.
+    """
+    rows = silver.where(F.col("flight_date").isNotNull()).select(
+        upper_code(F.col("dep_iata")).alias("departure_airport"),
+        F.coalesce(strip_ws(F.col("airline_name")), F.lit("Unknown")).alias("airline"),
+        F.col("dep_actual").isNotNull().alias("_departed"),
+        "dep_delay",
+    ).where(F.col("departure_airport").isin(list(airports)))
+    agg = rows.groupBy("departure_airport", "airline").agg(
+        _rows().alias("flights"),
+        F.count_if(F.col("_departed")).cast("bigint").alias("departed"),
+        F.count_if(F.col("_departed") & (F.col("dep_delay") <= F.lit(threshold_minutes))).cast("bigint").alias("on_time"),
+        F.avg(F.when(F.col("_departed"), F.col("dep_delay"))).cast("double").alias("avg_delay_departed"),
+    )
+    return agg.withColumn("on_time_pct", percent(F.col("on_time"), F.col("departed")))
+
+
+def aircraft_utilization(af: DataFrame) -> DataFrame:
+    """Per aircraft registration: flights, active days, flights per active day, airports and airlines.
+
+    Rows are first reduced to (registration, day, airport, airline) groups, so the
+    distinct counts run over few rows per aircraft.
+    """
+    per = af.where(F.col("aircraft_registration").isNotNull()).groupBy(
+        "aircraft_registration", "flight_date_clean", "departure_airport", "airline"
+    ).agg(_rows().alias("_n"))
+    agg = per.groupBy("aircraft_registration").agg(
+        F.sum("_n").cast("bigint").alias("flights"),
+        F.count_distinct("flight_date_clean").cast("bigint").alias("active_days"),
+        F.count_distinct("departure_airport").cast("bigint").alias("airports_served"),
+        F.count_distinct("airline").cast("bigint").alias("airlines"),
+    )
+    return agg.withColumn("flights_per_active_day", F.col("flights") / F.col("active_days"))

@@ -228,8 +228,8 @@ def aircraft_activity(spark, tables_dir):
     return insights.aircraft_activity(frame(spark, tables_dir))
 
 
-def traffic_concentration(spark, tables_dir):
-    return insights.traffic_concentration(silver(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+def traffic_concentration(spark, tables_dir, **slices):
+    return insights.traffic_concentration(silver(spark, tables_dir), read_table(spark, tables_dir, "airports"), **slices)
 
 
 def traffic_share(spark, tables_dir):
@@ -293,3 +293,11 @@ def busiest_airlines_per_airport(spark, tables_dir, n: int = 5):
 
 def arrivals_vs_departures(spark, tables_dir):
     return insights.arrivals_vs_departures(silver(spark, tables_dir))
+
+
+def on_time_performance(spark, tables_dir, threshold_minutes: int = 15):
+    return insights.on_time_performance(silver(spark, tables_dir), threshold_minutes=threshold_minutes)
+
+
+def aircraft_utilization(spark, tables_dir):
+    return insights.aircraft_utilization(frame(spark, tables_dir))

@@ -218,3 +218,32 @@ def test_percentiles_within_rank_tolerance(case):
             target = math.ceil(q * len(vals))
             assert sum(1 for x in vals if x < v) <= target + 0.01 * len(vals)
             assert sum(1 for x in vals if x <= v) >= target - 0.01 * len(vals)
+
+
+def test_added_analyses(case):
+    silver, rows = case
+    got = {(r.departure_airport, r.airline): (r.flights, r.departed, r.on_time) for r in insights.on_time_performance(silver).collect()}
+    exp = Counter()
+    for r in rows:
+        ap = r["dep_iata"].strip(brute.WHITE).upper() if r["dep_iata"] is not None else None
+        if ap not in AIRPORTS or r["flight_date"] is None:
+            continue
+        airline = r["airline_name"].strip(brute.WHITE) if r["airline_name"] is not None else "Unknown"
+        exp[(ap, airline, "n")] += 1
+        if r["dep_actual"] is not None:
+            exp[(ap, airline, "d")] += 1
+            exp[(ap, airline, "o")] += r["dep_delay"] <= 15
+    keys = {(a, b) for a, b, _ in exp}
+    assert got == {k: (exp[(*k, "n")], exp[(*k, "d")], exp[(*k, "o")]) for k in keys}
+    af = analysis_frame(silver)
+    fr = frame_rows(rows)
+    util = {r.aircraft_registration: (r.flights, r.active_days, r.airports_served) for r in insights.aircraft_utilization(af).collect()}
+    regs = {r["reg"] for r in fr if r["reg"] is not None}
+    assert util == {
+        g: (
+            sum(1 for r in fr if r["reg"] == g),
+            len({r["date"] for r in fr if r["reg"] == g}),
+            len({r["airport"] for r in fr if r["reg"] == g}),
+        )
+        for g in regs
+    }

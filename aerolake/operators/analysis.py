@@ -109,3 +109,41 @@ ANALYSIS_COLUMNS = [
     "season",
     "departure_delay_min_clean",
 ]
+
+
+# Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the frame.
+
+def _frame_sql() -> str:
+    from aerolake.operators.marts import SEASON_OF_DATE_SQL
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL, strip_sql
+
+    return f"""
+WITH silver AS ({BRONZE_TO_SILVER_SQL}),
+f AS (
+    SELECT src_file, src_pos,
+           upper({strip_sql('dep_iata')}) AS departure_airport,
+           coalesce({strip_sql('airline_name')}, 'Unknown') AS airline,
+           lower({strip_sql("coalesce(flight_status, '')")}) AS flight_status_clean,
+           flight_date AS flight_date_clean,
+           CAST(dep_delay AS DOUBLE) AS departure_delay_min_clean,
+           aircraft_registration
+    FROM silver
+)
+SELECT src_file, src_pos, departure_airport, airline, flight_status_clean,
+       flight_status_clean = 'cancelled' AS is_cancelled, flight_date_clean,
+       strftime(flight_date_clean, '%Y-%m') AS month, dayname(flight_date_clean) AS day_of_week,
+       {SEASON_OF_DATE_SQL.format(d="flight_date_clean")} AS season,
+       departure_delay_min_clean, aircraft_registration
+FROM f
+WHERE departure_airport IN ('JFK', 'LGA', 'ISP') AND flight_date_clean IS NOT NULL
+"""
+
+
+# The frame with the row's aircraft registration, used by the analyses' reference SQL.
+ANALYSIS_ROWS_SQL = _frame_sql()
+
+ANALYSIS_FRAME_SQL = f"""
+SELECT src_file, src_pos, departure_airport, airline, flight_status_clean, is_cancelled, flight_date_clean,
+       month, day_of_week, season, departure_delay_min_clean
+FROM ({ANALYSIS_ROWS_SQL})
+"""

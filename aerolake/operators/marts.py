@@ -67,3 +67,46 @@ def flights_by_season_day(silver: DataFrame, airports: Sequence[str] = ANALYSED_
         season(F.col("flight_date")).alias("season"), day_name(F.col("flight_date")).alias("day_of_week")
     ).agg(F.count(F.lit(1)).alias("total_departures"))
     return agg.select("season", "day_of_week", F.col("total_departures").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the marts.
+
+def _silver_cte() -> str:
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL
+
+    return f"WITH silver AS ({BRONZE_TO_SILVER_SQL})"
+
+
+_CANCELLED_SQL = "count(*) FILTER (WHERE lower(flight_status) = 'cancelled')"
+_MART_MEASURES_SQL = f"""CAST(count(*) AS BIGINT) AS total_departures,
+       avg(dep_delay) AS average_departure_delay,
+       CAST({_CANCELLED_SQL} AS BIGINT) AS cancelled_flights,
+       CAST({_CANCELLED_SQL} AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0 AS cancellation_rate"""
+
+KPI_BY_AIRPORT_SQL = f"""
+{_silver_cte()}
+SELECT dep_iata, {_MART_MEASURES_SQL}
+FROM silver WHERE dep_iata IN ('JFK', 'LGA', 'ISP') GROUP BY dep_iata
+"""
+
+KPI_BY_AIRLINE_SQL = f"""
+{_silver_cte()}
+SELECT airline_name, {_MART_MEASURES_SQL}
+FROM silver WHERE dep_iata IN ('JFK', 'LGA', 'ISP') AND airline_name IS NOT NULL GROUP BY airline_name
+"""
+
+FLIGHTS_BY_MONTH_SQL = f"""
+{_silver_cte()}
+SELECT coalesce(strftime(flight_date, '%Y-%m'), 'NaT') AS year_month, CAST(count(*) AS BIGINT) AS total_departures
+FROM silver WHERE dep_iata IN ('JFK', 'LGA', 'ISP') GROUP BY 1
+"""
+
+SEASON_OF_DATE_SQL = """CASE WHEN month({d}) IN (12, 1, 2) THEN 'Winter' WHEN month({d}) IN (3, 4, 5) THEN 'Spring'
+            WHEN month({d}) IN (6, 7, 8) THEN 'Summer' WHEN month({d}) IS NOT NULL THEN 'Fall' END"""
+
+FLIGHTS_BY_SEASON_DAY_SQL = f"""
+{_silver_cte()}
+SELECT {SEASON_OF_DATE_SQL.format(d="flight_date")} AS season, dayname(flight_date) AS day_of_week,
+       CAST(count(*) AS BIGINT) AS total_departures
+FROM silver WHERE dep_iata IN ('JFK', 'LGA', 'ISP') AND flight_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -206,3 +206,126 @@ def produce_reports(af: DataFrame, min_flights: int = 2000) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the series.
+
+def _af() -> str:
+    from aerolake.operators.analysis import ANALYSIS_ROWS_SQL
+
+    return f"WITH af AS ({ANALYSIS_ROWS_SQL})"
+
+
+_AIRPORT_LABELS = "labels(position, label) AS (VALUES (1, 'JFK'), (2, 'LGA'), (3, 'ISP'))"
+
+
+def _half_even_sql(num: str, den: str, multiplier: int) -> str:
+    """round(multiplier * num / den, 2), exact halves to even, on integers (as the Spark job does)."""
+    n = f"(CAST({num} AS HUGEINT) * {multiplier * 100})"
+    d = f"CAST({den} AS HUGEINT)"
+    q = f"(({n} - ((({n}) % {d}) + {d}) % {d}) // {d})"
+    r = f"({n} - {q} * {d})"
+    return (
+        f"CASE WHEN {d} > 0 THEN CAST({q} + CASE WHEN 2 * {r} > {d} THEN 1 "
+        f"WHEN 2 * {r} = {d} AND {q} % 2 <> 0 THEN 1 ELSE 0 END AS DOUBLE) / 100.0 END"
+    )
+
+
+DEPARTURES_BY_AIRPORT_SQL = f"""
+{_af()}, {_AIRPORT_LABELS}
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport, CAST(count(af.src_pos) AS BIGINT) AS departures
+FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
+"""
+
+CANCELLATION_RATE_BY_AIRPORT_SQL = f"""
+{_af()}, {_AIRPORT_LABELS}
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport,
+       CASE WHEN count(af.src_pos) > 0 THEN
+           CAST(count(af.src_pos) FILTER (WHERE af.is_cancelled) AS DOUBLE) / CAST(count(af.src_pos) AS DOUBLE) * 100.0 END
+           AS cancellation_rate_pct
+FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
+"""
+
+AVERAGE_DELAY_BY_AIRPORT_SQL = f"""
+{_af()}, {_AIRPORT_LABELS}
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport,
+       avg(af.departure_delay_min_clean) AS avg_departure_delay_min
+FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
+"""
+
+TOP_AIRLINES_SQL = f"""
+{_af()},
+c AS (SELECT airline, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY airline),
+r AS (SELECT CAST(row_number() OVER (ORDER BY departures DESC, airline ASC) AS INTEGER) AS position, airline, departures FROM c)
+SELECT position, airline, departures FROM r WHERE position <= 10
+"""
+
+DEPARTURES_BY_MONTH_SQL = f"""
+{_af()},
+c AS (SELECT month, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY month)
+SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, month, departures FROM c
+"""
+
+HIGHEST_CANCELLATION_AIRLINES_SQL = f"""
+{_af()},
+c AS (
+    SELECT airline, CAST(count(*) AS BIGINT) AS flights,
+           CAST(count(*) FILTER (WHERE is_cancelled) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0 AS cancellation_rate_pct
+    FROM af GROUP BY airline HAVING count(*) >= 2000
+),
+r AS (SELECT CAST(row_number() OVER (ORDER BY cancellation_rate_pct DESC, airline ASC) AS INTEGER) AS position, * FROM c)
+SELECT position, airline, flights, cancellation_rate_pct FROM r WHERE position <= 10
+"""
+
+DEPARTURES_BY_SEASON_SQL = f"""
+{_af()}, labels(position, label) AS (VALUES (1, 'Winter'), (2, 'Spring'), (3, 'Summer'), (4, 'Fall'))
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS season, CAST(count(af.src_pos) AS BIGINT) AS departures
+FROM labels l LEFT JOIN af ON af.season = l.label GROUP BY l.position, l.label
+"""
+
+DEPARTURES_BY_DAY_OF_WEEK_SQL = f"""
+{_af()}, labels(position, label, day) AS (VALUES (1, 'Mon', 'Monday'), (2, 'Tue', 'Tuesday'), (3, 'Wed', 'Wednesday'),
+    (4, 'Thu', 'Thursday'), (5, 'Fri', 'Friday'), (6, 'Sat', 'Saturday'), (7, 'Sun', 'Sunday'))
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS day_label, CAST(count(af.src_pos) AS BIGINT) AS departures
+FROM labels l LEFT JOIN af ON af.day_of_week = l.day GROUP BY l.position, l.label
+"""
+
+KPI_SUMMARY_SQL = f"""
+{_af()},
+t AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE is_cancelled) AS c,
+           sum(CAST(departure_delay_min_clean AS BIGINT)) AS delay_sum, count(departure_delay_min_clean) AS delay_n
+    FROM af
+)
+SELECT CAST(n AS BIGINT) AS total_departures, CAST(c AS BIGINT) AS total_cancellations,
+       {_half_even_sql("c", "n", 100)} AS overall_cancellation_rate_pct,
+       {_half_even_sql("delay_sum", "delay_n", 1)} AS avg_departure_delay_min
+FROM t
+"""
+
+
+def _as_series(report: str, sql: str, label: str, value: str) -> str:
+    return (
+        f"SELECT '{report}' AS report, CAST({label} AS VARCHAR) AS label, CAST(position AS INTEGER) AS position, "
+        f"CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    )
+
+
+PRODUCE_REPORTS_SQL = "\nUNION ALL\n".join(
+    [
+        _as_series("departures_by_airport", DEPARTURES_BY_AIRPORT_SQL, "departure_airport", "departures"),
+        _as_series("cancellation_rate_by_airport", CANCELLATION_RATE_BY_AIRPORT_SQL, "departure_airport", "cancellation_rate_pct"),
+        _as_series("average_delay_by_airport", AVERAGE_DELAY_BY_AIRPORT_SQL, "departure_airport", "avg_departure_delay_min"),
+        _as_series("top_airlines", TOP_AIRLINES_SQL, "airline", "departures"),
+        _as_series("departures_by_month", DEPARTURES_BY_MONTH_SQL, "month", "departures"),
+        _as_series("highest_cancellation_airlines", HIGHEST_CANCELLATION_AIRLINES_SQL, "airline", "cancellation_rate_pct"),
+        _as_series("departures_by_season", DEPARTURES_BY_SEASON_SQL, "season", "departures"),
+        _as_series("departures_by_day_of_week", DEPARTURES_BY_DAY_OF_WEEK_SQL, "day_label", "departures"),
+        f"""SELECT 'kpi_summary' AS report, label, CAST(position AS INTEGER) AS position, value FROM (
+    SELECT UNNEST(['total_departures', 'total_cancellations', 'overall_cancellation_rate_pct', 'avg_departure_delay_min']) AS label,
+           UNNEST([1, 2, 3, 4]) AS position,
+           UNNEST([CAST(total_departures AS DOUBLE), CAST(total_cancellations AS DOUBLE),
+                   overall_cancellation_rate_pct, avg_departure_delay_min]) AS value
+    FROM ({KPI_SUMMARY_SQL}))""",
+    ]
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import to_delay_minutes
 from aerolake.functions.text import null_tokens, strip_ws, to_utc_timestamp_strict
-from aerolake.schemas import BUSINESS_KEY, DELAY_FIELDS, RAW_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
+from aerolake.schemas import BUSINESS_KEY, DELAY_FIELDS, RAW_FIELD_PATHS, RAW_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
 
 
 def is_complete(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
@@ -103,21 +103,29 @@ def silver_from_records(raw: DataFrame, source_order: Sequence[Column] | None =
     return clean_fields(keep_survivors(require_fields(raw), source_order))
 
 
+def preference_key(source_order: Sequence[Column]) -> Column:
+    """A struct whose maximum is the preferred record of a flight event (see `survivor_order`)."""
+    actual = F.col("dep_actual")
+    parts = [actual.isNull().alias("_no_actual"), actual.alias("_actual")]
+    parts += [c.alias(f"_s{i}") for i, c in enumerate(source_order)]
+    return F.struct(*parts)
+
+
 def duplicate_resolution(raw: DataFrame) -> DataFrame:
-    """Flight events polled more than once: complete record count and the survivor."""
-    w = event_window(file_source_order())
-    ranked = require_fields(raw).select(
-        *BUSINESS_KEY,
-        "src_file",
-        "src_pos",
-        F.count(F.lit(1)).over(Window.partitionBy(*BUSINESS_KEY)).alias("records"),
-        F.row_number().over(w).alias("_rank"),
+    """Flight events polled more than once: complete record count and the survivor.
+
+    A grouped aggregate (count, max_by) rather than a window, so partial aggregation
+    collapses even a very hot event key before the shuffle.
+    """
+    agg = require_fields(raw).groupBy(*BUSINESS_KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max_by(F.struct("src_file", "src_pos"), preference_key(file_source_order())).alias("_winner"),
     )
-    return ranked.where((F.col("_rank") == 1) & (F.col("records") >= 2)).select(
+    return agg.where(F.col("records") >= 2).select(
         *BUSINESS_KEY,
-        "records",
-        F.col("src_file").alias("winner_file"),
-        F.col("src_pos").alias("winner_pos"),
+        F.col("records").cast("bigint").alias("records"),
+        F.col("_winner.src_file").alias("winner_file"),
+        F.col("_winner.src_pos").alias("winner_pos"),
     )
 
 
@@ -142,3 +150,119 @@ def cleaning_audit(files: DataFrame, raw: DataFrame) -> DataFrame:
         (F.col("records") - F.col("incomplete") - F.col("kept")).cast("bigint").alias("duplicates"),
         F.col("kept").cast("bigint").alias("kept"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the jobs
+# above.  DuckDB's JSON validator also accepts NaN, Infinity and trailing commas, which
+# the Spark jobs reject; on data without those the two agree.
+
+def _sql_fields() -> str:
+    paths = {name: "$." + path for name, path in RAW_FIELD_PATHS}
+    return ",\n       ".join(f"json_extract_string(rec, '{p}') AS {n}" for n, p in paths.items())
+
+
+# RE2 class of the Unicode White_Space characters (the same set as UNICODE_WHITESPACE).
+WHITESPACE_CLASS_SQL = r"[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def strip_sql(expr: str) -> str:
+    """DuckDB expression stripping Unicode white space from both ends of `expr`."""
+    return f"regexp_replace({expr}, '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g')"
+
+
+def _sql_clean(name: str) -> str:
+    v = f"nullif(nullif(nullif({strip_sql(name)}, ''), 'None'), 'nan')"
+    if name == "flight_date":
+        return f"CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({v} AS DATE) END AS {name}"
+    if name in TIME_FIELDS:
+        iso = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)"
+        return f"CASE WHEN regexp_full_match({v}, '{iso}') THEN timezone('UTC', TRY_CAST({v} AS TIMESTAMPTZ)) END AS {name}"
+    if name in DELAY_FIELDS:
+        return f"coalesce(TRY_CAST(trunc(TRY_CAST({v} AS DOUBLE)) AS INTEGER), 0) AS {name}"
+    return f"{v} AS {name}"
+
+
+RAW_FLIGHT_RECORDS_SQL = f"""
+WITH objects AS (
+    SELECT name, try(decode(content)) AS txt FROM flight_files WHERE ends_with(name, '.json')
+),
+accepted AS (
+    SELECT name, txt FROM objects
+    WHERE coalesce(CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN
+        json_type(txt) = 'OBJECT'
+        OR (json_type(txt) = 'ARRAY'
+            AND coalesce(list_bool_and(list_transform(json_extract(txt, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true))
+        END, false)
+),
+docs AS (
+    SELECT name, CASE WHEN json_type(txt) = 'OBJECT' THEN [CAST(txt AS JSON)] ELSE json_extract(txt, '$[*]') END AS recs
+    FROM accepted
+),
+records AS (
+    SELECT name AS src_file, unnest(recs) AS rec, unnest(range(len(recs))) AS pos FROM docs
+)
+SELECT src_file, CAST(pos AS INTEGER) AS src_pos,
+       {_sql_fields()}
+FROM records
+"""
+
+MALFORMED_FILE_QUARANTINE_SQL = """
+WITH objects AS (
+    SELECT name, size, try(decode(content)) AS txt FROM flight_files WHERE ends_with(name, '.json')
+)
+SELECT name, size FROM objects
+WHERE NOT coalesce(CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN
+    json_type(txt) = 'OBJECT'
+    OR (json_type(txt) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(txt, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true))
+    END, false)
+"""
+
+INCOMPLETE_RECORD_QUARANTINE_SQL = f"""
+WITH raw AS ({RAW_FLIGHT_RECORDS_SQL})
+SELECT src_file, src_pos,
+       concat_ws(',', CASE WHEN flight_date IS NULL THEN 'flight_date' END, CASE WHEN flight_iata IS NULL THEN 'flight_iata' END,
+                 CASE WHEN dep_iata IS NULL THEN 'dep_iata' END, CASE WHEN arr_iata IS NULL THEN 'arr_iata' END) AS missing
+FROM raw
+WHERE flight_date IS NULL OR flight_iata IS NULL OR dep_iata IS NULL OR arr_iata IS NULL
+"""
+
+_RANKED_SQL = f"""
+WITH raw AS ({RAW_FLIGHT_RECORDS_SQL}),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY flight_date, flight_iata, dep_scheduled
+                              ORDER BY (dep_actual IS NULL) DESC, dep_actual DESC NULLS LAST, src_file DESC, src_pos DESC) AS rk,
+           count(*) OVER (PARTITION BY flight_date, flight_iata, dep_scheduled) AS records
+    FROM raw
+    WHERE flight_date IS NOT NULL AND flight_iata IS NOT NULL AND dep_iata IS NOT NULL AND arr_iata IS NOT NULL
+)"""
+
+DUPLICATE_POLL_RESOLUTION_SQL = f"""
+{_RANKED_SQL}
+SELECT flight_date, flight_iata, dep_scheduled, CAST(records AS BIGINT) AS records,
+       src_file AS winner_file, src_pos AS winner_pos
+FROM ranked WHERE rk = 1 AND records >= 2
+"""
+
+BRONZE_TO_SILVER_SQL = f"""
+{_RANKED_SQL}
+SELECT src_file, src_pos,
+       {(","+chr(10)+"       ").join(_sql_clean(n) for n in RAW_FIELDS)}
+FROM ranked WHERE rk = 1
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH raw AS ({RAW_FLIGHT_RECORDS_SQL}),
+counts AS (
+    SELECT count(*) AS records,
+           count(*) FILTER (WHERE flight_date IS NULL OR flight_iata IS NULL OR dep_iata IS NULL OR arr_iata IS NULL) AS incomplete,
+           count(DISTINCT (flight_date, flight_iata, dep_scheduled)) FILTER (
+               WHERE flight_date IS NOT NULL AND flight_iata IS NOT NULL AND dep_iata IS NOT NULL AND arr_iata IS NOT NULL) AS kept
+    FROM raw
+)
+SELECT CAST((SELECT count(*) FROM flight_files) AS BIGINT) AS files,
+       CAST(records AS BIGINT) AS records, CAST(incomplete AS BIGINT) AS incomplete,
+       CAST(records - incomplete - kept AS BIGINT) AS duplicates, CAST(kept AS BIGINT) AS kept
+FROM counts
+"""

@@ -2,18 +2,51 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
 import pytest
 
+from aerolake.operators import analysis, marts, reports
+from aerolake.operators import silver as silver_ops
+from aerolake.plans import ingest_jobs, silver_jobs
 from aerolake.sources import objects as obj
 from aerolake.sources import polls
-from aerolake.sources.tables import read_table
 
 TABLES = ["flight_files", "flight_polls", "landed_objects", "airports", "aircraft_registry"]
 
+# Job → the reference SQL that states its result.
+CASES = {
+    "object_manifest": (ingest_jobs.object_manifest, obj.OBJECT_MANIFEST_SQL),
+    "ingest_plan": (ingest_jobs.ingest_plan, obj.INGEST_PLAN_SQL),
+    "ingest_outcome_summary": (ingest_jobs.ingest_outcome_summary, obj.INGEST_OUTCOME_SUMMARY_SQL),
+    "storage_inventory": (ingest_jobs.storage_inventory, obj.STORAGE_INVENTORY_SQL),
+    "verify_landing": (ingest_jobs.verify_landing, obj.VERIFY_LANDING_SQL),
+    "poll_feed_records": (lambda s, d: polls.poll_records(s.read.parquet(os.path.join(d, "flight_polls.parquet"))).dropDuplicates(["poll_id"]), polls.POLL_FEED_RECORDS_SQL),
+    "late_poll_profile": (lambda s, d: polls.late_poll_profile(s.read.parquet(os.path.join(d, "flight_polls.parquet"))), polls.LATE_POLL_PROFILE_SQL),
+    "raw_flight_records": (silver_jobs.raw_records, silver_ops.RAW_FLIGHT_RECORDS_SQL),
+    "malformed_file_quarantine": (silver_jobs.malformed_file_quarantine, silver_ops.MALFORMED_FILE_QUARANTINE_SQL),
+    "incomplete_record_quarantine": (silver_jobs.incomplete_record_quarantine, silver_ops.INCOMPLETE_RECORD_QUARANTINE_SQL),
+    "duplicate_poll_resolution": (silver_jobs.duplicate_poll_resolution, silver_ops.DUPLICATE_POLL_RESOLUTION_SQL),
+    "bronze_to_silver": (silver_jobs.silver, silver_ops.BRONZE_TO_SILVER_SQL),
+    "cleaning_audit": (silver_jobs.cleaning_audit_job, silver_ops.CLEANING_AUDIT_SQL),
+    "kpi_by_airport": (silver_jobs.kpi_by_airport, marts.KPI_BY_AIRPORT_SQL),
+    "kpi_by_airline": (silver_jobs.kpi_by_airline, marts.KPI_BY_AIRLINE_SQL),
+    "flights_by_month": (silver_jobs.flights_by_month, marts.FLIGHTS_BY_MONTH_SQL),
+    "flights_by_season_day": (silver_jobs.flights_by_season_day, marts.FLIGHTS_BY_SEASON_DAY_SQL),
+    "analysis_frame": (silver_jobs.analysis_frame_job, analysis.ANALYSIS_FRAME_SQL),
+    "departures_by_airport": (silver_jobs.departures_by_airport, reports.DEPARTURES_BY_AIRPORT_SQL),
+    "cancellation_rate_by_airport": (silver_jobs.cancellation_rate_by_airport, reports.CANCELLATION_RATE_BY_AIRPORT_SQL),
+    "average_delay_by_airport": (silver_jobs.average_delay_by_airport, reports.AVERAGE_DELAY_BY_AIRPORT_SQL),
+    "top_airlines": (silver_jobs.top_airlines, reports.TOP_AIRLINES_SQL),
+    "departures_by_month": (silver_jobs.departures_by_month, reports.DEPARTURES_BY_MONTH_SQL),
+    "highest_cancellation_airlines": (silver_jobs.highest_cancellation_airlines, reports.HIGHEST_CANCELLATION_AIRLINES_SQL),
+    "departures_by_season": (silver_jobs.departures_by_season, reports.DEPARTURES_BY_SEASON_SQL),
+    "departures_by_day_of_week": (silver_jobs.departures_by_day_of_week, reports.DEPARTURES_BY_DAY_OF_WEEK_SQL),
+    "kpi_summary": (silver_jobs.kpi_summary, reports.KPI_SUMMARY_SQL),
+    "produce_reports": (lambda s, d: reports.produce_reports(silver_jobs.frame(s, d)), reports.PRODUCE_REPORTS_SQL),
+}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def dirs(request, data_root):
@@ -28,31 +61,19 @@ def dirs(request, data_root):
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def _same(spark_df, con, sql):
-    got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=repr)
-    exp = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, dirs, name):
+    d, con = dirs
+    job, sql = CASES[name]
+    df = job(spark, d)
+    cur = con.execute(sql)
+    assert [c[0] for c in cur.description] == df.columns
+    exp = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     assert len(got) == len(exp)
     assert got == exp
-
-
-def test_listing_jobs(spark, dirs):
-    d, con = dirs
-    files, landed = read_table(spark, d, "flight_files"), read_table(spark, d, "landed_objects")
-    _same(obj.object_manifest(files), con, obj.OBJECT_MANIFEST_SQL)
-    _same(obj.ingest_plan(files), con, obj.INGEST_PLAN_SQL)
-    _same(obj.landing_outcomes(files, landed.select("name")), con, obj.LANDING_OUTCOMES_SQL)
-    _same(obj.outcome_summary(obj.landing_outcomes(files, landed.select("name"))), con, obj.INGEST_OUTCOME_SUMMARY_SQL)
-    _same(obj.storage_inventory(files, landed), con, obj.STORAGE_INVENTORY_SQL)
-    _same(obj.verify_landing(files, landed), con, obj.VERIFY_LANDING_SQL)
-
-
-def test_poll_jobs(spark, dirs):
-    d, con = dirs
-    feed = read_table(spark, d, "flight_polls")
-    _same(polls.poll_records(feed).dropDuplicates(["poll_id"]), con, polls.POLL_FEED_RECORDS_SQL)
-    _same(polls.late_poll_profile(feed), con, polls.LATE_POLL_PROFILE_SQL)

@@ -489,3 +489,276 @@ def aircraft_utilization(af: DataFrame) -> DataFrame:
         F.count_distinct("airline").cast("bigint").alias("airlines"),
     )
     return agg.withColumn("flights_per_active_day", F.col("flights") / F.col("active_days"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for testing the analyses with
+# their default parameters.
+
+def _af_sql() -> str:
+    from aerolake.operators.analysis import ANALYSIS_ROWS_SQL
+
+    return f"WITH af AS ({ANALYSIS_ROWS_SQL})"
+
+
+def _silver_sql() -> str:
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL
+
+    return f"WITH silver AS ({BRONZE_TO_SILVER_SQL})"
+
+
+def _pct(num: str, den: str) -> str:
+    return f"CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) * 100.0"
+
+
+def _strip(col: str) -> str:
+    from aerolake.operators.silver import strip_sql
+
+    return strip_sql(col)
+
+
+def _code(col: str) -> str:
+    return f"upper({_strip(col)})"
+
+
+TRAFFIC_GROWTH_SQL = f"""
+{_af_sql()},
+c AS (SELECT departure_airport, month, count(*) AS departures FROM af GROUP BY ALL),
+b AS (SELECT departure_airport, min(month) AS lo, max(month) AS hi FROM c GROUP BY ALL),
+spine AS (
+    SELECT departure_airport, strftime(m, '%Y-%m') AS month
+    FROM b, generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE), INTERVAL 1 MONTH) g(m)
+),
+f AS (
+    SELECT s.departure_airport, s.month, CAST(coalesce(c.departures, 0) AS BIGINT) AS departures
+    FROM spine s LEFT JOIN c USING (departure_airport, month)
+),
+l AS (SELECT *, lag(departures) OVER (PARTITION BY departure_airport ORDER BY month) AS prev_departures FROM f)
+SELECT departure_airport, month, departures, CAST(prev_departures AS BIGINT) AS prev_departures,
+       CAST(departures - prev_departures AS BIGINT) AS change,
+       CASE WHEN prev_departures <> 0 THEN {_pct("departures - prev_departures", "prev_departures")} END AS change_pct
+FROM l
+"""
+
+CANCELLATIONS_OVER_TIME_SQL = f"""
+{_af_sql()}
+SELECT strftime(flight_date_clean, '%Y-%m') AS period, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancellations,
+       {_pct("count(*) FILTER (WHERE is_cancelled)", "count(*)")} AS cancellation_rate_pct
+FROM af GROUP BY 1
+"""
+
+WEEKDAY_VS_WEEKEND_SQL = f"""
+{_af_sql()},
+t(day_type) AS (VALUES ('weekday'), ('weekend')),
+r AS (SELECT CASE WHEN isodow(flight_date_clean) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type, flight_date_clean FROM af)
+SELECT t.day_type, CAST(count(r.flight_date_clean) AS BIGINT) AS departures,
+       CAST(count(DISTINCT r.flight_date_clean) AS BIGINT) AS days,
+       CASE WHEN count(DISTINCT r.flight_date_clean) > 0
+            THEN CAST(count(r.flight_date_clean) AS DOUBLE) / CAST(count(DISTINCT r.flight_date_clean) AS DOUBLE) END AS per_day
+FROM t LEFT JOIN r USING (day_type) GROUP BY t.day_type
+"""
+
+CANCELLATION_EXTREMES_SQL = f"""
+{_af_sql()},
+m AS (
+    SELECT 'airline' AS scope, airline AS member, count(*) AS flights, count(*) FILTER (WHERE is_cancelled) AS cancellations
+    FROM af GROUP BY airline HAVING count(*) >= 2000
+    UNION ALL
+    SELECT 'airport', departure_airport, count(*), count(*) FILTER (WHERE is_cancelled) FROM af GROUP BY departure_airport
+),
+p AS (SELECT scope, member, CAST(flights AS BIGINT) AS flights, CAST(cancellations AS BIGINT) AS cancellations,
+             {_pct("cancellations", "flights")} AS cancellation_rate_pct FROM m),
+r AS (
+    SELECT *, 'highest' AS list, row_number() OVER (PARTITION BY scope ORDER BY cancellation_rate_pct DESC, member) AS position FROM p
+    UNION ALL
+    SELECT *, 'lowest', row_number() OVER (PARTITION BY scope ORDER BY cancellation_rate_pct ASC, member) FROM p
+    UNION ALL
+    SELECT *, 'most', row_number() OVER (PARTITION BY scope ORDER BY cancellations DESC, member) FROM p
+)
+SELECT scope, list, CAST(position AS INTEGER) AS position, member, flights, cancellations, cancellation_rate_pct
+FROM r WHERE position <= 5
+"""
+
+AIRCRAFT_ACTIVITY_SQL = f"""
+{_af_sql()}
+SELECT airline, departure_airport, aircraft_registration, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(DISTINCT flight_date_clean) AS BIGINT) AS days
+FROM af GROUP BY ALL
+"""
+
+TRAFFIC_CONCENTRATION_SQL = f"""
+{_silver_sql()},
+d AS (SELECT {_code("dep_iata")} AS dep, {_code("arr_iata")} AS arr FROM silver WHERE flight_date IS NOT NULL),
+r AS (
+    SELECT dep AS airport, arr AS other_airport, 1 AS o, 0 AS i FROM d
+    UNION ALL
+    SELECT arr, dep, 0, 1 FROM d
+),
+a AS (
+    SELECT airport, other_airport, CAST(sum(o) AS BIGINT) AS outbound, CAST(sum(i) AS BIGINT) AS inbound FROM r
+    WHERE airport IN ('JFK', 'LGA', 'ISP') AND other_airport IS NOT NULL AND other_airport <> airport
+    GROUP BY ALL
+)
+SELECT a.airport, a.other_airport, a.outbound, a.inbound, p.latitude, p.longitude, p.city
+FROM a LEFT JOIN airports p ON p.iata = a.other_airport
+"""
+
+TRAFFIC_SHARE_SQL = f"""
+{_af_sql()}, labels(label) AS (VALUES ('JFK'), ('LGA'), ('ISP'))
+SELECT l.label AS departure_airport, CAST(count(af.src_pos) AS BIGINT) AS departures,
+       CASE WHEN (SELECT count(*) FROM af) > 0 THEN {_pct("count(af.src_pos)", "(SELECT count(*) FROM af)")} END AS share_pct
+FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.label
+"""
+
+ARRIVALS_VS_DEPARTURES_SQL = f"""
+{_silver_sql()},
+d AS (SELECT strftime(flight_date, '%Y-%m') AS month, {_code("dep_iata")} AS dep, {_code("arr_iata")} AS arr
+      FROM silver WHERE flight_date IS NOT NULL),
+r AS (SELECT dep AS airport, month, 1 AS d, 0 AS a FROM d UNION ALL SELECT arr, month, 0, 1 FROM d)
+SELECT airport, month, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals
+FROM r WHERE airport IN ('JFK', 'LGA', 'ISP') GROUP BY ALL
+"""
+
+MONTHLY_AIRPORT_SCORECARD_SQL = f"""
+{_af_sql()},
+base AS (
+    SELECT departure_airport, month, count(*) AS departures, count(*) FILTER (WHERE is_cancelled) AS cancellations,
+           avg(departure_delay_min_clean) AS avg_departure_delay_min
+    FROM af GROUP BY ALL
+),
+arr AS ({ARRIVALS_VS_DEPARTURES_SQL}),
+top AS (
+    SELECT departure_airport, month, airline AS top_airline FROM (
+        SELECT departure_airport, month, airline,
+               row_number() OVER (PARTITION BY departure_airport, month ORDER BY count(*) DESC, airline) AS rk
+        FROM af GROUP BY departure_airport, month, airline)
+    WHERE rk = 1
+)
+SELECT b.departure_airport, b.month, CAST(b.departures AS BIGINT) AS departures, CAST(b.cancellations AS BIGINT) AS cancellations,
+       {_pct("b.cancellations", "b.departures")} AS cancellation_rate_pct, b.avg_departure_delay_min,
+       CAST(coalesce(arr.arrivals, 0) AS BIGINT) AS arrivals,
+       {_pct("b.departures", "sum(b.departures) OVER (PARTITION BY b.month)")} AS share_pct,
+       t.top_airline
+FROM base b
+LEFT JOIN arr ON arr.airport = b.departure_airport AND arr.month = b.month
+LEFT JOIN top t ON t.departure_airport = b.departure_airport AND t.month = b.month
+"""
+
+AIRLINE_MONTHLY_TREND_SQL = f"""
+{_af_sql()},
+a AS (SELECT airline, month, count(*) AS departures, count(*) FILTER (WHERE is_cancelled) AS c,
+             avg(departure_delay_min_clean) AS avg_departure_delay_min FROM af GROUP BY ALL)
+SELECT airline, month, CAST(departures AS BIGINT) AS departures, {_pct("c", "departures")} AS cancellation_rate_pct,
+       avg_departure_delay_min, CAST(rank() OVER (PARTITION BY month ORDER BY departures DESC) AS INTEGER) AS month_rank
+FROM a
+"""
+
+ROUTE_DELAY_PROFILE_SQL = f"""
+{_silver_sql()},
+r AS (
+    SELECT {_code("dep_iata")} AS departure_airport, {_code("arr_iata")} AS arrival_airport,
+           lower({_strip("flight_status")}) = 'cancelled' AS c,
+           dep_delay, arr_delay
+    FROM silver
+)
+SELECT departure_airport, arrival_airport, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE c) AS BIGINT) AS cancellations,
+       avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay
+FROM r WHERE departure_airport IN ('JFK', 'LGA', 'ISP') GROUP BY ALL
+"""
+
+AIRLINE_AIRPORT_PIVOT_SQL = f"""
+{_af_sql()}
+SELECT airline,
+       CAST(count(*) FILTER (WHERE departure_airport = 'JFK') AS BIGINT) AS jfk,
+       CAST(count(*) FILTER (WHERE departure_airport = 'LGA') AS BIGINT) AS lga,
+       CAST(count(*) FILTER (WHERE departure_airport = 'ISP') AS BIGINT) AS isp,
+       CAST(count(*) AS BIGINT) AS total
+FROM af GROUP BY airline
+"""
+
+TRAFFIC_ROLLUP_SQL = f"""
+{_af_sql()}
+SELECT departure_airport, month, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancellations
+FROM af GROUP BY CUBE (departure_airport, month)
+"""
+
+AIRCRAFT_COVERAGE_BY_AIRLINE_SQL = f"""
+{_silver_sql()}
+SELECT s.airline_iata, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(s.aircraft_registration) AS BIGINT) AS with_registration,
+       CAST(count(r.registration) AS BIGINT) AS in_registry,
+       CAST(count(r.registration) FILTER (WHERE s.airline_iata IS NULL OR r.operator_iata <> s.airline_iata) AS BIGINT) AS operator_mismatch
+FROM silver s LEFT JOIN aircraft_registry r ON r.registration = s.aircraft_registration
+GROUP BY s.airline_iata
+"""
+
+QUALITY_PROFILE_SQL = f"""
+{_silver_sql()}
+SELECT strftime(flight_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE arr_delay > 1440) AS BIGINT) AS arr_delay_outliers,
+       {_pct("count(*) FILTER (WHERE aircraft_registration IS NULL)", "count(*)")} AS missing_aircraft_pct,
+       CAST(count(DISTINCT flight_date) AS BIGINT) AS days_covered,
+       CAST(max(day(last_day(flight_date))) AS BIGINT) AS days_in_month,
+       {_pct("count(DISTINCT flight_date)", "max(day(last_day(flight_date)))")} AS coverage_pct
+FROM silver WHERE flight_date IS NOT NULL GROUP BY 1
+"""
+
+TRAFFIC_BY_PERIOD_SQL = f"""
+{_af_sql()}
+SELECT month AS period, departure_airport AS member, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancellations
+FROM af GROUP BY ALL
+"""
+
+PEAK_PERIODS_SQL = f"""
+{_af_sql()},
+d AS (SELECT departure_airport, flight_date_clean, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY departure_airport ORDER BY departures DESC) AS rk FROM d)
+SELECT departure_airport, strftime(flight_date_clean, '%Y-%m-%d') AS period, departures, CAST(rk AS INTEGER) AS rank
+FROM r WHERE rk <= 5
+"""
+
+AIRLINE_AIRPORT_SCORECARD_SQL = f"""
+{_af_sql()}
+SELECT departure_airport, airline, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancellations,
+       {_pct("count(*) FILTER (WHERE is_cancelled)", "count(*)")} AS cancellation_rate_pct,
+       avg(departure_delay_min_clean) AS avg_departure_delay_min
+FROM af GROUP BY ALL
+"""
+
+BUSIEST_AIRLINES_PER_AIRPORT_SQL = f"""
+{_af_sql()},
+a AS (SELECT departure_airport, airline, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY departure_airport ORDER BY departures DESC, airline) AS position FROM a)
+SELECT departure_airport, CAST(position AS INTEGER) AS position, airline, departures FROM r WHERE position <= 5
+"""
+
+ON_TIME_PERFORMANCE_SQL = f"""
+{_silver_sql()},
+r AS (
+    SELECT {_code("dep_iata")} AS departure_airport,
+           coalesce({_strip("airline_name")}, 'Unknown') AS airline,
+           dep_actual IS NOT NULL AS departed, dep_delay
+    FROM silver WHERE flight_date IS NOT NULL
+)
+SELECT departure_airport, airline, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE departed) AS BIGINT) AS departed,
+       CAST(count(*) FILTER (WHERE departed AND dep_delay <= 15) AS BIGINT) AS on_time,
+       avg(CASE WHEN departed THEN dep_delay END) AS avg_delay_departed,
+       CASE WHEN count(*) FILTER (WHERE departed) > 0
+            THEN {_pct("count(*) FILTER (WHERE departed AND dep_delay <= 15)", "count(*) FILTER (WHERE departed)")} END AS on_time_pct
+FROM r WHERE departure_airport IN ('JFK', 'LGA', 'ISP') GROUP BY ALL
+"""
+
+AIRCRAFT_UTILIZATION_SQL = f"""
+{_af_sql()}
+SELECT aircraft_registration, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(DISTINCT flight_date_clean) AS BIGINT) AS active_days,
+       CAST(count(DISTINCT departure_airport) AS BIGINT) AS airports_served,
+       CAST(count(DISTINCT airline) AS BIGINT) AS airlines,
+       CAST(count(*) AS DOUBLE) / CAST(count(DISTINCT flight_date_clean) AS DOUBLE) AS flights_per_active_day
+FROM af WHERE aircraft_registration IS NOT NULL GROUP BY aircraft_registration
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from aerolake.operators import analysis, marts, reports
+from aerolake.operators import analysis, insights, marts, reports
 from aerolake.operators import silver as silver_ops
 from aerolake.plans import ingest_jobs, silver_jobs
 from aerolake.sources import objects as obj
@@ -45,6 +45,27 @@ CASES = {
     "departures_by_day_of_week": (silver_jobs.departures_by_day_of_week, reports.DEPARTURES_BY_DAY_OF_WEEK_SQL),
     "kpi_summary": (silver_jobs.kpi_summary, reports.KPI_SUMMARY_SQL),
     "produce_reports": (lambda s, d: reports.produce_reports(silver_jobs.frame(s, d)), reports.PRODUCE_REPORTS_SQL),
+    "traffic_growth": (silver_jobs.traffic_growth, insights.TRAFFIC_GROWTH_SQL),
+    "cancellations_over_time": (silver_jobs.cancellations_over_time, insights.CANCELLATIONS_OVER_TIME_SQL),
+    "weekday_vs_weekend": (silver_jobs.weekday_vs_weekend, insights.WEEKDAY_VS_WEEKEND_SQL),
+    "cancellation_extremes": (silver_jobs.cancellation_extremes, insights.CANCELLATION_EXTREMES_SQL),
+    "aircraft_activity": (silver_jobs.aircraft_activity, insights.AIRCRAFT_ACTIVITY_SQL),
+    "traffic_concentration": (silver_jobs.traffic_concentration, insights.TRAFFIC_CONCENTRATION_SQL),
+    "traffic_share": (silver_jobs.traffic_share, insights.TRAFFIC_SHARE_SQL),
+    "arrivals_vs_departures": (silver_jobs.arrivals_vs_departures, insights.ARRIVALS_VS_DEPARTURES_SQL),
+    "monthly_airport_scorecard": (silver_jobs.monthly_airport_scorecard, insights.MONTHLY_AIRPORT_SCORECARD_SQL),
+    "airline_monthly_trend": (silver_jobs.airline_monthly_trend, insights.AIRLINE_MONTHLY_TREND_SQL),
+    "route_delay_profile": (silver_jobs.route_delay_profile, insights.ROUTE_DELAY_PROFILE_SQL),
+    "airline_airport_pivot": (silver_jobs.airline_airport_pivot, insights.AIRLINE_AIRPORT_PIVOT_SQL),
+    "traffic_rollup": (silver_jobs.traffic_rollup, insights.TRAFFIC_ROLLUP_SQL),
+    "aircraft_coverage_by_airline": (silver_jobs.aircraft_coverage_by_airline, insights.AIRCRAFT_COVERAGE_BY_AIRLINE_SQL),
+    "quality_profile": (silver_jobs.quality_profile, insights.QUALITY_PROFILE_SQL),
+    "traffic_by_period": (silver_jobs.traffic_by_period, insights.TRAFFIC_BY_PERIOD_SQL),
+    "peak_periods": (silver_jobs.peak_periods, insights.PEAK_PERIODS_SQL),
+    "airline_airport_scorecard": (silver_jobs.airline_airport_scorecard, insights.AIRLINE_AIRPORT_SCORECARD_SQL),
+    "busiest_airlines_per_airport": (silver_jobs.busiest_airlines_per_airport, insights.BUSIEST_AIRLINES_PER_AIRPORT_SQL),
+    "on_time_performance": (silver_jobs.on_time_performance, insights.ON_TIME_PERFORMANCE_SQL),
+    "aircraft_utilization": (silver_jobs.aircraft_utilization, insights.AIRCRAFT_UTILIZATION_SQL),
 }
 
 

@@ -113,14 +113,21 @@ ANALYSIS_COLUMNS = [
 
 # Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the frame.
 
-def _frame_sql() -> str:
+def frame_sql(input_sql: str | None = None, keys: bool = True) -> str:
+    """Reference SQL of the analysis frame over `input_sql` (Silver by default).
+
+    The input needs dep_iata, airline_name, flight_status, flight_date, dep_delay and
+    aircraft_registration; with `keys` also src_file and src_pos.
+    """
     from aerolake.operators.marts import SEASON_OF_DATE_SQL
     from aerolake.operators.silver import BRONZE_TO_SILVER_SQL, strip_sql
 
+    input_sql = input_sql or BRONZE_TO_SILVER_SQL
+    key_cols = "src_file, src_pos, " if keys else ""
     return f"""
-WITH silver AS ({BRONZE_TO_SILVER_SQL}),
+WITH silver AS ({input_sql}),
 f AS (
-    SELECT src_file, src_pos,
+    SELECT {key_cols}
            upper({strip_sql('dep_iata')}) AS departure_airport,
            coalesce({strip_sql('airline_name')}, 'Unknown') AS airline,
            lower({strip_sql("coalesce(flight_status, '')")}) AS flight_status_clean,
@@ -129,7 +136,7 @@ f AS (
            aircraft_registration
     FROM silver
 )
-SELECT src_file, src_pos, departure_airport, airline, flight_status_clean,
+SELECT {key_cols}departure_airport, airline, flight_status_clean,
        flight_status_clean = 'cancelled' AS is_cancelled, flight_date_clean,
        strftime(flight_date_clean, '%Y-%m') AS month, dayname(flight_date_clean) AS day_of_week,
        {SEASON_OF_DATE_SQL.format(d="flight_date_clean")} AS season,
@@ -140,7 +147,7 @@ WHERE departure_airport IN ('JFK', 'LGA', 'ISP') AND flight_date_clean IS NOT NU
 
 
 # The frame with the row's aircraft registration, used by the analyses' reference SQL.
-ANALYSIS_ROWS_SQL = _frame_sql()
+ANALYSIS_ROWS_SQL = frame_sql()
 
 ANALYSIS_FRAME_SQL = f"""
 SELECT src_file, src_pos, departure_airport, airline, flight_status_clean, is_cancelled, flight_date_clean,

@@ -142,3 +142,68 @@ def enrich_aircraft_dimension(dim: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce("icao_type", "_icao_type").alias("icao_type"),
         F.coalesce("icao24", "_icao24").alias("icao24"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for testing the checks.
+
+def _checks_sql() -> dict[str, str]:
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL
+    from aerolake.operators.stars import CURATED_DIM_AIRCRAFT_SQL, CURATED_DIM_AIRPORT_SQL, _star_ctes
+
+    code_consistency = f"""
+WITH silver AS ({BRONZE_TO_SILVER_SQL}),
+r AS (
+    SELECT 'airline' AS kind, airline_iata AS code, airline_name AS name, airline_icao AS icao FROM silver
+    UNION ALL SELECT 'airport', dep_iata, dep_airport, dep_icao FROM silver
+    UNION ALL SELECT 'airport', arr_iata, arr_airport, arr_icao FROM silver
+)
+SELECT kind, code, CAST(count(DISTINCT name) AS BIGINT) AS names, CAST(count(DISTINCT icao) AS BIGINT) AS icao_codes,
+       CAST(count(*) AS BIGINT) AS rows
+FROM r WHERE code IS NOT NULL GROUP BY kind, code
+HAVING count(DISTINCT name) > 1 OR count(DISTINCT icao) > 1
+"""
+    enrich_airport = f"""
+SELECT d.airport_id, d.iata, d.icao, d.airport_name, coalesce(d.city, a.city) AS city,
+       coalesce(d.timezone_airport, a.timezone) AS timezone_airport, coalesce(d.country, a.country) AS country
+FROM ({CURATED_DIM_AIRPORT_SQL}) d LEFT JOIN airports a ON a.iata = d.iata
+"""
+    enrich_aircraft = f"""
+SELECT d.aircraft_id, d.registration, d.iata_type, coalesce(d.icao_type, r.icao_type) AS icao_type,
+       coalesce(d.icao24, r.icao24) AS icao24
+FROM ({CURATED_DIM_AIRCRAFT_SQL}) d LEFT JOIN aircraft_registry r ON r.registration = d.registration
+"""
+    parts = []
+    for star, spec in STAR_KEYS.items():
+        dims = {k: t for t, k in spec["dims"].items()}
+        fact = spec["fact"]
+        for table, key in list(spec["dims"].items()) + [(fact, "flight_id")]:
+            parts.append(
+                f"SELECT '{star}' AS star, '{table}' AS table_name, '{key}' AS column_name, 'duplicate_pk' AS kind, "
+                f"CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM (SELECT {key}, count(*) AS n FROM {table} "
+                f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)"
+            )
+            parts.append(
+                f"SELECT '{star}', '{table}', '{key}', 'null_pk', CAST(count(*) AS BIGINT) FROM {table} WHERE {key} IS NULL"
+            )
+        for fk, pk in FOREIGN_KEYS.items():
+            dim = dims[pk]
+            parts.append(f"SELECT '{star}', '{fact}', '{fk}', 'null_fk', CAST(count(*) AS BIGINT) FROM {fact} WHERE {fk} IS NULL")
+            parts.append(
+                f"SELECT '{star}', '{fact}', '{fk}', 'orphan_fk', CAST(count(*) AS BIGINT) FROM {fact} f "
+                f"WHERE f.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{pk} = f.{fk})"
+            )
+    union = "\nUNION ALL ".join(parts)
+    constraints = f"{_star_ctes()},\nv AS ({union})\nSELECT * FROM v WHERE violations > 0\n"
+    return {
+        "code_consistency_check": code_consistency,
+        "enrich_airport_dimension": enrich_airport,
+        "enrich_aircraft_dimension": enrich_aircraft,
+        "star_constraint_check": constraints,
+    }
+
+
+_CHECKS = _checks_sql()
+CODE_CONSISTENCY_CHECK_SQL = _CHECKS["code_consistency_check"]
+ENRICH_AIRPORT_DIMENSION_SQL = _CHECKS["enrich_airport_dimension"]
+ENRICH_AIRCRAFT_DIMENSION_SQL = _CHECKS["enrich_aircraft_dimension"]
+STAR_CONSTRAINT_CHECK_SQL = _CHECKS["star_constraint_check"]

@@ -210,10 +210,8 @@ def produce_reports(af: DataFrame, min_flights: int = 2000) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the series.
 
-def _af() -> str:
-    from aerolake.operators.analysis import ANALYSIS_ROWS_SQL
-
-    return f"WITH af AS ({ANALYSIS_ROWS_SQL})"
+def _af(frame: str) -> str:
+    return f"WITH af AS ({frame})"
 
 
 _AIRPORT_LABELS = "labels(position, label) AS (VALUES (1, 'JFK'), (2, 'LGA'), (3, 'ISP'))"
@@ -231,43 +229,54 @@ def _half_even_sql(num: str, den: str, multiplier: int) -> str:
     )
 
 
-DEPARTURES_BY_AIRPORT_SQL = f"""
-{_af()}, {_AIRPORT_LABELS}
-SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport, CAST(count(af.src_pos) AS BIGINT) AS departures
+def departures_by_airport_sql(frame: str) -> str:
+    return f"""
+{_af(frame)}, {_AIRPORT_LABELS}
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport, CAST(count(af.departure_airport) AS BIGINT) AS departures
 FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
 """
 
-CANCELLATION_RATE_BY_AIRPORT_SQL = f"""
-{_af()}, {_AIRPORT_LABELS}
+
+def cancellation_rate_by_airport_sql(frame: str) -> str:
+    return f"""
+{_af(frame)}, {_AIRPORT_LABELS}
 SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport,
-       CASE WHEN count(af.src_pos) > 0 THEN
-           CAST(count(af.src_pos) FILTER (WHERE af.is_cancelled) AS DOUBLE) / CAST(count(af.src_pos) AS DOUBLE) * 100.0 END
+       CASE WHEN count(af.departure_airport) > 0 THEN
+           CAST(count(af.departure_airport) FILTER (WHERE af.is_cancelled) AS DOUBLE) / CAST(count(af.departure_airport) AS DOUBLE) * 100.0 END
            AS cancellation_rate_pct
 FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
 """
 
-AVERAGE_DELAY_BY_AIRPORT_SQL = f"""
-{_af()}, {_AIRPORT_LABELS}
+
+def average_delay_by_airport_sql(frame: str) -> str:
+    return f"""
+{_af(frame)}, {_AIRPORT_LABELS}
 SELECT CAST(l.position AS INTEGER) AS position, l.label AS departure_airport,
        avg(af.departure_delay_min_clean) AS avg_departure_delay_min
 FROM labels l LEFT JOIN af ON af.departure_airport = l.label GROUP BY l.position, l.label
 """
 
-TOP_AIRLINES_SQL = f"""
-{_af()},
+
+def top_airlines_sql(frame: str) -> str:
+    return f"""
+{_af(frame)},
 c AS (SELECT airline, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY airline),
 r AS (SELECT CAST(row_number() OVER (ORDER BY departures DESC, airline ASC) AS INTEGER) AS position, airline, departures FROM c)
 SELECT position, airline, departures FROM r WHERE position <= 10
 """
 
-DEPARTURES_BY_MONTH_SQL = f"""
-{_af()},
+
+def departures_by_month_sql(frame: str) -> str:
+    return f"""
+{_af(frame)},
 c AS (SELECT month, CAST(count(*) AS BIGINT) AS departures FROM af GROUP BY month)
 SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, month, departures FROM c
 """
 
-HIGHEST_CANCELLATION_AIRLINES_SQL = f"""
-{_af()},
+
+def highest_cancellation_airlines_sql(frame: str) -> str:
+    return f"""
+{_af(frame)},
 c AS (
     SELECT airline, CAST(count(*) AS BIGINT) AS flights,
            CAST(count(*) FILTER (WHERE is_cancelled) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0 AS cancellation_rate_pct
@@ -277,21 +286,27 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY cancellation_rate_pct DESC, airlin
 SELECT position, airline, flights, cancellation_rate_pct FROM r WHERE position <= 10
 """
 
-DEPARTURES_BY_SEASON_SQL = f"""
-{_af()}, labels(position, label) AS (VALUES (1, 'Winter'), (2, 'Spring'), (3, 'Summer'), (4, 'Fall'))
-SELECT CAST(l.position AS INTEGER) AS position, l.label AS season, CAST(count(af.src_pos) AS BIGINT) AS departures
+
+def departures_by_season_sql(frame: str) -> str:
+    return f"""
+{_af(frame)}, labels(position, label) AS (VALUES (1, 'Winter'), (2, 'Spring'), (3, 'Summer'), (4, 'Fall'))
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS season, CAST(count(af.departure_airport) AS BIGINT) AS departures
 FROM labels l LEFT JOIN af ON af.season = l.label GROUP BY l.position, l.label
 """
 
-DEPARTURES_BY_DAY_OF_WEEK_SQL = f"""
-{_af()}, labels(position, label, day) AS (VALUES (1, 'Mon', 'Monday'), (2, 'Tue', 'Tuesday'), (3, 'Wed', 'Wednesday'),
+
+def departures_by_day_of_week_sql(frame: str) -> str:
+    return f"""
+{_af(frame)}, labels(position, label, day) AS (VALUES (1, 'Mon', 'Monday'), (2, 'Tue', 'Tuesday'), (3, 'Wed', 'Wednesday'),
     (4, 'Thu', 'Thursday'), (5, 'Fri', 'Friday'), (6, 'Sat', 'Saturday'), (7, 'Sun', 'Sunday'))
-SELECT CAST(l.position AS INTEGER) AS position, l.label AS day_label, CAST(count(af.src_pos) AS BIGINT) AS departures
+SELECT CAST(l.position AS INTEGER) AS position, l.label AS day_label, CAST(count(af.departure_airport) AS BIGINT) AS departures
 FROM labels l LEFT JOIN af ON af.day_of_week = l.day GROUP BY l.position, l.label
 """
 
-KPI_SUMMARY_SQL = f"""
-{_af()},
+
+def kpi_summary_sql(frame: str) -> str:
+    return f"""
+{_af(frame)},
 t AS (
     SELECT count(*) AS n, count(*) FILTER (WHERE is_cancelled) AS c,
            sum(CAST(departure_delay_min_clean AS BIGINT)) AS delay_sum, count(departure_delay_min_clean) AS delay_n
@@ -311,21 +326,40 @@ def _as_series(report: str, sql: str, label: str, value: str) -> str:
     )
 
 
-PRODUCE_REPORTS_SQL = "\nUNION ALL\n".join(
-    [
-        _as_series("departures_by_airport", DEPARTURES_BY_AIRPORT_SQL, "departure_airport", "departures"),
-        _as_series("cancellation_rate_by_airport", CANCELLATION_RATE_BY_AIRPORT_SQL, "departure_airport", "cancellation_rate_pct"),
-        _as_series("average_delay_by_airport", AVERAGE_DELAY_BY_AIRPORT_SQL, "departure_airport", "avg_departure_delay_min"),
-        _as_series("top_airlines", TOP_AIRLINES_SQL, "airline", "departures"),
-        _as_series("departures_by_month", DEPARTURES_BY_MONTH_SQL, "month", "departures"),
-        _as_series("highest_cancellation_airlines", HIGHEST_CANCELLATION_AIRLINES_SQL, "airline", "cancellation_rate_pct"),
-        _as_series("departures_by_season", DEPARTURES_BY_SEASON_SQL, "season", "departures"),
-        _as_series("departures_by_day_of_week", DEPARTURES_BY_DAY_OF_WEEK_SQL, "day_label", "departures"),
+def produce_reports_sql(frame: str) -> str:
+    """Reference SQL of the stacked report table over an analysis-frame SQL."""
+    parts = [
+        _as_series("departures_by_airport", departures_by_airport_sql(frame), "departure_airport", "departures"),
+        _as_series("cancellation_rate_by_airport", cancellation_rate_by_airport_sql(frame), "departure_airport", "cancellation_rate_pct"),
+        _as_series("average_delay_by_airport", average_delay_by_airport_sql(frame), "departure_airport", "avg_departure_delay_min"),
+        _as_series("top_airlines", top_airlines_sql(frame), "airline", "departures"),
+        _as_series("departures_by_month", departures_by_month_sql(frame), "month", "departures"),
+        _as_series("highest_cancellation_airlines", highest_cancellation_airlines_sql(frame), "airline", "cancellation_rate_pct"),
+        _as_series("departures_by_season", departures_by_season_sql(frame), "season", "departures"),
+        _as_series("departures_by_day_of_week", departures_by_day_of_week_sql(frame), "day_label", "departures"),
         f"""SELECT 'kpi_summary' AS report, label, CAST(position AS INTEGER) AS position, value FROM (
     SELECT UNNEST(['total_departures', 'total_cancellations', 'overall_cancellation_rate_pct', 'avg_departure_delay_min']) AS label,
            UNNEST([1, 2, 3, 4]) AS position,
            UNNEST([CAST(total_departures AS DOUBLE), CAST(total_cancellations AS DOUBLE),
                    overall_cancellation_rate_pct, avg_departure_delay_min]) AS value
-    FROM ({KPI_SUMMARY_SQL}))""",
+    FROM ({kpi_summary_sql(frame)}))""",
     ]
-)
+    return "\nUNION ALL\n".join(parts)
+
+
+def _silver_frame() -> str:
+    from aerolake.operators.analysis import ANALYSIS_ROWS_SQL
+
+    return ANALYSIS_ROWS_SQL
+
+
+DEPARTURES_BY_AIRPORT_SQL = departures_by_airport_sql(_silver_frame())
+CANCELLATION_RATE_BY_AIRPORT_SQL = cancellation_rate_by_airport_sql(_silver_frame())
+AVERAGE_DELAY_BY_AIRPORT_SQL = average_delay_by_airport_sql(_silver_frame())
+TOP_AIRLINES_SQL = top_airlines_sql(_silver_frame())
+DEPARTURES_BY_MONTH_SQL = departures_by_month_sql(_silver_frame())
+HIGHEST_CANCELLATION_AIRLINES_SQL = highest_cancellation_airlines_sql(_silver_frame())
+DEPARTURES_BY_SEASON_SQL = departures_by_season_sql(_silver_frame())
+DEPARTURES_BY_DAY_OF_WEEK_SQL = departures_by_day_of_week_sql(_silver_frame())
+KPI_SUMMARY_SQL = kpi_summary_sql(_silver_frame())
+PRODUCE_REPORTS_SQL = produce_reports_sql(_silver_frame())

@@ -324,3 +324,211 @@ def gold_fanout(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.select("src_file", "src_pos", product.alias("fact_rows"), "airline_members", "aircraft_members", "dep_members", "arr_members").where(
         F.col("fact_rows") > 1
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the stars.
+
+def _star_ctes() -> str:
+    """CTEs of Silver in Silver order and of both stars' dimensions."""
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL
+
+    return f"""WITH silver AS ({BRONZE_TO_SILVER_SQL}),
+p AS (SELECT *, row_number() OVER (ORDER BY dep_actual ASC NULLS LAST, src_file, src_pos) AS pos FROM silver),
+roles AS (
+    SELECT 0 AS role, pos, dep_airport AS airport_name, dep_iata AS iata, dep_icao AS icao FROM p
+    UNION ALL
+    SELECT 1, pos, arr_airport, arr_iata, arr_icao FROM p
+),
+date_first AS (SELECT flight_date, min(pos) AS first FROM p GROUP BY flight_date),
+dim_date AS (
+    SELECT CAST(row_number() OVER (ORDER BY first) AS BIGINT) AS date_id, flight_date AS full_date,
+           CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+           monthname(flight_date) AS month_name, CAST(isodow(flight_date) - 1 AS INTEGER) AS day_of_week,
+           CAST(day(flight_date) AS INTEGER) AS day,
+           CAST(CASE WHEN isodow(flight_date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+    FROM date_first
+),
+airline_first AS (
+    SELECT *, row_number() OVER (PARTITION BY airline_iata, airline_icao ORDER BY pos) AS rk FROM p
+),
+dim_airline AS (
+    SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS airline_id, airline_name, airline_iata AS iata, airline_icao AS icao
+    FROM airline_first WHERE rk = 1
+),
+aircraft_first AS (
+    SELECT *, row_number() OVER (PARTITION BY aircraft_registration, aircraft_iata ORDER BY pos) AS rk FROM p
+),
+dim_aircraft AS (
+    SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS aircraft_id, aircraft_registration AS registration,
+           aircraft_iata AS iata_type, CAST(NULL AS VARCHAR) AS icao_type, CAST(NULL AS VARCHAR) AS icao24
+    FROM aircraft_first WHERE rk = 1
+),
+airport_first AS (SELECT *, row_number() OVER (PARTITION BY iata, icao ORDER BY role, pos) AS rk FROM roles),
+dim_airport AS (
+    SELECT CAST(row_number() OVER (ORDER BY role, pos) AS BIGINT) AS airport_id, iata, icao, airport_name,
+           CAST(NULL AS VARCHAR) AS city, CAST(NULL AS VARCHAR) AS timezone_airport, CAST(NULL AS VARCHAR) AS country
+    FROM airport_first WHERE rk = 1
+),
+fact_flights AS (
+    SELECT CAST(p.pos AS BIGINT) AS flight_id, d.date_id, a.airline_id, c.aircraft_id,
+           dep.airport_id AS departure_airport_id, arr.airport_id AS arrival_airport_id,
+           p.flight_number, p.flight_status, p.dep_delay AS departure_delay_min, p.arr_delay AS arrival_delay_min,
+           p.dep_scheduled AS scheduled_departure, p.dep_actual AS actual_departure,
+           p.arr_scheduled AS scheduled_arrival, p.arr_actual AS actual_arrival,
+           p.dep_terminal AS departure_terminal, p.dep_gate AS departure_gate,
+           p.arr_terminal AS arrival_terminal, p.arr_gate AS arrival_gate, p.arr_baggage AS baggage_claim
+    FROM p
+    LEFT JOIN dim_date d ON p.flight_date IS NOT DISTINCT FROM d.full_date
+    LEFT JOIN dim_airline a ON p.airline_iata IS NOT DISTINCT FROM a.iata AND p.airline_icao IS NOT DISTINCT FROM a.icao
+    LEFT JOIN dim_aircraft c ON p.aircraft_registration IS NOT DISTINCT FROM c.registration
+                             AND p.aircraft_iata IS NOT DISTINCT FROM c.iata_type
+    LEFT JOIN dim_airport dep ON p.dep_iata IS NOT DISTINCT FROM dep.iata AND p.dep_icao IS NOT DISTINCT FROM dep.icao
+    LEFT JOIN dim_airport arr ON p.arr_iata IS NOT DISTINCT FROM arr.iata AND p.arr_icao IS NOT DISTINCT FROM arr.icao
+),
+gold_dim_date AS (
+    SELECT CAST(row_number() OVER (ORDER BY flight_date) AS BIGINT) AS date_id, flight_date,
+           CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+           monthname(flight_date) AS month_name, CAST(day(flight_date) AS INTEGER) AS day,
+           dayname(flight_date) AS day_of_week, isodow(flight_date) >= 6 AS is_weekend
+    FROM (SELECT DISTINCT flight_date FROM p WHERE flight_date IS NOT NULL)
+),
+gairport_first AS (SELECT *, row_number() OVER (PARTITION BY airport_name, iata, icao ORDER BY role, pos) AS rk FROM roles),
+gold_dim_airport AS (
+    SELECT CAST(row_number() OVER (ORDER BY role, pos) AS BIGINT) AS airport_id, airport_name, iata AS iata_code, icao AS icao_code
+    FROM gairport_first WHERE rk = 1 AND iata IS NOT NULL
+),
+gairline_first AS (SELECT *, row_number() OVER (PARTITION BY airline_name, airline_iata, airline_icao ORDER BY pos) AS rk FROM p),
+gold_dim_airline AS (
+    SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS airline_id, airline_name, airline_iata, airline_icao
+    FROM gairline_first WHERE rk = 1 AND airline_name IS NOT NULL
+),
+gaircraft_first AS (SELECT *, row_number() OVER (PARTITION BY aircraft_registration, aircraft_iata ORDER BY pos) AS rk FROM p),
+gold_dim_aircraft AS (
+    SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS aircraft_id, aircraft_registration, aircraft_iata
+    FROM gaircraft_first WHERE rk = 1 AND aircraft_registration IS NOT NULL
+),
+gold_joined AS (
+    SELECT p.*, d.date_id, a.airline_id, c.aircraft_id, dep.airport_id AS departure_airport_id, arr.airport_id AS arrival_airport_id
+    FROM p
+    LEFT JOIN gold_dim_date d ON p.flight_date = d.flight_date
+    LEFT JOIN gold_dim_airline a ON p.airline_name = a.airline_name
+    LEFT JOIN gold_dim_aircraft c ON p.aircraft_registration = c.aircraft_registration
+    LEFT JOIN gold_dim_airport dep ON p.dep_iata = dep.iata_code
+    LEFT JOIN gold_dim_airport arr ON p.arr_iata = arr.iata_code
+),
+gold_fact_flights AS (
+    SELECT CAST(row_number() OVER (ORDER BY pos, airline_id NULLS FIRST, aircraft_id NULLS FIRST,
+                                   departure_airport_id NULLS FIRST, arrival_airport_id NULLS FIRST) AS BIGINT) AS flight_id,
+           date_id, airline_id, aircraft_id, departure_airport_id, arrival_airport_id, flight_number, flight_status,
+           dep_delay, arr_delay, dep_scheduled, dep_actual, arr_scheduled, arr_actual
+    FROM gold_joined
+)"""
+
+
+def _from(cte: str) -> str:
+    return f"{_star_ctes()}\nSELECT * FROM {cte}\n"
+
+
+CURATED_DIM_DATE_SQL = _from("dim_date")
+CURATED_DIM_AIRLINE_SQL = _from("dim_airline")
+CURATED_DIM_AIRCRAFT_SQL = _from("dim_aircraft")
+CURATED_DIM_AIRPORT_SQL = _from("dim_airport")
+CURATED_FACT_FLIGHTS_SQL = _from("fact_flights")
+GOLD_DIM_DATE_SQL = _from("gold_dim_date")
+GOLD_DIM_AIRPORT_SQL = _from("gold_dim_airport")
+GOLD_DIM_AIRLINE_SQL = _from("gold_dim_airline")
+GOLD_DIM_AIRCRAFT_SQL = _from("gold_dim_aircraft")
+GOLD_FACT_FLIGHTS_SQL = _from("gold_fact_flights")
+
+GOLD_FANOUT_REPORT_SQL = f"""{_star_ctes()},
+m AS (
+    SELECT p.src_file, p.src_pos,
+           CASE WHEN p.airline_name IS NULL THEN 1 ELSE (SELECT count(*) FROM gold_dim_airline g WHERE g.airline_name = p.airline_name) END AS airline_members,
+           CASE WHEN p.aircraft_registration IS NULL THEN 1 ELSE (SELECT count(*) FROM gold_dim_aircraft g WHERE g.aircraft_registration = p.aircraft_registration) END AS aircraft_members,
+           CASE WHEN p.dep_iata IS NULL THEN 1 ELSE (SELECT count(*) FROM gold_dim_airport g WHERE g.iata_code = p.dep_iata) END AS dep_members,
+           CASE WHEN p.arr_iata IS NULL THEN 1 ELSE (SELECT count(*) FROM gold_dim_airport g WHERE g.iata_code = p.arr_iata) END AS arr_members
+    FROM p
+)
+SELECT src_file, src_pos, CAST(airline_members * aircraft_members * dep_members * arr_members AS BIGINT) AS fact_rows,
+       CAST(airline_members AS BIGINT) AS airline_members, CAST(aircraft_members AS BIGINT) AS aircraft_members,
+       CAST(dep_members AS BIGINT) AS dep_members, CAST(arr_members AS BIGINT) AS arr_members
+FROM m WHERE airline_members * aircraft_members * dep_members * arr_members > 1
+"""
+
+BUILD_CURATED_STAR_SQL = f"""{_star_ctes()}
+SELECT 'silver' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM p
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_airline', count(*) FROM dim_airline
+UNION ALL SELECT 'dim_aircraft', count(*) FROM dim_aircraft
+UNION ALL SELECT 'dim_airport', count(*) FROM dim_airport
+UNION ALL SELECT 'fact_flights', count(*) FROM fact_flights
+"""
+
+PUBLISH_WAREHOUSE_SQL = f"""{_star_ctes()}
+SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_date
+UNION ALL SELECT 'dim_airline', count(*) FROM dim_airline
+UNION ALL SELECT 'dim_aircraft', count(*) FROM dim_aircraft
+UNION ALL SELECT 'dim_airport', count(*) FROM dim_airport
+UNION ALL SELECT 'fact_flights', count(*) FROM fact_flights
+"""
+
+
+def _curated_frame_input() -> str:
+    return f"""{_star_ctes()}
+SELECT ap.iata AS dep_iata, al.airline_name, f.flight_status, d.full_date AS flight_date,
+       f.departure_delay_min AS dep_delay, CAST(NULL AS VARCHAR) AS aircraft_registration
+FROM fact_flights f
+LEFT JOIN dim_airport ap ON ap.airport_id = f.departure_airport_id
+LEFT JOIN dim_airline al ON al.airline_id = f.airline_id
+LEFT JOIN dim_date d ON d.date_id = f.date_id"""
+
+
+def _gold_frame_input() -> str:
+    return f"""{_star_ctes()}
+SELECT ap.iata_code AS dep_iata, al.airline_name, f.flight_status, d.flight_date,
+       f.dep_delay, CAST(NULL AS VARCHAR) AS aircraft_registration
+FROM gold_fact_flights f
+LEFT JOIN gold_dim_airport ap ON ap.airport_id = f.departure_airport_id
+LEFT JOIN gold_dim_airline al ON al.airline_id = f.airline_id
+LEFT JOIN gold_dim_date d ON d.date_id = f.date_id"""
+
+
+def _star_reports_sql(frame_input: str) -> str:
+    from aerolake.operators.analysis import frame_sql
+    from aerolake.operators.reports import produce_reports_sql
+
+    return produce_reports_sql(frame_sql(frame_input, keys=False))
+
+
+REPORTS_FROM_CURATED_STAR_SQL = _star_reports_sql(_curated_frame_input())
+REPORTS_FROM_GOLD_STAR_SQL = _star_reports_sql(_gold_frame_input())
+
+
+def _build_gold_layer_sql() -> str:
+    from aerolake.operators.marts import (
+        FLIGHTS_BY_MONTH_SQL,
+        FLIGHTS_BY_SEASON_DAY_SQL,
+        KPI_BY_AIRLINE_SQL,
+        KPI_BY_AIRPORT_SQL,
+    )
+
+    counts = "\n".join(
+        f"UNION ALL SELECT '{name}', count(*) FROM ({sql})"
+        for name, sql in (
+            ("kpi_by_airport", KPI_BY_AIRPORT_SQL),
+            ("kpi_by_airline", KPI_BY_AIRLINE_SQL),
+            ("flights_by_month", FLIGHTS_BY_MONTH_SQL),
+            ("flights_by_season_day", FLIGHTS_BY_SEASON_DAY_SQL),
+        )
+    )
+    return f"""{_star_ctes()}
+SELECT 'gold_dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM gold_dim_date
+UNION ALL SELECT 'gold_dim_airport', count(*) FROM gold_dim_airport
+UNION ALL SELECT 'gold_dim_airline', count(*) FROM gold_dim_airline
+UNION ALL SELECT 'gold_dim_aircraft', count(*) FROM gold_dim_aircraft
+UNION ALL SELECT 'gold_fact_flights', count(*) FROM gold_fact_flights
+{counts}
+"""
+
+
+BUILD_GOLD_LAYER_SQL = _build_gold_layer_sql()

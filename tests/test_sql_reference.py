@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from aerolake.operators import analysis, insights, marts, reports
+from aerolake.operators import analysis, insights, marts, quality, reports, stars
 from aerolake.operators import silver as silver_ops
-from aerolake.plans import ingest_jobs, silver_jobs
+from aerolake.plans import ingest_jobs, silver_jobs, star_jobs
 from aerolake.sources import objects as obj
 from aerolake.sources import polls
 
@@ -66,6 +66,29 @@ CASES = {
     "busiest_airlines_per_airport": (silver_jobs.busiest_airlines_per_airport, insights.BUSIEST_AIRLINES_PER_AIRPORT_SQL),
     "on_time_performance": (silver_jobs.on_time_performance, insights.ON_TIME_PERFORMANCE_SQL),
     "aircraft_utilization": (silver_jobs.aircraft_utilization, insights.AIRCRAFT_UTILIZATION_SQL),
+    "curated_dim_date": (star_jobs.curated_dim_date, stars.CURATED_DIM_DATE_SQL),
+    "curated_dim_airline": (star_jobs.curated_dim_airline, stars.CURATED_DIM_AIRLINE_SQL),
+    "curated_dim_aircraft": (star_jobs.curated_dim_aircraft, stars.CURATED_DIM_AIRCRAFT_SQL),
+    "curated_dim_airport": (star_jobs.curated_dim_airport, stars.CURATED_DIM_AIRPORT_SQL),
+    "curated_fact_flights": (star_jobs.curated_fact_flights, stars.CURATED_FACT_FLIGHTS_SQL),
+    "gold_dim_date": (star_jobs.gold_dim_date, stars.GOLD_DIM_DATE_SQL),
+    "gold_dim_airport": (star_jobs.gold_dim_airport, stars.GOLD_DIM_AIRPORT_SQL),
+    "gold_dim_airline": (star_jobs.gold_dim_airline, stars.GOLD_DIM_AIRLINE_SQL),
+    "gold_dim_aircraft": (star_jobs.gold_dim_aircraft, stars.GOLD_DIM_AIRCRAFT_SQL),
+    "gold_fact_flights": (star_jobs.gold_fact_flights, stars.GOLD_FACT_FLIGHTS_SQL),
+    "gold_fanout_report": (star_jobs.gold_fanout_report, stars.GOLD_FANOUT_REPORT_SQL),
+    "build_curated_star": (star_jobs.build_curated_star, stars.BUILD_CURATED_STAR_SQL),
+    "reports_from_gold_star": (star_jobs.reports_from_gold_star, stars.REPORTS_FROM_GOLD_STAR_SQL),
+    "build_gold_layer": (star_jobs.build_gold_layer, stars.BUILD_GOLD_LAYER_SQL),
+    "publish_warehouse": (lambda s, d: star_jobs.publish_warehouse(s, d, database="wh_publish_test"), stars.PUBLISH_WAREHOUSE_SQL),
+    "reports_from_curated_star": (
+        lambda s, d: star_jobs.reports_from_curated_star(s, d, database="wh_reports_test"),
+        stars.REPORTS_FROM_CURATED_STAR_SQL,
+    ),
+    "code_consistency_check": (star_jobs.code_consistency_check, quality.CODE_CONSISTENCY_CHECK_SQL),
+    "enrich_airport_dimension": (star_jobs.enrich_airport_dimension, quality.ENRICH_AIRPORT_DIMENSION_SQL),
+    "enrich_aircraft_dimension": (star_jobs.enrich_aircraft_dimension, quality.ENRICH_AIRCRAFT_DIMENSION_SQL),
+    "star_constraint_check": (star_jobs.star_constraint_check, quality.STAR_CONSTRAINT_CHECK_SQL),
 }
 
 

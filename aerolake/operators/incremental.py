@@ -64,7 +64,7 @@ def flight_ids(old_keys: DataFrame, new_silver: DataFrame) -> DataFrame:
     joined = new_silver.join(renamed, cond, "left").drop(*[f"_o{k}" for k in KEY_COLS])
     kept = joined.where(F.col("_old_id").isNotNull()).withColumn(stars.POSITION, F.col("_old_id")).drop("_old_id")
     top = old_keys.select(F.coalesce(F.max("flight_id"), F.lit(0)).alias("_top")).scalar()
-    fresh = number_rows(joined.where(F.col("_old_id").isNull()).drop("_old_id"), stars.silver_order(), "_n")
+    fresh = number_rows(joined.where(F.col("_old_id").isNull()).drop("_old_id"), stars.silver_order(new_silver.columns), "_n")
     fresh = fresh.withColumn(stars.POSITION, (top + F.col("_n")).cast("bigint")).drop("_n")
     return kept.unionByName(fresh)
 
@@ -98,3 +98,30 @@ def fact_values(star: dict[str, DataFrame]) -> DataFrame:
         "departure_delay_min",
         "arrival_delay_min",
     )
+
+
+# Reference SQL (DuckDB dialect) of the refreshed fact rows and the ids they keep or get.
+
+def _incremental_sql() -> str:
+    from aerolake.streaming.survivors import survivor_sql
+
+    keys = " AND ".join(f"n.{k} IS NOT DISTINCT FROM o.{k}" for k in KEY_COLS)
+    return f"""
+WITH old_s AS ({survivor_sql(with_files=True, with_polls=False, keep_key=True)}),
+old_p AS (SELECT *, row_number() OVER (ORDER BY dep_actual ASC NULLS LAST, src_file, src_pos) AS fid FROM old_s),
+new_s AS ({survivor_sql(with_files=True, with_polls=True, keep_key=True)}),
+matched AS (SELECT n.*, o.fid FROM new_s n LEFT JOIN old_p o ON {keys}),
+ids AS (
+    SELECT *, coalesce(fid, (SELECT max(fid) FROM old_p) + row_number() OVER (
+        PARTITION BY fid IS NULL
+        ORDER BY dep_actual ASC NULLS LAST, src_file ASC NULLS LAST, src_pos ASC NULLS LAST, poll_id ASC NULLS LAST)) AS flight_id
+    FROM matched
+)
+SELECT CAST(flight_id AS BIGINT) AS flight_id, flight_date, airline_iata, flight_number, dep_scheduled AS scheduled_departure,
+       dep_iata AS departure_iata, arr_iata AS arrival_iata, flight_status, dep_delay AS departure_delay_min,
+       arr_delay AS arrival_delay_min
+FROM ids
+"""
+
+
+INCREMENTAL_WAREHOUSE_REFRESH_SQL = _incremental_sql()

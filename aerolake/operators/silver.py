@@ -245,10 +245,15 @@ SELECT flight_date, flight_iata, dep_scheduled, CAST(records AS BIGINT) AS recor
 FROM ranked WHERE rk = 1 AND records >= 2
 """
 
+def cleaned_fields_sql() -> str:
+    """The 27 cleaned, typed Silver fields as a DuckDB select list over raw text fields."""
+    return (",\n       ").join(_sql_clean(n) for n in RAW_FIELDS)
+
+
 BRONZE_TO_SILVER_SQL = f"""
 {_RANKED_SQL}
 SELECT src_file, src_pos,
-       {(","+chr(10)+"       ").join(_sql_clean(n) for n in RAW_FIELDS)}
+       {cleaned_fields_sql()}
 FROM ranked WHERE rk = 1
 """
 

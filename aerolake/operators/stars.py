@@ -26,24 +26,36 @@ from aerolake.operators.ids import bounded_broadcast, number_members, number_row
 POSITION = "flight_position"
 
 
-def silver_order() -> list[Column]:
-    """Silver order: dep_actual ascending, nulls last, then source position."""
-    return [F.col("dep_actual").asc_nulls_last(), F.col("src_file").asc_nulls_last(), F.col("src_pos").asc_nulls_last()]
+def _source_cols(columns: list[str] | None) -> list[str]:
+    """Source-position columns of Silver: landed files, then the poll id when polls are merged in."""
+    cols = ["src_file", "src_pos"]
+    return cols + ["poll_id"] if columns is not None and "poll_id" in columns else cols
+
+
+def silver_order(columns: list[str] | None = None) -> list[Column]:
+    """Silver order: dep_actual ascending, nulls last, then source position.
+
+    When the table also holds poll records (a `poll_id` column), the poll id ends the
+    order, so rows without a file position still have a total order.
+    """
+    return [F.col("dep_actual").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in _source_cols(columns)]
 
 
 def place_silver(silver: DataFrame) -> DataFrame:
     """Silver with `flight_position`, its 1-based place in Silver order (checkpointed)."""
-    return number_rows(silver, silver_order(), POSITION)
+    return number_rows(silver, silver_order(silver.columns), POSITION)
 
 
-def order_key() -> Column:
-    """A struct that sorts like Silver order; the smallest one marks a member's first row."""
-    return F.struct(
-        F.col("dep_actual").isNull().alias("k0"),
-        F.col("dep_actual").alias("k1"),
-        F.col("src_file").alias("k2"),
-        F.col("src_pos").alias("k3"),
-    )
+def order_key(columns: list[str] | None = None) -> Column:
+    """A struct that sorts like Silver order; the smallest one marks a member's first row.
+
+    Nulls sort first inside a struct, so each source column is preceded by a null flag
+    to keep rows without a file position after those with one.
+    """
+    parts = [F.col("dep_actual").isNull().alias("k0"), F.col("dep_actual").alias("k1")]
+    for i, c in enumerate(_source_cols(columns)):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"s{i}")]
+    return F.struct(*parts)
 
 
 def _airport_roles(silver: DataFrame) -> DataFrame:
@@ -52,11 +64,11 @@ def _airport_roles(silver: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
-                    F.lit(0).alias("role"), order_key().alias("pos"), F.col("dep_airport").alias("airport_name"),
+                    F.lit(0).alias("role"), order_key(silver.columns).alias("pos"), F.col("dep_airport").alias("airport_name"),
                     F.col("dep_iata").alias("iata"), F.col("dep_icao").alias("icao"),
                 ),
                 F.struct(
-                    F.lit(1).alias("role"), order_key().alias("pos"), F.col("arr_airport").alias("airport_name"),
+                    F.lit(1).alias("role"), order_key(silver.columns).alias("pos"), F.col("arr_airport").alias("airport_name"),
                     F.col("arr_iata").alias("iata"), F.col("arr_icao").alias("icao"),
                 ),
             )
@@ -68,7 +80,7 @@ def _airport_roles(silver: DataFrame) -> DataFrame:
 
 
 def curated_dim_date(silver: DataFrame) -> DataFrame:
-    members = silver.groupBy("flight_date").agg(F.min(order_key()).alias("_first"))
+    members = silver.groupBy("flight_date").agg(F.min(order_key(silver.columns)).alias("_first"))
     d = F.col("flight_date")
     return number_members(members, ["_first"], "date_id").select(
         "date_id",
@@ -84,7 +96,7 @@ def curated_dim_date(silver: DataFrame) -> DataFrame:
 
 def curated_dim_airline(silver: DataFrame) -> DataFrame:
     members = silver.groupBy("airline_iata", "airline_icao").agg(
-        F.min(F.struct(order_key().alias("pos"), F.col("airline_name").alias("name"))).alias("_first")
+        F.min(F.struct(order_key(silver.columns).alias("pos"), F.col("airline_name").alias("name"))).alias("_first")
     )
     return number_members(members, [F.col("_first.pos")], "airline_id").select(
         "airline_id",
@@ -95,7 +107,7 @@ def curated_dim_airline(silver: DataFrame) -> DataFrame:
 
 
 def curated_dim_aircraft(silver: DataFrame) -> DataFrame:
-    members = silver.groupBy("aircraft_registration", "aircraft_iata").agg(F.min(order_key()).alias("_first"))
+    members = silver.groupBy("aircraft_registration", "aircraft_iata").agg(F.min(order_key(silver.columns)).alias("_first"))
     return number_members(members, ["_first"], "aircraft_id").select(
         "aircraft_id",
         F.col("aircraft_registration").alias("registration"),
@@ -225,7 +237,7 @@ def gold_dim_airport(silver: DataFrame) -> DataFrame:
 def gold_dim_airline(silver: DataFrame) -> DataFrame:
     members = (
         silver.groupBy("airline_name", "airline_iata", "airline_icao")
-        .agg(F.min(order_key()).alias("_first"))
+        .agg(F.min(order_key(silver.columns)).alias("_first"))
         .where(F.col("airline_name").isNotNull())
     )
     return number_members(members, ["_first"], "airline_id").select(
@@ -236,7 +248,7 @@ def gold_dim_airline(silver: DataFrame) -> DataFrame:
 def gold_dim_aircraft(silver: DataFrame) -> DataFrame:
     members = (
         silver.groupBy("aircraft_registration", "aircraft_iata")
-        .agg(F.min(order_key()).alias("_first"))
+        .agg(F.min(order_key(silver.columns)).alias("_first"))
         .where(F.col("aircraft_registration").isNotNull())
     )
     return number_members(members, ["_first"], "aircraft_id").select(

@@ -118,3 +118,85 @@ class SurvivorStore:
         rows = rows.select("*", *keys)
         cols = ["src_file", "src_pos", "poll_id", *SILVER_COLUMNS[2:], "_bucket"] + [f"_k_{k}" for k in BUSINESS_KEY if with_key]
         return clean_fields(rows).select(*cols)
+
+
+# Reference SQL (DuckDB dialect): the end state of the streamed upserts, stated as the
+# Silver rules over file records followed by distinct polls in (polled_at, poll_id) order.
+
+def survivor_sql(with_files: bool, with_polls: bool = True, keep_key: bool = False) -> str:
+    """Reference SQL of the survivors of file records and/or distinct polls, cleaned like Silver."""
+    from aerolake.operators.silver import RAW_FLIGHT_RECORDS_SQL, cleaned_fields_sql
+    from aerolake.sources.polls import POLL_FEED_RECORDS_SQL
+
+    fields = ", ".join(RAW_FIELDS)
+    files = (
+        f"""SELECT 0 AS rank, src_file, src_pos, CAST(NULL AS BIGINT) AS poll_id, CAST(NULL AS TIMESTAMP) AS polled_at, {fields}
+        FROM ({RAW_FLIGHT_RECORDS_SQL})
+        UNION ALL
+        """
+        if with_files
+        else ""
+    )
+    polls = (
+        f"""SELECT 1 AS rank, CAST(NULL AS VARCHAR) AS src_file, CAST(NULL AS INTEGER) AS src_pos, poll_id, polled_at, {fields}
+    FROM ({POLL_FEED_RECORDS_SQL})"""
+        if with_polls
+        else ""
+    )
+    if not with_polls:
+        files = files.rsplit("UNION ALL", 1)[0]
+    keys = (
+        "ranked.flight_date AS _k_flight_date, ranked.flight_iata AS _k_flight_iata, ranked.dep_scheduled AS _k_dep_scheduled,\n       "
+        if keep_key
+        else ""
+    )
+    return f"""
+WITH recs AS (
+    {files}{polls}
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY flight_date, flight_iata, dep_scheduled
+        ORDER BY (dep_actual IS NULL) DESC, dep_actual DESC NULLS LAST, rank DESC, src_file DESC NULLS LAST,
+                 src_pos DESC NULLS LAST, polled_at DESC NULLS LAST, poll_id DESC NULLS LAST) AS rk
+    FROM recs
+    WHERE flight_date IS NOT NULL AND flight_iata IS NOT NULL AND dep_iata IS NOT NULL AND arr_iata IS NOT NULL
+)
+SELECT src_file, src_pos, poll_id, {keys}{cleaned_fields_sql()}
+FROM ranked WHERE rk = 1
+"""
+
+
+REFRESH_FROM_POLL_STREAM_SQL = survivor_sql(with_files=True)
+
+POLL_STREAM_LATEST_STATE_SQL = f"""
+SELECT * EXCLUDE (src_file, src_pos) FROM ({survivor_sql(with_files=False)})
+"""
+
+
+def _live_kpi_sql() -> str:
+    from aerolake.operators.marts import KPI_BY_AIRPORT_SQL
+    from aerolake.operators.silver import BRONZE_TO_SILVER_SQL
+
+    return KPI_BY_AIRPORT_SQL.replace(f"WITH silver AS ({BRONZE_TO_SILVER_SQL})", f"WITH silver AS ({REFRESH_FROM_POLL_STREAM_SQL})")
+
+
+LIVE_KPI_BY_AIRPORT_SQL = _live_kpi_sql()
+
+
+def _live_board_sql() -> str:
+    from aerolake.operators.silver import strip_sql
+
+    return f"""
+WITH s AS ({POLL_STREAM_LATEST_STATE_SQL}),
+r AS (SELECT upper({strip_sql("dep_iata")}) AS departure_airport, flight_date, dep_actual, flight_status, dep_delay FROM s)
+SELECT departure_airport, flight_date, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(dep_actual) AS BIGINT) AS departed,
+       CAST(count(*) FILTER (WHERE lower(flight_status) = 'cancelled') AS BIGINT) AS cancelled,
+       avg(dep_delay) AS avg_dep_delay
+FROM r WHERE departure_airport IN ('JFK', 'LGA', 'ISP') AND flight_date IS NOT NULL
+GROUP BY departure_airport, flight_date
+"""
+
+
+LIVE_AIRPORT_BOARD_SQL = _live_board_sql()

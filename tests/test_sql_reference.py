@@ -7,9 +7,10 @@ import os
 import duckdb
 import pytest
 
-from aerolake.operators import analysis, insights, marts, quality, reports, stars
+from aerolake.operators import analysis, incremental, insights, marts, quality, reports, stars
 from aerolake.operators import silver as silver_ops
-from aerolake.plans import ingest_jobs, silver_jobs, star_jobs
+from aerolake.plans import ingest_jobs, silver_jobs, star_jobs, stream_jobs
+from aerolake.streaming import survivors
 from aerolake.sources import objects as obj
 from aerolake.sources import polls
 
@@ -89,6 +90,15 @@ CASES = {
     "enrich_airport_dimension": (star_jobs.enrich_airport_dimension, quality.ENRICH_AIRPORT_DIMENSION_SQL),
     "enrich_aircraft_dimension": (star_jobs.enrich_aircraft_dimension, quality.ENRICH_AIRCRAFT_DIMENSION_SQL),
     "star_constraint_check": (star_jobs.star_constraint_check, quality.STAR_CONSTRAINT_CHECK_SQL),
+    "refresh_from_poll_stream": (stream_jobs.refresh_from_poll_stream, survivors.REFRESH_FROM_POLL_STREAM_SQL),
+    "poll_stream_latest_state": (stream_jobs.poll_stream_latest_state, survivors.POLL_STREAM_LATEST_STATE_SQL),
+    "live_kpi_by_airport": (stream_jobs.live_kpi_by_airport, survivors.LIVE_KPI_BY_AIRPORT_SQL),
+    "live_airport_board": (stream_jobs.live_airport_board, survivors.LIVE_AIRPORT_BOARD_SQL),
+    "file_stream_ingest": (stream_jobs.file_stream_ingest, silver_ops.RAW_FLIGHT_RECORDS_SQL),
+    "incremental_warehouse_refresh": (
+        lambda s, d: stream_jobs.incremental_warehouse_refresh(s, d, database="wh_incremental_test"),
+        incremental.INCREMENTAL_WAREHOUSE_REFRESH_SQL,
+    ),
 }
 
 

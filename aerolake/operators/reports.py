@@ -1,9 +1,14 @@
 """Chart series and the KPI row, computed from the analysis frame.
 
 Series over a fixed label domain (airports, seasons, weekdays) are one global
-aggregate of conditional counts, unpivoted with `inline`: a single pass, no join,
-and zero-filled by construction.  Ranked series aggregate first and order only the
-small aggregate.
+aggregate of conditional sums, unpivoted with `inline`: a single pass, no join, and
+zero-filled by construction.  Ranked series aggregate first and order only the small
+aggregate.
+
+Every series also accepts a *report base* (`report_base`): the frame pre-aggregated
+to (airport, airline, month, weekday, season, cancelled) with a row count and delay
+sum and count.  The base is tiny whatever the data size, so producing all series
+from it costs one pass over the frame instead of one pass per series.
 """
 
 from __future__ import annotations
@@ -17,6 +22,45 @@ from aerolake.functions.calendar import SEASONS, WEEKDAY_LABELS, WEEKDAYS
 from aerolake.functions.numbers import exact_round_half_even, percent
 from aerolake.schemas import ANALYSED_AIRPORTS
 
+BASE_KEYS = ["departure_airport", "airline", "month", "day_of_week", "season", "is_cancelled"]
+
+
+def report_base(af: DataFrame) -> DataFrame:
+    """The frame pre-aggregated to every attribute a series groups or filters by."""
+    return af.groupBy(*BASE_KEYS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("_rows"),
+        F.sum(F.col("departure_delay_min_clean").cast("bigint")).alias("_delay_sum"),
+        F.count("departure_delay_min_clean").cast("bigint").alias("_delay_n"),
+    )
+
+
+def _rows(df: DataFrame) -> Column:
+    """Rows each input row stands for: 1 for frame rows, the group size for a base."""
+    return F.col("_rows") if "_rows" in df.columns else F.lit(1).cast("bigint")
+
+
+def _delay_sum(df: DataFrame) -> Column:
+    return F.col("_delay_sum") if "_delay_sum" in df.columns else F.col("departure_delay_min_clean")
+
+
+def _delay_n(df: DataFrame) -> Column:
+    if "_delay_n" in df.columns:
+        return F.col("_delay_n")
+    return F.when(F.col("departure_delay_min_clean").isNotNull(), F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+
+def _total(df: DataFrame, cond: Column | None = None) -> Column:
+    """Rows (weighted) where `cond` holds; 0 when none."""
+    w = _rows(df) if cond is None else F.when(cond, _rows(df))
+    return F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
+
+
+def _mean_delay(df: DataFrame, cond: Column | None = None) -> Column:
+    """Mean departure delay where `cond` holds, nulls ignored; null without values."""
+    total = _delay_sum(df) if cond is None else F.when(cond, _delay_sum(df))
+    n = _delay_n(df) if cond is None else F.when(cond, _delay_n(df))
+    return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
 
 def _fixed_domain(af: DataFrame, label_col: str, labels: Sequence[str], measures: dict[str, callable]) -> DataFrame:
     """One row per label in order: position, label and each measure over the label's rows."""
@@ -39,13 +83,9 @@ def _fixed_domain(af: DataFrame, label_col: str, labels: Sequence[str], measures
     return wide.select(F.inline(rows))
 
 
-def _count_of(hit: Column) -> Column:
-    return F.count_if(hit).cast("bigint")
-
-
 def departures_by_airport(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Departures per analysed airport, fixed order, zero-filled."""
-    out = _fixed_domain(af, "departure_airport", airports, {"departures": _count_of})
+    out = _fixed_domain(af, "departure_airport", airports, {"departures": lambda hit: _total(af, hit)})
     return out.select(F.col("position").cast("int"), F.col("label").alias("departure_airport"), "departures")
 
 
@@ -55,7 +95,7 @@ def cancellation_rate_by_airport(af: DataFrame, airports: Sequence[str] = ANALYS
         af,
         "departure_airport",
         airports,
-        {"_n": _count_of, "_c": lambda hit: F.count_if(hit & F.col("is_cancelled")).cast("bigint")},
+        {"_n": lambda hit: _total(af, hit), "_c": lambda hit: _total(af, hit & F.col("is_cancelled"))},
     )
     return out.select(
         F.col("position").cast("int"),
@@ -66,12 +106,7 @@ def cancellation_rate_by_airport(af: DataFrame, airports: Sequence[str] = ANALYS
 
 def average_delay_by_airport(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Mean departure delay per analysed airport, nulls ignored; null without values."""
-    out = _fixed_domain(
-        af,
-        "departure_airport",
-        airports,
-        {"avg_departure_delay_min": lambda hit: F.avg(F.when(hit, F.col("departure_delay_min_clean")))},
-    )
+    out = _fixed_domain(af, "departure_airport", airports, {"avg_departure_delay_min": lambda hit: _mean_delay(af, hit)})
     return out.select(
         F.col("position").cast("int"),
         F.col("label").alias("departure_airport"),
@@ -81,13 +116,13 @@ def average_delay_by_airport(af: DataFrame, airports: Sequence[str] = ANALYSED_A
 
 def departures_by_season(af: DataFrame) -> DataFrame:
     """Departures per season, Winter first, all years pooled, zero-filled."""
-    out = _fixed_domain(af, "season", SEASONS, {"departures": _count_of})
+    out = _fixed_domain(af, "season", SEASONS, {"departures": lambda hit: _total(af, hit)})
     return out.select(F.col("position").cast("int"), F.col("label").alias("season"), "departures")
 
 
 def departures_by_day_of_week(af: DataFrame) -> DataFrame:
     """Departures per weekday, Monday first, with three-letter labels, zero-filled."""
-    out = _fixed_domain(af, "day_of_week", WEEKDAYS, {"departures": _count_of})
+    out = _fixed_domain(af, "day_of_week", WEEKDAYS, {"departures": lambda hit: _total(af, hit)})
     short = F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), F.col("position").cast("int"))
     return out.select(F.col("position").cast("int"), short.alias("day_label"), "departures")
 
@@ -102,22 +137,22 @@ def _ranked(agg: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame
 
 def top_airlines(af: DataFrame, n: int = 10) -> DataFrame:
     """The `n` airlines with most departures, ties by name; position 1 is the busiest."""
-    agg = af.groupBy("airline").agg(F.count(F.lit(1)).cast("bigint").alias("departures"))
+    agg = af.groupBy("airline").agg(_total(af).alias("departures"))
     ranked = _ranked(agg, [F.col("departures").desc(), F.col("airline").asc()], n)
     return ranked.select("position", "airline", "departures")
 
 
 def departures_by_month(af: DataFrame) -> DataFrame:
     """Departures per observed month, in calendar order."""
-    agg = af.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("departures"))
+    agg = af.groupBy("month").agg(_total(af).alias("departures"))
     return _ranked(agg, [F.col("month").asc()], None).select("position", "month", "departures")
 
 
 def airline_rates(af: DataFrame) -> DataFrame:
     """Per airline: flights, cancellations and cancellation rate in percent."""
     agg = af.groupBy("airline").agg(
-        F.count(F.lit(1)).cast("bigint").alias("flights"),
-        F.count_if(F.col("is_cancelled")).cast("bigint").alias("cancellations"),
+        _total(af).alias("flights"),
+        _total(af, F.col("is_cancelled")).alias("cancellations"),
     )
     return agg.withColumn("cancellation_rate_pct", percent(F.col("cancellations"), F.col("flights")))
 
@@ -131,11 +166,14 @@ def highest_cancellation_airlines(af: DataFrame, min_flights: int = 2000, n: int
 
 def kpi_summary(af: DataFrame) -> DataFrame:
     """One KPI row: departures, cancellations, rate and mean delay (both rounded half-even)."""
+    delay_sum = F.sum(_delay_sum(af).cast("bigint")) if "_delay_sum" in af.columns else F.sum(
+        F.col("departure_delay_min_clean").cast("bigint")
+    )
     totals = af.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_departures"),
-        F.count_if(F.col("is_cancelled")).cast("bigint").alias("total_cancellations"),
-        F.sum(F.col("departure_delay_min_clean").cast("bigint")).alias("_delay_sum"),
-        F.count("departure_delay_min_clean").alias("_delay_n"),
+        _total(af).alias("total_departures"),
+        _total(af, F.col("is_cancelled")).alias("total_cancellations"),
+        delay_sum.alias("_delay_sum"),
+        F.sum(_delay_n(af)).alias("_delay_n"),
     )
     return totals.select(
         "total_departures",
@@ -200,8 +238,16 @@ def report_series(af: DataFrame, min_flights: int = 2000) -> dict[str, DataFrame
 
 
 def produce_reports(af: DataFrame, min_flights: int = 2000) -> DataFrame:
-    """All series stacked into one (report, label, position, value) table."""
-    parts = list(report_series(af, min_flights).values())
+    """All series stacked into one (report, label, position, value) table.
+
+    The series are computed from the report base, checkpointed once, so the frame is
+    read in a single aggregation pass.
+    """
+    from aerolake.session import work_dir
+
+    work_dir(af.sparkSession)
+    base = af if "_rows" in af.columns else report_base(af).checkpoint(eager=True)
+    parts = list(report_series(base, min_flights).values())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

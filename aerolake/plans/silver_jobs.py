@@ -185,10 +185,11 @@ def produce_reports(
 ) -> DataFrame:
     """Every chart series and the KPI row; each series is also written as its own table.
 
-    The frame is checkpointed once so the nine series do not re-parse the files.
+    The frame is reduced once to the (small) report base, so the nine series do not
+    re-read the flight rows.
     """
-    af = frame(spark, tables_dir).checkpoint(eager=True)
-    return write_reports(af, output_dir or scratch_path(spark, "reports"), min_flights)
+    base = reports.report_base(frame(spark, tables_dir)).checkpoint(eager=True)
+    return write_reports(base, output_dir or scratch_path(spark, "reports"), min_flights)
 
 
 def write_reports(af: DataFrame, output_dir: str, min_flights: int = 2000) -> DataFrame:

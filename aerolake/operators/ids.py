@@ -49,11 +49,21 @@ def number_members(members: DataFrame, order: Sequence[Column | str], id_col: st
     return members.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def row_count(df: DataFrame) -> int:
+    """Row count of a stored or checkpointed table, counted once per DataFrame object."""
+    n = getattr(df, "_aerolake_rows", None)
+    if n is None:
+        n = df.count()
+        df._aerolake_rows = n
+    return n
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = 2_000_000, sized_by: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup table only when its measured size allows it.
 
-    The table is counted (callers pass stored tables or checkpointed dimensions, so
-    this is cheap); a table above `max_rows` is returned unhinted so the join falls
-    back to a shuffled sort-merge join instead of overloading executors.
+    The table (or `sized_by`, the stored table it was projected from, which has at
+    least as many rows) is counted — callers pass stored tables or checkpointed
+    dimensions, so this is cheap.  A table above `max_rows` is returned unhinted so
+    the join falls back to a shuffled sort-merge join instead of overloading executors.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if row_count(sized_by if sized_by is not None else dim) <= max_rows else dim

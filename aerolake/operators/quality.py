@@ -73,7 +73,8 @@ def star_constraints(star: str, tables: dict[str, DataFrame]) -> DataFrame:
         )
     )
     for fk, pk in FOREIGN_KEYS.items():
-        dim_keys = bounded_broadcast(tables[key_to_dim[pk]].select(F.col(pk).alias("_pk")).distinct())
+        dim = tables[key_to_dim[pk]]
+        dim_keys = bounded_broadcast(dim.select(F.col(pk).alias("_pk")).distinct(), sized_by=dim)
         orphans = fact.where(F.col(fk).isNotNull()).join(dim_keys, F.col(fk) == F.col("_pk"), "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).alias("_o")).select(*_violation(star, fact_name, fk, "orphan_fk", F.col("_o"))))
     out = parts[0]

@@ -135,7 +135,7 @@ def curated_dim_airport(silver: DataFrame) -> DataFrame:
 def _lookup(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], id_col: str, alias: str, null_safe: bool) -> DataFrame:
     """Left join `fact` to `dim` on column pairs, adding `alias` = the member id."""
     cols = [F.col(d).alias(f"_{alias}_{d}") for _, d in pairs] + [F.col(id_col).alias(alias)]
-    side = bounded_broadcast(dim.select(*cols))
+    side = bounded_broadcast(dim.select(*cols), sized_by=dim)
     cond = None
     for f_col, d_col in pairs:
         left, right = F.col(f_col), F.col(f"_{alias}_{d_col}")
@@ -320,7 +320,8 @@ def gold_fanout(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Silver rows the gold fact multiplies, with the member count of each lookup."""
 
     def members(dim: DataFrame, key: str, alias: str) -> DataFrame:
-        return bounded_broadcast(dim.groupBy(F.col(key).alias(f"_{alias}_key")).agg(F.count(F.lit(1)).alias(alias)))
+        counts = dim.groupBy(F.col(key).alias(f"_{alias}_key")).agg(F.count(F.lit(1)).alias(alias))
+        return bounded_broadcast(counts, sized_by=dim)
 
     f = silver
     for dim, key, col, alias in (

@@ -202,13 +202,13 @@ def denormalize_star(
     if airport is not None and "airport_id" in airport.columns:
         for role, key in (("dep", "departure_airport_id"), ("arr", "arrival_airport_id")):
             if role in airport_roles and key in fact.columns:
-                side = bounded_broadcast(airport.select(*[F.col(c).alias(f"{role}_{c}") for c in airport.columns]))
+                side = bounded_broadcast(airport.select(*[F.col(c).alias(f"{role}_{c}") for c in airport.columns]), sized_by=airport)
                 out = out.join(side, F.col(key) == F.col(f"{role}_airport_id"), "left").drop(f"{role}_airport_id")
     if airline is not None and "airline_id" in airline.columns and "airline_id" in fact.columns:
-        side = bounded_broadcast(airline.withColumnRenamed("airline_id", "_airline_id"))
+        side = bounded_broadcast(airline.withColumnRenamed("airline_id", "_airline_id"), sized_by=airline)
         out = out.join(side, F.col("airline_id") == F.col("_airline_id"), "left").drop("_airline_id")
     if date is not None and "date_id" in date.columns and "date_id" in fact.columns:
-        side = bounded_broadcast(date.withColumnRenamed("date_id", "_date_id"))
+        side = bounded_broadcast(date.withColumnRenamed("date_id", "_date_id"), sized_by=date)
         out = out.join(side, F.col("date_id") == F.col("_date_id"), "left").drop("_date_id")
     return out
 

@@ -46,23 +46,31 @@ def file_source_order() -> list[Column]:
     return [F.col("src_file"), F.col("src_pos")]
 
 
-def survivor_order(source_order: Sequence[Column]) -> list[Column]:
+def survivor_order(source_order: Sequence[Column], prefer: str = "reference") -> list[Column]:
     """Preference among records of one flight event, best first.
 
-    A record without `dep_actual` beats any record with one; otherwise the greatest
-    raw `dep_actual` text wins; ties go to the later source position.
+    prefer="reference": a record without `dep_actual` beats any record with one
+    (the rule Silver has always applied); otherwise the greatest raw `dep_actual`
+    text wins; ties go to the later source position.
+    prefer="complete": a record with `dep_actual` beats one without, then as above.
     """
     actual = F.col("dep_actual")
-    return [actual.isNull().desc(), actual.desc()] + [c.desc() for c in source_order]
+    if prefer not in ("reference", "complete"):
+        raise ValueError("prefer must be 'reference' or 'complete'")
+    first = actual.isNull().desc() if prefer == "reference" else actual.isNotNull().desc()
+    return [first, actual.desc()] + [c.desc() for c in source_order]
 
 
-def event_window(source_order: Sequence[Column], key: Sequence[str] = BUSINESS_KEY):
+def event_window(source_order: Sequence[Column], key: Sequence[str] = BUSINESS_KEY, prefer: str = "reference"):
     """Window over the records of one flight event (raw key, nulls equal), best first."""
-    return Window.partitionBy(*key).orderBy(*survivor_order(source_order))
+    return Window.partitionBy(*key).orderBy(*survivor_order(source_order, prefer))
 
 
 def keep_survivors(
-    complete: DataFrame, source_order: Sequence[Column] | None = None, key: Sequence[str] = BUSINESS_KEY
+    complete: DataFrame,
+    source_order: Sequence[Column] | None = None,
+    key: Sequence[str] = BUSINESS_KEY,
+    prefer: str = "reference",
 ) -> DataFrame:
     """One record per flight event: the preferred record of `survivor_order`.
 
@@ -70,17 +78,18 @@ def keep_survivors(
     re-polls collapse before they cross the network.
     """
     source_order = file_source_order() if source_order is None else source_order
-    w = event_window(source_order, key)
+    w = event_window(source_order, key, prefer)
     return complete.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def clean_fields(df: DataFrame) -> DataFrame:
+def clean_fields(df: DataFrame, delay_fill: int | None = 0) -> DataFrame:
     """Strip, de-sentinel and type the 27 raw fields; other columns pass through.
 
     Text: Unicode white space stripped; '', 'None' and 'nan' become null.
     flight_date: 'yyyy-MM-dd' to DATE (impossible dates become null).
     Times: ISO-8601 with offset or Z to UTC instants; anything else null.
-    Delays: whole minutes truncated toward zero; unknown becomes 0.
+    Delays: whole minutes truncated toward zero; unknown becomes `delay_fill`
+    (0, as Silver has always done; None keeps unknown delays null).
     """
     out = []
     for c in df.columns:
@@ -93,14 +102,19 @@ def clean_fields(df: DataFrame) -> DataFrame:
         elif c in TIME_FIELDS:
             v = to_utc_timestamp_strict(v)
         elif c in DELAY_FIELDS:
-            v = to_delay_minutes(v)
+            v = to_delay_minutes(v, delay_fill)
         out.append(v.alias(c))
     return df.select(*out)
 
 
-def silver_from_records(raw: DataFrame, source_order: Sequence[Column] | None = None) -> DataFrame:
+def silver_from_records(
+    raw: DataFrame,
+    source_order: Sequence[Column] | None = None,
+    prefer: str = "reference",
+    delay_fill: int | None = 0,
+) -> DataFrame:
     """Required fields → one survivor per flight event → cleaned, typed fields."""
-    return clean_fields(keep_survivors(require_fields(raw), source_order))
+    return clean_fields(keep_survivors(require_fields(raw), source_order, prefer=prefer), delay_fill)
 
 
 def preference_key(source_order: Sequence[Column]) -> Column:

@@ -113,6 +113,41 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).options(**_CSV_OPTIONS, mode="FAILFAST").csv(path)
 
 
+def write_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Overwrite Silver at `path` as Parquet (storage) or header CSV (interchange)."""
+    if fmt == "csv":
+        write_silver_csv(df, path)
+    elif fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Read stored Silver: a folder of CSV (by name) or Parquet, with Silver's schema."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_silver_csv(spark, path)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+
+
+def load_analysis(spark: SparkSession, source: str) -> DataFrame:
+    """The analysis frame from a source: a catalog database holding a star (its fact and
+    dimensions are found by alias names and re-joined), or a stored Silver table.
+
+    A name that is neither a database nor a readable table is an error.
+    """
+    from aerolake.plans.star_jobs import denormalize_star, resolve_star
+
+    if spark.catalog.databaseExists(source):
+        found = resolve_star(spark, source)
+
+        def table(role: str) -> DataFrame | None:
+            return spark.table(f"{source}.{found[role]}") if found[role] else None
+
+        return analysis_frame(denormalize_star(table("fact"), table("airport"), table("airline"), table("date")))
+    return analysis_frame(read_silver(spark, source))
+
+
 # Marts -----------------------------------------------------------------------------
 
 

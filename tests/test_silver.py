@@ -169,3 +169,43 @@ def test_null_and_absent_aircraft(spark):
     files = files_frame(spark, [("x/a.json", json.dumps([a, b]))])
     rows = raw_flight_records(files).collect()
     assert len(rows) == 2 and all(r.aircraft_registration is None and r.aircraft_iata is None for r in rows)
+
+
+def test_prefer_complete_and_unknown_delays(spark, edge_files):
+    raw = raw_flight_records(edge_files)
+    complete = {r.src_file for r in silver_from_records(raw, prefer="complete").collect()}
+    # With prefer="complete" the AL2 record with an actual time (file 03) wins instead of 04.
+    assert "in/03.json" in complete and "in/04.json" not in complete
+    kept_null = {r.src_file: r.dep_delay for r in silver_from_records(raw, delay_fill=None).collect()}
+    assert kept_null["in/04.json"] is None and kept_null["in/07.json"] == 12
+
+
+def test_silver_round_trips_through_csv_and_parquet(spark, edge_files, tmp_dir):
+    import os
+
+    from aerolake.plans.silver_jobs import read_silver, write_silver
+
+    silver = silver_from_records(raw_flight_records(edge_files)).select(*SILVER_COLUMNS)
+    for fmt, name in (("csv", "silver.csv"), ("parquet", "silver.parquet")):
+        path = os.path.join(tmp_dir, name)
+        write_silver(silver, path, fmt)
+        back = read_silver(spark, path)
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in silver.schema]
+        assert back.exceptAll(silver).count() == 0 and silver.exceptAll(back).count() == 0
+
+
+def test_csv_keeps_awkward_text(spark, tmp_dir):
+    import os
+
+    from aerolake.plans.silver_jobs import read_silver_csv, write_silver_csv
+
+    # Made-up record whose text carries commas, quotes, a line break and a leading-zero code.
+    r = record(flight="AL9", airline=('Alpha, "Air"\nWings', "0012", "A12"), reg="N0012")
+    r["departure"]["gate"] = "0012"
+    files = files_frame(spark, [("x/a.json", json.dumps(r))])
+    silver = silver_from_records(raw_flight_records(files)).select(*SILVER_COLUMNS)
+    path = os.path.join(tmp_dir, "silver.csv")
+    write_silver_csv(silver, path)
+    back = read_silver_csv(spark, path)
+    assert back.collect() == silver.collect()
+    assert back.first().airline_name == 'Alpha, "Air"\nWings' and back.first().dep_gate == "0012"

@@ -46,22 +46,22 @@ def file_source_order() -> list[Column]:
     return [F.col("src_file"), F.col("src_pos")]
 
 
-def survivor_order(source_order: Sequence[Column], prefer: str = "reference") -> list[Column]:
+def survivor_order(source_order: Sequence[Column], prefer: str = "pending") -> list[Column]:
     """Preference among records of one flight event, best first.
 
-    prefer="reference": a record without `dep_actual` beats any record with one
-    (the rule Silver has always applied); otherwise the greatest raw `dep_actual`
-    text wins; ties go to the later source position.
+    prefer="pending": a record without `dep_actual` beats any record with one
+    (Silver's rule); otherwise the greatest raw `dep_actual` text wins; ties go to
+    the later source position.
     prefer="complete": a record with `dep_actual` beats one without, then as above.
     """
     actual = F.col("dep_actual")
-    if prefer not in ("reference", "complete"):
-        raise ValueError("prefer must be 'reference' or 'complete'")
-    first = actual.isNull().desc() if prefer == "reference" else actual.isNotNull().desc()
+    if prefer not in ("pending", "complete"):
+        raise ValueError("prefer must be 'pending' or 'complete'")
+    first = actual.isNull().desc() if prefer == "pending" else actual.isNotNull().desc()
     return [first, actual.desc()] + [c.desc() for c in source_order]
 
 
-def event_window(source_order: Sequence[Column], key: Sequence[str] = BUSINESS_KEY, prefer: str = "reference"):
+def event_window(source_order: Sequence[Column], key: Sequence[str] = BUSINESS_KEY, prefer: str = "pending"):
     """Window over the records of one flight event (raw key, nulls equal), best first."""
     return Window.partitionBy(*key).orderBy(*survivor_order(source_order, prefer))
 
@@ -70,7 +70,7 @@ def keep_survivors(
     complete: DataFrame,
     source_order: Sequence[Column] | None = None,
     key: Sequence[str] = BUSINESS_KEY,
-    prefer: str = "reference",
+    prefer: str = "pending",
 ) -> DataFrame:
     """One record per flight event: the preferred record of `survivor_order`.
 
@@ -110,7 +110,7 @@ def clean_fields(df: DataFrame, delay_fill: int | None = 0) -> DataFrame:
 def silver_from_records(
     raw: DataFrame,
     source_order: Sequence[Column] | None = None,
-    prefer: str = "reference",
+    prefer: str = "pending",
     delay_fill: int | None = 0,
 ) -> DataFrame:
     """Required fields → one survivor per flight event → cleaned, typed fields."""

@@ -7,9 +7,9 @@ members are then numbered by it.  Only fact ids need a global dense numbering of
 fact rows (`number_rows`).
 
 The curated star follows the logical model: null natural keys are members of their
-own, so every foreign key resolves (null-safe lookups).  The gold star keeps the
-behaviour of its original builder: dimensions are distinct on all their columns but
-looked up by one attribute, so a code with two names multiplies fact rows.
+own, so every foreign key resolves (null-safe lookups).  The gold star's dimensions are
+distinct on all their columns but looked up by one attribute, so a code with two
+names multiplies fact rows; `gold_fanout` reports where that happens.
 
 Lookups go through `bounded_broadcast`: dimensions are broadcast only after their
 row count is checked, otherwise the join is shuffled.

@@ -36,7 +36,7 @@ def write_tables(spark, folder: str, **tables) -> str:
 
 def record(date="2024-01-06", flight="AL1", status="landed", airline=("Alpha", "AL", "ALP"), reg=None,
            dep=("JFK", "Kennedy"), arr=("BOS", "Logan"), sched="10:00", actual=None, delay=None, arr_delay=None):
-    """One raw flight record in the API's nested shape; `None` values stay JSON nulls."""
+    """One made-up raw flight record in the API's nested shape; `None` values stay JSON nulls."""
     def t(hhmm):
         return None if hhmm is None or date is None else f"{date}T{hhmm}:00+00:00"
 

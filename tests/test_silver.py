@@ -14,6 +14,10 @@ from tests import brute
 from tests.helpers import as_json, files_frame, objects_of, record
 
 
+def key(r):
+    return (r["src_file"], r["src_pos"])
+
+
 def _dicts(df):
     return [r.asDict() for r in df.collect()]
 
@@ -30,7 +34,6 @@ def test_raw_records_match_plain_python(spark, tables):
     expected, rejected = brute.raw_records(objects_of(tables))
     got = _dicts(raw_flight_records(files))
     assert len(got) == len(expected)
-    key = lambda r: (r["src_file"], r["src_pos"])
     assert sorted(got, key=key) == sorted(expected, key=key)
     assert sorted(r["name"] for r in malformed_objects(files).collect()) == sorted(rejected)
 
@@ -39,7 +42,6 @@ def test_silver_matches_plain_python(spark, tables):
     files = read_table(spark, tables, "flight_files")
     got = _dicts(silver_from_records(raw_flight_records(files)).select(*SILVER_COLUMNS))
     expected = brute.silver(objects_of(tables))
-    key = lambda r: (r["src_file"], r["src_pos"])
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 

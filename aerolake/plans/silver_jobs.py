@@ -75,11 +75,11 @@ def build_silver(
         loaded, F.count(F.lit(1)).alias("records"), F.count_if(~is_complete()).alias("incomplete")
     )
     out = silver_from_records(raw).select(*SILVER_COLUMNS).observe(kept, F.count(F.lit(1)).alias("kept"))
-    out.write.mode("overwrite").parquet(silver_path)
+    write_silver(out, silver_path)
     counts = {**listed.get, **loaded.get, **kept.get}
     counts["duplicates"] = counts["records"] - counts["incomplete"] - counts["kept"]
     log.info("cleaning audit: %s", counts)
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
+    return read_silver(spark, silver_path).select(*SILVER_COLUMNS)
 
 
 def silver_csv_round_trip(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -114,17 +114,25 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite Silver at `path` as Parquet (storage) or header CSV (interchange)."""
+    """Overwrite Silver at `path` as Parquet (storage) or header CSV (interchange).
+
+    Parquet is partitioned by `flight_month` ('yyyy-MM', 'unknown' without a date), so
+    readers that slice by month prune whole folders and a month can be rewritten alone.
+    """
     if fmt == "csv":
         write_silver_csv(df, path)
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        month = F.coalesce(F.date_format("flight_date", "yyyy-MM"), F.lit("unknown"))
+        df.withColumn("flight_month", month).write.mode("overwrite").partitionBy("flight_month").parquet(path)
     else:
         raise ValueError("fmt must be 'parquet' or 'csv'")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored Silver: a folder of CSV (by name) or Parquet, with Silver's schema."""
+    """Read stored Silver with its schema: a CSV folder (by name) or month-partitioned Parquet.
+
+    Parquet Silver keeps its `flight_month` partition column; filter on it to prune.
+    """
     if path.rstrip("/").endswith(".csv"):
         return read_silver_csv(spark, path)
     return spark.read.schema(SILVER_SCHEMA).parquet(path)

@@ -191,7 +191,7 @@ def test_silver_round_trips_through_csv_and_parquet(spark, edge_files, tmp_dir):
     for fmt, name in (("csv", "silver.csv"), ("parquet", "silver.parquet")):
         path = os.path.join(tmp_dir, name)
         write_silver(silver, path, fmt)
-        back = read_silver(spark, path)
+        back = read_silver(spark, path).select(*SILVER_COLUMNS)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in silver.schema]
         assert back.exceptAll(silver).count() == 0 and silver.exceptAll(back).count() == 0
 

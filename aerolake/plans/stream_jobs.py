@@ -14,12 +14,18 @@ from aerolake.session import scratch_path
 from aerolake.sources.tables import read_table
 from aerolake.streaming import poll_jobs as pj
 from aerolake.streaming.sources import stream_table
-from aerolake.streaming.survivors import FILE_RANK, SurvivorStore
+from aerolake.streaming.survivors import FILE_RANK, SurvivorStore, choose_layout
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Store buckets follow the session's shuffle parallelism (`spark.sql.shuffle.partitions`)."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def new_store(spark: SparkSession, tables_dir: str, path: str, buckets: int | None = None) -> SurvivorStore:
+    """A survivor store laid out for the size of the inputs.
+
+    The expected row count comes from Parquet metadata (row counts of the landed
+    objects, about two flight events each, and of the poll feed), so sizing reads no data.
+    """
+    expected = 2 * read_table(spark, tables_dir, "flight_files").count() + read_table(spark, tables_dir, "flight_polls").count()
+    grain, chosen = choose_layout(expected)
+    return SurvivorStore(spark, path, buckets or chosen, grain)
 
 
 def poll_feed_records(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -32,7 +38,7 @@ def poll_feed_records(spark: SparkSession, tables_dir: str, work: str | None = N
 def poll_stream_latest_state(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Current cleaned state of every polled flight, from the poll feed alone."""
     work = work or scratch_path(spark, "poll-state")
-    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize()
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     return store.silver().select("poll_id", *SILVER_COLUMNS[2:])
@@ -41,19 +47,19 @@ def poll_stream_latest_state(spark: SparkSession, tables_dir: str, work: str | N
 def refresh_from_poll_stream(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Silver built from the landed files, kept current by upserting the poll stream."""
     work = work or scratch_path(spark, "silver-refresh")
-    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
-    return store.silver().drop("_bucket")
+    return store.silver().drop("_period", "_bucket")
 
 
 def live_kpi_by_airport(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """The airport mart kept current while polls stream in on top of the file-built Silver."""
     work = work or scratch_path(spark, "live-kpi")
-    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
     mart = pj.BucketedMart(spark, f"{work}/mart", ["dep_iata"], pj.airport_mart_partials)
-    mart.refresh(store, list(range(store.buckets)))
+    mart.rebuild(store)
     pj.upsert_polls(
         stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: mart.refresh(store, t)
     )
@@ -63,10 +69,10 @@ def live_kpi_by_airport(spark: SparkSession, tables_dir: str, work: str | None =
 def live_airport_board(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """Per analysed airport and service day, counts from the poll feed's current state."""
     work = work or scratch_path(spark, "live-board")
-    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize()
     board = pj.BucketedMart(spark, f"{work}/board", ["departure_airport", "flight_date"], pj.board_partials)
-    board.refresh(store, list(range(store.buckets)))
+    board.rebuild(store)
     pj.upsert_polls(
         stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: board.refresh(store, t)
     )
@@ -98,7 +104,7 @@ def incremental_warehouse_refresh(
     from aerolake.plans.star_jobs import publish_tables
 
     work = work or scratch_path(spark, "warehouse-refresh")
-    store = SurvivorStore(spark, f"{work}/state", buckets or default_buckets(spark))
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize(raw_records(spark, tables_dir), FILE_RANK)
     before = store.silver(with_key=True)
     placed = stars.place_silver(before)

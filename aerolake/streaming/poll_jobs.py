@@ -19,7 +19,7 @@ from aerolake.functions.text import upper_code
 from aerolake.schemas import ANALYSED_AIRPORTS
 from aerolake.sources.flight_files import parse_objects, records_of
 from aerolake.sources.polls import poll_records
-from aerolake.streaming.survivors import POLL_RANK, SurvivorStore
+from aerolake.streaming.survivors import PARTITION_COLS, POLL_RANK, SurvivorStore, Touched
 
 
 def _run(writer, available_now: bool = True, processing_time: str | None = None) -> None:
@@ -53,13 +53,13 @@ def upsert_polls(
     polls: DataFrame,
     store: SurvivorStore,
     checkpoint: str,
-    on_batch: Callable[[list[int]], None] | None = None,
+    on_batch: Callable[[Touched], None] | None = None,
     available_now: bool = True,
 ) -> None:
     """Upsert every micro-batch of polls into a survivor store by flight event.
 
-    `on_batch` receives the touched buckets after each merge, to refresh state that
-    is derived from the store (such as live marts).
+    `on_batch` receives the touched (period, bucket) partitions after each merge, to
+    refresh state that is derived from the store (such as live marts).
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -72,11 +72,11 @@ def upsert_polls(
 
 
 class BucketedMart:
-    """A mart kept as partial aggregates per store bucket, refreshed for touched buckets only.
+    """A mart kept as partial aggregates per store partition, refreshed for touched partitions only.
 
-    Each refresh recomputes the partials of the touched buckets from the store and
-    overwrites just those partitions, so re-running a batch cannot double count.  The
-    mart itself is the sum of the partials.
+    Each refresh recomputes the partials of the touched (period, bucket) partitions
+    from the store and overwrites just those, so re-running a batch cannot double
+    count.  The mart itself is the sum of the partials.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], partial: Callable[[DataFrame], DataFrame]):
@@ -85,19 +85,26 @@ class BucketedMart:
         self.keys = keys
         self.partial = partial
 
-    def refresh(self, store: SurvivorStore, touched: list[int]) -> None:
+    def rebuild(self, store: SurvivorStore) -> None:
+        """Recompute every partial from the whole store."""
+        partials = self.partial(store.silver()).withColumn("_marker", F.lit(None).cast("boolean"))
+        partials.write.mode("overwrite").partitionBy(*PARTITION_COLS).parquet(self.path)
+
+    def refresh(self, store: SurvivorStore, touched: Touched) -> None:
         partials = self.partial(store.silver(touched))
-        # A marker row per touched bucket makes sure every touched partition is rewritten,
-        # even when none of its flights counts toward the mart any more.
-        markers = self.spark.createDataFrame([(b,) for b in touched], "_bucket int")
+        # A marker row per touched partition makes sure every touched partition is
+        # rewritten, even when none of its flights counts toward the mart any more.
+        markers = store.touched_frame(touched)
         for field in partials.schema.fields:
-            if field.name != "_bucket":
+            if field.name not in PARTITION_COLS:
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        out = partials.unionByName(markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+        out = partials.withColumn("_marker", F.lit(None).cast("boolean")).unionByName(
+            markers.withColumn("_marker", F.lit(True))
+        )
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
+            .partitionBy(*PARTITION_COLS)
             .parquet(self.path)
         )
 
@@ -107,8 +114,8 @@ class BucketedMart:
 
 
 def airport_mart_partials(silver: DataFrame, airports=ANALYSED_AIRPORTS) -> DataFrame:
-    """Per bucket and departure airport: departures, delay sum and cancellations."""
-    return at_airports(silver, airports).groupBy("_bucket", "dep_iata").agg(
+    """Per store partition and departure airport: departures, delay sum and cancellations."""
+    return at_airports(silver, airports).groupBy(*PARTITION_COLS, "dep_iata").agg(
         F.count(F.lit(1)).cast("bigint").alias("_n"),
         F.sum("dep_delay").cast("bigint").alias("_delay"),
         F.count_if(is_cancelled_status(F.col("flight_status"))).cast("bigint").alias("_cancelled"),
@@ -132,16 +139,16 @@ def airport_mart_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def board_partials(silver: DataFrame, airports=ANALYSED_AIRPORTS) -> DataFrame:
-    """Per bucket, analysed airport and service day: flights, departed, cancelled, delay sum."""
+    """Per store partition, analysed airport and service day: flights, departed, cancelled, delay sum."""
     rows = silver.select(
-        "_bucket",
+        *PARTITION_COLS,
         upper_code(F.col("dep_iata")).alias("departure_airport"),
         "flight_date",
         "dep_actual",
         "flight_status",
         "dep_delay",
     ).where(F.col("departure_airport").isin(list(airports)) & F.col("flight_date").isNotNull())
-    return rows.groupBy("_bucket", "departure_airport", "flight_date").agg(
+    return rows.groupBy(*PARTITION_COLS, "departure_airport", "flight_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("_n"),
         F.count("dep_actual").cast("bigint").alias("_departed"),
         F.count_if(is_cancelled_status(F.col("flight_status"))).cast("bigint").alias("_cancelled"),

@@ -1,12 +1,17 @@
 """A keyed store of flight-event survivors, kept current by micro-batch upserts.
 
 The store holds, per flight event (raw flight_date, flight_iata, dep_scheduled), the
-raw record that Silver's rules keep.  It is a Parquet table partitioned by a hash
-bucket of the event key.  An upsert touches only the buckets its batch hits: it
-reads those partitions, re-picks the survivor of every event in them together with
-the batch, and overwrites just those partitions (dynamic partition overwrite).
-Picking a survivor is idempotent, so replaying a batch after a failure changes
-nothing — the basis of exactly-once results with an at-least-once `foreachBatch`.
+raw record that Silver's rules keep.  It is a Parquet table partitioned by the
+event's service period — its day, its month, or one period for a small table,
+taken from its raw flight_date so every record of an event lands in the same place
+(`choose_layout` picks the grain from the expected size) — and by a hash bucket of
+the event key within the period.  Polls concern recent flights, so a micro-batch
+touches a few periods: an upsert reads
+only the partitions its batch hits, re-picks the survivor of every event in them
+together with the batch, and overwrites just those partitions (dynamic partition
+overwrite).  The rest of the table is never rewritten.  Picking a survivor is
+idempotent, so replaying a batch after a failure changes nothing — the basis of
+exactly-once results with an at-least-once `foreachBatch`.
 
 Source order across inputs: landed files first (by object name, then position),
 then polls by polled_at and poll_id.
@@ -24,6 +29,8 @@ from aerolake.session import work_dir
 
 FILE_RANK, POLL_RANK = 0, 1
 
+PARTITION_COLS = ["_period", "_bucket"]
+
 STORE_SCHEMA = T.StructType(
     [
         T.StructField("_src_rank", T.IntegerType()),
@@ -33,9 +40,30 @@ STORE_SCHEMA = T.StructType(
         T.StructField("polled_at", T.TimestampType()),
     ]
     + [T.StructField(c, T.StringType()) for c in RAW_FIELDS]
-    + [T.StructField("_bucket", T.IntegerType())]
+    + [T.StructField("_period", T.StringType()), T.StructField("_bucket", T.IntegerType())]
 )
 
+# Service-period text of the raw flight_date: the day ('yyyy-MM-dd') or month ('yyyy-MM');
+# grain 'all' keeps one period for a table small enough to need no period split.
+_PERIOD_PATTERNS = {"day": r"^\d{4}-\d{2}-\d{2}", "month": r"^\d{4}-\d{2}"}
+# Rows per store partition the layout aims for (about a task's worth of work).
+TARGET_PARTITION_ROWS = 1_000_000
+
+
+def choose_layout(expected_rows: int, target: int = TARGET_PARTITION_ROWS) -> tuple[str, int]:
+    """Period grain and buckets per period for a store of about `expected_rows` rows.
+
+    Day periods once a day holds a partition's worth of rows (split further into
+    buckets), month periods below that, and a single period for small tables, so
+    partitions stay near `target` rows at any scale.
+    """
+    per_day = expected_rows / 365
+    if per_day >= target:
+        return "day", max(1, round(per_day / target))
+    if expected_rows / 12 >= target:
+        return "month", 1
+    return "all", max(1, round(expected_rows / target))
+
 
 def source_order() -> list[Column]:
     """Files before polls; files by (src_file, src_pos), polls by (polled_at, poll_id)."""
@@ -47,7 +75,15 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64(*BUSINESS_KEY), F.lit(buckets)).cast("int")
 
 
-def as_store_rows(records: DataFrame, rank: int, buckets: int) -> DataFrame:
+def period_of(grain: str = "day") -> Column:
+    """Partition period of a record from its raw flight_date ('other' when it has none)."""
+    if grain == "all":
+        return F.lit("all")
+    found = F.regexp_extract(F.col("flight_date"), _PERIOD_PATTERNS[grain], 0)
+    return F.when(F.coalesce(found, F.lit("")) != "", found).otherwise(F.lit("other"))
+
+
+def as_store_rows(records: DataFrame, rank: int, buckets: int, grain: str = "day") -> DataFrame:
     """Raw records (from files or polls) in the store's layout."""
     cols = []
     for field in STORE_SCHEMA.fields:
@@ -55,6 +91,8 @@ def as_store_rows(records: DataFrame, rank: int, buckets: int) -> DataFrame:
             cols.append(F.lit(rank).cast("int").alias("_src_rank"))
         elif field.name == "_bucket":
             cols.append(bucket_of(buckets).alias("_bucket"))
+        elif field.name == "_period":
+            cols.append(period_of(grain).alias("_period"))
         elif field.name in records.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
@@ -62,61 +100,82 @@ def as_store_rows(records: DataFrame, rank: int, buckets: int) -> DataFrame:
     return records.select(*cols)
 
 
+Touched = list[tuple[str, int]]
+
+
 class SurvivorStore:
-    """The survivors table at `path`, hash-partitioned into `buckets` partitions."""
+    """The survivors table at `path`, partitioned by service period and hash bucket.
+
+    `grain` is the period ('day', 'month' or 'all') and `buckets` the number of hash
+    buckets per period; `choose_layout` picks both from the expected size so one
+    partition stays a comfortable task size.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1, grain: str = "day"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        self.grain = grain
 
     def _survivors(self, rows: DataFrame) -> DataFrame:
         return keep_survivors(rows, source_order())
 
-    def _write(self, rows: DataFrame) -> None:
-        # One writer task per bucket keeps each partition to one file per merge.
-        (
-            rows.repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
+    def _write(self, rows: DataFrame, dynamic: bool = True) -> None:
+        # One writer task per partition keeps each partition to one file per merge.
+        writer = rows.repartition(*PARTITION_COLS).write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITION_COLS).parquet(self.path)
+
+    def _rows(self, records: DataFrame, rank: int) -> DataFrame:
+        return self._survivors(require_fields(as_store_rows(records, rank, self.buckets, self.grain)))
 
     def initialize(self, records: DataFrame | None = None, rank: int = FILE_RANK) -> None:
         """Start the store from raw records (or empty)."""
-        if records is None:
-            rows = self.spark.createDataFrame([], STORE_SCHEMA)
-        else:
-            rows = self._survivors(require_fields(as_store_rows(records, rank, self.buckets)))
-        rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        rows = self.spark.createDataFrame([], STORE_SCHEMA) if records is None else self._rows(records, rank)
+        self._write(rows, dynamic=False)
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The stored survivors, optionally only some buckets (partition-pruned)."""
-        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        return df.where(F.col("_bucket").isin(buckets)) if buckets is not None else df
+    def touched_frame(self, touched: Touched) -> DataFrame:
+        return self.spark.createDataFrame(touched, "_period string, _bucket int")
 
-    def upsert(self, records: DataFrame, rank: int = POLL_RANK) -> list[int]:
-        """Merge a batch of raw records; return the buckets it touched."""
+    def read(self, touched: Touched | None = None) -> DataFrame:
+        """The stored survivors, optionally only the touched partitions (pruned, then matched exactly)."""
+        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        if touched is None:
+            return df
+        periods = sorted({p for p, _ in touched})
+        buckets = sorted({b for _, b in touched})
+        pruned = df.where(F.col("_period").isin(periods) & F.col("_bucket").isin(buckets))
+        if len(set(touched)) == len(periods) * len(buckets):
+            return pruned
+        return pruned.join(F.broadcast(self.touched_frame(touched)), PARTITION_COLS, "left_semi")
+
+    def upsert(self, records: DataFrame, rank: int = POLL_RANK) -> Touched:
+        """Merge a batch of raw records; return the (period, bucket) partitions it touched.
+
+        The touched list has at most one entry per partition of the table, so it is
+        bounded by the table's layout, not by the batch.
+        """
         work_dir(self.spark)
-        rows = self._survivors(require_fields(as_store_rows(records, rank, self.buckets))).checkpoint(eager=True)
-        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
+        rows = self._rows(records, rank).checkpoint(eager=True)
+        touched = sorted((r["_period"], r["_bucket"]) for r in rows.select(*PARTITION_COLS).distinct().collect())
         if not touched:
             return []
         merged = self._survivors(self.read(touched).unionByName(rows)).checkpoint(eager=True)
         self._write(merged)
         return touched
 
-    def silver(self, buckets: list[int] | None = None, with_key: bool = False) -> DataFrame:
+    def silver(self, touched: Touched | None = None, with_key: bool = False) -> DataFrame:
         """The stored survivors cleaned and typed like Silver, with their source ids.
 
         `with_key` keeps the raw event key as `_k_<field>` columns, the identity of a
         flight across refreshes.
         """
-        rows = self.read(buckets)
+        rows = self.read(touched)
         keys = [F.col(k).alias(f"_k_{k}") for k in BUSINESS_KEY] if with_key else []
         rows = rows.select("*", *keys)
-        cols = ["src_file", "src_pos", "poll_id", *SILVER_COLUMNS[2:], "_bucket"] + [f"_k_{k}" for k in BUSINESS_KEY if with_key]
+        cols = ["src_file", "src_pos", "poll_id", *SILVER_COLUMNS[2:], *PARTITION_COLS]
+        cols += [f"_k_{k}" for k in BUSINESS_KEY if with_key]
         return clean_fields(rows).select(*cols)
 
 

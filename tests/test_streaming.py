@@ -39,8 +39,8 @@ def _batch_truth(files, polls):
     """Silver over file records then poll records, by the batch rules."""
     from aerolake.streaming.survivors import POLL_RANK, as_store_rows
 
-    rows = as_store_rows(raw_flight_records(files), FILE_RANK, 8).unionByName(
-        as_store_rows(poll_records(polls.dropDuplicates(["poll_id"])), POLL_RANK, 8)
+    rows = as_store_rows(raw_flight_records(files), FILE_RANK, 1).unionByName(
+        as_store_rows(poll_records(polls.dropDuplicates(["poll_id"])), POLL_RANK, 1)
     )
     return silver_from_records(rows, source_order())
 
@@ -54,10 +54,10 @@ def test_refresh_with_restart_equals_batch(spark, inputs, tmp_dir):
     # Re-deliver some polls: the same rows arrive again in a later file.
     redelivered = polls.where(F.col("poll_id") % 17 == 0)
     incoming = os.path.join(tmp_dir, "incoming")
-    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=8)
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=2, grain="month")
     store.initialize(raw_flight_records(files), FILE_RANK)
     mart = pj.BucketedMart(spark, os.path.join(tmp_dir, "mart"), ["dep_iata"], pj.airport_mart_partials)
-    mart.refresh(store, list(range(8)))
+    mart.rebuild(store)
     ckpt = os.path.join(tmp_dir, "ckpt")
     _land_parts(polls, incoming, 4, [0, 1])
     pj.upsert_polls(_stream(spark, polls, incoming), store, ckpt, on_batch=lambda t: mart.refresh(store, t))
@@ -78,7 +78,7 @@ def test_refresh_with_restart_equals_batch(spark, inputs, tmp_dir):
 
 def test_replayed_batch_changes_nothing(spark, inputs, tmp_dir):
     files, polls = inputs
-    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=8)
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=3, grain="month")
     store.initialize(raw_flight_records(files), FILE_RANK)
     batch = poll_records(polls.where(F.col("poll_id") % 3 == 0))
     store.upsert(batch)
@@ -115,3 +115,21 @@ def test_file_stream_exactly_once(spark, inputs, tmp_dir):
     from aerolake.sources.flight_files import malformed_objects
 
     assert sorted(r.name for r in spark.read.parquet(quarantine).collect()) == sorted(r.name for r in malformed_objects(files).collect())
+
+
+def test_layout_follows_size():
+    from aerolake.streaming.survivors import choose_layout
+
+    assert choose_layout(10_000) == ("all", 1)
+    assert choose_layout(50_000_000)[0] == "month"
+    grain, buckets = choose_layout(10**12)
+    assert grain == "day" and 10**12 / 365 / buckets < 2_000_000
+
+
+def test_day_partitions_rewrite_only_touched_days(spark, inputs, tmp_dir):
+    files, polls = inputs
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=1, grain="day")
+    store.initialize(raw_flight_records(files), FILE_RANK)
+    one_day = poll_records(polls).where(F.col("flight_date") == "2024-06-01")
+    touched = store.upsert(one_day)
+    assert {p for p, _ in touched} == {"2024-06-01"}

@@ -45,7 +45,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str) -> Da
 
 
 def number_members(members: DataFrame, order: Sequence[Column | str], id_col: str) -> DataFrame:
-    """Add `id_col` (BIGINT) numbering dimension members 1, 2, ... in `order`."""
+    """Add `id_col` (BIGINT) numbering dimension members 1, 2, ... in `order`.
+
+    Members are distinct natural keys (dates, airlines, airports, aircraft), bounded by
+    their domain rather than by the number of flights, so one ordered window is cheap.
+    """
     return members.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 

@@ -94,9 +94,14 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
 def land_objects(source: DataFrame, outcomes: DataFrame, bronze_path: str) -> None:
     """Append the bytes of every 'ok' object, unchanged, to the Bronze table under its destination name.
 
-    Objects already in Bronze are skipped by the outcome join, so a second run adds nothing.
+    Objects already in Bronze are skipped by the outcome join, so a second run adds
+    nothing.  The names to land are usually few, so after a row-count check they are
+    broadcast and the payload is only filtered, never shuffled; a large backlog falls
+    back to a shuffled join.
     """
-    ok = outcomes.where(F.col("status") == "ok").select("name", "dest_name")
+    from aerolake.operators.ids import bounded_broadcast
+
+    ok = bounded_broadcast(outcomes.where(F.col("status") == "ok").select("name", "dest_name"), sized_by=outcomes)
     payload = source.select("name", "content", *[c for c in ("modified",) if c in source.columns])
     rows = ok.join(payload, "name").select(
         F.col("dest_name").alias("name"), F.length("content").cast("bigint").alias("size"), F.current_timestamp().alias("landed_at"), "content"

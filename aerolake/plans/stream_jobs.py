@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.calendar import year_month
-from aerolake.functions.text import strip_ws
 from aerolake.plans.silver_jobs import raw_records
 from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS
 from aerolake.session import scratch_path

@@ -416,14 +416,17 @@ def traffic_by_period(af: DataFrame, grain: str = "month", by: str = "airport")
     )
 
 
-def peak_periods(af: DataFrame, n: int = 5) -> DataFrame:
-    """Busiest days of each airport; ties share a rank and the next rank skips."""
-    per_day = af.groupBy("departure_airport", "flight_date_clean").agg(_rows().alias("departures"))
-    w = Window.partitionBy("departure_airport").orderBy(F.col("departures").desc())
-    ranked = per_day.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= F.lit(n))
-    return ranked.select(
-        "departure_airport", F.date_format("flight_date_clean", "yyyy-MM-dd").alias("period"), "departures", "rank"
+def peak_periods(af: DataFrame, n: int = 5, grain: str = "day") -> DataFrame:
+    """Busiest periods (days by default; or month, quarter, year, season) of each airport.
+
+    Ties share a rank and the next rank skips, so more than `n` rows can be kept.
+    """
+    per = af.groupBy("departure_airport", period_of(F.col("flight_date_clean"), grain).alias("period")).agg(
+        _rows().alias("departures")
     )
+    w = Window.partitionBy("departure_airport").orderBy(F.col("departures").desc())
+    ranked = per.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= F.lit(n))
+    return ranked.select("departure_airport", "period", "departures", "rank")
 
 
 def airline_airport_scorecard(af: DataFrame) -> DataFrame:
@@ -705,6 +708,14 @@ SELECT strftime(flight_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS rows
 FROM silver WHERE flight_date IS NOT NULL GROUP BY 1
 """
 
+QUARTERLY_AIRLINE_TRAFFIC_SQL = f"""
+{_af_sql()}
+SELECT strftime(flight_date_clean, '%Y') || '-Q' || CAST(quarter(flight_date_clean) AS VARCHAR) AS period,
+       airline AS member, CAST(count(*) AS BIGINT) AS departures,
+       CAST(count(*) FILTER (WHERE is_cancelled) AS BIGINT) AS cancellations
+FROM af GROUP BY ALL
+"""
+
 TRAFFIC_BY_PERIOD_SQL = f"""
 {_af_sql()}
 SELECT month AS period, departure_airport AS member, CAST(count(*) AS BIGINT) AS departures,

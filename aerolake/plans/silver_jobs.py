@@ -323,8 +323,13 @@ def traffic_by_period(spark, tables_dir, grain: str = "month", by: str = "airpor
     return insights.traffic_by_period(frame(spark, tables_dir), grain, by)
 
 
-def peak_periods(spark, tables_dir, n: int = 5):
-    return insights.peak_periods(frame(spark, tables_dir), n)
+def peak_periods(spark, tables_dir, n: int = 5, grain: str = "day"):
+    return insights.peak_periods(frame(spark, tables_dir), n, grain)
+
+
+def quarterly_airline_traffic(spark, tables_dir):
+    """Departures and cancellations per airline and calendar quarter ('yyyy-Qn')."""
+    return insights.traffic_by_period(frame(spark, tables_dir), grain="quarter", by="airline")
 
 
 def airline_airport_scorecard(spark, tables_dir):

@@ -113,7 +113,7 @@ def incremental_warehouse_refresh(
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     after = store.silver(with_key=True).checkpoint(eager=True)
     old_dims = {name: spark.table(f"{database}.{name}") for name in incremental.DIM_IDS}
-    refreshed = incremental.refresh_curated_star(old_dims, old_keys.checkpoint(eager=True), after)
-    refreshed = {k: v.checkpoint(eager=True) for k, v in refreshed.items()}
+    # Dimensions come back checkpointed; the fact reads only stored or checkpointed inputs.
+    refreshed = incremental.refresh_curated_star(old_dims, old_keys, after)
     publish_tables(spark, refreshed, database)
     return incremental.fact_values({k: spark.table(f"{database}.{k}") for k in refreshed})

@@ -67,6 +67,7 @@ CASES = {
     "busiest_airlines_per_airport": (silver_jobs.busiest_airlines_per_airport, insights.BUSIEST_AIRLINES_PER_AIRPORT_SQL),
     "on_time_performance": (silver_jobs.on_time_performance, insights.ON_TIME_PERFORMANCE_SQL),
     "aircraft_utilization": (silver_jobs.aircraft_utilization, insights.AIRCRAFT_UTILIZATION_SQL),
+    "quarterly_airline_traffic": (silver_jobs.quarterly_airline_traffic, insights.QUARTERLY_AIRLINE_TRAFFIC_SQL),
     "curated_dim_date": (star_jobs.curated_dim_date, stars.CURATED_DIM_DATE_SQL),
     "curated_dim_airline": (star_jobs.curated_dim_airline, stars.CURATED_DIM_AIRLINE_SQL),
     "curated_dim_aircraft": (star_jobs.curated_dim_aircraft, stars.CURATED_DIM_AIRCRAFT_SQL),

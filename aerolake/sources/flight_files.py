@@ -88,8 +88,14 @@ def parse_objects(objects: DataFrame, name_col: str = "name", content_col: str =
 
 
 def malformed_objects(files: DataFrame) -> DataFrame:
-    """Quarantine: '.json' objects rejected whole (name, size)."""
-    return parse_objects(files).where(~F.col("accepted")).select("name", "size")
+    """Quarantine: '.json' objects rejected whole (name, size).
+
+    Rejection gates a generator rather than a filter, for the same reason as in
+    `records_of`: the parse is evaluated once.
+    """
+    parsed = parse_objects(files)
+    rejected = F.when(~F.col("accepted"), F.array(F.struct(F.col("name"), F.col("size"))))
+    return parsed.select(F.inline(rejected))
 
 
 def records_of(parsed: DataFrame, name_col: str = "name") -> DataFrame:

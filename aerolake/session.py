@@ -41,11 +41,16 @@ def work_dir(spark: SparkSession) -> str:
     On a cluster `spark.checkpoint.dir` must name shared storage; a machine-local
     folder would lose data when an executor goes away, so none is invented there.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote clients: the server's configured folder is used as is
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set for this session")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()

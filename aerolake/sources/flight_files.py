@@ -48,10 +48,12 @@ def spread_for_parsing(objects: DataFrame) -> DataFrame:
     """
     if objects.isStreaming:
         return objects
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    if objects.rdd.getNumPartitions() >= cores:
+    try:
+        cores = objects.sparkSession.sparkContext.defaultParallelism
+        splits = objects.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan's splits
         return objects
-    return objects.repartition(cores)
+    return objects if splits >= cores else objects.repartition(cores)
 
 
 def _text(content: Column) -> Column:

@@ -256,18 +256,31 @@ def gold_dim_aircraft(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_fact(placed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def _first_member(dim: DataFrame, key: str, id_col: str, unique: bool) -> DataFrame:
+    """The dimension, or with `unique` only its first member (lowest id) per lookup key."""
+    if not unique:
+        return dim
+    first = dim.groupBy(key).agg(F.min(id_col).alias(id_col))
+    out = first.checkpoint(eager=True)
+    out._aerolake_rows = out.count()
+    return out
+
+
+def gold_fact(placed: DataFrame, dims: dict[str, DataFrame], unique_keys: bool = False) -> DataFrame:
     """Silver rows looked up by single attributes; a multi-member value multiplies the row.
 
     `placed` is Silver with its place in Silver order, which leads the fact's order.
+    With `unique_keys`, each lookup takes the first member of its key instead, so the
+    fact has exactly one row per Silver row.
     """
+    airline = _first_member(dims["gold_dim_airline"], "airline_name", "airline_id", unique_keys)
+    aircraft = _first_member(dims["gold_dim_aircraft"], "aircraft_registration", "aircraft_id", unique_keys)
+    airport = _first_member(dims["gold_dim_airport"], "iata_code", "airport_id", unique_keys)
     f = _lookup(placed, dims["gold_dim_date"], [("flight_date", "flight_date")], "date_id", "date_id", False)
-    f = _lookup(f, dims["gold_dim_airline"], [("airline_name", "airline_name")], "airline_id", "airline_id", False)
-    f = _lookup(
-        f, dims["gold_dim_aircraft"], [("aircraft_registration", "aircraft_registration")], "aircraft_id", "aircraft_id", False
-    )
-    f = _lookup(f, dims["gold_dim_airport"], [("dep_iata", "iata_code")], "airport_id", "departure_airport_id", False)
-    f = _lookup(f, dims["gold_dim_airport"], [("arr_iata", "iata_code")], "airport_id", "arrival_airport_id", False)
+    f = _lookup(f, airline, [("airline_name", "airline_name")], "airline_id", "airline_id", False)
+    f = _lookup(f, aircraft, [("aircraft_registration", "aircraft_registration")], "aircraft_id", "aircraft_id", False)
+    f = _lookup(f, airport, [("dep_iata", "iata_code")], "airport_id", "departure_airport_id", False)
+    f = _lookup(f, airport, [("arr_iata", "iata_code")], "airport_id", "arrival_airport_id", False)
     numbered = number_rows(
         f,
         [F.col(POSITION).asc()] + [F.col(c).asc() for c in ("airline_id", "aircraft_id", "departure_airport_id", "arrival_airport_id")],
@@ -305,15 +318,15 @@ def gold_dims(silver: DataFrame) -> dict[str, DataFrame]:
     return {k: v.checkpoint(eager=True) for k, v in dims.items()}
 
 
-def gold_star(silver: DataFrame) -> dict[str, DataFrame]:
+def gold_star(silver: DataFrame, unique_keys: bool = False) -> dict[str, DataFrame]:
     """The gold star: four dimensions and the (possibly fanned-out) flight fact."""
-    return gold_star_from_placed(place_silver(silver))
+    return gold_star_from_placed(place_silver(silver), unique_keys)
 
 
-def gold_star_from_placed(placed: DataFrame) -> dict[str, DataFrame]:
+def gold_star_from_placed(placed: DataFrame, unique_keys: bool = False) -> dict[str, DataFrame]:
     """The gold star from Silver already placed in Silver order (and checkpointed)."""
     dims = gold_dims(placed)
-    return {**dims, "gold_fact_flights": gold_fact(placed, dims)}
+    return {**dims, "gold_fact_flights": gold_fact(placed, dims, unique_keys)}
 
 
 def gold_fanout(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -129,3 +129,17 @@ def test_code_consistency(case):
             if n > 1 or i > 1:
                 exp[(kind, c)] = (n, i, len(mine))
     assert got == exp
+
+
+def test_gold_fact_with_unique_keys_has_one_row_per_silver_row(case):
+    silver, ordered = case
+    g = stars.gold_star(silver, unique_keys=True)
+    fact = g["gold_fact_flights"]
+    assert fact.count() == len(ordered)
+    assert sorted(r.flight_id for r in fact.select("flight_id").collect()) == list(range(1, len(ordered) + 1))
+    # Each lookup lands on the first member of its key.
+    first_airline = {}
+    for r in g["gold_dim_airline"].orderBy("airline_id").collect():
+        first_airline.setdefault(r.airline_name, r.airline_id)
+    used = {r.airline_id for r in fact.select("airline_id").distinct().collect() if r.airline_id is not None}
+    assert used <= set(first_airline.values())

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.session import scratch_path
 from aerolake.sources import objects as obj
 from aerolake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _source(spark, tables_dir):
     return read_table(spark, tables_dir, "flight_files")
@@ -54,6 +58,8 @@ def land_bronze(
         pass
     outcomes = obj.landing_outcomes(source, landed, overwrite=overwrite, limit=limit).checkpoint(eager=True)
     obj.land_objects(source, outcomes, bronze_path)
+    summary = {r["status"]: r["n"] for r in obj.outcome_summary(outcomes).collect()}
+    log.info("landing outcomes: %s", summary)
     return outcomes
 
 

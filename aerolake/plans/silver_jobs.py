@@ -38,8 +38,11 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_from_records(raw_records(spark, tables_dir)).select(*SILVER_COLUMNS)
 
 
-def malformed_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return malformed_objects(flight_files(spark, tables_dir))
+def malformed_file_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Objects rejected whole, kept in a quarantine table (name, size) that is returned."""
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    malformed_objects(flight_files(spark, tables_dir)).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def incomplete_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,17 @@ single ordered window over the member table is cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.session import work_dir
 
+T = TypeVar("T")
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str) -> DataFrame:
     """Add `id_col` (BIGINT): the 1-based place of each row in `order`.
@@ -53,6 +57,35 @@ def number_members(members: DataFrame, order: Sequence[Column | str], id_col: st
     return members.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def run_concurrently(actions: dict[str, Callable[[], T]], max_workers: int = 4) -> dict[str, T]:
+    """Run independent Spark actions (checkpoints, writes) at the same time.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent jobs share the cluster instead of queueing behind each other.
+    """
+    if len(actions) <= 1:
+        return {k: f() for k, f in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = {k: pool.submit(f) for k, f in actions.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
+def checkpoint_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checkpoint several independent tables concurrently and remember their row counts."""
+    if tables:
+        work_dir(next(iter(tables.values())).sparkSession)
+
+    def stored(df: DataFrame) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            out = df.checkpoint(eager=True)
+            out._aerolake_rows = out.count()
+            return out
+
+        return run
+
+    return run_concurrently({k: stored(v) for k, v in tables.items()})
+
+
 def row_count(df: DataFrame) -> int:
     """Row count of a stored or checkpointed table, counted once per DataFrame object."""
     n = getattr(df, "_aerolake_rows", None)

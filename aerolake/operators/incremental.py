@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators import stars
-from aerolake.operators.ids import number_rows
+from aerolake.operators.ids import checkpoint_all, number_rows
 from aerolake.schemas import BUSINESS_KEY
 
 KEY_COLS = [f"_k_{k}" for k in BUSINESS_KEY]
@@ -71,7 +71,7 @@ def flight_ids(old_keys: DataFrame, new_silver: DataFrame) -> DataFrame:
 
 def refresh_curated_star(old_dims: dict[str, DataFrame], old_keys: DataFrame, new_silver: DataFrame) -> dict[str, DataFrame]:
     """The curated star over `new_silver`, keeping every existing id."""
-    dims = {name: extend_dimension(name, old_dims[name], new_silver).checkpoint(eager=True) for name in DIM_IDS}
+    dims = checkpoint_all({name: extend_dimension(name, old_dims[name], new_silver) for name in DIM_IDS})
     placed = flight_ids(old_keys, new_silver)
     return {**dims, "fact_flights": stars.curated_fact(placed, dims)}
 

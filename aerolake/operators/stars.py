@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.calendar import day_name, is_weekend, month_name, weekday_number
-from aerolake.operators.ids import bounded_broadcast, number_members, number_rows
+from aerolake.operators.ids import bounded_broadcast, checkpoint_all, number_members, number_rows
 
 POSITION = "flight_position"
 
@@ -201,7 +201,7 @@ def curated_dims(silver: DataFrame) -> dict[str, DataFrame]:
         "dim_aircraft": curated_dim_aircraft(silver),
         "dim_airport": curated_dim_airport(silver),
     }
-    return {k: v.checkpoint(eager=True) for k, v in dims.items()}
+    return checkpoint_all(dims)
 
 
 # Gold star ------------------------------------------------------------------------------
@@ -315,7 +315,7 @@ def gold_dims(silver: DataFrame) -> dict[str, DataFrame]:
         "gold_dim_airline": gold_dim_airline(silver),
         "gold_dim_aircraft": gold_dim_aircraft(silver),
     }
-    return {k: v.checkpoint(eager=True) for k, v in dims.items()}
+    return checkpoint_all(dims)
 
 
 def gold_star(silver: DataFrame, unique_keys: bool = False) -> dict[str, DataFrame]:

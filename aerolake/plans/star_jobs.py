@@ -93,14 +93,22 @@ def star_constraint_check(spark, tables_dir):
 
 
 def write_tables(tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Overwrite each named table under `output_dir`; return (table_name, row_count) of what was written."""
+    """Overwrite each named table under `output_dir` (independent writes run side by side);
+    return (table_name, row_count) of what was written."""
+    from aerolake.operators.ids import run_concurrently
+
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        path = f"{output_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def writer(name: str, df: DataFrame):
+        def run() -> int:
+            path = f"{output_dir.rstrip('/')}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path).count()
+
+        return run
+
+    counts = run_concurrently({name: writer(name, df) for name, df in tables.items()})
+    return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, row_count bigint")
 
 
 def build_curated_star(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,13 +147,20 @@ def build_gold_layer(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
     """Copy each table into `database` under the same name, replacing same-named tables only."""
+    from aerolake.operators.ids import run_concurrently
+
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
-    rows = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-        rows.append((name, spark.table(f"{database}.{name}").count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+    def copier(name: str, df: DataFrame):
+        def run() -> int:
+            df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+            return spark.table(f"{database}.{name}").count()
+
+        return run
+
+    counts = run_concurrently({name: copier(name, df) for name, df in tables.items()})
+    return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, row_count bigint")
 
 
 def publish_warehouse(spark: SparkSession, tables_dir: str, database: str = "warehouse", location: str | None = None) -> DataFrame:

@@ -127,7 +127,7 @@ def _with_bands(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 
 
 def _linked(texts: list[str], n: int, threshold: float) -> np.ndarray:
-    """Which pairs of texts have n-gram sets at least as similar as `threshold`."""
+    """Which pairs of different rows have n-gram sets at least as similar as `threshold`."""
     grams, counts = ngrams_of(texts, n)
     m = len(texts)
     pairs = np.unique(np.stack([grams, np.repeat(np.arange(m), counts).astype(np.uint64)]), axis=1)
@@ -143,7 +143,9 @@ def _linked(texts: list[str], n: int, threshold: float) -> np.ndarray:
         incidence = np.zeros((m, width), dtype=np.float32)
         incidence[owner[a:b], column[a:b] - k * width] = 1
         common += incidence @ incidence.T
-    return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+    linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def _smallest_connected(linked: np.ndarray) -> np.ndarray:
@@ -164,7 +166,6 @@ def _examine(table: pa.Table, n: int, threshold: float) -> pa.Table:
     keys = sorted(rows)
     texts = [rows[k] for k in keys]
     linked = _linked([r["text"] for r in texts], n, threshold)
-    np.fill_diagonal(linked, False)
     first = texts[0]
     if first["block_a"] != first["block_b"]:
         block = np.array([r["block"] for r in texts])

@@ -7,7 +7,7 @@ source characters it stands for:
 * look-alike letters and full-width or foreign digits become ASCII, and invisible
   characters vanish;
 * `(at)`, `[at]`, `{at}`, `(dot)` and the like become `@` and `.`; the bare words ` at `
-  and ` dot ` only where both occur in one address;
+  and ` dot ` only where both occur in one address with a common top-level domain;
 * runs of spelled digits (`five five five`) become digits.
 
 The detectors then run on the rewritten text and their matches are mapped back.  A match
@@ -60,7 +60,7 @@ _DIGIT_PART = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]+").findall
 _BRACKETED = re.compile(r"(?i)\s{0,3}[\[({<]\s?(at|dot)\s?[\])}>]\s{0,3}")
 _SPOKEN = re.compile(
     r"(?i)(?<![A-Za-z0-9._%+-])[a-z0-9_%+-]{1,64}(?:(?: dot |\.)[a-z0-9_%+-]{1,64}){0,4} at "
-    r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4} dot [a-z]{2,12}(?![^\W_])"
+    r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4} dot (?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|nl|ch|at|uk|us|ca|au|ru|cn|jp|in|br)(?![^\W_])"
 )
 _SPOKEN_MARK = re.compile(r"(?i) (at|dot) ")
 _DISGUISE_HINT = re.compile(r"(?i)[\[({<]\s?(?:at|dot)\s?[\])}>]| dot ").search

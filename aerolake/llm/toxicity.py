@@ -7,7 +7,7 @@ group) can count for more than its parts.  Sums over terms are enough for the pa
 part, so scoring takes one pass over a document's words, whatever its length.
 
 Training: the rows given as labelled are sampled down to at most `max_rows` (a bound that
-keeps the fit on one machine; which rows is decided by a hash of their text), and the
+keeps the fit on one machine; which rows is decided by a hash of the row), and the
 `max_terms` terms whose presence differs most between the classes are fitted by Adam
 steps on the logistic loss.  Terms outside that list have no weight.
 
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.batches import text_slices
+from aerolake.llm.samples import bounded_sample
 
 MAX_TRAINING_ROWS = 8_000
 MAX_TERMS = 4_096
@@ -146,13 +147,8 @@ def train(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = MAX_TRAINING_ROWS
 ) -> FactorizationMachine:
     """Fit on at most `max_rows` of the labelled rows."""
-    rows = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(max_rows)
-        .collect()
-    )
+    known = labelled.where(F.col(label_col).isNotNull())
+    rows = bounded_sample(known, max_rows).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).collect()
     return fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 

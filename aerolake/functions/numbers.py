@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal notation only: a cast alone would also take '12d' and '0x1p3' for numbers.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_delay_minutes(c: Column, fill: int | None = 0) -> Column:
     """Delay text to whole minutes, truncated toward zero.
 
     Numeric text such as '12.7' goes through DOUBLE first (a direct INT cast of a
     fraction is null).  Null, non-numeric or out-of-range text gives `fill`.
     """
-    minutes = c.try_cast("double").try_cast("int")
+    minutes = F.when(c.rlike(DECIMAL_NUMBER), c).try_cast("double").try_cast("int")
     return minutes if fill is None else F.coalesce(minutes, F.lit(fill))
 
 

@@ -18,6 +18,9 @@ from aerolake.schemas import BUSINESS_KEY
 
 KEY_COLS = [f"_k_{k}" for k in BUSINESS_KEY]
 
+# The published table of flight events by flight_id.
+KEYS_TABLE = "flight_keys"
+
 # Natural key columns of each curated dimension.
 DIM_KEYS = {
     "dim_date": ["full_date"],
@@ -69,11 +72,16 @@ def flight_ids(old_keys: DataFrame, new_silver: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def refresh_curated_star(old_dims: dict[str, DataFrame], old_keys: DataFrame, new_silver: DataFrame) -> dict[str, DataFrame]:
-    """The curated star over `new_silver`, keeping every existing id."""
-    dims = checkpoint_all({name: extend_dimension(name, old_dims[name], new_silver) for name in DIM_IDS})
-    placed = flight_ids(old_keys, new_silver)
-    return {**dims, "fact_flights": stars.curated_fact(placed, dims)}
+def with_keys(star: dict[str, DataFrame], placed: DataFrame) -> dict[str, DataFrame]:
+    """A star together with the table that tells which flight event each flight_id stands for."""
+    return {**star, KEYS_TABLE: placed.select(F.col(stars.POSITION).alias("flight_id"), *KEY_COLS)}
+
+
+def refresh_curated_star(published: dict[str, DataFrame], new_silver: DataFrame) -> dict[str, DataFrame]:
+    """The curated star over `new_silver` and its keys, keeping every published id."""
+    dims = checkpoint_all({name: extend_dimension(name, published[name], new_silver) for name in DIM_IDS})
+    placed = flight_ids(published[KEYS_TABLE], new_silver).checkpoint(eager=True)
+    return with_keys({**dims, "fact_flights": stars.curated_fact(placed, dims)}, placed)
 
 
 def fact_values(star: dict[str, DataFrame]) -> DataFrame:

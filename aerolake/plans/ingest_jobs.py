@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.session import scratch_path
 from aerolake.sources import objects as obj
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import read_table, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,9 @@ def land_bronze(
     bronze_path = bronze_path or scratch_path(spark, "bronze")
     source = _source(spark, tables_dir)
     landed = _landed(spark, tables_dir).select("name")
-    try:
-        landed = landed.unionByName(spark.read.parquet(bronze_path).select("name"))
-    except Exception:  # no Bronze table yet: nothing landed by earlier runs
-        pass
+    earlier = stored_table(spark, bronze_path, "name string")
+    if earlier is not None:
+        landed = landed.unionByName(earlier)
     outcomes = obj.landing_outcomes(source, landed, overwrite=overwrite, limit=limit).checkpoint(eager=True)
     obj.land_objects(source, outcomes, bronze_path)
     summary = {r["status"]: r["n"] for r in obj.outcome_summary(outcomes).collect()}

@@ -126,7 +126,8 @@ def write_silver(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         write_silver_csv(df, path)
     elif fmt == "parquet":
         month = F.coalesce(F.date_format("flight_date", "yyyy-MM"), F.lit("unknown"))
-        df.withColumn("flight_month", month).write.mode("overwrite").partitionBy("flight_month").parquet(path)
+        # One writer for each month, or several where a month is large.
+        df.withColumn("flight_month", month).hint("rebalance", "flight_month").write.mode("overwrite").partitionBy("flight_month").parquet(path)
     else:
         raise ValueError("fmt must be 'parquet' or 'csv'")
 
@@ -149,7 +150,7 @@ def load_analysis(spark: SparkSession, source: str) -> DataFrame:
     """
     from aerolake.plans.star_jobs import denormalize_star, resolve_star
 
-    if spark.catalog.databaseExists(source):
+    if "/" not in source and spark.catalog.databaseExists(source):
         found = resolve_star(spark, source)
 
         def table(role: str) -> DataFrame | None:

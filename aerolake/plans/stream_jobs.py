@@ -1,18 +1,20 @@
 """Registered streaming jobs: each runs its stream to the end of the available input
-(`availableNow`) against a work folder and returns the resulting table."""
+(`availableNow`) against a work folder and returns the resulting table.
+
+A job called again with the same work folder goes on from where it stopped: it takes only
+input files it has not read, and keeps everything applied earlier."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans.silver_jobs import raw_records
 from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS
 from aerolake.session import scratch_path
 from aerolake.sources.tables import read_table
 from aerolake.streaming import poll_jobs as pj
 from aerolake.streaming.sources import stream_table
-from aerolake.streaming.survivors import FILE_RANK, SurvivorStore, choose_layout
+from aerolake.streaming.survivors import SurvivorStore, choose_layout
 
 
 def new_store(spark: SparkSession, tables_dir: str, path: str, buckets: int | None = None) -> SurvivorStore:
@@ -46,7 +48,8 @@ def refresh_from_poll_stream(spark: SparkSession, tables_dir: str, work: str | N
     """Silver built from the landed files, kept current by upserting the poll stream."""
     work = work or scratch_path(spark, "silver-refresh")
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
-    store.initialize(raw_records(spark, tables_dir), FILE_RANK)
+    store.initialize()
+    pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint")
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     return store.silver().drop("_period", "_bucket")
 
@@ -55,13 +58,12 @@ def live_kpi_by_airport(spark: SparkSession, tables_dir: str, work: str | None =
     """The airport mart kept current while polls stream in on top of the file-built Silver."""
     work = work or scratch_path(spark, "live-kpi")
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
-    store.initialize(raw_records(spark, tables_dir), FILE_RANK)
+    store.initialize()
     mart = pj.BucketedMart(spark, f"{work}/mart", ["dep_iata"], pj.airport_mart_partials)
-    mart.rebuild(store)
-    pj.upsert_polls(
-        stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: mart.refresh(store, t)
-    )
-    return pj.airport_mart_from_partials(mart.read())
+    refresh = lambda touched: mart.refresh(store, touched)
+    pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint", refresh)
+    pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", refresh)
+    return pj.airport_mart_from_partials(mart.read(store))
 
 
 def live_airport_board(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
@@ -70,11 +72,10 @@ def live_airport_board(spark: SparkSession, tables_dir: str, work: str | None =
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
     store.initialize()
     board = pj.BucketedMart(spark, f"{work}/board", ["departure_airport", "flight_date"], pj.board_partials)
-    board.rebuild(store)
     pj.upsert_polls(
         stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint", on_batch=lambda t: board.refresh(store, t)
     )
-    return pj.board_from_partials(board.read())
+    return pj.board_from_partials(board.read(store))
 
 
 def file_stream_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -96,24 +97,25 @@ def late_poll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_warehouse_refresh(
     spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "warehouse", buckets: int | None = None
 ) -> DataFrame:
-    """Publish the files-only curated star, stream the polls into Silver, then refresh the
-    published star in place of a rebuild: existing ids are kept, new ones appended."""
+    """Keep the published curated star current: existing ids stay, new ones are appended.
+
+    The first run publishes the star of the landed files, then applies the polls; later
+    runs with the same work folder and database start from the star published last.
+    """
     from aerolake.operators import incremental, stars
     from aerolake.plans.star_jobs import publish_tables
 
     work = work or scratch_path(spark, "warehouse-refresh")
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
-    store.initialize(raw_records(spark, tables_dir), FILE_RANK)
-    before = store.silver(with_key=True)
-    placed = stars.place_silver(before)
-    old = stars.curated_star_from_placed(placed)
-    publish_tables(spark, old, database, f"{work}/warehouse")
-    old_keys = placed.select(F.col(stars.POSITION).alias("flight_id"), *incremental.KEY_COLS)
-
+    first_run = not store.exists
+    pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint")
+    if first_run:
+        placed = stars.place_silver(store.silver(with_key=True))
+        publish_tables(spark, incremental.with_keys(stars.curated_star_from_placed(placed), placed), database, f"{work}/warehouse")
+        store.initialize()
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
-    after = store.silver(with_key=True).checkpoint(eager=True)
-    old_dims = {name: spark.table(f"{database}.{name}") for name in incremental.DIM_IDS}
-    # Dimensions come back checkpointed; the fact reads only stored or checkpointed inputs.
-    refreshed = incremental.refresh_curated_star(old_dims, old_keys, after)
+    published = {name: spark.table(f"{database}.{name}") for name in [*incremental.DIM_IDS, incremental.KEYS_TABLE]}
+    # What is published again reads only checkpointed tables, never those it replaces.
+    refreshed = incremental.refresh_curated_star(published, store.silver(with_key=True).checkpoint(eager=True))
     publish_tables(spark, refreshed, database)
     return incremental.fact_values({k: spark.table(f"{database}.{k}") for k in refreshed})

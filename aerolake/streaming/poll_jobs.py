@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from aerolake.operators.marts import at_airports, is_cancelled_status
 from aerolake.functions.text import upper_code
 from aerolake.schemas import ANALYSED_AIRPORTS
-from aerolake.sources.flight_files import parse_objects, records_of
+from aerolake.sources.flight_files import parse_objects, raw_flight_records, records_of
 from aerolake.sources.polls import poll_records
-from aerolake.streaming.survivors import PARTITION_COLS, POLL_RANK, SurvivorStore, Touched
+from aerolake.sources.tables import stored_table
+from aerolake.streaming.survivors import FILE_RANK, PARTITION_COLS, POLL_RANK, SurvivorStore
 
 
 def _run(writer, available_now: bool = True, processing_time: str | None = None) -> None:
@@ -53,7 +54,7 @@ def upsert_polls(
     polls: DataFrame,
     store: SurvivorStore,
     checkpoint: str,
-    on_batch: Callable[[Touched], None] | None = None,
+    on_batch: Callable[[DataFrame], None] | None = None,
     available_now: bool = True,
 ) -> None:
     """Upsert every micro-batch of polls into a survivor store by flight event.
@@ -64,13 +65,26 @@ def upsert_polls(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = store.upsert(poll_records(batch), POLL_RANK)
-        if on_batch is not None and touched:
+        if on_batch is not None and not touched.isEmpty():
             on_batch(touched)
 
     writer = polls.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
 
 
+def upsert_objects(
+    objects: DataFrame, store: SurvivorStore, checkpoint: str, on_batch: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Upsert the records of newly landed objects into a survivor store by flight event."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        touched = store.upsert(raw_flight_records(batch), FILE_RANK)
+        if on_batch is not None and not touched.isEmpty():
+            on_batch(touched)
+
+    _run(objects.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+
+
 class BucketedMart:
     """A mart kept as partial aggregates per store partition, refreshed for touched partitions only.
 
@@ -85,16 +99,11 @@ class BucketedMart:
         self.keys = keys
         self.partial = partial
 
-    def rebuild(self, store: SurvivorStore) -> None:
-        """Recompute every partial from the whole store."""
-        partials = self.partial(store.silver()).withColumn("_marker", F.lit(None).cast("boolean"))
-        partials.write.mode("overwrite").partitionBy(*PARTITION_COLS).parquet(self.path)
-
-    def refresh(self, store: SurvivorStore, touched: Touched) -> None:
+    def refresh(self, store: SurvivorStore, touched: DataFrame) -> None:
         partials = self.partial(store.silver(touched))
         # A marker row per touched partition makes sure every touched partition is
         # rewritten, even when none of its flights counts toward the mart any more.
-        markers = store.touched_frame(touched)
+        markers = touched
         for field in partials.schema.fields:
             if field.name not in PARTITION_COLS:
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -108,9 +117,11 @@ class BucketedMart:
             .parquet(self.path)
         )
 
-    def read(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        return df.where(F.col("_marker").isNull()).drop("_marker")
+    def read(self, store: SurvivorStore) -> DataFrame:
+        """The partials; none before the first refresh."""
+        empty = self.partial(store.silver()).limit(0)
+        rows = stored_table(self.spark, self.path, f"{empty.schema.toDDL()}, _marker boolean")
+        return empty if rows is None else rows.where(F.col("_marker").isNull()).drop("_marker")
 
 
 def airport_mart_partials(silver: DataFrame, airports=ANALYSED_AIRPORTS) -> DataFrame:

@@ -2,16 +2,18 @@
 
 The store holds, per flight event (raw flight_date, flight_iata, dep_scheduled), the
 raw record that Silver's rules keep.  It is a Parquet table partitioned by the
-event's service period — its day, its month, or one period for a small table,
-taken from its raw flight_date so every record of an event lands in the same place
-(`choose_layout` picks the grain from the expected size) — and by a hash bucket of
-the event key within the period.  Polls concern recent flights, so a micro-batch
-touches a few periods: an upsert reads
+event's service period — its day or its month, taken from its raw flight_date so every
+record of an event lands in the same place — and by a hash bucket of the event key
+within the period.  The layout is chosen when the store is created, kept with it, and
+read back by every later run.
+
+Polls concern recent flights, so a micro-batch touches a few periods: an upsert reads
 only the partitions its batch hits, re-picks the survivor of every event in them
-together with the batch, and overwrites just those partitions (dynamic partition
-overwrite).  The rest of the table is never rewritten.  Picking a survivor is
-idempotent, so replaying a batch after a failure changes nothing — the basis of
-exactly-once results with an at-least-once `foreachBatch`.
+together with the batch, and writes those partitions anew under a new version.  Only when
+their data is complete does one small file name that version as current, so a write that
+stops half-way leaves the earlier version in force.  Picking a survivor is idempotent, so
+replaying a batch after a failure changes nothing — the basis of exactly-once results
+with an at-least-once `foreachBatch`.  Replaced versions stay on storage as history.
 
 Source order across inputs: landed files first (by object name, then position),
 then polls by polled_at and poll_id.
@@ -19,6 +21,8 @@ then polls by polled_at and poll_id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +30,7 @@ from pyspark.sql import types as T
 from aerolake.operators.silver import clean_fields, keep_survivors, require_fields
 from aerolake.schemas import BUSINESS_KEY, RAW_FIELDS, SILVER_COLUMNS
 from aerolake.session import work_dir
+from aerolake.sources.tables import stored_table
 
 FILE_RANK, POLL_RANK = 0, 1
 
@@ -43,8 +48,10 @@ STORE_SCHEMA = T.StructType(
     + [T.StructField("_period", T.StringType()), T.StructField("_bucket", T.IntegerType())]
 )
 
-# Service-period text of the raw flight_date: the day ('yyyy-MM-dd') or month ('yyyy-MM');
-# grain 'all' keeps one period for a table small enough to need no period split.
+LAYOUT_SCHEMA = "grain string, buckets int"
+VERSION_SCHEMA = "_period string, _bucket int, _version string, number bigint"
+
+# Service-period text of the raw flight_date: the day ('yyyy-MM-dd') or month ('yyyy-MM').
 _PERIOD_PATTERNS = {"day": r"^\d{4}-\d{2}-\d{2}", "month": r"^\d{4}-\d{2}"}
 # Rows per store partition the layout aims for (about a task's worth of work).
 TARGET_PARTITION_ROWS = 1_000_000
@@ -53,16 +60,13 @@ TARGET_PARTITION_ROWS = 1_000_000
 def choose_layout(expected_rows: int, target: int = TARGET_PARTITION_ROWS) -> tuple[str, int]:
     """Period grain and buckets per period for a store of about `expected_rows` rows.
 
-    Day periods once a day holds a partition's worth of rows (split further into
-    buckets), month periods below that, and a single period for small tables, so
-    partitions stay near `target` rows at any scale.
+    Day periods once a day holds a partition's worth of rows, month periods below that;
+    buckets split a period further, so partitions stay near `target` rows at any scale.
     """
     per_day = expected_rows / 365
     if per_day >= target:
         return "day", max(1, round(per_day / target))
-    if expected_rows / 12 >= target:
-        return "month", 1
-    return "all", max(1, round(expected_rows / target))
+    return "month", max(1, round(expected_rows / 12 / target))
 
 
 def source_order() -> list[Column]:
@@ -77,8 +81,6 @@ def bucket_of(buckets: int) -> Column:
 
 def period_of(grain: str = "day") -> Column:
     """Partition period of a record from its raw flight_date ('other' when it has none)."""
-    if grain == "all":
-        return F.lit("all")
     found = F.regexp_extract(F.col("flight_date"), _PERIOD_PATTERNS[grain], 0)
     return F.when(F.coalesce(found, F.lit("")) != "", found).otherwise(F.lit("other"))
 
@@ -100,72 +102,76 @@ def as_store_rows(records: DataFrame, rank: int, buckets: int, grain: str = "day
     return records.select(*cols)
 
 
-Touched = list[tuple[str, int]]
-
-
 class SurvivorStore:
     """The survivors table at `path`, partitioned by service period and hash bucket.
 
-    `grain` is the period ('day', 'month' or 'all') and `buckets` the number of hash
-    buckets per period; `choose_layout` picks both from the expected size so one
-    partition stays a comfortable task size.
+    `grain` is the period ('day' or 'month') and `buckets` the number of hash buckets per
+    period (see `choose_layout`); both only matter when the store is created.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 1, grain: str = "day"):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.grain = grain
-
-    def _survivors(self, rows: DataFrame) -> DataFrame:
-        return keep_survivors(rows, source_order())
-
-    def _write(self, rows: DataFrame, dynamic: bool = True) -> None:
-        # One writer task per partition keeps each partition to one file per merge.
-        writer = rows.repartition(*PARTITION_COLS).write.mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PARTITION_COLS).parquet(self.path)
-
-    def _rows(self, records: DataFrame, rank: int) -> DataFrame:
-        return self._survivors(require_fields(as_store_rows(records, rank, self.buckets, self.grain)))
+        layout = stored_table(spark, f"{self.path}/layout", LAYOUT_SCHEMA)
+        self.exists = layout is not None
+        self.grain, self.buckets = layout.first() if self.exists else (grain, buckets)
 
     def initialize(self, records: DataFrame | None = None, rank: int = FILE_RANK) -> None:
-        """Start the store from raw records (or empty)."""
-        rows = self.spark.createDataFrame([], STORE_SCHEMA) if records is None else self._rows(records, rank)
-        self._write(rows, dynamic=False)
-
-    def touched_frame(self, touched: Touched) -> DataFrame:
-        return self.spark.createDataFrame(touched, "_period string, _bucket int")
-
-    def read(self, touched: Touched | None = None) -> DataFrame:
-        """The stored survivors, optionally only the touched partitions (pruned, then matched exactly)."""
-        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        if touched is None:
-            return df
-        periods = sorted({p for p, _ in touched})
-        buckets = sorted({b for _, b in touched})
-        pruned = df.where(F.col("_period").isin(periods) & F.col("_bucket").isin(buckets))
-        if len(set(touched)) == len(periods) * len(buckets):
-            return pruned
-        return pruned.join(F.broadcast(self.touched_frame(touched)), PARTITION_COLS, "left_semi")
-
-    def upsert(self, records: DataFrame, rank: int = POLL_RANK) -> Touched:
-        """Merge a batch of raw records; return the (period, bucket) partitions it touched.
-
-        The touched list has at most one entry per partition of the table, so it is
-        bounded by the table's layout, not by the batch.
-        """
+        """Create the store from raw records (or empty); an existing store is left as it is."""
+        if self.exists:
+            return
+        if records is not None:
+            self.upsert(records, rank)
+        layout = self.spark.createDataFrame([(self.grain, self.buckets)], LAYOUT_SCHEMA)
+        layout.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/layout")
+        self.exists = True
+
+    def _current(self) -> DataFrame | None:
+        """The version in force of each partition: one row per partition of the table."""
+        versions = stored_table(self.spark, f"{self.path}/versions", VERSION_SCHEMA)
+        if versions is None:
+            return None
+        return versions.groupBy(*PARTITION_COLS).agg(F.max_by("_version", "number").alias("_version"))
+
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """The stored survivors, optionally only those of the `touched` partitions."""
+        current = self._current()
+        if current is None:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        if touched is not None:
+            current = current.join(touched, PARTITION_COLS, "left_semi")
+        # A version and period name folders; listing them prunes the scan, and the join is exact.
+        folders = current.agg(F.collect_set("_version").alias("v"), F.collect_set("_period").alias("p")).first()
+        rows = self.spark.read.schema(f"{STORE_SCHEMA.toDDL()}, _version string").parquet(f"{self.path}/data") if folders["v"] else None
+        if rows is None:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        rows = rows.where(F.col("_version").isin(folders["v"]) & F.col("_period").isin(folders["p"]))
+        return rows.join(F.broadcast(current), ["_version", *PARTITION_COLS], "left_semi").select(STORE_SCHEMA.names)
+
+    def upsert(self, records: DataFrame, rank: int = POLL_RANK) -> DataFrame:
+        """Merge a batch of raw records; return the (period, bucket) partitions it touched."""
         work_dir(self.spark)
-        rows = self._rows(records, rank).checkpoint(eager=True)
-        touched = sorted((r["_period"], r["_bucket"]) for r in rows.select(*PARTITION_COLS).distinct().collect())
-        if not touched:
-            return []
-        merged = self._survivors(self.read(touched).unionByName(rows)).checkpoint(eager=True)
-        self._write(merged)
+        stored = as_store_rows(records, rank, self.buckets, self.grain)
+        rows = keep_survivors(require_fields(stored), source_order()).checkpoint(eager=True)
+        touched = rows.select(*PARTITION_COLS).distinct().checkpoint(eager=True)
+        if touched.isEmpty():
+            return touched
+        version = uuid.uuid4().hex
+        merged = keep_survivors(self.read(touched).unionByName(rows), source_order())
+        (
+            merged.withColumn("_version", F.lit(version))
+            .hint("rebalance", *PARTITION_COLS)
+            .write.mode("append")
+            .partitionBy("_version", *PARTITION_COLS)
+            .parquet(f"{self.path}/data")
+        )
+        known = stored_table(self.spark, f"{self.path}/versions", VERSION_SCHEMA)
+        number = 1 + ((known.agg(F.max("number")).first()[0] or 0) if known is not None else 0)
+        named = touched.select(*PARTITION_COLS, F.lit(version).alias("_version"), F.lit(number).cast("bigint").alias("number"))
+        named.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         return touched
 
-    def silver(self, touched: Touched | None = None, with_key: bool = False) -> DataFrame:
+    def silver(self, touched: DataFrame | None = None, with_key: bool = False) -> DataFrame:
         """The stored survivors cleaned and typed like Silver, with their source ids.
 
         `with_key` keeps the raw event key as `_k_<field>` columns, the identity of a

@@ -16,7 +16,7 @@ from aerolake.session import scratch_path
 from aerolake.sources.tables import read_table
 
 # A document goes if no language holds this share of its words.
-LEAST_LANGUAGE_SHARE = 0.4
+LEAST_LANGUAGE_SHARE = 0.3
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.operators.silver import cleaning_audit, duplicate_resolution, incomplete_records, silver_from_records
 from aerolake.schemas import SILVER_COLUMNS
@@ -24,7 +26,6 @@ def _dicts(df):
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def tables(request, data_root):
-    import os
 
     return os.path.join(data_root, request.param)
 
@@ -183,7 +184,6 @@ def test_prefer_complete_and_unknown_delays(spark, edge_files):
 
 
 def test_silver_round_trips_through_csv_and_parquet(spark, edge_files, tmp_dir):
-    import os
 
     from aerolake.plans.silver_jobs import read_silver, write_silver
 
@@ -197,7 +197,6 @@ def test_silver_round_trips_through_csv_and_parquet(spark, edge_files, tmp_dir):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_dir):
-    import os
 
     from aerolake.plans.silver_jobs import read_silver_csv, write_silver_csv
 
@@ -211,3 +210,20 @@ def test_csv_keeps_awkward_text(spark, tmp_dir):
     back = read_silver_csv(spark, path)
     assert back.collect() == silver.collect()
     assert back.first().airline_name == 'Alpha, "Air"\nWings' and back.first().dep_gate == "0012"
+
+
+def test_only_decimal_text_is_a_delay(spark):
+    from aerolake.functions.numbers import to_delay_minutes
+
+    rows = [("12", 12), ("12.70", 12), ("-3", -3), (" 7 ", 7), ("1e2", 100), ("12d", 0), ("12f", 0), ("0x1p3", 0), ("n/a", 0), (None, 0)]
+    df = spark.createDataFrame(rows, "delay string, minutes int")
+    assert df.where(to_delay_minutes(F.col("delay")) != F.col("minutes")).count() == 0
+
+
+def test_analysis_loads_from_a_stored_folder(spark, sf001, tmp_dir):
+    from aerolake.plans import silver_jobs
+
+    silver = silver_jobs.build_silver(spark, sf001, os.path.join(tmp_dir, "silver"))
+    silver_jobs.write_silver(silver, os.path.join(tmp_dir, "silver.csv"), "csv")
+    counts = {silver_jobs.load_analysis(spark, os.path.join(tmp_dir, name)).count() for name in ("silver", "silver.csv")}
+    assert counts == {silver_jobs.analysis_frame_job(spark, sf001).count()}

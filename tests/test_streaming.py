@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import marts
 from aerolake.operators.silver import silver_from_records
+from aerolake.plans import stream_jobs
 from aerolake.schemas import SILVER_COLUMNS
 from aerolake.sources.flight_files import raw_flight_records
 from aerolake.sources.polls import poll_records
@@ -57,7 +58,7 @@ def test_refresh_with_restart_equals_batch(spark, inputs, tmp_dir):
     store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=2, grain="month")
     store.initialize(raw_flight_records(files), FILE_RANK)
     mart = pj.BucketedMart(spark, os.path.join(tmp_dir, "mart"), ["dep_iata"], pj.airport_mart_partials)
-    mart.rebuild(store)
+    mart.refresh(store, store.read().select("_period", "_bucket").distinct())
     ckpt = os.path.join(tmp_dir, "ckpt")
     _land_parts(polls, incoming, 4, [0, 1])
     pj.upsert_polls(_stream(spark, polls, incoming), store, ckpt, on_batch=lambda t: mart.refresh(store, t))
@@ -68,7 +69,7 @@ def test_refresh_with_restart_equals_batch(spark, inputs, tmp_dir):
 
     truth = _batch_truth(files, polls)
     assert _key(store.silver()) == _key(truth)
-    live = {r.dep_iata: tuple(r)[1:] for r in pj.airport_mart_from_partials(mart.read()).collect()}
+    live = {r.dep_iata: tuple(r)[1:] for r in pj.airport_mart_from_partials(mart.read(store)).collect()}
     batch = {r.dep_iata: tuple(r)[1:] for r in marts.kpi_by_airport(truth).collect()}
     assert live.keys() == batch.keys()
     for k in live:
@@ -120,7 +121,7 @@ def test_file_stream_exactly_once(spark, inputs, tmp_dir):
 def test_layout_follows_size():
     from aerolake.streaming.survivors import choose_layout
 
-    assert choose_layout(10_000) == ("all", 1)
+    assert choose_layout(10_000) == ("month", 1)
     assert choose_layout(50_000_000)[0] == "month"
     grain, buckets = choose_layout(10**12)
     assert grain == "day" and 10**12 / 365 / buckets < 2_000_000
@@ -132,4 +133,55 @@ def test_day_partitions_rewrite_only_touched_days(spark, inputs, tmp_dir):
     store.initialize(raw_flight_records(files), FILE_RANK)
     one_day = poll_records(polls).where(F.col("flight_date") == "2024-06-01")
     touched = store.upsert(one_day)
-    assert {p for p, _ in touched} == {"2024-06-01"}
+    assert {r["_period"] for r in touched.collect()} == {"2024-06-01"}
+
+
+@pytest.fixture()
+def growing_tables(spark, inputs, tmp_dir):
+    """A folder of tables whose poll feed gets more files while the jobs are stopped."""
+    files, polls = inputs
+    files.coalesce(1).write.parquet(os.path.join(tmp_dir, "flight_files.parquet"))
+
+    def deliver(parts):
+        _land_parts(polls, os.path.join(tmp_dir, "flight_polls.parquet"), 3, parts)
+
+    deliver([0, 1])
+    return tmp_dir, deliver
+
+
+JOBS = ["poll_stream_latest_state", "refresh_from_poll_stream", "live_kpi_by_airport", "live_airport_board", "incremental_warehouse_refresh"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_second_run_goes_on_from_the_first(spark, growing_tables, name):
+    tables_dir, deliver = growing_tables
+    job = getattr(stream_jobs, name)
+    options = {"database": f"again_{os.path.basename(tables_dir).replace('-', '_').lower()}"} if name.startswith("incr") else {}
+    work = os.path.join(tables_dir, "work")
+    ids = {r["flight_id"] for r in job(spark, tables_dir, work, **options).collect()} if options else job(spark, tables_dir, work).count()
+    deliver([2])
+    twice = job(spark, tables_dir, work, **options)
+    if options:
+        assert ids < {r["flight_id"] for r in twice.collect()}
+    drop = [c for c in ("flight_id",) if c in twice.columns]
+    values = lambda df: sorted(repr(r) for r in df.drop(*drop).collect())
+    again = values(twice)
+    fresh = {"database": options["database"] + "_fresh"} if options else {}
+    assert again == values(job(spark, tables_dir, **fresh))
+
+
+def test_a_write_that_stops_half_way_loses_nothing(spark, inputs, tmp_dir, monkeypatch):
+    files, polls = inputs
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), grain="month")
+    store.initialize(raw_flight_records(files), FILE_RANK)
+    before = _key(store.silver())
+    batch = poll_records(polls.where(F.col("poll_id") % 3 == 0))
+    with monkeypatch.context() as stopped:
+        stopped.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.upsert(batch)
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), buckets=7, grain="day")
+    assert (store.grain, store.buckets) == ("month", 1) and _key(store.silver()) == before
+    store.upsert(batch)
+    truth = _batch_truth(files, polls.where(F.col("poll_id") % 3 == 0))
+    assert _key(store.silver()) == _key(truth)

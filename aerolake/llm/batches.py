@@ -1,8 +1,9 @@
-"""Walking Arrow batches in slices of bounded text size."""
+"""Bounded memory in Python workers: slices of Arrow batches, and state kept across tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +26,19 @@ def text_slices(
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+_kept: tuple[Any, Any] = (None, None)
+
+
+def worker_state(source: Any, make: Callable[[], Any]) -> Any:
+    """State made from `source`, kept across the tasks of a Python worker.
+
+    Spark gives a worker to one operator after another, so only the latest one's state
+    stays in memory.
+    """
+    global _kept
+    if _kept[0] is not source and _kept[0] != source:
+        _kept = (None, None)
+        _kept = (source, make())
+    return _kept[1]

@@ -21,7 +21,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 from struct import pack
 
@@ -31,6 +30,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.batches import worker_state
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens whose ids a worker remembers; frequent ones are met early and stay.
@@ -141,10 +142,9 @@ class BytePairCodec:
         return ids
 
 
-@lru_cache(maxsize=2)
 def _codec(content: bytes) -> BytePairCodec:
-    """One codec for each vocabulary and Python worker, kept across tasks."""
-    return BytePairCodec.from_file(content)
+    """The codec of a vocabulary, shared by encoding and decoding."""
+    return worker_state(content, lambda: BytePairCodec.from_file(content))
 
 
 def _vocabulary(ranks_path: str | None):

@@ -23,14 +23,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.batches import text_slices
+from aerolake.llm.batches import text_slices, worker_state
 from aerolake.llm.samples import bounded_sample
 
 UNDETERMINED = "und"
@@ -229,11 +228,6 @@ class _WordScores:
         return self.table[list(map(number.__getitem__, words))]
 
 
-@lru_cache(maxsize=1)
-def _word_scores(shared) -> _WordScores:
-    return _WordScores(shared.value)
-
-
 def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """`documents` with `lang_pred`, `score` and `lang_words`.
 
@@ -245,7 +239,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, cached = shared.value.languages, _word_scores(shared)
+        languages, cached = shared.value.languages, worker_state(shared, lambda: _WordScores(shared.value))
         for batch in text_slices(batches, text_col, 4 << 20):
             words = [WORDS((t or "").lower()) if languages else [] for t in batch.column(text_col).to_pylist()]
             sizes = np.array([len(w) for w in words], dtype=np.int64)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.batches import text_slices
+from aerolake.llm.batches import text_slices, worker_state
 from aerolake.llm.components import connected_components
 from aerolake.session import work_dir
 
@@ -65,9 +65,6 @@ class _WordHashes(dict):
         return value
 
 
-_WORD_HASH = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -77,11 +74,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def ngrams_of(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the n-grams of all texts, one after the other, and their numbers."""
+    hash_of = worker_state("n-gram words", _WordHashes)
     hashes, sizes = [], []
     for text in texts:
         words = WORDS((text or "").lower())
         if words:
-            hashes.extend(map(_WORD_HASH.__getitem__, words))
+            hashes.extend(map(hash_of.__getitem__, words))
             hashes.extend([0] * (n - len(words)))
         sizes.append(max(len(words), n) if words else 0)
     flat, sizes = np.array(hashes, dtype=np.uint64), np.array(sizes, dtype=np.int64)

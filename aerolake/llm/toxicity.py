@@ -21,14 +21,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.batches import text_slices
+from aerolake.llm.batches import text_slices, worker_state
 from aerolake.llm.samples import bounded_sample
 
 MAX_TRAINING_ROWS = 8_000
@@ -181,18 +180,13 @@ class _WordRows:
         return total[ends] - total[ends - sizes]
 
 
-@lru_cache(maxsize=1)
-def _word_rows(shared) -> _WordRows:
-    return _WordRows(shared.value)
-
-
 def score(documents: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """`documents` with the probability (DOUBLE) that each whole text is toxic."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scored = documents.drop(score_col).withColumn(score_col, F.lit(0.0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _word_rows(shared)
+        rows = worker_state(shared, lambda: _WordRows(shared.value))
         for batch in text_slices(batches, text_col):
             columns = {name: batch.column(name) for name in batch.schema.names}
             columns[score_col] = pa.array(shared.value.score(rows.sums(batch.column(text_col).to_pylist())), pa.float64())

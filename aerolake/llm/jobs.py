@@ -17,6 +17,7 @@ from aerolake.llm import (
     sharding,
     toxicity,
 )
+from aerolake.llm.samples import bounded_sample
 from aerolake.sources.tables import read_table
 
 # A document scores as toxic from here on.
@@ -61,7 +62,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn toxicity from labelled documents that are not held out, and score all."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"))))
+    # Labels are sampled before their texts are looked up: the broadcast has at most that many rows.
+    chosen = bounded_sample(labels.where(~held_out(F.col("doc_id"))), toxicity.MAX_TRAINING_ROWS)
+    model = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )

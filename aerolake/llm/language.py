@@ -36,7 +36,7 @@ UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 2_000
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 
@@ -240,7 +240,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, cached = shared.value.languages, worker_state(shared, lambda: _WordScores(shared.value))
-        for batch in text_slices(batches, text_col, 4 << 20):
+        for batch in text_slices(batches, text_col, 2 << 20):
             words = [WORDS((t or "").lower()) if languages else [] for t in batch.column(text_col).to_pylist()]
             sizes = np.array([len(w) for w in words], dtype=np.int64)
             share = np.zeros((len(words), max(1, len(languages))))

@@ -40,7 +40,7 @@ THRESHOLD = 0.8
 RECALL = 0.99
 MAX_HASHES = 128
 GROUP_TEXTS = 512
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 WORDS = re.compile(r"\w+").findall
 
 

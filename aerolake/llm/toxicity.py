@@ -37,7 +37,7 @@ TERM_BITS = 20
 WORD_CHARS = 16
 BEGINNINGS = (4, 5, 6, 8)
 _POWERS = np.cumprod(np.full(WORD_CHARS, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 

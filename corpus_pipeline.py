@@ -19,17 +19,29 @@ from aerolake.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.3
 
 
+def _set_aside(docs: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
+    """`docs` with columns that share a name with an operator's outputs renamed."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c in outputs})
+
+
+def _given_back(found: DataFrame, docs: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
+    """The columns of `docs`, with those set aside under their names again."""
+    return found.select(*[F.col(f"_own_{c}").alias(c) if c in outputs else F.col(c) for c in docs.columns])
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the corpus's languages."""
-    found = language.identify(docs.withColumn("_given", F.struct(*docs.columns)), language.train(docs))
+    outputs = ("lang_pred", "score", "lang_words")
+    found = language.identify(_set_aside(docs, outputs), language.train(docs))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return found.where(known).select("_given.*")
+    return _given_back(found.where(known), docs, outputs)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines repeated across sites; those that held nothing else go."""
-    cleaned = line_dedup.remove_boilerplate(docs)
-    kept = cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).drop("lines_removed")
+    outputs = ("lines_removed",)
+    cleaned = line_dedup.remove_boilerplate(_set_aside(docs, outputs))
+    kept = _given_back(cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")), docs, outputs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
@@ -40,9 +52,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not contaminated with benchmark passages."""
-    found = decontamination.find_matches(docs, read_table(spark, tables_dir, "benchmark"))
+    outputs = ("n_words", "phrases", "nearby")
+    found = decontamination.find_matches(_set_aside(docs, outputs), read_table(spark, tables_dir, "benchmark"))
     hit = decontamination.covered_words(F.col("phrases"))
-    return found.where(~decontamination.is_contaminated(hit, F.col("n_words"))).select(docs.columns)
+    return _given_back(found.where(~decontamination.is_contaminated(hit, F.col("n_words"))), docs, outputs)
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

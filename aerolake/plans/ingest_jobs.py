@@ -46,15 +46,16 @@ def land_bronze(
 ) -> DataFrame:
     """Land every new source object into Bronze once and report each object's outcome.
 
-    The Bronze listing starts as `landed_objects`; objects stored by this run are
-    appended to a Bronze table at `bronze_path`, which later runs also consult.
+    The Bronze listing starts as `landed_objects`; objects stored by this run go to a
+    Bronze table at `bronze_path`, which later runs also consult.  With `overwrite`,
+    objects stored there before are replaced.
     """
     bronze_path = bronze_path or scratch_path(spark, "bronze")
     source = _source(spark, tables_dir)
     landed = _landed(spark, tables_dir).select("name")
-    earlier = stored_table(spark, bronze_path, "name string")
+    earlier = stored_table(spark, bronze_path, obj.BRONZE_SCHEMA)
     if earlier is not None:
-        landed = landed.unionByName(earlier)
+        landed = landed.unionByName(earlier.select("name"))
     outcomes = obj.landing_outcomes(source, landed, overwrite=overwrite, limit=limit).checkpoint(eager=True)
     obj.land_objects(source, outcomes, bronze_path)
     summary = {r["status"]: r["n"] for r in obj.outcome_summary(outcomes).collect()}

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.session import work_dir
+from aerolake.sources.tables import stored_table
+
 MIB = 1048576.0
+BRONZE_SCHEMA = "name string, size bigint, landed_at timestamp, content binary, landed_on date"
+# Object names broadcast together while landing: names have at most 1,024 bytes in object stores.
+NAMES_AT_ONCE = 250_000
 OUTCOMES = ["ok", "skip-exists", "missing", "error"]
 
 
@@ -91,22 +97,64 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def land_objects(source: DataFrame, outcomes: DataFrame, bronze_path: str) -> None:
-    """Append the bytes of every 'ok' object, unchanged, to the Bronze table under its destination name.
+def _name_runs(names: DataFrame, most: int) -> list[Column]:
+    """Conditions on `name` that part `names` into runs of about `most` neighbours in byte order."""
+    total = names.count()
+    if total <= most:
+        return [F.lit(True)]
+    parts = names.repartitionByRange(total // most + 1, "name").select("name", F.spark_partition_id().alias("part"))
+    bounds = parts.groupBy("part").agg(F.min("name").alias("low"), F.max("name").alias("high")).collect()
+    return [F.col("name").between(b["low"], b["high"]) for b in bounds]
+
+
+def landing_rows(source: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Bronze rows of the chosen objects (name, dest_name, landed_on): `source` is only filtered, never shuffled."""
+    return source.select("name", "content").join(F.broadcast(chosen), "name").select(
+        F.col("dest_name").alias("name"),
+        F.length("content").cast("bigint").alias("size"),
+        F.current_timestamp().alias("landed_at"),
+        "content",
+        "landed_on",
+    )
 
-    Objects already in Bronze are skipped by the outcome join, so a second run adds
-    nothing.  The names to land are usually few, so after a row-count check they are
-    broadcast and the payload is only filtered, never shuffled; a large backlog falls
-    back to a shuffled join.
-    """
-    from aerolake.operators.ids import bounded_broadcast
 
-    ok = bounded_broadcast(outcomes.where(F.col("status") == "ok").select("name", "dest_name"), sized_by=outcomes)
-    payload = source.select("name", "content", *[c for c in ("modified",) if c in source.columns])
-    rows = ok.join(payload, "name").select(
-        F.col("dest_name").alias("name"), F.length("content").cast("bigint").alias("size"), F.current_timestamp().alias("landed_at"), "content"
-    )
-    rows.write.mode("append").parquet(bronze_path)
+def land_objects(source: DataFrame, outcomes: DataFrame, bronze_path: str, names_at_once: int = NAMES_AT_ONCE) -> None:
+    """Store the bytes of every 'ok' object, unchanged, in the Bronze table under its destination name.
+
+    Bronze holds one row per name and is partitioned by the day a name first landed
+    (`landed_on`).  New names are appended.  A name that is there already (landed again on
+    request) is replaced: only the days that hold such names are rewritten.  If two objects
+    share a destination, the last by name is stored.
+
+    Objects are landed in runs of neighbouring names, each broadcast to filter the source;
+    the name range reaches the scan, so a large backlog is still read about once and file
+    bytes are never shuffled.
+    """
+    spark = source.sparkSession
+    work_dir(spark)
+    ok = outcomes.where(F.col("status") == "ok").groupBy("dest_name").agg(F.max("name").alias("name"))
+    today = F.current_date().alias("landed_on")
+    stored = stored_table(spark, bronze_path, BRONZE_SCHEMA)
+    if stored is None:
+        fresh, again = ok.select("name", "dest_name", today), None
+    else:
+        days = stored.select(F.col("name").alias("dest_name"), "landed_on")
+        fresh = ok.join(days, "dest_name", "left_anti").select("name", "dest_name", today)
+        again = ok.join(days, "dest_name").select("name", "dest_name", "landed_on").checkpoint()
+    fresh = fresh.checkpoint()
+    for run in _name_runs(fresh, names_at_once):
+        landing_rows(source.where(run), fresh.where(run)).write.mode("append").partitionBy("landed_on").parquet(bronze_path)
+    if again is None or again.isEmpty():
+        return
+    for run in _name_runs(again, names_at_once):
+        chosen = again.where(run)
+        touched = [r["landed_on"] for r in chosen.select("landed_on").distinct().collect()]
+        kept = stored_table(spark, bronze_path, BRONZE_SCHEMA).where(F.col("landed_on").isin(touched)).join(
+            F.broadcast(chosen.select(F.col("dest_name").alias("name"))), "name", "left_anti"
+        )
+        landing_rows(source.where(run), chosen).unionByName(kept).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("landed_on").parquet(bronze_path)
 
 
 def storage_inventory(listing: DataFrame, landed: DataFrame, dest_prefix: str = "raw/") -> DataFrame:

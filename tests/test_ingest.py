@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -39,6 +39,30 @@ def test_land_twice_then_only_skips(spark, tmp_dir):
     assert {r.status for r in obj.landing_outcomes(source, landed.select("name"), overwrite=True).collect()} == {"ok"}
 
 
+def test_landing_again_replaces_objects(spark, tmp_dir):
+    listing = [("incoming/a.json", "{}"), ("incoming/b.json", "[]"), ("incoming/c.json", "[1]")]
+    bronze = os.path.join(tmp_dir, "bronze")
+    none = spark.createDataFrame([], "name string")
+
+    def land(objects, **options):
+        source = files_frame(spark, objects)
+        obj.land_objects(source, obj.landing_outcomes(source, none, overwrite=True), bronze, **options)
+        return sorted((r.name, bytes(r.content), r.size) for r in spark.read.parquet(bronze).collect())
+
+    assert land(listing) == [("raw/a.json", b"{}", 2), ("raw/b.json", b"[]", 2), ("raw/c.json", b"[1]", 3)]
+    changed = [("incoming/b.json", "[2, 3]"), ("incoming/d.json", "[]"), ("incoming//d.json", "{}")]
+    expected = [("raw/a.json", b"{}", 2), ("raw/b.json", b"[2, 3]", 6), ("raw/c.json", b"[1]", 3), ("raw/d.json", b"[]", 2)]
+    assert land(changed) == expected
+    assert land(changed, names_at_once=1) == expected
+
+
+def test_landing_never_shuffles_file_bytes(spark):
+    source = files_frame(spark, [("incoming/a.json", "{}")])
+    chosen = spark.createDataFrame([("incoming/a.json", "raw/a.json", date(2024, 1, 1))], "name string, dest_name string, landed_on date")
+    plan = obj.landing_rows(source, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+
+
 def test_limit_takes_first_names(spark):
     source = files_frame(spark, [("incoming/c.json", "{}"), ("incoming/a.json", "{}"), ("incoming/b.json", "{}")])
     assert [r.name for r in obj.object_manifest(source, 2).collect()] == ["incoming/a.json", "incoming/b.json"]

@@ -56,22 +56,33 @@ def spread_for_parsing(objects: DataFrame) -> DataFrame:
     return objects if splits >= cores else objects.repartition(cores)
 
 
+# A field whose value is a number, and the next number outside of strings with all that
+# stands before it since the last one.
+_NUMBER_FIELD = r'"\s*:\s*-?[0-9]'
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def _text(content: Column) -> Column:
     return content.cast("string")
 
 
+def _numbers_as_text(text: Column) -> Column:
+    """The document with its numbers in quotes, so that text fields keep them as written (12.70, 1e2)."""
+    return F.when(text.rlike(_NUMBER_FIELD), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_objects(objects: DataFrame, name_col: str = "name", content_col: str = "content") -> DataFrame:
     """Add `accepted` (BOOLEAN) and `_records` (array of raw record structs) to JSON objects.
 
     Only objects whose name ends in '.json' are returned; the rest are not flight files.
     The framing check only scans tokens (`json_array_length`, `get_json_object`), so
     the document is materialised once, by the strict record parse.  That parse also
-    enforces strictness (quotes, numbers, control characters) on the document; the
-    framing check adds that nothing follows it.
+    enforces strictness (quotes, control characters) on the document; the framing check
+    adds well-formed numbers and that nothing follows.
     """
     text = _text(F.col(content_col))
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_ESCAPED}"]'))
-    records = F.from_json(text, T.ArrayType(RAW_RECORD_SCHEMA), STRICT_JSON)
+    records = F.from_json(_numbers_as_text(text), T.ArrayType(RAW_RECORD_SCHEMA), STRICT_JSON)
     one_document = (
         F.is_valid_utf8(F.col(content_col))
         & F.coalesce(F.json_array_length(framed) == 2, F.lit(False))

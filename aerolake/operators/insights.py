@@ -30,28 +30,23 @@ def _cancellations() -> Column:
 def traffic_growth(af: DataFrame) -> DataFrame:
     """Month-over-month departures per airport, gap months filled with 0.
 
-    The month spine of each airport runs from its first to its last observed month
-    (`sequence` over the per-airport bounds), so the window below sees one row per
-    month, not per flight.
+    Each observed month also gives the empty months before the next observed one, so
+    the frame is aggregated once and the windows see one row per month, not per flight.
     """
     counts = af.groupBy("departure_airport", "month").agg(_rows().alias("departures"))
-    bounds = counts.groupBy("departure_airport").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    spine = bounds.select(
+    w = Window.partitionBy("departure_airport").orderBy("month")
+    starts = counts.withColumn("_from", F.to_date(F.concat("month", F.lit("-01"))))
+    spans = starts.withColumn("_to", F.coalesce(F.add_months(F.lead("_from").over(w), -1), F.col("_from")))
+    filled = spans.select(
         "departure_airport",
-        F.explode(
-            F.sequence(
-                F.to_date(F.concat("_lo", F.lit("-01"))),
-                F.to_date(F.concat("_hi", F.lit("-01"))),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("_m"),
-    ).select("departure_airport", year_month(F.col("_m")).alias("month"))
-    filled = spine.join(counts, ["departure_airport", "month"], "left").withColumn(
-        "departures", F.coalesce("departures", F.lit(0)).cast("bigint")
+        F.posexplode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_m"),
+        F.col("departures").alias("_n"),
+    ).select(
+        "departure_airport",
+        year_month(F.col("_m")).alias("month"),
+        F.when(F.col("_gap") == 0, F.col("_n")).otherwise(0).cast("bigint").alias("departures"),
     )
-    w = Window.partitionBy("departure_airport").orderBy("month")
-    prev = F.lag("departures").over(w)
-    out = filled.withColumn("prev_departures", prev.cast("bigint"))
+    out = filled.withColumn("prev_departures", F.lag("departures").over(w).cast("bigint"))
     return out.select(
         "departure_airport",
         "month",
@@ -112,31 +107,30 @@ def weekday_vs_weekend(af: DataFrame) -> DataFrame:
 
 
 def cancellation_extremes(af: DataFrame, min_flights: int = 2000, n: int = 5) -> DataFrame:
-    """Highest and lowest cancellation rates and most cancellations, for airlines and airports."""
+    """Highest and lowest cancellation rates and most cancellations, for airlines and airports.
 
-    def members(col: str, scope: str) -> DataFrame:
-        return af.groupBy(F.col(col).alias("member")).agg(
-            _rows().alias("flights"), _cancellations().alias("cancellations")
-        ).withColumn("scope", F.lit(scope))
-
-    pool = members("airline", "airline").where(F.col("flights") >= F.lit(min_flights)).unionByName(
-        members("departure_airport", "airport")
+    One aggregate by airline and airport feeds both scopes, and each member is placed in
+    all three lists at once.
+    """
+    pairs = af.groupBy("airline", "departure_airport").agg(_rows().alias("flights"), _cancellations().alias("cancellations"))
+    member = lambda scope, col: F.struct(F.lit(scope).alias("scope"), F.col(col).alias("member"), "flights", "cancellations")
+    pool = (
+        pairs.select(F.inline(F.array(member("airline", "airline"), member("airport", "departure_airport"))))
+        .groupBy("scope", "member")
+        .agg(F.sum("flights").alias("flights"), F.sum("cancellations").alias("cancellations"))
+        .where((F.col("scope") == "airport") | (F.col("flights") >= F.lit(min_flights)))
+        .withColumn("cancellation_rate_pct", percent(F.col("cancellations"), F.col("flights")))
     )
-    pool = pool.withColumn("cancellation_rate_pct", percent(F.col("cancellations"), F.col("flights")))
     lists = {
-        "highest": [F.col("cancellation_rate_pct").desc(), F.col("member").asc()],
-        "lowest": [F.col("cancellation_rate_pct").asc(), F.col("member").asc()],
-        "most": [F.col("cancellations").desc(), F.col("member").asc()],
+        "highest": F.col("cancellation_rate_pct").desc(),
+        "lowest": F.col("cancellation_rate_pct").asc(),
+        "most": F.col("cancellations").desc(),
     }
-    parts = []
-    for name, order in lists.items():
-        w = Window.partitionBy("scope").orderBy(*order)
-        parts.append(
-            pool.withColumn("position", F.row_number().over(w).cast("int"))
-            .where(F.col("position") <= F.lit(n))
-            .withColumn("list", F.lit(name))
-        )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    placed = pool.withColumns(
+        {f"_{name}": F.row_number().over(Window.partitionBy("scope").orderBy(order, F.col("member").asc())) for name, order in lists.items()}
+    )
+    places = F.array(*[F.struct(F.lit(name).alias("list"), F.col(f"_{name}").alias("position")) for name in lists])
+    out = placed.select("*", F.inline(F.filter(places, lambda p: p["position"] <= F.lit(n))))
     return out.select("scope", "list", "position", "member", "flights", "cancellations", "cancellation_rate_pct")
 
 
@@ -201,12 +195,11 @@ def traffic_concentration(
 
 def traffic_share(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Each analysed airport's departures and percentage share of all frame rows."""
-    out = _fixed_domain(af, "departure_airport", airports, {"departures": lambda hit: F.count_if(hit).cast("bigint")})
-    total = af.select(_rows()).scalar()
-    return out.select(
+    measures = {"departures": lambda hit: F.count_if(hit).cast("bigint"), "all_departures": lambda hit: _rows()}
+    return _fixed_domain(af, "departure_airport", airports, measures).select(
         F.col("label").alias("departure_airport"),
         "departures",
-        percent(F.col("departures"), total).alias("share_pct"),
+        percent(F.col("departures"), F.col("all_departures")).alias("share_pct"),
     )
 
 
@@ -231,36 +224,50 @@ def arrivals_vs_departures(silver: DataFrame, airports: Sequence[str] = ANALYSED
     )
 
 
-def _top_airline(af: DataFrame, keys: Sequence[str]) -> DataFrame:
-    per = af.groupBy(*keys, "airline").agg(_rows().alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col("airline").asc())
-    return per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*keys, F.col("airline").alias("top_airline"))
+def monthly_airport_scorecard(silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
+    """Per airport and month: volume, cancellations, delay, arrivals, share and leading airline.
 
-
-def monthly_airport_scorecard(af: DataFrame, silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
-    """Per airport and month: volume, cancellations, delay, arrivals, share and leading airline."""
-    base = af.groupBy("departure_airport", "month").agg(
-        _rows().alias("departures"),
-        _cancellations().alias("cancellations"),
-        F.avg("departure_delay_min_clean").alias("avg_departure_delay_min"),
-    )
+    Airport, airline and cancellation follow the analysis frame's rules.  Each flight is read
+    once, as a departure of one airport and an arrival at another, and reduced to airport,
+    month and airline; everything else comes from that small table.
+    """
+    flights = silver.where(F.col("flight_date").isNotNull()).select(
+        year_month(F.col("flight_date")).alias("month"),
+        F.coalesce(strip_ws(F.col("airline_name")), F.lit("Unknown")).alias("airline"),
+        (F.lower(strip_ws(F.coalesce("flight_status", F.lit("")))) == F.lit("cancelled")).alias("_cancelled"),
+        "dep_delay",
+        F.inline(
+            F.array(
+                F.struct(upper_code(F.col("dep_iata")).alias("departure_airport"), F.lit(True).alias("_departs")),
+                F.struct(upper_code(F.col("arr_iata")).alias("departure_airport"), F.lit(False).alias("_departs")),
+            )
+        ),
+    ).where(F.col("departure_airport").isin(list(airports)))
+    per_airline = flights.groupBy("departure_airport", "month", "airline").agg(
+        F.count_if("_departs").alias("_n"),
+        F.count_if(~F.col("_departs")).alias("_arrivals"),
+        F.count_if(F.col("_departs") & F.col("_cancelled")).alias("_cancellations"),
+        F.sum(F.when(F.col("_departs"), F.col("dep_delay"))).alias("_delay"),
+        F.count(F.when(F.col("_departs"), F.col("dep_delay"))).alias("_delays"),
+    )
+    leading = F.min(F.when(F.col("_n") > 0, F.struct((-F.col("_n")).alias("order"), "airline")))
+    months = per_airline.groupBy("departure_airport", "month").agg(
+        F.sum("_n").cast("bigint").alias("departures"),
+        F.sum("_cancellations").cast("bigint").alias("cancellations"),
+        F.try_divide(F.sum("_delay").cast("double"), F.sum("_delays").cast("double")).alias("avg_departure_delay_min"),
+        F.sum("_arrivals").cast("bigint").alias("arrivals"),
+        leading["airline"].alias("top_airline"),
+    ).where(F.col("departures") > 0)
     month_total = F.sum("departures").over(Window.partitionBy("month"))
-    base = base.withColumn("share_pct", percent(F.col("departures"), month_total))
-    arrivals = arrivals_vs_departures(silver, airports).select(
-        F.col("airport").alias("departure_airport"), "month", "arrivals"
-    )
-    out = base.join(arrivals, ["departure_airport", "month"], "left").join(
-        _top_airline(af, ["departure_airport", "month"]), ["departure_airport", "month"], "left"
-    )
-    return out.select(
+    return months.select(
         "departure_airport",
         "month",
         "departures",
         "cancellations",
         percent(F.col("cancellations"), F.col("departures")).alias("cancellation_rate_pct"),
-        F.col("avg_departure_delay_min").cast("double"),
-        F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"),
-        "share_pct",
+        "avg_departure_delay_min",
+        "arrivals",
+        percent(F.col("departures"), month_total).alias("share_pct"),
         "top_airline",
     )
 

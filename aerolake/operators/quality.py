@@ -59,48 +59,53 @@ def _pk_checks(star: str, table: str, df: DataFrame, key: str) -> DataFrame:
 
 
 def star_constraints(star: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of one star's declared keys: duplicate/null primary keys, null/orphan foreign keys."""
+    """Violations of one star's declared keys: duplicate/null primary keys, null/orphan foreign keys.
+
+    The fact is read once: its keys meet the dimensions' keys, and one aggregate by
+    flight id counts every kind of violation.
+    """
     spec = STAR_KEYS[star]
-    parts = [_pk_checks(star, t, tables[t], k) for t, k in spec["dims"].items()]
     fact_name = spec["fact"]
-    fact = tables[fact_name]
-    parts.append(_pk_checks(star, fact_name, fact, "flight_id"))
     key_to_dim = {k: t for t, k in spec["dims"].items()}
-    null_counts = fact.agg(*[F.count_if(F.col(fk).isNull()).alias(fk) for fk in FOREIGN_KEYS])
-    parts.append(
-        null_counts.select(
-            F.inline(F.array(*[F.struct(*_violation(star, fact_name, fk, "null_fk", F.col(fk))) for fk in FOREIGN_KEYS]))
-        )
-    )
+    keys = tables[fact_name].select("flight_id", *FOREIGN_KEYS)
+    found = {}
     for fk, pk in FOREIGN_KEYS.items():
         dim = tables[key_to_dim[pk]]
-        dim_keys = bounded_broadcast(dim.select(F.col(pk).alias("_pk")).distinct(), sized_by=dim)
-        orphans = fact.where(F.col(fk).isNotNull()).join(dim_keys, F.col(fk) == F.col("_pk"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("_o")).select(*_violation(star, fact_name, fk, "orphan_fk", F.col("_o"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        known = bounded_broadcast(dim.select(F.col(pk).alias(f"_{fk}")).distinct(), sized_by=dim)
+        keys = keys.join(known, F.col(fk) == F.col(f"_{fk}"), "left")
+        found[fk, "null_fk"] = F.col(fk).isNull()
+        found[fk, "orphan_fk"] = F.col(fk).isNotNull() & F.col(f"_{fk}").isNull()
+    per_id = keys.groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(cond).alias(f"_{fk}_{kind}") for (fk, kind), cond in found.items()]
+    )
+    faults = {
+        ("flight_id", "duplicate_pk"): F.when(F.col("flight_id").isNotNull() & (F.col("_n") > 1), F.col("_n")),
+        ("flight_id", "null_pk"): F.when(F.col("flight_id").isNull(), F.col("_n")),
+        **{(fk, kind): F.col(f"_{fk}_{kind}") for fk, kind in found},
+    }
+    totals = per_id.agg(*[F.coalesce(F.sum(rows), F.lit(0)).alias(f"{col}_{kind}") for (col, kind), rows in faults.items()])
+    out = totals.select(
+        F.inline(F.array(*[F.struct(*_violation(star, fact_name, col, kind, F.col(f"{col}_{kind}"))) for col, kind in faults]))
+    )
+    for table, key in spec["dims"].items():
+        out = out.unionByName(_pk_checks(star, table, tables[table], key))
     return out.where(F.col("violations") > 0)
 
 
 def code_consistency(silver: DataFrame) -> DataFrame:
     """Airline and airport codes that carry several names or ICAO codes (the cause of gold fan-out)."""
-    airline = silver.select(
-        F.lit("airline").alias("kind"),
-        F.col("airline_iata").alias("code"),
-        F.col("airline_name").alias("name"),
-        F.col("airline_icao").alias("icao"),
+    named = lambda kind, code, name, icao: F.struct(
+        F.lit(kind).alias("kind"), F.col(code).alias("code"), F.col(name).alias("name"), F.col(icao).alias("icao")
     )
-    airport = silver.select(
-        F.lit("airport").alias("kind"),
+    rows = silver.select(
         F.inline(
             F.array(
-                F.struct(F.col("dep_iata").alias("code"), F.col("dep_airport").alias("name"), F.col("dep_icao").alias("icao")),
-                F.struct(F.col("arr_iata").alias("code"), F.col("arr_airport").alias("name"), F.col("arr_icao").alias("icao")),
+                named("airline", "airline_iata", "airline_name", "airline_icao"),
+                named("airport", "dep_iata", "dep_airport", "dep_icao"),
+                named("airport", "arr_iata", "arr_airport", "arr_icao"),
             )
-        ),
-    )
-    rows = airline.unionByName(airport).where(F.col("code").isNotNull())
+        )
+    ).where(F.col("code").isNotNull())
     # Pre-aggregate to distinct (code, name, icao) triples so the distinct counts run on few rows.
     triples = rows.groupBy("kind", "code", "name", "icao").agg(F.count(F.lit(1)).alias("_n"))
     agg = triples.groupBy("kind", "code").agg(

@@ -143,3 +143,28 @@ def test_gold_fact_with_unique_keys_has_one_row_per_silver_row(case):
         first_airline.setdefault(r.airline_name, r.airline_id)
     used = {r.airline_id for r in fact.select("airline_id").distinct().collect() if r.airline_id is not None}
     assert used <= set(first_airline.values())
+
+
+def test_planted_key_violations_are_counted(spark):
+    dims = {
+        "dim_date": ("date_id", [1, 2]),
+        "dim_airline": ("airline_id", [1, 1, None]),
+        "dim_aircraft": ("aircraft_id", [1]),
+        "dim_airport": ("airport_id", [1, 2]),
+    }
+    star = {table: spark.createDataFrame([(i,) for i in ids], f"{key} bigint") for table, (key, ids) in dims.items()}
+    star["fact_flights"] = spark.createDataFrame(
+        [(1, 1, 1, 1, 1, 2), (1, 2, 1, 1, 2, 9), (1, 7, 1, None, 1, 9), (None, 1, 1, 1, 1, 1), (2, 1, None, 1, 1, 1)],
+        "flight_id bigint, date_id bigint, airline_id bigint, aircraft_id bigint, departure_airport_id bigint, arrival_airport_id bigint",
+    )
+    found = {(r.table_name, r.column_name, r.kind): r.violations for r in quality.star_constraints("curated", star).collect()}
+    assert found == {
+        ("dim_airline", "airline_id", "duplicate_pk"): 2,
+        ("dim_airline", "airline_id", "null_pk"): 1,
+        ("fact_flights", "flight_id", "duplicate_pk"): 3,
+        ("fact_flights", "flight_id", "null_pk"): 1,
+        ("fact_flights", "date_id", "orphan_fk"): 1,
+        ("fact_flights", "airline_id", "null_fk"): 1,
+        ("fact_flights", "aircraft_id", "null_fk"): 1,
+        ("fact_flights", "arrival_airport_id", "orphan_fk"): 2,
+    }

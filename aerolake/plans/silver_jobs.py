@@ -18,7 +18,7 @@ from aerolake.operators.silver import (
 )
 from aerolake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.session import scratch_path
-from aerolake.sources.flight_files import malformed_objects, raw_flight_records
+from aerolake.sources.flight_files import parse_objects, raw_flight_records, records_of
 from aerolake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,9 +39,9 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_file_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Objects rejected whole, kept in a quarantine table (name, size) that is returned."""
+    """Objects rejected whole (name, size), as the Silver build leaves them in quarantine."""
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
-    malformed_objects(flight_files(spark, tables_dir)).write.mode("overwrite").parquet(quarantine_path)
+    build_silver(spark, tables_dir, quarantine_path=quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 
@@ -65,16 +65,18 @@ def build_silver(
 ) -> DataFrame:
     """Build Silver from the landed files: quarantine rejects, overwrite Silver, log the audit.
 
-    The audit counts are gathered with observations during the single Silver write,
-    so the files are parsed once for both.
+    The files are parsed once, into a work table that both the quarantine and Silver
+    are written from; the audit counts are observed during those writes.
     """
     silver_path = silver_path or scratch_path(spark, "silver")
-    files = flight_files(spark, tables_dir)
-    if quarantine_path:
-        malformed_objects(files).write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    parsed_path = scratch_path(spark, "parsed")
     listed, loaded, kept = Observation("listed"), Observation("loaded"), Observation("kept")
-    files_obs = files.observe(listed, F.count(F.lit(1)).alias("files"))
-    raw = raw_flight_records(files_obs).observe(
+    files = flight_files(spark, tables_dir).observe(listed, F.count(F.lit(1)).alias("files"))
+    parse_objects(files).drop("content").write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    parsed.where(~F.col("accepted")).select("name", "size").write.mode("overwrite").parquet(quarantine_path)
+    raw = records_of(parsed).observe(
         loaded, F.count(F.lit(1)).alias("records"), F.count_if(~is_complete()).alias("incomplete")
     )
     out = silver_from_records(raw).select(*SILVER_COLUMNS).observe(kept, F.count(F.lit(1)).alias("kept"))
@@ -285,8 +287,7 @@ def traffic_share(spark, tables_dir):
 
 
 def monthly_airport_scorecard(spark, tables_dir):
-    s = silver(spark, tables_dir)
-    return insights.monthly_airport_scorecard(analysis_frame(s), s)
+    return insights.monthly_airport_scorecard(silver(spark, tables_dir))
 
 
 def airline_monthly_trend(spark, tables_dir):

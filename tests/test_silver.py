@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.silver import cleaning_audit, duplicate_resolution, incomplete_records, silver_from_records
 from aerolake.schemas import SILVER_COLUMNS
+from aerolake.plans import silver_jobs, star_jobs
 from aerolake.sources.flight_files import malformed_objects, raw_flight_records
 from aerolake.sources.tables import read_table
 from tests import brute
@@ -227,3 +228,33 @@ def test_analysis_loads_from_a_stored_folder(spark, sf001, tmp_dir):
     silver_jobs.write_silver(silver, os.path.join(tmp_dir, "silver.csv"), "csv")
     counts = {silver_jobs.load_analysis(spark, os.path.join(tmp_dir, name)).count() for name in ("silver", "silver.csv")}
     assert counts == {silver_jobs.analysis_frame_job(spark, sf001).count()}
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up documents: bare numbers and booleans in text fields, digits inside strings.
+    doc = (
+        '[{"flight_status": true, "flight": {"number": 12.70, "iata": "A\\"1: 2"}, "live": [1, -2.50, {"x": 3}], '
+        '"departure": {"gate": -0, "terminal" : 1e2, "delay": -1.50E+1, "scheduled": "2024-01-01T10:00:00"}}]'
+    )
+    bad = ['{"flight": {"number": 007}}', '{"flight": {"number": 1.}}', '{"flight": {"number": 12d}}', '{"flight": {"number": -}}', '{1: 2}', "12"]
+    files = files_frame(spark, [("a.json", doc), *[(f"bad{i}.json", text) for i, text in enumerate(bad)]])
+    (row,) = raw_flight_records(files).collect()
+    assert (row.flight_status, row.flight_number, row.flight_iata) == ("true", "12.70", 'A"1: 2')
+    assert (row.dep_gate, row.dep_terminal, row.dep_delay, row.dep_scheduled) == ("-0", "1e2", "-1.50E+1", "2024-01-01T10:00:00")
+    assert malformed_objects(files).count() == len(bad)
+
+
+def test_rejected_objects_are_kept_beside_silver(spark, sf001, tmp_dir):
+    kept = os.path.join(tmp_dir, "quarantine")
+    silver_jobs.build_silver(spark, sf001, quarantine_path=kept)
+    expected = malformed_objects(read_table(spark, sf001, "flight_files")).collect()
+    assert sorted(spark.read.parquet(kept).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    "job", ["monthly_airport_scorecard", "cancellation_extremes", "traffic_growth", "traffic_share", "code_consistency_check"]
+)
+def test_analyses_parse_the_files_once(spark, sf001, job):
+    made = getattr(silver_jobs, job, None) or getattr(star_jobs, job)
+    plan = made(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

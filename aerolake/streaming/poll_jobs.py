@@ -37,17 +37,26 @@ def _run(writer, available_now: bool = True, processing_time: str | None = None)
 def poll_feed_to_table(polls: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Append each distinct poll (by poll_id) to the raw poll table, once.
 
-    Re-deliveries are dropped with streaming de-duplication on poll_id (its state is
-    kept in the checkpoint); the file sink commits each batch exactly once.
+    A delivery and its repeats carry the same `polled_at`, so the table is partitioned by
+    its day and a batch is compared only with the days it touches: nothing but the progress
+    checkpoint is kept between batches, however long the feed runs.  Each batch writes its
+    own `batch=<id>` folder, which a replay after a failure overwrites.
     """
-    records = poll_records(polls).dropDuplicates(["poll_id"])
-    writer = (
-        records.writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    _run(writer, available_now)
+    sink = sink_path.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.date_format("polled_at", "yyyy-MM-dd"), F.lit("unknown"))
+        new = poll_records(batch).dropDuplicates(["poll_id"]).withColumn("polled_day", day).persist()
+        stored = stored_table(batch.sparkSession, sink, "poll_id bigint, batch bigint, polled_day string")
+        out = new
+        if stored is not None:
+            days = [r["polled_day"] for r in new.select("polled_day").distinct().collect()]
+            known = stored.where((F.col("batch") != batch_id) & F.col("polled_day").isin(days)).select(F.col("poll_id").alias("_known"))
+            out = new.join(known, F.col("poll_id").eqNullSafe(F.col("_known")), "left_anti")
+        out.write.mode("overwrite").partitionBy("polled_day").parquet(f"{sink}/batch={batch_id}")
+        new.unpersist()
+
+    _run(polls.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), available_now)
 
 
 def upsert_polls(

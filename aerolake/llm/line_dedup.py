@@ -32,12 +32,14 @@ SKETCH_BITS = 10
 
 def _lines(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
     """One row per non-blank line: its two hashes, site, document and place."""
-    split = documents.where(F.col(text_col).isNotNull()).select(
+    # Texts are hashed before they are split: what stands beside a generator runs once a line.
+    hashed = documents.where(F.col(text_col).isNotNull()).select(
         F.col(site_col).cast("string").alias("site"),
         F.col(id_col).alias("doc"),
         F.xxhash64(text_col).alias("doc_hash"),
-        F.posexplode(F.split(text_col, "\n")).alias("place", "line"),
+        F.split(text_col, "\n").alias("lines"),
     )
+    split = hashed.select("site", "doc", "doc_hash", F.posexplode("lines").alias("place", "line"))
     bare = F.regexp_replace("line", r"^\s+|\s+$", "")
     return split.withColumn("line", bare).where("line != ''").select(
         F.xxhash64("line").alias("line"), F.crc32("line").alias("check"), "site", "doc", "doc_hash", "place"

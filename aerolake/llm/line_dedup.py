@@ -10,6 +10,9 @@ Of a line on at least `min_sites` sites, one occurrence stays (in the document w
 smallest id, at its first place); all others are removed.  No content disappears from the
 corpus, also when whole documents are copied between sites.
 
+Occurrences meet their line's decision in a join.  Those of the most frequent lines are
+dealt over many tasks, so no line's occurrences have to fit into one.
+
 Everything runs as DataFrame expressions.  The text is split where it lies; only line
 hashes and, for affected documents, places of removed lines are shuffled.
 
@@ -28,6 +31,8 @@ from aerolake.session import work_dir
 
 MIN_SITES = 5
 SKETCH_BITS = 10
+FREQUENT_LINES = 1_000
+SHARES = 64
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
@@ -46,8 +51,16 @@ def _lines(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> D
     )
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines on at least `min_sites` sites, with the occurrence that stays."""
+def _dealt(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """`lines` with a `share`: occurrences of frequent lines are dealt over `SHARES` of them by document."""
+    by_document = F.pmod(F.xxhash64("doc", "doc_hash"), F.lit(SHARES)).cast("int")
+    return lines.join(F.broadcast(frequent), ["line", "check"], "left").withColumn(
+        "share", F.when(F.col("frequent"), by_document).otherwise(0)
+    ).drop("frequent")
+
+
+def boilerplate_occurrences(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Occurrences of the lines on at least `min_sites` sites, with the one that `stays`."""
     work_dir(lines.sparkSession)
     error = max(1.0, 3 * 1.04 / 2 ** (SKETCH_BITS / 2) * min_sites)
     spread = (
@@ -55,20 +68,29 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
             F.min(F.struct("doc", "doc_hash", "place")).alias("stays"),
+            F.count("*").alias("occurrences"),
         )
         .where(F.col("sites") >= min_sites - error)
         .checkpoint()
     )
+    # At most `FREQUENT_LINES` rows: any other line has less than that fraction of all occurrences.
+    frequent = spread.orderBy(F.desc("occurrences"), "line", "check").limit(FREQUENT_LINES).select(
+        "line", "check", F.lit(True).alias("frequent")
+    )
+    shares = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    spread = spread.join(F.broadcast(frequent), ["line", "check"], "left").withColumn("shares", shares)
+    dealt = _dealt(lines, frequent)
     near = spread.where(F.col("sites") <= min_sites + error)
     exact = (
-        lines.join(near.select("line", "check"), ["line", "check"], "left_semi")
+        dealt.join(near.select("line", "check", F.explode("shares").alias("share")), ["line", "check", "share"], "left_semi")
         .groupBy("line", "check")
         .agg(F.count_distinct("site").alias("exact"))
         .where(F.col("exact") >= min_sites)
     )
-    return spread.where(F.col("sites") > min_sites + error).select("line", "check", "stays").unionByName(
-        near.join(exact, ["line", "check"]).select("line", "check", "stays")
+    found = spread.where(F.col("sites") > min_sites + error).select("line", "check", "stays", "shares").unionByName(
+        near.join(exact, ["line", "check"]).select("line", "check", "stays", "shares")
     )
+    return dealt.join(found.select("line", "check", "stays", F.explode("shares").alias("share")), ["line", "check", "share"])
 
 
 def remove_boilerplate(
@@ -81,7 +103,7 @@ def remove_boilerplate(
     """`documents` with repeated lines cut out of the text, and `lines_removed`."""
     lines = _lines(documents, id_col, text_col, site_col)
     removed = (
-        lines.join(boilerplate_lines(lines, min_sites), ["line", "check"])
+        boilerplate_occurrences(lines, min_sites)
         .where(F.struct("doc", "doc_hash", "place") != F.col("stays"))
         .groupBy(F.col("doc").alias("_doc"), F.col("doc_hash").alias("_doc_hash"))
         .agg(F.collect_set("place").alias("_places"))

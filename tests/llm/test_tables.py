@@ -61,6 +61,15 @@ def test_the_site_threshold_is_exact(spark, sites, stays):
     assert (line_dedup.remove_boilerplate(docs).where("text != ''").count() == 40) == stays
 
 
+@pytest.mark.parametrize("frequent", [1, 1_000])
+def test_frequent_and_rarer_lines_stay_once(spark, monkeypatch, frequent):
+    monkeypatch.setattr(line_dedup, "FREQUENT_LINES", frequent)
+    rows = [(i, "menu\nnotice" if i % 2 else "menu", f"s{i % 14}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(docs).where("text != ''").collect()}
+    assert kept == {0: "menu", 1: "notice"}
+
+
 def test_near_duplicate_classes(documents):
     rows = {r["doc_id"]: r for r in ngram_join.similar_documents(documents).collect()}
     assert [rows[i]["class_id"] for i in (20, 21, 22)] == [20, 20, 20]

@@ -10,8 +10,9 @@ source characters it stands for:
   and ` dot ` only where both occur in one address with a common top-level domain;
 * runs of spelled digits (`five five five`) become digits.
 
-The detectors then run on the rewritten text and their matches are mapped back.  A match
-that overlaps a plain identifier adds nothing and is dropped, so plain spans never change.
+The detectors then run on the rewritten text and their matches are mapped back.  Plain
+spans never change; a match is dropped only where a plain span of its kind covers it whole,
+since a partly disguised identifier often leaves a shorter plain one inside it.
 
 Kinds: `email`, `ip` (four parts of at most 255), `card` (12 to 19 digits with a valid
 check digit) and `phone` (international, 9 to 15 digits).  Spans count code points, end
@@ -160,7 +161,7 @@ def disguised_spans(text: str) -> list[Span]:
 
 def all_spans(text: str, plain: list[Span]) -> list[Span]:
     """Plain spans and the disguised ones beside them, by start and then kind."""
-    extra = [d for d in disguised_spans(text) if not any(d[1] < e and s < d[2] for _, s, e in plain)]
+    extra = [d for d in disguised_spans(text) if not any(k == d[0] and s <= d[1] and d[2] <= e for k, s, e in plain)]
     return sorted({*plain, *extra}, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

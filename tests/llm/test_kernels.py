@@ -123,6 +123,22 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert pii.all_spans(clean, []) == []
 
 
+@pytest.mark.parametrize("disguised", [
+    # Made-up addresses, each with a plain remainder: look-alike letters, an invisible one, marks.
+    "j\u043ehn.doe@example.com",
+    "jane@example.c\u043em",
+    "ja\u200bne.doe@example.com",
+    "jane (dot) doe@example.com",
+    "jane@example.co (dot) uk",
+])
+def test_partly_disguised_addresses_are_found_whole(disguised):
+    text = f"Write to {disguised} today."
+    plain = pii.plain_spans(text)
+    found = pii.all_spans(text, plain)
+    assert plain and set(plain) < set(found)
+    assert disguised in [text[s:e] for _, s, e in found]
+
+
 PIECES = st.lists(st.sampled_from(["a", "@", "b.c", ".", "_x@y.z", "1.2.3.4", "300", " ", "-", "4111 1111 1111 1111", "+1 (2", "0", ") 34567890"]), max_size=14)
 
 

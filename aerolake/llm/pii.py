@@ -7,7 +7,8 @@ source characters it stands for:
 * look-alike letters and full-width or foreign digits become ASCII, and invisible
   characters vanish;
 * `(at)`, `[at]`, `{at}`, `(dot)` and the like become `@` and `.`; the bare words ` at `
-  and ` dot ` only where both occur in one address with a common top-level domain;
+  and ` dot ` only where both occur in one address with a known top-level domain, or for
+  ` dot ` between two numbers;
 * runs of spelled digits (`five five five`) become digits.
 
 The detectors then run on the rewritten text and their matches are mapped back.  Plain
@@ -59,10 +60,31 @@ _DIGIT_WORD = "(?:" + "|".join(_SPELLED) + ")"
 _DIGIT_RUN = re.compile(rf"(?i)(?<![^\W_]){_DIGIT_WORD}(?:[ \-,]{{1,2}}(?:{_DIGIT_WORD}(?![^\W_])|[0-9]+)){{3,}}")
 _DIGIT_PART = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]+").findall
 _BRACKETED = re.compile(r"(?i)\s{0,3}[\[({<]\s?(at|dot)\s?[\])}>]\s{0,3}")
+# Country codes and the usual generic domains, then those of both that are also common words.
+_DOMAINS = """
+ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw bz ca cc cd cf cg ch ci ck cl
+cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp
+gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk
+lr ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe
+pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn sr ss st su sv sx sy sz tc
+td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+com org net edu gov mil int arpa info biz pro mobi coop aero museum tel xxx dev app xyz blog tech
+""".split()
+_WORD_DOMAINS = """
+am as at be by do in is it me my no so to us
+name asia cat jobs post travel site website online store shop cloud email live news page space team group world top club
+""".split()
+# `the dot in the middle` is prose: no host is named like one of these under such a domain.
+_NOT_HOSTS = """
+a an the this that these those each every any some no one another which what both all
+my your his her its our their me you him us them it
+""".split()
 _SPOKEN = re.compile(
     r"(?i)(?<![A-Za-z0-9._%+-])[a-z0-9_%+-]{1,64}(?:(?: dot |\.)[a-z0-9_%+-]{1,64}){0,4} at "
-    r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4} dot (?:com|org|net|edu|gov|info|io|eu|de|fr|es|it|nl|ch|at|uk|us|ca|au|ru|cn|jp|in|br)(?![^\W_])"
+    r"[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4} dot "
+    rf"(?:(?:{'|'.join(_DOMAINS)})|{''.join(f'(?<! at {w} dot )' for w in _NOT_HOSTS)}(?:{'|'.join(_WORD_DOMAINS)}))(?![^\W_])"
 )
+_NUMBER_DOT = re.compile(r"(?i)(?<=[0-9]) dot (?=[0-9])")
 _SPOKEN_MARK = re.compile(r"(?i) (at|dot) ")
 _DISGUISE_HINT = re.compile(r"(?i)[\[({<]\s?(?:at|dot)\s?[\])}>]| dot ").search
 
@@ -152,6 +174,7 @@ def disguised_spans(text: str) -> list[Span]:
     form.replace([_mark(m) for m in _BRACKETED.finditer(form.text)])
     spoken = [(a.start(), m) for a in _SPOKEN.finditer(form.text) for m in _SPOKEN_MARK.finditer(a[0])]
     form.replace([(at + s, at + e, new) for at, m in spoken for s, e, new in [_mark(m)]])
+    form.replace([(m.start(), m.end(), ".") for m in _NUMBER_DOT.finditer(form.text)])
     form.replace([
         (m.start(), m.end(), "".join(_SPELLED.get(p.lower(), p) for p in _DIGIT_PART(m[0])))
         for m in _DIGIT_RUN.finditer(form.text)

@@ -139,6 +139,30 @@ def test_partly_disguised_addresses_are_found_whole(disguised):
     assert disguised in [text[s:e] for _, s, e in found]
 
 
+@pytest.mark.parametrize("domain", "pl se pt be no me co biz dev in us com info shop".split())
+def test_spoken_addresses_count_under_any_usual_domain(domain):
+    # Made-up addresses.
+    spoken = f"anna at firma dot {domain}"
+    text = f"Write to {spoken} today."
+    assert [(k, text[s:e]) for k, s, e in pii.all_spans(text, [])] == [("email", spoken)]
+
+
+def test_spoken_numbers_form_an_ip():
+    # A made-up log line.
+    text = "The host 192 dot 168 dot 1 dot 20 has 3 dot 5 million entries."
+    assert [(k, text[s:e]) for k, s, e in pii.all_spans(text, [])] == [("ip", "192 dot 168 dot 1 dot 20")]
+
+
+@pytest.mark.parametrize("text", [
+    "Look at the dot in the middle.",
+    "They stared at each dot as it moved.",
+    "Look at this dot at noon, at that dot no more.",
+    "We aim at a dot to the left of it.",
+])
+def test_prose_about_dots_is_no_address(text):
+    assert pii.all_spans(text, []) == []
+
+
 PIECES = st.lists(st.sampled_from(["a", "@", "b.c", ".", "_x@y.z", "1.2.3.4", "300", " ", "-", "4111 1111 1111 1111", "+1 (2", "0", ") 34567890"]), max_size=14)
 
 

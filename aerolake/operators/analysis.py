@@ -7,6 +7,7 @@ airport, airline, cancellation flag, calendar fields and delay.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,14 @@ DELAY_ALIASES = ["departure_delay_min", "dep_delay", "departure_delay"]
 REGISTRATION_ALIASES = ["aircraft_registration", "registration"]
 
 
+def column_key(name: str) -> str:
+    """The spelling under which a stored column is looked up: `' Dep.IATA'` is `dep_iata`."""
+    return re.sub(r"[ .]", "_", name.strip()).lower()
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Column names stripped, lower-cased, spaces and dots turned into underscores."""
-    names = [c.strip().lower().replace(" ", "_").replace(".", "_") for c in df.columns]
-    return df.toDF(*names)
+    """`df` with every column named by its `column_key`."""
+    return df.toDF(*map(column_key, df.columns))
 
 
 def resolve_column(df: DataFrame, candidates: Sequence[str], required: bool = True) -> str | None:
@@ -52,14 +57,14 @@ def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -
     """
     airport_col = resolve_column(df, AIRPORT_ALIASES)
     airline_col = resolve_column(df, AIRLINE_ALIASES, required=False)
-    status_col = resolve_column(df, STATUS_ALIASES, required=False)
+    status_col = resolve_column(df, STATUS_ALIASES)
     date_col = resolve_column(df, DATE_ALIASES)
     delay_col = resolve_column(df, DELAY_ALIASES, required=False)
     reg_col = resolve_column(df, REGISTRATION_ALIASES, required=False)
 
     airport = upper_code(F.col(airport_col))
     airline = F.coalesce(strip_ws(F.col(airline_col)), F.lit("Unknown")) if airline_col else F.lit("Unknown")
-    status = F.lower(strip_ws(F.coalesce(F.col(status_col), F.lit("")))) if status_col else F.lit("")
+    status = F.lower(strip_ws(F.coalesce(F.col(status_col), F.lit(""))))
     date_value = F.col(date_col)
     dtype = dict(df.dtypes)[date_col]
     flight_date = date_value if dtype == "date" else (

@@ -530,6 +530,20 @@ REPORTS_FROM_CURATED_STAR_SQL = _star_reports_sql(_curated_frame_input())
 REPORTS_FROM_GOLD_STAR_SQL = _star_reports_sql(_gold_frame_input())
 
 
+def _stored_analysis_sql() -> str:
+    from aerolake.operators.analysis import frame_sql
+
+    flat, star = frame_sql(), frame_sql(_curated_frame_input(), keys=False)
+    columns = """departure_airport, airline, flight_status_clean, is_cancelled, flight_date_clean,
+       month, day_of_week, season, departure_delay_min_clean"""
+    return "\nUNION ALL ".join(
+        f"SELECT '{form}' AS source, {columns} FROM ({sql})" for form, sql in (("parquet", flat), ("csv", flat), ("star", star))
+    )
+
+
+ANALYSIS_FROM_STORAGE_SQL = _stored_analysis_sql()
+
+
 def _build_gold_layer_sql() -> str:
     from aerolake.operators.marts import (
         FLIGHTS_BY_MONTH_SQL,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.operators import insights, marts, reports
-from aerolake.operators.analysis import ANALYSIS_COLUMNS, analysis_frame
+from aerolake.operators.analysis import ANALYSIS_COLUMNS, analysis_frame, column_key, normalize_columns
 from aerolake.operators.silver import (
     cleaning_audit,
     duplicate_resolution,
@@ -16,7 +19,7 @@ from aerolake.operators.silver import (
     is_complete,
     silver_from_records,
 )
-from aerolake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from aerolake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TYPES
 from aerolake.session import scratch_path
 from aerolake.sources.flight_files import parse_objects, raw_flight_records, records_of
 from aerolake.sources.tables import read_table
@@ -144,11 +147,34 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path)
 
 
+def read_stored_flights(spark: SparkSession, path: str) -> DataFrame:
+    """A stored flat table, Parquet or header CSV by its files' names, with normalised column names.
+
+    CSV columns named like Silver's get Silver's types.
+    """
+    name = F.lower(F.element_at(F.split("path", "/"), -1))
+    # Some writers give Parquet files names without an extension.
+    form = F.when(name.rlike(r"\.csv(\.\w+)?$"), "csv").when(name.rlike(r"\.parquet$|^[^.]+$"), "parquet").otherwise("unknown")
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as e:
+        raise ValueError(f"{path} is neither a database nor a readable folder") from e
+    forms = sorted(r[0] for r in files.select(form).distinct().collect())
+    if forms == ["parquet"]:
+        return normalize_columns(spark.read.parquet(path))
+    if forms != ["csv"]:
+        raise ValueError(f"{path} must hold either Parquet or CSV files, not {forms or 'nothing'}")
+    names = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    schema = T.StructType([T.StructField(n, SILVER_TYPES.get(column_key(n), T.StringType())) for n in names])
+    return normalize_columns(spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(path))
+
+
 def load_analysis(spark: SparkSession, source: str) -> DataFrame:
     """The analysis frame from a source: a catalog database holding a star (its fact and
     dimensions are found by alias names and re-joined), or a stored Silver table.
 
-    A name that is neither a database nor a readable table is an error.
+    Column names may differ in case, outer white space, and spaces or dots for underscores.
+    A source that cannot be read, or lacks a fact table or a needed column, is an error.
     """
     from aerolake.plans.star_jobs import denormalize_star, resolve_star
 
@@ -156,10 +182,25 @@ def load_analysis(spark: SparkSession, source: str) -> DataFrame:
         found = resolve_star(spark, source)
 
         def table(role: str) -> DataFrame | None:
-            return spark.table(f"{source}.{found[role]}") if found[role] else None
+            return normalize_columns(spark.table(f"{source}.{found[role]}")) if found[role] else None
 
         return analysis_frame(denormalize_star(table("fact"), table("airport"), table("airline"), table("date")))
-    return analysis_frame(read_silver(spark, source))
+    return analysis_frame(read_stored_flights(spark, source))
+
+
+def analysis_from_storage(spark: SparkSession, tables_dir: str, database: str = "warehouse") -> DataFrame:
+    """Store Silver as Parquet, as CSV and as a published star, and stack the frames loaded from each."""
+    from aerolake.operators.stars import curated_star
+    from aerolake.plans.star_jobs import publish_tables
+
+    sources = {"parquet": scratch_path(spark, "silver"), "csv": scratch_path(spark, "silver-csv"), "star": database}
+    write_silver(silver(spark, tables_dir), sources["parquet"])
+    stored = read_silver(spark, sources["parquet"]).select(*SILVER_COLUMNS)
+    write_silver_csv(stored, sources["csv"])
+    publish_tables(spark, curated_star(stored), database, scratch_path(spark, "warehouse"))
+    columns = [c for c in ANALYSIS_COLUMNS if c not in ("src_file", "src_pos")]
+    frames = [load_analysis(spark, at).select(F.lit(form).alias("source"), *columns) for form, at in sources.items()]
+    return reduce(DataFrame.unionAll, frames)
 
 
 # Marts -----------------------------------------------------------------------------

@@ -230,6 +230,34 @@ def test_analysis_loads_from_a_stored_folder(spark, sf001, tmp_dir):
     assert counts == {silver_jobs.analysis_frame_job(spark, sf001).count()}
 
 
+def test_analysis_accepts_odd_column_spellings(spark, sf001, tmp_dir):
+    from aerolake.operators import stars
+    from aerolake.plans import silver_jobs
+    from aerolake.plans.star_jobs import publish_tables
+
+    odd = lambda df: df.toDF(*[f" {c.upper().replace('_', ' .'[i % 2])}" for i, c in enumerate(df.columns)])
+    silver = silver_jobs.silver(spark, sf001)
+    columns = ["departure_airport", "flight_status_clean", "flight_date_clean", "departure_delay_min_clean"]
+    want = sorted(map(repr, silver_jobs.frame(spark, sf001).select(*columns).collect()))
+    flat, text = os.path.join(tmp_dir, "odd-flat"), os.path.join(tmp_dir, "odd-text")
+    odd(silver).write.parquet(flat)
+    silver_jobs.write_silver_csv(odd(silver), text)
+    publish_tables(spark, {k: odd(t) for k, t in stars.curated_star(silver).items()}, "odd_star", os.path.join(tmp_dir, "odd-star"))
+    for source in (flat, text, "odd_star"):
+        assert sorted(map(repr, silver_jobs.load_analysis(spark, source).select(*columns).collect())) == want
+
+
+def test_unreadable_analysis_sources_are_errors(spark, tmp_dir):
+    from aerolake.plans.silver_jobs import load_analysis
+
+    paths = [os.path.join(tmp_dir, name) for name in ("nowhere", "other-text", "no-status")]
+    spark.range(1).selectExpr("'x'").write.text(paths[1])
+    spark.range(1).selectExpr("'JFK' dep_iata", "current_date() flight_date").write.parquet(paths[2])
+    for source in ("no_such_database", *paths):
+        with pytest.raises(ValueError):
+            load_analysis(spark, source)
+
+
 def test_bare_numbers_keep_their_text(spark):
     # Made-up documents: bare numbers and booleans in text fields, digits inside strings.
     doc = (

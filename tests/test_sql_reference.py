@@ -87,6 +87,10 @@ CASES = {
         lambda s, d: star_jobs.reports_from_curated_star(s, d, database="wh_reports_test"),
         stars.REPORTS_FROM_CURATED_STAR_SQL,
     ),
+    "load_analysis": (
+        lambda s, d: silver_jobs.analysis_from_storage(s, d, database="wh_analysis_test"),
+        stars.ANALYSIS_FROM_STORAGE_SQL,
+    ),
     "code_consistency_check": (star_jobs.code_consistency_check, quality.CODE_CONSISTENCY_CHECK_SQL),
     "enrich_airport_dimension": (star_jobs.enrich_airport_dimension, quality.ENRICH_AIRPORT_DIMENSION_SQL),
     "enrich_aircraft_dimension": (star_jobs.enrich_aircraft_dimension, quality.ENRICH_AIRCRAFT_DIMENSION_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS
 from aerolake.session import scratch_path
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import read_table, stored_table
 from aerolake.streaming import poll_jobs as pj
 from aerolake.streaming.sources import stream_table
 from aerolake.streaming.survivors import SurvivorStore, choose_layout
@@ -107,12 +107,22 @@ def incremental_warehouse_refresh(
 
     work = work or scratch_path(spark, "warehouse-refresh")
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
-    first_run = not store.exists
+    progress = f"{work}/first-publication"
+
+    def note_publication(done: bool) -> None:
+        spark.createDataFrame([(done,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(progress)
+
+    if not store.exists:
+        # Noted before the layout is kept: a store without an open note has been published.
+        note_publication(False)
+        store.initialize()
+    noted = stored_table(spark, progress, "done boolean")
+    first_run = noted is not None and not noted.where("not done").isEmpty()
     pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint")
     if first_run:
         placed = stars.place_silver(store.silver(with_key=True))
         publish_tables(spark, incremental.with_keys(stars.curated_star_from_placed(placed), placed), database, f"{work}/warehouse")
-        store.initialize()
+        note_publication(True)
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
     published = {name: spark.table(f"{database}.{name}") for name in [*incremental.DIM_IDS, incremental.KEYS_TABLE]}
     # What is published again reads only checkpointed tables, never those it replaces.

@@ -170,6 +170,20 @@ def test_a_second_run_goes_on_from_the_first(spark, growing_tables, name):
     assert again == values(job(spark, tables_dir, **fresh))
 
 
+def test_a_first_refresh_that_stops_keeps_its_layout(spark, growing_tables, monkeypatch):
+    tables_dir, _ = growing_tables
+    work, database = os.path.join(tables_dir, "work"), f"stopped_{os.path.basename(tables_dir).replace('-', '_').lower()}"
+    with monkeypatch.context() as stopped:
+        stopped.setattr("aerolake.plans.star_jobs.publish_tables", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database, buckets=2)
+    values = lambda df: sorted(repr(r) for r in df.drop("flight_id").collect())
+    # The restarted run would choose another layout, as for tables that have grown.
+    again = values(stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database, buckets=5))
+    assert SurvivorStore(spark, f"{work}/state").buckets == 2
+    assert again == values(stream_jobs.incremental_warehouse_refresh(spark, tables_dir, database=database + "_fresh"))
+
+
 def test_a_write_that_stops_half_way_loses_nothing(spark, inputs, tmp_dir, monkeypatch):
     files, polls = inputs
     store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), grain="month")

@@ -8,7 +8,8 @@ that switches between languages is split where it switches.  A document's langua
 one with the largest share of its words' probabilities, and that share is its score.
 
 Training uses at most `max_docs` of the labelled documents (a bound that keeps the fit on
-one machine; which ones is decided by a hash of the row).  Their words are strung into
+one machine), drawn by language, so that a rare one is learned too; which ones is decided
+by a hash of the row.  Their words are strung into
 sequences of stretches from different documents, so that transitions between languages
 are seen, and the sequence likelihood is maximised by Adam steps.
 
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.batches import text_slices, worker_state
-from aerolake.llm.samples import bounded_sample
+from aerolake.llm.samples import bounded_sample_of_each
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 2_000
@@ -200,9 +201,9 @@ def _transition_error(scores: np.ndarray, marginals: np.ndarray, labels: np.ndar
 def train(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = MAX_TRAINING_DOCS
 ) -> LanguageModel:
-    """Fit on at most `max_docs` of the documents whose language is known."""
+    """Fit on at most `max_docs` of the documents whose language is known, some of each language."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = bounded_sample(known, max_docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).collect()
+    rows = bounded_sample_of_each(known, lang_col, max_docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.llm import byte_bpe, chat, components, decontamination, jobs, language, line_dedup, lsh_forest, ngram_join, pii, sharding, toxicity
+from aerolake.llm import byte_bpe, chat, components, decontamination, jobs, language, line_dedup, lsh_forest, ngram_join, pii, samples, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, source string, score double, spans string, shard string"
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -144,3 +144,12 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len({i for _, i in best} & {i for _, i in got})
     assert set(found) == set(range(0, 1500, 50)) and hits >= 9 * len(found)
     assert lsh_forest.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_rare_language_is_learned(spark):
+    # Made-up documents: one in 3,000 is French.
+    docs = spark.range(3000).selectExpr("id", "if(id = 7, 'le chat et le chien', 'the cat and the dog') text", "if(id = 7, 'fr', 'en') lang")
+    sample = samples.bounded_sample_of_each(docs, "lang", 50).collect()
+    assert len(sample) == 50 and [r["id"] for r in sample if r["lang"] == "fr"] == [7]
+    assert language.train(docs, max_docs=50).languages == ["en", "fr"]
+    assert samples.fair_shares({"a": 1, "b": 30, "c": 900}, 100) == {"a": 1, "b": 30, "c": 69}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import (
     byte_bpe,
+    centroid_clusters,
     chat,
     decontamination,
     language,
@@ -15,15 +18,22 @@ from aerolake.llm import (
     ngram_join,
     pii,
     sharding,
+    source_mixing,
     toxicity,
+    vector_codes,
 )
 from aerolake.llm.samples import bounded_sample
+from aerolake.operators.ids import number_rows
+from aerolake.session import work_dir
 from aerolake.sources.tables import read_table
 
 # A document scores as toxic from here on.
 TOXIC_FROM = 0.3
 # Every hundredth vector asks for its neighbours.
 ASKING_VECTORS = 100
+# Weights of sources in order of their names, again and again, and the size of the mix.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
 
 
 def held_out(doc_id: Column) -> Column:
@@ -135,3 +145,42 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "n_nearby_items",
     )
+
+
+def _digest(numbers) -> str:
+    """Hex digest of whole numbers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each vector, its error, and the error by label; with a digest of the codebooks."""
+    work_dir(spark)
+    coded, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    coded = coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, its distance, and the inertia of its cluster and of all."""
+    work_dir(spark)
+    start_order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    assigned, centroids = centroid_clusters.cluster(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), start_order)
+    assigned = assigned.checkpoint()
+    inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(c, inertia[c], sum(inertia.values()), _digest(centroids[c])) for c in inertia]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the weighted mix takes of each document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    named = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
+    mixed = source_mixing.mix(docs, named.select("source", weight.alias("weight")), MIX_SHARE)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repetitions")).alias("taken"))

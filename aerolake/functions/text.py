@@ -41,3 +41,10 @@ def upper_code(c: Column) -> Column:
 def to_utc_timestamp_strict(c: Column) -> Column:
     """ISO-8601 text with an offset (or Z) to a UTC instant; anything else is null."""
     return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c))
+
+
+def to_utc_date(c: Column) -> Column:
+    """The UTC date of a text that holds a date, or a date-time with or without an offset; else null."""
+    text = strip_ws(c)
+    instant = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.to_date(instant))

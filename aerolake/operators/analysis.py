@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.calendar import day_name, season, year_month
-from aerolake.functions.text import strip_ws, upper_code
+from aerolake.functions.text import strip_ws, to_utc_date, upper_code
 from aerolake.schemas import ANALYSED_AIRPORTS
 
 # Alias lists, first match wins, for each input the frame needs.
-AIRPORT_ALIASES = ["dep_iata", "departure_iata", "departure_airport_iata", "dep_airport_iata", "dep_iata_code"]
+AIRPORT_ALIASES = ["dep_iata", "departure_iata", "departure_airport_iata", "dep_airport_iata", "dep_iata_code", "iata"]
 AIRLINE_ALIASES = ["airline_name", "name", "airline"]
 STATUS_ALIASES = ["flight_status", "status"]
 DATE_ALIASES = ["full_date", "flight_date", "scheduled_departure", "dep_scheduled"]
@@ -68,7 +68,7 @@ def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -
     date_value = F.col(date_col)
     dtype = dict(df.dtypes)[date_col]
     flight_date = date_value if dtype == "date" else (
-        F.to_date(date_value) if dtype.startswith("timestamp") else F.try_to_date(date_value.cast("string"), "yyyy-MM-dd")
+        F.to_date(date_value) if dtype.startswith("timestamp") else to_utc_date(date_value.cast("string"))
     )
     delay = F.col(delay_col).try_cast("double") if delay_col else F.lit(None).cast("double")
     delay = F.when(~F.isnan(delay), delay) if delay_col else delay

@@ -5,21 +5,27 @@ dimension members keep their ids; a flight whose surviving record changed keeps
 flight_id and takes the new values; new members and new flights get ids above the
 current maximum, in Silver order.  All matching is null-safe joins on keys; only the
 new rows are numbered (a distributed dense numbering), never the whole fact.
+
+The fact is stored in the partitions of the Silver it is made from, so a refresh reads and
+replaces those whose flights changed, and dimensions only when they got new members.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.operators import stars
-from aerolake.operators.ids import checkpoint_all, number_rows
+from aerolake.operators.ids import checkpoint_all, number_rows, row_count
 from aerolake.schemas import BUSINESS_KEY
+from aerolake.streaming.partitions import PARTITION_COLS, PartitionedTables
 
 KEY_COLS = [f"_k_{k}" for k in BUSINESS_KEY]
 
-# The published table of flight events by flight_id.
+# The published table of flight events by flight_id, and that of the highest id given.
 KEYS_TABLE = "flight_keys"
+TOP_TABLE = "flight_numbering"
 
 # Natural key columns of each curated dimension.
 DIM_KEYS = {
@@ -57,8 +63,8 @@ def extend_dimension(name: str, old: DataFrame, new_silver: DataFrame) -> DataFr
     return old.unionByName(renumbered.select(*old.columns))
 
 
-def flight_ids(old_keys: DataFrame, new_silver: DataFrame) -> DataFrame:
-    """`new_silver` with `flight_position` = the kept flight_id or a new id above the maximum."""
+def flight_ids(old_keys: DataFrame, top: int, new_silver: DataFrame) -> DataFrame:
+    """`new_silver` with `flight_position` = the kept flight_id, or a new id above `top`."""
     renamed = old_keys.select(F.col("flight_id").alias("_old_id"), *[F.col(k).alias(f"_o{k}") for k in KEY_COLS])
     cond = None
     for k in KEY_COLS:
@@ -66,22 +72,50 @@ def flight_ids(old_keys: DataFrame, new_silver: DataFrame) -> DataFrame:
         cond = term if cond is None else cond & term
     joined = new_silver.join(renamed, cond, "left").drop(*[f"_o{k}" for k in KEY_COLS])
     kept = joined.where(F.col("_old_id").isNotNull()).withColumn(stars.POSITION, F.col("_old_id")).drop("_old_id")
-    top = old_keys.select(F.coalesce(F.max("flight_id"), F.lit(0)).alias("_top")).scalar()
     fresh = number_rows(joined.where(F.col("_old_id").isNull()).drop("_old_id"), stars.silver_order(new_silver.columns), "_n")
-    fresh = fresh.withColumn(stars.POSITION, (top + F.col("_n")).cast("bigint")).drop("_n")
+    fresh = fresh.withColumn(stars.POSITION, (F.lit(top) + F.col("_n")).cast("bigint")).drop("_n")
     return kept.unionByName(fresh)
 
 
-def with_keys(star: dict[str, DataFrame], placed: DataFrame) -> dict[str, DataFrame]:
-    """A star together with the table that tells which flight event each flight_id stands for."""
-    return {**star, KEYS_TABLE: placed.select(F.col(stars.POSITION).alias("flight_id"), *KEY_COLS)}
-
-
-def refresh_curated_star(published: dict[str, DataFrame], new_silver: DataFrame) -> dict[str, DataFrame]:
-    """The curated star over `new_silver` and its keys, keeping every published id."""
-    dims = checkpoint_all({name: extend_dimension(name, published[name], new_silver) for name in DIM_IDS})
-    placed = flight_ids(published[KEYS_TABLE], new_silver).checkpoint(eager=True)
-    return with_keys({**dims, "fact_flights": stars.curated_fact(placed, dims)}, placed)
+def empty_star(no_flights: DataFrame) -> dict[str, DataFrame]:
+    """The curated tables without rows: what columns each of them has."""
+    dims = {name: build(no_flights) for name, build in DIM_BUILDERS.items()}
+    return {**dims, "fact_flights": stars.curated_fact(no_flights.withColumn(stars.POSITION, F.lit(0).cast("bigint")), dims)}
+
+
+def is_published(tables: PartitionedTables) -> bool:
+    """Whether a star was ever stored in `tables`."""
+    dates = tables.current("dim_date")
+    return dates is not None and not dates.isEmpty()
+
+
+def star_changes(tables: PartitionedTables, new_silver: DataFrame, partitions: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """What to replace in the star stored in `tables`, so that it holds `new_silver`.
+
+    `new_silver` has all rows of the `partitions` that changed, with their raw event keys.
+    Every id given before is kept.
+    """
+    spark, top = tables.spark, 0
+    if is_published(tables):
+        old = {name: tables.read(name, build(new_silver).schema).drop(*PARTITION_COLS) for name, build in DIM_BUILDERS.items()}
+        dims = checkpoint_all({name: extend_dimension(name, old[name], new_silver) for name in old})
+        grown = [name for name in dims if row_count(dims[name]) > row_count(old[name])]
+        top = tables.read(TOP_TABLE).first()["top"]
+        key_fields = ", ".join(f"{k} string" for k in KEY_COLS)
+        keys = tables.read(KEYS_TABLE, T.StructType.fromDDL(f"flight_id bigint, {key_fields}"), partitions)
+        if keys is None:
+            keys = spark.createDataFrame([], f"flight_id bigint, {key_fields}")
+        placed = flight_ids(keys, top, new_silver).checkpoint(eager=True)
+    else:
+        placed = stars.place_silver(new_silver)
+        dims = stars.curated_dims(placed)
+        grown = list(dims)
+    highest = max(top, placed.agg(F.max(stars.POSITION)).first()[0] or 0)
+    changes = {name: (dims[name], tables.whole()) for name in grown}
+    changes[TOP_TABLE] = (spark.createDataFrame([(highest,)], "top bigint"), tables.whole())
+    changes[KEYS_TABLE] = (placed.select(F.col(stars.POSITION).alias("flight_id"), *KEY_COLS, *PARTITION_COLS), partitions)
+    changes["fact_flights"] = (stars.curated_fact(placed, dims, PARTITION_COLS), partitions)
+    return changes
 
 
 def fact_values(star: dict[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,8 @@ row count is checked, otherwise the join is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,8 +147,11 @@ def _lookup(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], id_co
     return joined.drop(*[f"_{alias}_{d}" for _, d in pairs])
 
 
-def curated_fact(placed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One fact row per Silver row; every foreign key resolves (null-safe lookups)."""
+def curated_fact(placed: DataFrame, dims: dict[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """One fact row per Silver row; every foreign key resolves (null-safe lookups).
+
+    Columns named in `keep` are carried over from Silver.
+    """
     f = _lookup(placed, dims["dim_date"], [("flight_date", "full_date")], "date_id", "date_id", True)
     f = _lookup(f, dims["dim_airline"], [("airline_iata", "iata"), ("airline_icao", "icao")], "airline_id", "airline_id", True)
     f = _lookup(
@@ -175,6 +180,7 @@ def curated_fact(placed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         F.col("arr_terminal").alias("arrival_terminal"),
         F.col("arr_gate").alias("arrival_gate"),
         F.col("arr_baggage").alias("baggage_claim"),
+        *keep,
     )
 
 

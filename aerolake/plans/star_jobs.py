@@ -13,6 +13,7 @@ from aerolake.operators.reports import produce_reports
 from aerolake.plans.silver_jobs import silver
 from aerolake.session import scratch_path
 from aerolake.sources.tables import read_table
+from aerolake.streaming.partitions import PartitionedTables
 
 log = logging.getLogger(__name__)
 
@@ -146,21 +147,18 @@ def build_gold_layer(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
-    """Copy each table into `database` under the same name, replacing same-named tables only."""
-    from aerolake.operators.ids import run_concurrently
+    """Copy each table into `database` under the same name, replacing same-named tables only.
 
+    All copies are complete before one step makes them current, so a publication that
+    stops leaves the tables published before.
+    """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{loc}")
-
-    def copier(name: str, df: DataFrame):
-        def run() -> int:
-            df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
-            return spark.table(f"{database}.{name}").count()
-
-        return run
-
-    counts = run_concurrently({name: copier(name, df) for name, df in tables.items()})
-    return spark.createDataFrame([(name, counts[name]) for name in tables], "table_name string, row_count bigint")
+    published = PartitionedTables(spark, f"{spark.catalog.getDatabase(database).locationUri}/published")
+    published.replace({name: (df, published.whole()) for name, df in tables.items()})
+    published.show_in(database, tables)
+    counts = [(name, spark.table(f"{database}.{name}").count()) for name in tables]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def publish_warehouse(spark: SparkSession, tables_dir: str, database: str = "warehouse", location: str | None = None) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS
+from aerolake.operators import incremental, stars
+from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.session import scratch_path
 from aerolake.sources.tables import read_table, stored_table
 from aerolake.streaming import poll_jobs as pj
+from aerolake.streaming.partitions import PartitionedTables
 from aerolake.streaming.sources import stream_table
 from aerolake.streaming.survivors import SurvivorStore, choose_layout
 
@@ -94,38 +96,38 @@ def late_poll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(read_table(spark, tables_dir, "flight_polls"))
 
 
+def refresh_star(store: SurvivorStore, warehouse: PartitionedTables) -> None:
+    """Bring the stored star up to date with the partitions of Silver that changed."""
+    changed = warehouse.behind("fact_flights", store.versions()).checkpoint()
+    if incremental.is_published(warehouse) and changed.isEmpty():
+        return
+    silver = store.silver(changed, with_key=True).checkpoint()
+    warehouse.replace(incremental.star_changes(warehouse, silver, changed))
+
+
 def incremental_warehouse_refresh(
     spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "warehouse", buckets: int | None = None
 ) -> DataFrame:
     """Keep the published curated star current: existing ids stay, new ones are appended.
 
     The first run publishes the star of the landed files, then applies the polls; later
-    runs with the same work folder and database start from the star published last.
+    runs with the same work folder start from the star published last.
     """
-    from aerolake.operators import incremental, stars
-    from aerolake.plans.star_jobs import publish_tables
-
     work = work or scratch_path(spark, "warehouse-refresh")
     store = new_store(spark, tables_dir, f"{work}/state", buckets)
-    progress = f"{work}/first-publication"
-
-    def note_publication(done: bool) -> None:
-        spark.createDataFrame([(done,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(progress)
-
-    if not store.exists:
-        # Noted before the layout is kept: a store without an open note has been published.
-        note_publication(False)
-        store.initialize()
-    noted = stored_table(spark, progress, "done boolean")
-    first_run = noted is not None and not noted.where("not done").isEmpty()
+    store.initialize()
+    warehouse = PartitionedTables(spark, f"{work}/warehouse")
     pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint")
-    if first_run:
-        placed = stars.place_silver(store.silver(with_key=True))
-        publish_tables(spark, incremental.with_keys(stars.curated_star_from_placed(placed), placed), database, f"{work}/warehouse")
-        note_publication(True)
+    if not incremental.is_published(warehouse):
+        refresh_star(store, warehouse)
     pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
-    published = {name: spark.table(f"{database}.{name}") for name in [*incremental.DIM_IDS, incremental.KEYS_TABLE]}
-    # What is published again reads only checkpointed tables, never those it replaces.
-    refreshed = incremental.refresh_curated_star(published, store.silver(with_key=True).checkpoint(eager=True))
-    publish_tables(spark, refreshed, database)
-    return incremental.fact_values({k: spark.table(f"{database}.{k}") for k in refreshed})
+    refresh_star(store, warehouse)
+    show_star(warehouse, database)
+    return incremental.fact_values({name: spark.table(f"{database}.{name}") for name in stars.CURATED_TABLES})
+
+
+def show_star(warehouse: PartitionedTables, database: str) -> None:
+    """Make the stored star readable under its table names in a database."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    no_flights = warehouse.spark.createDataFrame([], SILVER_SCHEMA)
+    warehouse.show_in(database, incremental.empty_star(no_flights))

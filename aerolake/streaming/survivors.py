@@ -9,11 +9,9 @@ read back by every later run.
 
 Polls concern recent flights, so a micro-batch touches a few periods: an upsert reads
 only the partitions its batch hits, re-picks the survivor of every event in them
-together with the batch, and writes those partitions anew under a new version.  Only when
-their data is complete does one small file name that version as current, so a write that
-stops half-way leaves the earlier version in force.  Picking a survivor is idempotent, so
-replaying a batch after a failure changes nothing — the basis of exactly-once results
-with an at-least-once `foreachBatch`.  Replaced versions stay on storage as history.
+together with the batch, and replaces those partitions in one step (see `partitions`).
+Picking a survivor is idempotent, so replaying a batch after a failure changes nothing —
+the basis of exactly-once results with an at-least-once `foreachBatch`.
 
 Source order across inputs: landed files first (by object name, then position),
 then polls by polled_at and poll_id.
@@ -21,8 +19,6 @@ then polls by polled_at and poll_id.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +27,10 @@ from aerolake.operators.silver import clean_fields, keep_survivors, require_fiel
 from aerolake.schemas import BUSINESS_KEY, RAW_FIELDS, SILVER_COLUMNS
 from aerolake.session import work_dir
 from aerolake.sources.tables import stored_table
+from aerolake.streaming.partitions import PARTITION_COLS, PARTITION_SCHEMA, PartitionedTables
 
 FILE_RANK, POLL_RANK = 0, 1
 
-PARTITION_COLS = ["_period", "_bucket"]
-
 STORE_SCHEMA = T.StructType(
     [
         T.StructField("_src_rank", T.IntegerType()),
@@ -49,7 +44,6 @@ STORE_SCHEMA = T.StructType(
 )
 
 LAYOUT_SCHEMA = "grain string, buckets int"
-VERSION_SCHEMA = "_period string, _bucket int, _version string, number bigint"
 
 # Service-period text of the raw flight_date: the day ('yyyy-MM-dd') or month ('yyyy-MM').
 _PERIOD_PATTERNS = {"day": r"^\d{4}-\d{2}-\d{2}", "month": r"^\d{4}-\d{2}"}
@@ -112,6 +106,7 @@ class SurvivorStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 1, grain: str = "day"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.tables = PartitionedTables(spark, self.path)
         layout = stored_table(spark, f"{self.path}/layout", LAYOUT_SCHEMA)
         self.exists = layout is not None
         self.grain, self.buckets = layout.first() if self.exists else (grain, buckets)
@@ -126,27 +121,15 @@ class SurvivorStore:
         layout.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/layout")
         self.exists = True
 
-    def _current(self) -> DataFrame | None:
-        """The version in force of each partition: one row per partition of the table."""
-        versions = stored_table(self.spark, f"{self.path}/versions", VERSION_SCHEMA)
-        if versions is None:
-            return None
-        return versions.groupBy(*PARTITION_COLS).agg(F.max_by("_version", "number").alias("_version"))
+    def versions(self) -> DataFrame:
+        """The partitions of the table with the version in force of each."""
+        current = self.tables.current("data")
+        return self.spark.createDataFrame([], f"{PARTITION_SCHEMA}, _version string, source string") if current is None else current
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The stored survivors, optionally only those of the `touched` partitions."""
-        current = self._current()
-        if current is None:
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        if touched is not None:
-            current = current.join(touched, PARTITION_COLS, "left_semi")
-        # A version and period name folders; listing them prunes the scan, and the join is exact.
-        folders = current.agg(F.collect_set("_version").alias("v"), F.collect_set("_period").alias("p")).first()
-        rows = self.spark.read.schema(f"{STORE_SCHEMA.toDDL()}, _version string").parquet(f"{self.path}/data") if folders["v"] else None
-        if rows is None:
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        rows = rows.where(F.col("_version").isin(folders["v"]) & F.col("_period").isin(folders["p"]))
-        return rows.join(F.broadcast(current), ["_version", *PARTITION_COLS], "left_semi").select(STORE_SCHEMA.names)
+        rows = self.tables.read("data", STORE_SCHEMA, touched)
+        return self.spark.createDataFrame([], STORE_SCHEMA) if rows is None else rows.select(STORE_SCHEMA.names)
 
     def upsert(self, records: DataFrame, rank: int = POLL_RANK) -> DataFrame:
         """Merge a batch of raw records; return the (period, bucket) partitions it touched."""
@@ -154,21 +137,9 @@ class SurvivorStore:
         stored = as_store_rows(records, rank, self.buckets, self.grain)
         rows = keep_survivors(require_fields(stored), source_order()).checkpoint(eager=True)
         touched = rows.select(*PARTITION_COLS).distinct().checkpoint(eager=True)
-        if touched.isEmpty():
-            return touched
-        version = uuid.uuid4().hex
-        merged = keep_survivors(self.read(touched).unionByName(rows), source_order())
-        (
-            merged.withColumn("_version", F.lit(version))
-            .hint("rebalance", *PARTITION_COLS)
-            .write.mode("append")
-            .partitionBy("_version", *PARTITION_COLS)
-            .parquet(f"{self.path}/data")
-        )
-        known = stored_table(self.spark, f"{self.path}/versions", VERSION_SCHEMA)
-        number = 1 + ((known.agg(F.max("number")).first()[0] or 0) if known is not None else 0)
-        named = touched.select(*PARTITION_COLS, F.lit(version).alias("_version"), F.lit(number).cast("bigint").alias("number"))
-        named.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        if not touched.isEmpty():
+            merged = keep_survivors(self.read(touched).unionByName(rows), source_order())
+            self.tables.replace({"data": (merged, touched)})
         return touched
 
     def silver(self, touched: DataFrame | None = None, with_key: bool = False) -> DataFrame:

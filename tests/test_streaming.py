@@ -170,12 +170,27 @@ def test_a_second_run_goes_on_from_the_first(spark, growing_tables, name):
     assert again == values(job(spark, tables_dir, **fresh))
 
 
+def stopping_at(monkeypatch, table):
+    """Let a change that writes `table` fail after some of its tables are written."""
+    from aerolake.streaming import partitions
+
+    written = partitions.run_concurrently
+
+    def half(actions):
+        if table in actions:
+            written({name: act for name, act in actions.items() if name != table})
+            raise InterruptedError(table)
+        return written(actions)
+
+    monkeypatch.setattr(partitions, "run_concurrently", half)
+
+
 def test_a_first_refresh_that_stops_keeps_its_layout(spark, growing_tables, monkeypatch):
     tables_dir, _ = growing_tables
     work, database = os.path.join(tables_dir, "work"), f"stopped_{os.path.basename(tables_dir).replace('-', '_').lower()}"
     with monkeypatch.context() as stopped:
-        stopped.setattr("aerolake.plans.star_jobs.publish_tables", lambda *a: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
+        stopping_at(stopped, "fact_flights")
+        with pytest.raises(InterruptedError):
             stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database, buckets=2)
     values = lambda df: sorted(repr(r) for r in df.drop("flight_id").collect())
     # The restarted run would choose another layout, as for tables that have grown.
@@ -184,6 +199,58 @@ def test_a_first_refresh_that_stops_keeps_its_layout(spark, growing_tables, monk
     assert again == values(stream_jobs.incremental_warehouse_refresh(spark, tables_dir, database=database + "_fresh"))
 
 
+def test_a_later_refresh_that_stops_loses_no_id(spark, growing_tables, monkeypatch):
+    tables_dir, deliver = growing_tables
+    work, database = os.path.join(tables_dir, "work"), f"later_{os.path.basename(tables_dir).replace('-', '_').lower()}"
+    refresh = lambda: stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database)
+    ids_of = lambda: {tuple(r) for r in spark.table(f"{database}.fact_flights").select("flight_id", "flight_number", "scheduled_departure").collect()}
+    refresh()
+    before, files = ids_of(), spark.read.parquet(f"{work}/warehouse/versions").count()
+    deliver([2])
+    with monkeypatch.context() as stopped:
+        stopping_at(stopped, "fact_flights")
+        with pytest.raises(InterruptedError):
+            refresh()
+    assert ids_of() == before and spark.read.parquet(f"{work}/warehouse/versions").count() == files
+    refresh()
+    assert {i for i, *_ in before} < {i for i, *_ in ids_of()}
+    # Without new input, nothing is written.
+    files = spark.read.parquet(f"{work}/warehouse/versions").count()
+    refresh()
+    assert spark.read.parquet(f"{work}/warehouse/versions").count() == files
+
+
+def test_one_late_poll_rewrites_one_period(spark, growing_tables):
+    tables_dir, _ = growing_tables
+    work, database = os.path.join(tables_dir, "work"), f"late_{os.path.basename(tables_dir).replace('-', '_').lower()}"
+    stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database)
+    polls = spark.read.parquet(os.path.join(tables_dir, "flight_polls.parquet")).drop("part")
+    late = polls.where("flight_date = '2024-05-02' and departure.iata is not null and flight.iata is not null and arrival.iata is not null").limit(1)
+    late = late.withColumns({"poll_id": F.lit(10**12), "polled_at": F.current_timestamp(), "flight_status": F.lit("late")})
+    late.coalesce(1).write.parquet(os.path.join(tables_dir, "flight_polls.parquet", "part=late"))
+    newest = lambda: spark.read.parquet(f"{work}/warehouse/versions").where("name = 'fact_flights'").orderBy(F.desc("number"))
+    number = newest().first()["number"]
+    stream_jobs.incremental_warehouse_refresh(spark, tables_dir, work, database)
+    assert [r["_period"] for r in newest().where(F.col("number") > number).collect()] == ["2024-05"]
+
+
+def test_publishing_again_replaces_and_a_failed_copy_changes_nothing(spark, tmp_dir, monkeypatch):
+    from aerolake.plans.star_jobs import publish_tables
+
+    database = f"copies_{os.path.basename(tmp_dir).replace('-', '_').lower()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_dir}/db'")
+    spark.range(7).write.saveAsTable(f"{database}.a")
+    spark.range(7).write.saveAsTable(f"{database}.other")
+    assert [tuple(r) for r in publish_tables(spark, {"a": spark.range(3), "b": spark.range(0)}, database).collect()] == [("a", 3), ("b", 0)]
+    with monkeypatch.context() as stopped:
+        stopping_at(stopped, "b")
+        with pytest.raises(InterruptedError):
+            publish_tables(spark, {"a": spark.range(9), "b": spark.range(9)}, database)
+    assert spark.table(f"{database}.a").count() == 3 and spark.table(f"{database}.other").count() == 7
+    publish_tables(spark, {"a": spark.range(9), "b": spark.range(5)}, database)
+    assert spark.table(f"{database}.a").count() == 9 and spark.table(f"{database}.b").count() == 5
+
+
 def test_a_write_that_stops_half_way_loses_nothing(spark, inputs, tmp_dir, monkeypatch):
     files, polls = inputs
     store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), grain="month")

@@ -47,13 +47,14 @@ def resolve_column(df: DataFrame, candidates: Sequence[str], required: bool = Tr
     return None
 
 
-def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
+def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS, keep: Sequence[str] = ()) -> DataFrame:
     """Analysed rows: airport, airline, cancellation flag, calendar fields and delay.
 
     departure_airport is the upper-cased, stripped code, kept when it is one of
     `airports`; airline is the stripped name or 'Unknown'; is_cancelled compares the
     lower-cased, stripped status with 'cancelled'; rows without a valid date are
-    dropped; the delay is DOUBLE and stays null when unknown.
+    dropped; the delay is DOUBLE and stays null when unknown.  Columns named in `keep` are
+    carried over.
     """
     airport_col = resolve_column(df, AIRPORT_ALIASES)
     airline_col = resolve_column(df, AIRLINE_ALIASES, required=False)
@@ -73,7 +74,7 @@ def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -
     delay = F.col(delay_col).try_cast("double") if delay_col else F.lit(None).cast("double")
     delay = F.when(~F.isnan(delay), delay) if delay_col else delay
 
-    keys: list[Column] = [F.col(c) for c in ("src_file", "src_pos") if c in df.columns]
+    keys = [c for c in ("src_file", "src_pos", *keep) if c in df.columns]
     registration = [F.col(reg_col).alias("aircraft_registration")] if reg_col else [
         F.lit(None).cast("string").alias("aircraft_registration")
     ]
@@ -87,7 +88,7 @@ def analysis_frame(df: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -
         *registration,
     ).where(F.col("departure_airport").isin(list(airports)) & F.col("flight_date_clean").isNotNull())
     return base.select(
-        *[c for c in ("src_file", "src_pos") if c in df.columns],
+        *keys,
         "departure_airport",
         "airline",
         "flight_status_clean",

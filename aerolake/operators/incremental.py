@@ -97,15 +97,14 @@ def star_changes(tables: PartitionedTables, new_silver: DataFrame, partitions: D
     """
     spark, top = tables.spark, 0
     if is_published(tables):
-        old = {name: tables.read(name, build(new_silver).schema).drop(*PARTITION_COLS) for name, build in DIM_BUILDERS.items()}
+        old = checkpoint_all(
+            {name: tables.read(name, build(new_silver).schema).drop(*PARTITION_COLS) for name, build in DIM_BUILDERS.items()}
+        )
         dims = checkpoint_all({name: extend_dimension(name, old[name], new_silver) for name in old})
         grown = [name for name in dims if row_count(dims[name]) > row_count(old[name])]
-        top = tables.read(TOP_TABLE).first()["top"]
-        key_fields = ", ".join(f"{k} string" for k in KEY_COLS)
-        keys = tables.read(KEYS_TABLE, T.StructType.fromDDL(f"flight_id bigint, {key_fields}"), partitions)
-        if keys is None:
-            keys = spark.createDataFrame([], f"flight_id bigint, {key_fields}")
-        placed = flight_ids(keys, top, new_silver).checkpoint(eager=True)
+        top = tables.read(TOP_TABLE, T.StructType([T.StructField("top", T.LongType())])).first()["top"]
+        keys = T.StructType([T.StructField("flight_id", T.LongType()), *[T.StructField(k, T.StringType()) for k in KEY_COLS]])
+        placed = flight_ids(tables.read(KEYS_TABLE, keys, partitions), top, new_silver).checkpoint(eager=True)
     else:
         placed = stars.place_silver(new_silver)
         dims = stars.curated_dims(placed)

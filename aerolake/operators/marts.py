@@ -28,11 +28,30 @@ def is_cancelled_status(status: Column) -> Column:
     return F.coalesce(F.lower(status) == F.lit("cancelled"), F.lit(False))
 
 
+def mart_base(silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver at `airports`, aggregated to every attribute a mart groups by (and to those in `keep`).
+
+    Each mart takes such a base in place of Silver; bases of parts of Silver add up.
+    """
+    return at_airports(silver, airports).groupBy(*keep, "dep_iata", "airline_name", "flight_date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("dep_delay").cast("bigint").alias("_delay_sum"),
+        F.count("dep_delay").alias("_delay_n"),
+        F.count_if(is_cancelled_status(F.col("flight_status"))).alias("_cancelled"),
+    )
+
+
+def _departures(df: DataFrame) -> Column:
+    return F.sum("_rows") if "_rows" in df.columns else F.count(F.lit(1))
+
+
 def _kpis(df: DataFrame, by: str) -> DataFrame:
+    if "_rows" in df.columns:
+        delay, cancelled = F.try_divide(F.sum("_delay_sum").cast("double"), F.sum("_delay_n").cast("double")), F.sum("_cancelled")
+    else:
+        delay, cancelled = F.avg("dep_delay"), F.count_if(is_cancelled_status(F.col("flight_status")))
     agg = df.groupBy(by).agg(
-        F.count(F.lit(1)).alias("total_departures"),
-        F.avg("dep_delay").alias("average_departure_delay"),
-        F.count_if(is_cancelled_status(F.col("flight_status"))).alias("cancelled_flights"),
+        _departures(df).alias("total_departures"), delay.alias("average_departure_delay"), cancelled.alias("cancelled_flights")
     )
     return agg.select(
         by,
@@ -56,7 +75,7 @@ def kpi_by_airline(silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORT
 def flights_by_month(silver: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Departures per 'yyyy-MM'; rows with an unknown date form the 'NaT' group."""
     month = F.coalesce(year_month(F.col("flight_date")), F.lit("NaT")).alias("year_month")
-    agg = at_airports(silver, airports).groupBy(month).agg(F.count(F.lit(1)).alias("total_departures"))
+    agg = at_airports(silver, airports).groupBy(month).agg(_departures(silver).alias("total_departures"))
     return agg.select("year_month", F.col("total_departures").cast("bigint"))
 
 
@@ -65,10 +84,18 @@ def flights_by_season_day(silver: DataFrame, airports: Sequence[str] = ANALYSED_
     dated = at_airports(silver, airports).where(F.col("flight_date").isNotNull())
     agg = dated.groupBy(
         season(F.col("flight_date")).alias("season"), day_name(F.col("flight_date")).alias("day_of_week")
-    ).agg(F.count(F.lit(1)).alias("total_departures"))
+    ).agg(_departures(silver).alias("total_departures"))
     return agg.select("season", "day_of_week", F.col("total_departures").cast("bigint"))
 
 
+MARTS = {
+    "kpi_by_airport": kpi_by_airport,
+    "kpi_by_airline": kpi_by_airline,
+    "flights_by_month": flights_by_month,
+    "flights_by_season_day": flights_by_season_day,
+}
+
+
 # Reference SQL (DuckDB dialect) over the stored `flight_files`, for testing the marts.
 
 def _silver_cte() -> str:

@@ -6,6 +6,8 @@ stored next to the data they describe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +152,34 @@ def enrich_aircraft_dimension(dim: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+MEASURES = ["departures", "cancellations", "delay_minutes"]
+
+
+def reconcile(frames: dict[str, DataFrame]) -> DataFrame:
+    """The `MEASURES` of several analysis frames per airport and airline, and whether they agree.
+
+    Every frame's rows go into one aggregate with the name of the frame they come from, so
+    a pair that one frame lacks shows there as 0, and nothing is joined.
+    """
+    pair = ["departure_airport", "airline"]
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            frame.select(
+                F.lit(name).alias("frame"), *pair, F.lit(1).alias("departures"), F.col("is_cancelled").cast("int").alias("cancellations"),
+                F.col("departure_delay_min_clean").cast("bigint").alias("delay_minutes"),
+            )
+            for name, frame in frames.items()
+        ],
+    )
+    total = lambda frame, measure: F.coalesce(F.sum(F.when(F.col("frame") == frame, F.col(measure))), F.lit(0)).cast("bigint")
+    sums = rows.groupBy(*pair).agg(*[F.struct(*[total(f, m).alias(f) for f in frames]).alias(m) for m in MEASURES])
+    stacked = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("sums")) for m in MEASURES]))
+    first, *others = [F.col(f) for f in frames]
+    agrees = reduce(lambda a, b: a & b, [first == o for o in others], F.lit(True))
+    return sums.select(*pair, stacked).select("measure", *pair, "sums.*").withColumn("agrees", agrees)
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, for testing the checks.
 
 def _checks_sql() -> dict[str, str]:
@@ -213,3 +243,22 @@ CODE_CONSISTENCY_CHECK_SQL = _CHECKS["code_consistency_check"]
 ENRICH_AIRPORT_DIMENSION_SQL = _CHECKS["enrich_airport_dimension"]
 ENRICH_AIRCRAFT_DIMENSION_SQL = _CHECKS["enrich_aircraft_dimension"]
 STAR_CONSTRAINT_CHECK_SQL = _CHECKS["star_constraint_check"]
+
+
+def _reconcile_layers_sql() -> str:
+    from aerolake.operators.analysis import ANALYSIS_ROWS_SQL, frame_sql
+    from aerolake.operators.stars import curated_frame_input, gold_frame_input
+
+    frames = {"silver": ANALYSIS_ROWS_SQL, "curated": frame_sql(curated_frame_input(), keys=False), "gold": frame_sql(gold_frame_input(), keys=False)}
+    rows = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS frame, departure_airport, airline, is_cancelled, departure_delay_min_clean FROM ({sql})" for name, sql in frames.items()
+    )
+    values = {"departures": "1", "cancellations": "CAST(is_cancelled AS INTEGER)", "delay_minutes": "departure_delay_min_clean"}
+    sums = lambda value: ", ".join(f"CAST(coalesce(sum({value}) FILTER (WHERE frame = '{f}'), 0) AS BIGINT) AS {f}" for f in frames)
+    stacked = "\nUNION ALL ".join(
+        f"SELECT '{m}' AS measure, departure_airport, airline, {sums(v)} FROM f GROUP BY departure_airport, airline" for m, v in values.items()
+    )
+    return f"WITH f AS ({rows}) SELECT *, silver = curated AND silver = gold AS agrees FROM ({stacked})"
+
+
+RECONCILE_LAYERS_SQL = _reconcile_layers_sql()

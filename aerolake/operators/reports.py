@@ -25,9 +25,9 @@ from aerolake.schemas import ANALYSED_AIRPORTS
 BASE_KEYS = ["departure_airport", "airline", "month", "day_of_week", "season", "is_cancelled"]
 
 
-def report_base(af: DataFrame) -> DataFrame:
-    """The frame pre-aggregated to every attribute a series groups or filters by."""
-    return af.groupBy(*BASE_KEYS).agg(
+def report_base(af: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The frame pre-aggregated to every attribute a series groups or filters by (and to those in `keep`)."""
+    return af.groupBy(*keep, *BASE_KEYS).agg(
         F.count(F.lit(1)).cast("bigint").alias("_rows"),
         F.sum(F.col("departure_delay_min_clean").cast("bigint")).alias("_delay_sum"),
         F.count("departure_delay_min_clean").cast("bigint").alias("_delay_n"),

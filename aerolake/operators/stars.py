@@ -505,7 +505,7 @@ UNION ALL SELECT 'fact_flights', count(*) FROM fact_flights
 """
 
 
-def _curated_frame_input() -> str:
+def curated_frame_input() -> str:
     return f"""{_star_ctes()}
 SELECT ap.iata AS dep_iata, al.airline_name, f.flight_status, d.full_date AS flight_date,
        f.departure_delay_min AS dep_delay, CAST(NULL AS VARCHAR) AS aircraft_registration
@@ -515,7 +515,7 @@ LEFT JOIN dim_airline al ON al.airline_id = f.airline_id
 LEFT JOIN dim_date d ON d.date_id = f.date_id"""
 
 
-def _gold_frame_input() -> str:
+def gold_frame_input() -> str:
     return f"""{_star_ctes()}
 SELECT ap.iata_code AS dep_iata, al.airline_name, f.flight_status, d.flight_date,
        f.dep_delay, CAST(NULL AS VARCHAR) AS aircraft_registration
@@ -532,14 +532,14 @@ def _star_reports_sql(frame_input: str) -> str:
     return produce_reports_sql(frame_sql(frame_input, keys=False))
 
 
-REPORTS_FROM_CURATED_STAR_SQL = _star_reports_sql(_curated_frame_input())
-REPORTS_FROM_GOLD_STAR_SQL = _star_reports_sql(_gold_frame_input())
+REPORTS_FROM_CURATED_STAR_SQL = _star_reports_sql(curated_frame_input())
+REPORTS_FROM_GOLD_STAR_SQL = _star_reports_sql(gold_frame_input())
 
 
 def _stored_analysis_sql() -> str:
     from aerolake.operators.analysis import frame_sql
 
-    flat, star = frame_sql(), frame_sql(_curated_frame_input(), keys=False)
+    flat, star = frame_sql(), frame_sql(curated_frame_input(), keys=False)
     columns = """departure_airport, airline, flight_status_clean, is_cancelled, flight_date_clean,
        month, day_of_week, season, departure_delay_min_clean"""
     return "\nUNION ALL ".join(

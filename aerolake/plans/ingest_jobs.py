@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.session import scratch_path
+from aerolake.session import scratch_path, work_dir
 from aerolake.sources import objects as obj
+from aerolake.sources.salvage import salvaged_records
 from aerolake.sources.tables import read_table, stored_table
 
 log = logging.getLogger(__name__)
@@ -67,3 +68,26 @@ def ingest_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of a landing run with default parameters (a dry run: nothing is stored)."""
     outcomes = obj.landing_outcomes(_source(spark, tables_dir), _landed(spark, tables_dir).select("name"))
     return obj.outcome_summary(outcomes)
+
+
+def repair_bronze(spark: SparkSession, tables_dir: str, bronze_path: str | None = None) -> DataFrame:
+    """Store absent objects and replace partial copies; report every name's outcome and sizes.
+
+    Bronze before the repair is what `landed_objects` lists, with what earlier runs stored
+    in the Bronze table at `bronze_path`; a second run there stores nothing.
+    """
+    bronze_path = bronze_path or scratch_path(spark, "bronze")
+    source, landed = _source(spark, tables_dir), _landed(spark, tables_dir).select("name", "size")
+    earlier = stored_table(spark, bronze_path, obj.BRONZE_SCHEMA)
+    if earlier is not None:
+        landed = landed.join(earlier.select("name"), "name", "left_anti").unionByName(earlier.select("name", "size"))
+    work_dir(spark)
+    plan = obj.repair_plan(source, landed).checkpoint(eager=True)
+    obj.land_objects(source, plan, bronze_path)
+    log.info("repair outcomes: %s", {r["status"]: r["n"] for r in obj.outcome_summary(plan).collect()})
+    return plan.drop("name")
+
+
+def salvage_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight records recovered from damaged files and API envelopes."""
+    return salvaged_records(_source(spark, tables_dir))

@@ -242,9 +242,8 @@ def reports_from_curated_star(spark: SparkSession, tables_dir: str, database: st
     return reports_from_star(spark, database)
 
 
-def reports_from_gold_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report table from the gold star; every fact row counts, fan-out copies included."""
-    g = stars.gold_star(silver(spark, tables_dir))
+def gold_frame(g: dict[str, DataFrame]) -> DataFrame:
+    """The analysis frame of a gold star; every fact row counts, fan-out copies included."""
     wide = denormalize_star(
         g["gold_fact_flights"],
         g["gold_dim_airport"].withColumnRenamed("iata_code", "iata"),
@@ -259,4 +258,21 @@ def reports_from_gold_star(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("flight_date"),
         F.col("dep_delay"),
     )
-    return produce_reports(analysis_frame(frame_input))
+    return analysis_frame(frame_input)
+
+
+def reports_from_gold_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report table from the gold star."""
+    return produce_reports(gold_frame(stars.gold_star(silver(spark, tables_dir))))
+
+
+def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per airport and airline in Silver and both stars, side by side.
+
+    Silver is placed once, and both stars are built from that stored copy.
+    """
+    placed = stars.place_silver(silver(spark, tables_dir))
+    curated = stars.curated_star_from_placed(placed)
+    wide = denormalize_star(curated["fact_flights"], curated["dim_airport"], curated["dim_airline"], curated["dim_date"], ("dep",))
+    frames = {"silver": analysis_frame(placed), "curated": analysis_frame(wide), "gold": gold_frame(stars.gold_star_from_placed(placed))}
+    return quality.reconcile(frames)

@@ -6,17 +6,33 @@ input files it has not read, and keeps everything applied earlier."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolake.operators import incremental, stars
+from aerolake.operators import incremental, marts, outcomes, reports, stars
+from aerolake.operators.analysis import analysis_frame, frame_sql
 from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.session import scratch_path
-from aerolake.sources.tables import read_table, stored_table
+from aerolake.sources.flight_files import raw_flight_records
+from aerolake.sources.polls import poll_records
+from aerolake.sources.tables import read_table
 from aerolake.streaming import poll_jobs as pj
-from aerolake.streaming.partitions import PartitionedTables
+from aerolake.streaming import status_history
+from aerolake.streaming.partitions import PARTITION_COLS, PartitionedTables
 from aerolake.streaming.sources import stream_table
-from aerolake.streaming.survivors import SurvivorStore, choose_layout
+from aerolake.streaming.survivors import (
+    FILE_RANK,
+    POLL_RANK,
+    REFRESH_FROM_POLL_STREAM_SQL,
+    SurvivorStore,
+    as_store_rows,
+    choose_layout,
+    source_order,
+)
+
+# The stored table of all report series.
+REPORTS_TABLE = "reports"
 
 
 def new_store(spark: SparkSession, tables_dir: str, path: str, buckets: int | None = None) -> SurvivorStore:
@@ -131,3 +147,76 @@ def show_star(warehouse: PartitionedTables, database: str) -> None:
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     no_flights = warehouse.spark.createDataFrame([], SILVER_SCHEMA)
     warehouse.show_in(database, incremental.empty_star(no_flights))
+
+
+def flight_status_history(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Every state of each polled flight and its time span, kept while polls stream in."""
+    work = work or scratch_path(spark, "status-history")
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
+    store.initialize()
+    polls = stream_table(spark, tables_dir, "flight_polls")
+    pj.for_each_batch(polls, lambda batch: status_history.add_polls(store, batch), f"{work}/checkpoint")
+    return status_history.status_history(store)
+
+
+def flight_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known values of each flight over all its file records and polls."""
+    files = as_store_rows(raw_flight_records(read_table(spark, tables_dir, "flight_files")), FILE_RANK, 1)
+    polls = as_store_rows(poll_records(read_table(spark, tables_dir, "flight_polls")), POLL_RANK, 1)
+    return outcomes.flight_outcomes(files.unionByName(polls), source_order())
+
+
+def dashboard_changes(warehouse: PartitionedTables, silver: DataFrame, partitions: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """What to replace in the stored marts and report series, given the `partitions` of Silver that changed.
+
+    Marts and series are made from small aggregates kept for each partition, so
+    partitions that did not change are not read again.
+    """
+    changes, bases = {}, {
+        "mart_base": marts.mart_base(silver, keep=PARTITION_COLS),
+        "report_base": reports.report_base(analysis_frame(silver, keep=PARTITION_COLS), PARTITION_COLS),
+    }
+    whole = {}
+    for name, new in bases.items():
+        new = new.checkpoint()
+        changes[name] = (new, partitions)
+        stored = warehouse.read(name, new.schema)
+        kept = new if stored is None else new.unionByName(stored.join(partitions, PARTITION_COLS, "left_anti"))
+        whole[name] = kept.drop(*PARTITION_COLS).checkpoint()
+    made = {name: mart(whole["mart_base"]) for name, mart in marts.MARTS.items()}
+    series = reports.report_series(whole["report_base"])
+    made |= {f"report_{name}": table for name, table in series.items()} | {REPORTS_TABLE: reduce(DataFrame.unionByName, series.values())}
+    return changes | {name: (table.coalesce(1), warehouse.whole()) for name, table in made.items()}
+
+
+def scheduled_refresh(
+    spark: SparkSession, tables_dir: str, work: str | None = None, database: str = "dashboards", buckets: int | None = None
+) -> DataFrame:
+    """The whole scheduled run: new files and polls into Silver, then star, marts and reports.
+
+    All tables of `database` change in one step, from the partitions of Silver that
+    changed; a run without new input changes none.  Rejected files are listed under
+    `<work>/quarantine`.  Returns the report table.
+    """
+    work = work or scratch_path(spark, "scheduled-refresh")
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
+    store.initialize()
+    warehouse = PartitionedTables(spark, f"{work}/warehouse")
+    files, polls = (stream_table(spark, tables_dir, name) for name in ("flight_files", "flight_polls"))
+    pj.upsert_objects(files, store, f"{work}/files-checkpoint", quarantine=f"{work}/quarantine")
+    pj.upsert_polls(polls, store, f"{work}/checkpoint")
+    changed = warehouse.behind("fact_flights", store.versions()).checkpoint()
+    if not incremental.is_published(warehouse) or not changed.isEmpty():
+        silver = store.silver(changed, with_key=True).checkpoint()
+        warehouse.replace(incremental.star_changes(warehouse, silver, changed) | dashboard_changes(warehouse, silver, changed))
+    no_flights = spark.createDataFrame([], SILVER_SCHEMA)
+    series = reports.report_series(analysis_frame(no_flights))
+    report = series["kpi_summary"]
+    show_star(warehouse, database)
+    warehouse.show_in(database, {name: mart(no_flights) for name, mart in marts.MARTS.items()} | {f"report_{n}": report for n in series})
+    return warehouse.read(REPORTS_TABLE, report.schema).select(report.columns)
+
+
+# Reference SQL (DuckDB dialect) of the report table after a scheduled run.
+
+SCHEDULED_REFRESH_SQL = reports.produce_reports_sql(frame_sql(REFRESH_FROM_POLL_STREAM_SQL))

@@ -87,6 +87,25 @@ def landing_outcomes(
     return joined.select("name", "dest_name", "size", status.alias("status"))
 
 
+def repair_plan(listing: DataFrame, landed: DataFrame, src_prefix: str = "incoming", dest_prefix: str = "raw/") -> DataFrame:
+    """What to do about each name that the source has or that is landed under `dest_prefix`.
+
+    status is 'skip-exists' for a complete copy, 'ok' for one to be stored (absent or
+    partial) and 'missing' for one without a source object, which stays.  `name` is the
+    source object: of several with one destination, the last by name.
+    """
+    plan = objects(listing).select("name", "size", dest_name(F.col("name"), src_prefix, dest_prefix).alias("dest_name"))
+    source = plan.groupBy("dest_name").agg(F.max(F.struct("name", "size")).alias("source"))
+    before = landed.where(F.col("name").startswith(dest_prefix)).groupBy(F.col("name").alias("dest_name")).agg(
+        F.max("size").alias("size_before")
+    )
+    size = F.col("source.size")
+    status = F.when(size.isNull(), "missing").when(size.eqNullSafe(F.col("size_before")), "skip-exists").otherwise("ok")
+    return source.join(before, "dest_name", "full").select(
+        "dest_name", status.alias("status"), "size_before", F.coalesce(size, "size_before").alias("size_after"), F.col("source.name").alias("name")
+    )
+
+
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     """Exactly one row per outcome (ok, skip-exists, missing, error) with its count, zeros included."""
     counts = outcomes.agg(*[F.count_if(F.col("status") == F.lit(s)).alias(f"_{i}") for i, s in enumerate(OUTCOMES)])
@@ -157,6 +176,22 @@ def land_objects(source: DataFrame, outcomes: DataFrame, bronze_path: str, names
         ).partitionBy("landed_on").parquet(bronze_path)
 
 
+# Reference SQL (DuckDB dialect) over the stored listings, for testing the repair plan.
+
+REPAIR_BRONZE_SQL = """
+WITH source AS (
+    SELECT CASE WHEN starts_with(name, 'incoming') THEN 'raw/' || ltrim(substr(name, 9), '/') ELSE 'raw/' || name END AS dest_name,
+           last(size ORDER BY name) AS size
+    FROM flight_files WHERE NOT ends_with(name, '/') GROUP BY 1
+),
+landed AS (SELECT name AS dest_name, max(size) AS size_before FROM landed_objects WHERE starts_with(name, 'raw/') GROUP BY 1)
+SELECT dest_name,
+       CASE WHEN size IS NULL THEN 'missing' WHEN size IS NOT DISTINCT FROM size_before THEN 'skip-exists' ELSE 'ok' END AS status,
+       size_before, coalesce(size, size_before) AS size_after
+FROM source FULL JOIN landed USING (dest_name)
+"""
+
+
 def storage_inventory(listing: DataFrame, landed: DataFrame, dest_prefix: str = "raw/") -> DataFrame:
     """Object count and total MiB of the source listing and of the destination listing."""
     src = objects(listing).agg(F.count(F.lit(1)).alias("objects"), F.sum("size").alias("_bytes"))

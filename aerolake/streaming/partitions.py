@@ -17,7 +17,9 @@ each time they are read.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,22 +60,20 @@ class PartitionedTables:
         source = source.select(*PARTITION_COLS, F.col("_version").alias("source"))
         return source if taken is None else source.join(taken.drop("_version"), [*PARTITION_COLS, "source"], "left_anti")
 
-    def read(self, name: str, schema: T.StructType | None = None, touched: DataFrame | None = None) -> DataFrame | None:
+    def read(self, name: str, schema: T.StructType, touched: DataFrame | None = None) -> DataFrame | None:
         """A table as it is now, with its partition columns, or only its `touched` partitions.
 
         None if nothing of it was ever stored.  Other versions' folders are not read.
         """
         current = self.current(name)
-        if current is None or current.isEmpty():
+        if current is None:
             return None
         if touched is not None:
             current = current.join(touched, PARTITION_COLS, "left_semi")
-        reader = self.spark.read
-        if schema is not None:
-            others = [f for f in schema if f.name not in PARTITION_COLS]
-            reader = reader.schema(f"{T.StructType(others).toDDL()}, {PARTITION_SCHEMA}, _version string")
+        others = T.StructType([f for f in schema if f.name not in PARTITION_COLS])
+        rows = stored_table(self.spark, f"{self.path}/{name}", f"{others.toDDL()}, {PARTITION_SCHEMA}, _version string")
         wanted = current.agg(F.collect_set(_place(F.lit(name)))).scalar()
-        return reader.parquet(f"{self.path}/{name}").where(F.array_contains(wanted, _place(F.lit(name)))).drop("_version")
+        return None if rows is None else rows.where(F.array_contains(wanted, _place(F.lit(name)))).drop("_version")
 
     def whole(self) -> DataFrame:
         """The one partition of a table that is always replaced as a whole."""
@@ -88,10 +88,12 @@ class PartitionedTables:
         version = f"v{uuid.uuid4().hex}"
 
         def writer(name: str, rows: DataFrame):
-            if "_period" not in rows.columns:
+            if "_period" in rows.columns:
+                rows = rows.hint("rebalance", *PARTITION_COLS)
+            else:
                 rows = rows.withColumns({"_period": F.lit("all"), "_bucket": F.lit(0)})
-            layout = rows.withColumn("_version", F.lit(version)).hint("rebalance", *PARTITION_COLS).write.mode("append")
-            return lambda: layout.partitionBy("_version", *PARTITION_COLS).parquet(f"{self.path}/{name}")
+            layout = rows.withColumn("_version", F.lit(version)).write.mode("append").partitionBy("_version", *PARTITION_COLS)
+            return lambda: layout.parquet(f"{self.path}/{name}")
 
         run_concurrently({name: writer(name, rows) for name, (rows, _) in changes.items()})
         known = stored_table(self.spark, f"{self.path}/versions", VERSION_SCHEMA)
@@ -114,20 +116,19 @@ class PartitionedTables:
         in_force = f"""SELECT collect_set(concat_ws('/', name, _period, _bucket, newest)) FROM (
             SELECT name, _period, _bucket, max_by(_version, number) AS newest FROM parquet.`{self.path}/versions`
             GROUP BY name, _period, _bucket)"""
-        for name, table in tables.items():
+
+        def show(name: str, table: DataFrame) -> None:
             if present.get(name.lower(), "VIEW") != "VIEW":
                 self.spark.sql(f"ALTER TABLE {database}.`{name}` RENAME TO {database}.`{name}_replaced_{uuid.uuid4().hex[:8]}`")
-            columns = [c for c in table.columns if c not in _PLACE]
+            view, columns = f"CREATE OR REPLACE VIEW {database}.`{name}` AS", [c for c in table.columns if c not in _PLACE]
             try:
-                stored = self.spark.read.parquet(f"{self.path}/{name}").columns
-            except Exception as error:
-                if "UNABLE_TO_INFER_SCHEMA" not in str(error):
+                self.spark.sql(f"""{view} SELECT {", ".join(f"`{c}`" for c in columns)} FROM parquet.`{self.path}/{name}`
+                    WHERE array_contains(({in_force}), concat_ws('/', '{name}', _period, _bucket, _version))""")
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
-                stored = []
-            if stored:
-                body = f"""SELECT {", ".join(f"`{c}`" for c in columns)} FROM parquet.`{self.path}/{name}`
-                    WHERE array_contains(({in_force}), concat_ws('/', '{name}', _period, _bucket, _version))"""
-            else:  # a table that never had a row has no files to read columns from
+                # A table that never had a row has no files to read columns from.
                 nulls = (f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS `{c}`" for c in columns)
-                body = f"SELECT {', '.join(nulls)} WHERE false"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {body}")
+                self.spark.sql(f"{view} SELECT {', '.join(nulls)} WHERE false")
+
+        run_concurrently({name: partial(show, name, table) for name, table in tables.items()})

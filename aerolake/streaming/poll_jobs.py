@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.marts import at_airports, is_cancelled_status
 from aerolake.functions.text import upper_code
 from aerolake.schemas import ANALYSED_AIRPORTS
-from aerolake.sources.flight_files import parse_objects, raw_flight_records, records_of
+from aerolake.sources.flight_files import malformed_objects, parse_objects, raw_flight_records, records_of
 from aerolake.sources.polls import poll_records
 from aerolake.sources.tables import stored_table
 from aerolake.streaming.survivors import FILE_RANK, PARTITION_COLS, POLL_RANK, SurvivorStore
@@ -34,6 +34,11 @@ def _run(writer, available_now: bool = True, processing_time: str | None = None)
         writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand every micro-batch to `apply`, which has to bear being given a batch again."""
+    _run(rows.writeStream.foreachBatch(lambda batch, _: apply(batch)).option("checkpointLocation", checkpoint))
+
+
 def poll_feed_to_table(polls: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Append each distinct poll (by poll_id) to the raw poll table, once.
 
@@ -82,11 +87,20 @@ def upsert_polls(
 
 
 def upsert_objects(
-    objects: DataFrame, store: SurvivorStore, checkpoint: str, on_batch: Callable[[DataFrame], None] | None = None
+    objects: DataFrame,
+    store: SurvivorStore,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame], None] | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Upsert the records of newly landed objects into a survivor store by flight event."""
+    """Upsert the records of newly landed objects into a survivor store by flight event.
+
+    Rejected objects are listed under `quarantine`, each batch in its own folder.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if quarantine is not None:
+            malformed_objects(batch).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
         touched = store.upsert(raw_flight_records(batch), FILE_RANK)
         if on_batch is not None and not touched.isEmpty():
             on_batch(touched)

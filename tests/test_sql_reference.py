@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from aerolake.operators import analysis, incremental, insights, marts, quality, reports, stars
+from aerolake.operators import analysis, incremental, insights, marts, outcomes, quality, reports, stars
 from aerolake.operators import silver as silver_ops
 from aerolake.plans import ingest_jobs, silver_jobs, star_jobs, stream_jobs
-from aerolake.streaming import survivors
+from aerolake.streaming import status_history, survivors
 from aerolake.sources import objects as obj
 from aerolake.sources import polls
 
@@ -100,6 +100,11 @@ CASES = {
     "live_kpi_by_airport": (stream_jobs.live_kpi_by_airport, survivors.LIVE_KPI_BY_AIRPORT_SQL),
     "live_airport_board": (stream_jobs.live_airport_board, survivors.LIVE_AIRPORT_BOARD_SQL),
     "file_stream_ingest": (stream_jobs.file_stream_ingest, silver_ops.RAW_FLIGHT_RECORDS_SQL),
+    "flight_status_history": (stream_jobs.flight_status_history, status_history.FLIGHT_STATUS_HISTORY_SQL),
+    "flight_outcomes": (stream_jobs.flight_outcomes, outcomes.FLIGHT_OUTCOMES_SQL),
+    "scheduled_refresh": (stream_jobs.scheduled_refresh, stream_jobs.SCHEDULED_REFRESH_SQL),
+    "reconcile_layers": (star_jobs.reconcile_layers, quality.RECONCILE_LAYERS_SQL),
+    "repair_bronze": (ingest_jobs.repair_bronze, obj.REPAIR_BRONZE_SQL),
     "incremental_warehouse_refresh": (
         lambda s, d: stream_jobs.incremental_warehouse_refresh(s, d, database="wh_incremental_test"),
         incremental.INCREMENTAL_WAREHOUSE_REFRESH_SQL,

@@ -149,7 +149,7 @@ def growing_tables(spark, inputs, tmp_dir):
     return tmp_dir, deliver
 
 
-JOBS = ["poll_stream_latest_state", "refresh_from_poll_stream", "live_kpi_by_airport", "live_airport_board", "incremental_warehouse_refresh"]
+JOBS = ["poll_stream_latest_state", "refresh_from_poll_stream", "live_kpi_by_airport", "live_airport_board", "incremental_warehouse_refresh", "flight_status_history", "scheduled_refresh"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut each batch so that a slice holds at most `max_bytes` of `column`.
 

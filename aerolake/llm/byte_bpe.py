@@ -34,8 +34,9 @@ from aerolake.llm.batches import worker_state
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens whose ids a worker remembers; frequent ones are met early and stay.
-CACHED_PRETOKENS = 400_000
+# Pre-tokens whose ids a worker remembers; frequent ones are short, are met early and stay.
+CACHED_PRETOKENS = 100_000
+CACHED_CHARS = 32
 
 # Ranks per leaf of the bitmap: 2 ** LEAF_BITS.
 LEAF_BITS = 8
@@ -52,7 +53,7 @@ class _PretokenIds(dict):
     def __missing__(self, pretoken: str) -> bytes:
         ids = self.merge(pretoken.encode("utf-8"))
         packed = pack(f"<{len(ids)}I", *ids)
-        if len(self) < CACHED_PRETOKENS:
+        if len(self) < CACHED_PRETOKENS and len(pretoken) <= CACHED_CHARS:
             self[pretoken] = packed
         return packed
 

@@ -73,7 +73,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     # Labels are sampled before their texts are looked up: the broadcast has at most that many rows.
-    chosen = bounded_sample(labels.where(~held_out(F.col("doc_id"))), toxicity.MAX_TRAINING_ROWS)
+    chosen = bounded_sample(labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()), toxicity.MAX_TRAINING_ROWS)
     model = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,11 @@ UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 2_000
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
-CACHED_WORDS = 200_000
+# A worker's remembered words: how many at most, and how many characters in all.
+CACHED_WORDS = 100_000
+CACHED_CHARS = 2 << 20
 WORDS = re.compile(r"[^\W\d_]+").findall
+HAS_LETTER = regex.compile(r"\p{L}").search
 
 
 def features_of(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -213,11 +217,12 @@ class _WordScores:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.number: dict[str, int] = {}
+        self.chars = 0
         self.table = np.zeros((1024, len(model.languages)), dtype=np.float32)
 
     def of(self, words: list[str]) -> np.ndarray:
-        if len(self.number) > CACHED_WORDS:
-            self.number = {}
+        if len(self.number) > CACHED_WORDS or self.chars > CACHED_CHARS:
+            self.number, self.chars = {}, 0
         number = self.number
         new = [w for w in set(words) if w not in number]
         if new:
@@ -226,6 +231,7 @@ class _WordScores:
                 self.table = np.concatenate([self.table, np.zeros((rows, self.table.shape[1]), dtype=np.float32)])
             self.table[len(number) : rows] = self.model.word_scores(new)
             number.update(zip(new, range(len(number), rows)))
+            self.chars += sum(map(len, new))
         return self.table[list(map(number.__getitem__, words))]
 
 
@@ -241,8 +247,10 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, cached = shared.value.languages, worker_state(shared, lambda: _WordScores(shared.value))
-        for batch in text_slices(batches, text_col, 2 << 20):
-            words = [WORDS((t or "").lower()) if languages else [] for t in batch.column(text_col).to_pylist()]
+        for batch in text_slices(batches, text_col, 512 << 10):
+            texts = batch.column(text_col).to_pylist()
+            # Some numerals look like words, but a text of nothing else has no language.
+            words = [WORDS(t.lower()) if languages and t and HAS_LETTER(t) else [] for t in texts]
             sizes = np.array([len(w) for w in words], dtype=np.int64)
             share = np.zeros((len(words), max(1, len(languages))))
             if sizes.any():

@@ -105,15 +105,17 @@ def remove_boilerplate(
     removed = (
         boilerplate_occurrences(lines, min_sites)
         .where(F.struct("doc", "doc_hash", "place") != F.col("stays"))
-        .groupBy(F.col("doc").alias("_doc"), F.col("doc_hash").alias("_doc_hash"))
-        .agg(F.collect_set("place").alias("_places"))
+        .groupBy("doc", "doc_hash")
+        .agg(F.collect_set("place").alias("places"))
     )
-    kept = documents.drop("lines_removed")
-    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_doc_hash"))
-    parts = F.split(text_col, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_places")
+    own = [c for c in documents.columns if c != "lines_removed"]
+    kept = documents.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
+    whole = F.col("row")[text_col]
+    same = F.col("row")[id_col].eqNullSafe(F.col("doc")) & (F.xxhash64(whole) == F.col("doc_hash"))
+    parts = F.split(whole, "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "places")
     text = F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
     return kept.join(removed, same, "left").select(
-        *[F.when(F.col("_places").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else c for c in kept.columns],
-        F.coalesce(F.size("_places"), F.lit(0)).alias("lines_removed"),
+        *[(F.when(F.col("places").isNull(), whole).otherwise(text) if c == text_col else F.col("row")[c]).alias(c) for c in own],
+        F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"),
     )

@@ -40,7 +40,8 @@ THRESHOLD = 0.8
 RECALL = 0.99
 MAX_HASHES = 128
 GROUP_TEXTS = 512
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+CACHED_CHARS = 32
 WORDS = re.compile(r"\w+").findall
 
 
@@ -60,7 +61,7 @@ def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES)
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
         value = xxhash.xxh64_intdigest(word)
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_CHARS:
             self[word] = value
         return value
 
@@ -210,17 +211,18 @@ def _text_classes(docs: DataFrame, n: int, threshold: float, recall: float) -> D
         F.ceil(F.count("*") / GROUP_TEXTS).alias("blocks")
     )
     # One row carries the text of all its copies.
-    carriers = candidates.join(texts.select("key", "copies", F.col("first_doc").alias("carrier")), "key")
-    same = (docs["key"] == carriers["key"]) & docs["doc"].eqNullSafe(carriers["carrier"])
-    members = (
-        carriers.join(docs.select("key", "doc", "text"), same)
-        .select(carriers["key"], "copies", "centres", "text", F.explode("centres").alias("centre"))
+    placed = (
+        candidates.join(texts.select("key", "copies", F.col("first_doc").alias("carrier")), "key")
+        .select("*", F.explode("centres").alias("centre"))
         .join(sizes, "centre")
         .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("*", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
         .drop("blocks", "other")
     )
+    # Texts come last: rows are then dealt by text, so that grouping deals them anew by pair of blocks.
+    same = (docs["key"] == placed["key"]) & docs["doc"].eqNullSafe(placed["carrier"])
+    members = placed.join(docs.select("key", "doc", "text"), same).select(*[placed[c] for c in placed.columns], "text")
     found = (
         members.groupBy("centre", "block_a", "block_b")
         .applyInArrow(lambda table: _examine(table, n, threshold), "key binary, links bigint, smallest binary")
@@ -279,8 +281,8 @@ def keep_one_of_each(
     classes = _text_classes(docs, n, threshold, recall)
     is_head = F.col("head").isNull() | ((F.col("head.key") == F.col("key")) & F.col("head.doc").eqNullSafe(F.col("doc")))
     stays = docs.select("doc", "key").join(classes, "key", "left").where(is_head).select(
-        F.col("doc").alias("_doc"), F.col("key").alias("_stays")
+        F.col("doc").alias("stays"), F.col("key").alias("stays_key")
     )
-    keyed = documents.withColumn("_key", _text_key(text_col))
-    same = (F.col("_key") == F.col("_stays")) & F.col(id_col).eqNullSafe(F.col("_doc"))
-    return keyed.join(stays, same, "left_semi").dropDuplicates([id_col, "_key"]).drop("_key")
+    keyed = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), _text_key(text_col).alias("key"))
+    same = (F.col("key") == F.col("stays_key")) & F.col("doc").eqNullSafe(F.col("stays"))
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc", "key"]).select("row.*")

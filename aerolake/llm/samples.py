@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _STEPS = 1 << 30
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that have one; maps have none."""
+    return F.xxhash64(*[F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind])
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, chosen by a hash of all their columns.
+    """At most `max_rows` rows, chosen by a hash of their columns.
 
     The rows are thinned where they lie, so that about `max_rows` in all, and not in each
     partition, reach the driver.  The same table gives the same sample.
     """
     total = rows.count()
-    chance = F.pmod(F.xxhash64(*rows.columns), F.lit(_STEPS))
+    chance = F.pmod(_row_hash(rows), F.lit(_STEPS))
     kept = rows if total <= max_rows else rows.where(chance < int(_STEPS * max_rows / total))
-    return kept.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    return kept.orderBy(_row_hash(rows)).limit(max_rows)
 
 
 def fair_shares(sizes: dict[str, int], most: int) -> dict[str, int]:
@@ -33,7 +38,7 @@ def fair_shares(sizes: dict[str, int], most: int) -> dict[str, int]:
 
 
 def bounded_sample_of_each(rows: DataFrame, group_col: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows with some of every group, chosen by a hash of all their columns.
+    """At most `max_rows` rows with some of every group, chosen by a hash of their columns.
 
     Groups are thinned where they lie to about twice their share, and a little more so that
     none can vanish; only what is left is ranked.
@@ -44,7 +49,7 @@ def bounded_sample_of_each(rows: DataFrame, group_col: str, max_rows: int) -> Da
     shares = fair_shares(sizes, max_rows)
     limits = [(g, n, min(_STEPS, _STEPS * (2 * n + 20) // sizes[g])) for g, n in shares.items()]
     quota = rows.sparkSession.createDataFrame(limits, "_group string, _share int, _chance long")
-    chance = F.pmod(F.xxhash64(*rows.columns), F.lit(_STEPS))
+    chance = F.pmod(_row_hash(rows), F.lit(_STEPS))
     near = rows.join(F.broadcast(quota), (F.col(group_col) == F.col("_group")) & (chance < F.col("_chance")))
-    place = F.row_number().over(Window.partitionBy("_group").orderBy(F.xxhash64(*rows.columns)))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(_row_hash(rows)))
     return near.withColumn("_place", place).where("_place <= _share").select(*rows.columns)

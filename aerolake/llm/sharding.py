@@ -67,13 +67,13 @@ def build_directory(hashes: DataFrame, limit: int) -> tuple[DataFrame | None, li
 def assign_shards(rows: DataFrame, key_cols: list[str], text_col: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
     """`rows` with `shard` (its hash prefix) and `shard_bytes` (text bytes in that shard)."""
     work_dir(rows.sparkSession)
-    coded = rows.drop("shard", "shard_bytes").withColumns(
-        {"_code": F.xxhash64(*key_cols), "_bytes": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")}
-    )
+    own = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "shard_bytes")]
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
+    coded = rows.select(F.struct(*own).alias("row"), F.xxhash64(*key_cols).alias("_code"), size.alias("_bytes"))
     directory, depths = build_directory(coded.select("_code", "_bytes"), limit)
     cells = F.array(*[_prefix(d) for d in depths])
     placed = coded.withColumn("cell", F.explode(cells) if len(depths) > 1 else _prefix(depths[0]))
-    return placed.join(directory, "cell").drop("cell", "_code", "_bytes")
+    return placed.join(directory, "cell").select("row.*", "shard", "shard_bytes")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -1,7 +1,7 @@
 """Toxicity scoring with a factorization machine over hashed terms.
 
 A document is the collection of its distinct words; each word gives hashed terms: itself
-and its beginnings.  The model adds a weight for each term and, for each pair of terms,
+and its beginnings, and where it is long also the character n-grams inside it.  The model adds a weight for each term and, for each pair of terms,
 the inner product of their factors, so a combination (an insult beside a mention of a
 group) can count for more than its parts.  Sums over terms are enough for the pairwise
 part, so scoring takes one pass over a document's words, whatever its length.
@@ -36,22 +36,42 @@ FACTORS = 8
 TERM_BITS = 20
 WORD_CHARS = 16
 BEGINNINGS = (4, 5, 6, 8)
+LONG_WORD_NGRAM = 5
 _POWERS = np.cumprod(np.full(WORD_CHARS, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
-CACHED_WORDS = 200_000
+# A worker's remembered words: how many at most, and how many characters in all.
+CACHED_WORDS = 100_000
+CACHED_CHARS = 2 << 20
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-def terms_of(words: list[str]) -> np.ndarray:
-    """Hashed terms of lower-case words, a row for each: the word itself and its beginnings.
+def _hashed(marks: np.ndarray) -> np.ndarray:
+    return ((marks ^ (marks >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
-    Words are told apart by their first `WORD_CHARS` characters and their length.
+
+def _long_word_terms(word: str) -> np.ndarray:
+    """Hashed terms of a long word: its character n-grams from every place."""
+    chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    grams = np.lib.stride_tricks.sliding_window_view(chars, LONG_WORD_NGRAM) * _POWERS[:LONG_WORD_NGRAM]
+    return np.unique(_hashed(grams.sum(axis=1, dtype=np.uint64) + np.uint64(LONG_WORD_NGRAM << 32)))
+
+
+def terms_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed terms of lower-case words, and the word that each belongs to.
+
+    A word gives itself and its beginnings.  One of more than `WORD_CHARS` characters, such
+    as a sentence written without spaces, also gives the n-grams inside it.
     """
-    chars = np.array(words or [""], dtype=f"U{WORD_CHARS}").view("<u4").reshape(-1, WORD_CHARS).astype(np.uint64)
+    if not words:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
+    chars = np.array(words, dtype=f"U{WORD_CHARS}").view("<u4").reshape(-1, WORD_CHARS).astype(np.uint64)
     sums = np.cumsum(chars * _POWERS, axis=1, dtype=np.uint64)
-    length = np.array([len(w) for w in words or [""]], dtype=np.uint64)
+    length = np.array([len(w) for w in words], dtype=np.uint64)
     marks = np.column_stack([sums[:, -1] + length * np.uint64(0xD6E8FEB86659FD93), *(sums[:, n - 1] + np.uint64(n) for n in BEGINNINGS)])
-    hashed = (marks ^ (marks >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - TERM_BITS)
-    return hashed.astype(np.int64)[: len(words)]
+    terms, owners = [_hashed(marks).ravel()], [np.repeat(np.arange(len(words)), marks.shape[1])]
+    for i in np.flatnonzero(length > WORD_CHARS):
+        terms.append(_long_word_terms(words[i]))
+        owners.append(np.full(len(terms[-1]), i))
+    return np.concatenate(terms), np.concatenate(owners)
 
 
 @dataclass
@@ -65,12 +85,12 @@ class FactorizationMachine:
 
     def word_rows(self, words: list[str]) -> np.ndarray:
         """What each word adds to the sums: weight, factors, squared length of its factors."""
-        rows = self.row_of[terms_of(words)]
-        out = np.zeros((len(words), FACTORS + 2), dtype=np.float32)
-        some = np.flatnonzero(rows.any(axis=1))
-        v = self.factors[rows[some]]
-        out[some] = np.column_stack([self.weights[rows[some]].sum(1), v.sum(1), (v * v).sum((1, 2))])
-        return out
+        terms, owner = terms_of(words)
+        rows = self.row_of[terms]
+        rows, owner = rows[rows > 0], owner[rows > 0]
+        v = self.factors[rows]
+        parts = np.column_stack([self.weights[rows], v, (v * v).sum(1)])
+        return np.stack([np.bincount(owner, part, len(words)) for part in parts.T], axis=1).astype(np.float32)
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         """Probability of label 1 from the summed word rows of documents."""
@@ -104,7 +124,7 @@ def fit(
     y = np.array(labels, dtype=np.float64)
     rate = np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
     bias = float(np.log(rate / (1 - rate)))
-    docs = [terms_of(sorted(set(WORDS((text or "").lower())))).ravel() for text in texts]
+    docs = [terms_of(sorted(set(WORDS((text or "").lower()))))[0] for text in texts]
     row_of = np.zeros(1 << TERM_BITS, dtype=np.int32)
     kept = _informative_terms(docs, y, max_terms) if len(y) and 0 < y.mean() < 1 else np.array([], dtype=np.int64)
     row_of[kept] = np.arange(1, len(kept) + 1)
@@ -157,11 +177,12 @@ class _WordRows:
     def __init__(self, model: FactorizationMachine):
         self.model = model
         self.number: dict[str, int] = {}
+        self.chars = 0
         self.table = np.zeros((1024, FACTORS + 2), dtype=np.float32)
 
     def sums(self, texts: list[str | None]) -> np.ndarray:
-        if len(self.number) > CACHED_WORDS:
-            self.number = {}
+        if len(self.number) > CACHED_WORDS or self.chars > CACHED_CHARS:
+            self.number, self.chars = {}, 0
         number, numbers, sizes = self.number, [], []
         for text in texts:
             words = set(WORDS((text or "").lower()))
@@ -171,6 +192,7 @@ class _WordRows:
                 self.table = np.concatenate([self.table, np.zeros((rows, FACTORS + 2), dtype=np.float32)])
             self.table[len(number) : rows] = self.model.word_rows(new)
             number.update(zip(new, range(len(number), rows)))
+            self.chars += sum(map(len, new))
             numbers.extend(map(number.__getitem__, words))
             sizes.append(len(words))
         # A zero row in front of each document keeps its sum defined when it has no words.

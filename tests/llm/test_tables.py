@@ -153,3 +153,30 @@ def test_a_rare_language_is_learned(spark):
     assert len(sample) == 50 and [r["id"] for r in sample if r["lang"] == "fr"] == [7]
     assert language.train(docs, max_docs=50).languages == ["en", "fr"]
     assert samples.fair_shares({"a": 1, "b": 30, "c": 900}, 100) == {"a": 1, "b": 30, "c": 69}
+
+
+def test_no_operator_loses_a_column(spark):
+    # Made-up columns named like those that operators work with, and one of a type without order.
+    names = ["cell", "row", "key", "doc", "places", "_places", "_doc", "_key", "_code", "_bytes", "stays", "line", "source_size"]
+    docs = spark.createDataFrame([(i, f"{LONG} {i // 2}\nmenu", f"s{i}", {"a": i}, *names) for i in range(8)], ["doc_id", "text", "source", "tags", *names])
+    docs = docs.withColumn("lang", F.lit("en"))
+    model = language.train(docs)
+    for result in [*every_operator(docs.drop("lang")), ngram_join.keep_one_of_each(docs), language.identify(docs, model)]:
+        if "class_id" not in result.columns:
+            assert {(r["tags"]["a"], *(r[n] for n in names)) for r in result.collect()} <= {(i, *names) for i in range(8)}
+            assert result.count() in (1, 8)
+
+
+def test_toxicity_reads_long_words_to_their_end(spark):
+    # Made-up texts without spaces that differ only near their end.
+    start = "abcdefghij" * 4
+    model = toxicity.fit([start + ("vile" if i % 2 else "kind") + "xy" for i in range(60)], [i % 2 for i in range(60)])
+    docs = spark.createDataFrame([(1, start + "vilexy"), (0, start + "kindxy")], "label long, text string")
+    scores = {r["label"]: r["score"] for r in toxicity.score(docs, model).collect()}
+    assert scores[1] > 0.7 and scores[0] < 0.3
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "\u00bd"), (2, "\u00b2 7"), (3, "\u2167 the cat")], "doc_id long, text string")
+    model = language.fit(["the cat and the dog", "le chat et le chien"], ["en", "fr"], sequences=100)
+    assert [r["lang_pred"] for r in language.identify(docs, model).orderBy("doc_id").collect()] == ["und", "und", "en"]

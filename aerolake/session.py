@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp parsing and rendering,
-# adaptive execution for partition coalescing and skew splitting.
+# adaptive execution for partition coalescing and skew splitting, and Arrow batches small
+# enough for long texts.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

@@ -39,8 +39,8 @@ MAX_TRAINING_DOCS = 2_000
 FEATURE_BITS = 16
 LONGEST_NGRAM = 4
 # A worker's remembered words: how many at most, and how many characters in all.
-CACHED_WORDS = 100_000
-CACHED_CHARS = 2 << 20
+CACHED_WORDS = 200_000
+CACHED_CHARS = 4 << 20
 WORDS = re.compile(r"[^\W\d_]+").findall
 HAS_LETTER = regex.compile(r"\p{L}").search
 
@@ -247,7 +247,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, cached = shared.value.languages, worker_state(shared, lambda: _WordScores(shared.value))
-        for batch in text_slices(batches, text_col, 512 << 10):
+        for batch in text_slices(batches, text_col, 1 << 20):
             texts = batch.column(text_col).to_pylist()
             # Some numerals look like words, but a text of nothing else has no language.
             words = [WORDS(t.lower()) if languages and t and HAS_LETTER(t) else [] for t in texts]

@@ -39,8 +39,8 @@ BEGINNINGS = (4, 5, 6, 8)
 LONG_WORD_NGRAM = 5
 _POWERS = np.cumprod(np.full(WORD_CHARS, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
 # A worker's remembered words: how many at most, and how many characters in all.
-CACHED_WORDS = 100_000
-CACHED_CHARS = 2 << 20
+CACHED_WORDS = 200_000
+CACHED_CHARS = 4 << 20
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 

@@ -34,9 +34,11 @@ from aerolake.llm.batches import worker_state
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens whose ids a worker remembers; frequent ones are short, are met early and stay.
-CACHED_PRETOKENS = 400_000
-CACHED_CHARS = 32
+# Memory for pre-tokens whose ids a worker remembers; frequent ones are met early and stay.
+CACHED_BYTES = 80 << 20
+# What an entry takes beside its text and ids, and how much of both it may have.
+ENTRY_BYTES = 150
+LONGEST_ENTRY = 4 << 10
 
 # Ranks per leaf of the bitmap: 2 ** LEAF_BITS.
 LEAF_BITS = 8
@@ -49,12 +51,16 @@ class _PretokenIds(dict):
     def __init__(self, merge):
         super().__init__()
         self.merge = merge
+        self.room = CACHED_BYTES
 
     def __missing__(self, pretoken: str) -> bytes:
         ids = self.merge(pretoken.encode("utf-8"))
         packed = pack(f"<{len(ids)}I", *ids)
-        if len(self) < CACHED_PRETOKENS and len(pretoken) <= CACHED_CHARS:
+        # A character takes up to four bytes.
+        size = ENTRY_BYTES + 4 * len(pretoken) + len(packed)
+        if size <= min(self.room, LONGEST_ENTRY):
             self[pretoken] = packed
+            self.room -= size
         return packed
 
 

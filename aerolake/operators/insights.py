@@ -193,6 +193,48 @@ def traffic_concentration(
     )
 
 
+def traffic_concentration_slices(
+    silver: DataFrame,
+    airports_ref: DataFrame,
+    airports: Sequence[str] = ANALYSED_AIRPORTS,
+    airlines: Sequence[str] = (),
+    months: Sequence[str] = (),
+    seasons: Sequence[str] = (),
+) -> DataFrame:
+    """The traffic map of every airline, month and season, with the filters of `traffic_concentration`.
+
+    Flights are first counted by airline, month and route; only these counts are placed in
+    the three slices and both directions.  Filters compare values exactly.
+    """
+    from aerolake.functions.calendar import season
+
+    routes = silver.where(F.col("flight_date").isNotNull()).groupBy(
+        F.coalesce("airline_name", F.lit("Unknown")).alias("airline"),
+        year_month(F.col("flight_date")).alias("month"),
+        season(F.col("flight_date")).alias("season"),
+        upper_code(F.col("dep_iata")).alias("_dep"),
+        upper_code(F.col("arr_iata")).alias("_arr"),
+    ).agg(_rows().alias("_n"))
+    for column, values in (("airline", airlines), ("month", months), ("season", seasons)):
+        if values:
+            routes = routes.where(F.col(column).isin(list(values)))
+
+    def direction(airport: str, other: str, outbound: Column, inbound: Column) -> Column:
+        return F.struct(F.col(airport).alias("airport"), F.col(other).alias("other_airport"), outbound.alias("_out"), inbound.alias("_in"))
+
+    n, none = F.col("_n"), F.lit(0).cast("bigint")
+    ends = routes.select("airline", "month", "season", F.inline(F.array(direction("_dep", "_arr", n, none), direction("_arr", "_dep", none, n)))).where(
+        F.col("airport").isin(list(airports)) & (F.col("other_airport") != F.col("airport"))
+    )
+    slices = [F.struct(F.lit(kind).alias("slice_by"), F.col(kind).alias("slice_value")) for kind in ("airline", "month", "season")]
+    keys = ["slice_by", "slice_value", "airport", "other_airport"]
+    counts = ends.select("airport", "other_airport", "_out", "_in", F.inline(F.array(*slices))).groupBy(*keys).agg(
+        F.sum("_out").alias("outbound"), F.sum("_in").alias("inbound")
+    )
+    ref = bounded_broadcast(airports_ref.select(F.col("iata").alias("other_airport"), "latitude", "longitude", "city"))
+    return counts.join(ref, "other_airport", "left").select(*keys, "outbound", "inbound", "latitude", "longitude", "city")
+
+
 def traffic_share(af: DataFrame, airports: Sequence[str] = ANALYSED_AIRPORTS) -> DataFrame:
     """Each analysed airport's departures and percentage share of all frame rows."""
     measures = {"departures": lambda hit: F.count_if(hit).cast("bigint"), "all_departures": lambda hit: _rows()}
@@ -436,6 +478,35 @@ def peak_periods(af: DataFrame, n: int = 5, grain: str = "day") -> DataFrame:
     return ranked.select("departure_airport", "period", "departures", "rank")
 
 
+def busiest_weeks(af: DataFrame, days: int = 7, n: int = 5) -> DataFrame:
+    """The busiest runs of `days` calendar dates of each airport, starting on any date with flights.
+
+    Runs are chosen one after another, each the busiest of those that share no date with
+    one already chosen (ties: the earliest), until there are `n` or none is left.
+
+    Flights are counted per day first, so each airport's candidates are at most one per
+    calendar date, and one fold over them in order of their traffic makes the choice.
+    """
+    per_day = af.groupBy("departure_airport", F.unix_date("flight_date_clean").alias("start")).agg(_rows().alias("_n"))
+    ahead = Window.partitionBy("departure_airport").orderBy("start").rangeBetween(0, days - 1)
+    runs = per_day.withColumn("departures", F.sum("_n").over(ahead))
+    run = F.struct((-F.col("departures")).alias("order"), "start", "departures")
+    ordered = runs.groupBy("departure_airport").agg(F.sort_array(F.collect_list(run)).alias("_runs"))
+
+    def choose(chosen: Column, r: Column) -> Column:
+        apart = F.forall(chosen, lambda c: F.abs(c["start"] - r["start"]) >= days)
+        return F.when((F.size(chosen) < n) & apart, F.concat(chosen, F.array(r))).otherwise(chosen)
+
+    chosen = F.aggregate("_runs", F.slice("_runs", 1, 0), choose)
+    return ordered.select("departure_airport", F.posexplode(chosen).alias("_i", "_run")).select(
+        "departure_airport",
+        (F.col("_i") + 1).cast("int").alias("rank"),
+        F.date_from_unix_date("_run.start").alias("start_date"),
+        F.date_from_unix_date(F.col("_run.start") + F.lit(days - 1)).alias("end_date"),
+        F.col("_run.departures").cast("bigint").alias("departures"),
+    )
+
+
 def airline_airport_scorecard(af: DataFrame) -> DataFrame:
     """Per airport and airline: departures, cancellations, rate and mean delay."""
     agg = af.groupBy("departure_airport", "airline").agg(
@@ -526,6 +597,12 @@ def _strip(col: str) -> str:
     return strip_sql(col)
 
 
+def _season(col: str) -> str:
+    from aerolake.operators.marts import SEASON_OF_DATE_SQL
+
+    return SEASON_OF_DATE_SQL.format(d=col)
+
+
 def _code(col: str) -> str:
     return f"upper({_strip(col)})"
 
@@ -613,6 +690,26 @@ SELECT a.airport, a.other_airport, a.outbound, a.inbound, p.latitude, p.longitud
 FROM a LEFT JOIN airports p ON p.iata = a.other_airport
 """
 
+TRAFFIC_CONCENTRATION_SLICES_SQL = f"""
+{_silver_sql()},
+d AS (
+    SELECT coalesce(airline_name, 'Unknown') AS airline, strftime(flight_date, '%Y-%m') AS month, {_season("flight_date")} AS season,
+           {_code("dep_iata")} AS dep, {_code("arr_iata")} AS arr
+    FROM silver WHERE flight_date IS NOT NULL
+),
+s AS (
+    SELECT 'airline' AS slice_by, airline AS slice_value, dep, arr FROM d
+    UNION ALL SELECT 'month', month, dep, arr FROM d
+    UNION ALL SELECT 'season', season, dep, arr FROM d
+),
+r AS (SELECT slice_by, slice_value, dep AS airport, arr AS other_airport, 1 AS o, 0 AS i FROM s UNION ALL SELECT slice_by, slice_value, arr, dep, 0, 1 FROM s),
+a AS (
+    SELECT slice_by, slice_value, airport, other_airport, CAST(sum(o) AS BIGINT) AS outbound, CAST(sum(i) AS BIGINT) AS inbound FROM r
+    WHERE airport IN ('JFK', 'LGA', 'ISP') AND other_airport <> airport GROUP BY ALL
+)
+SELECT a.*, p.latitude, p.longitude, p.city FROM a LEFT JOIN airports p ON p.iata = a.other_airport
+"""
+
 TRAFFIC_SHARE_SQL = f"""
 {_af_sql()}, labels(label) AS (VALUES ('JFK'), ('LGA'), ('ISP'))
 SELECT l.label AS departure_airport, CAST(count(af.src_pos) AS BIGINT) AS departures,
@@ -780,3 +877,29 @@ SELECT aircraft_registration, CAST(count(*) AS BIGINT) AS flights,
        CAST(count(*) AS DOUBLE) / CAST(count(DISTINCT flight_date_clean) AS DOUBLE) AS flights_per_active_day
 FROM af WHERE aircraft_registration IS NOT NULL GROUP BY aircraft_registration
 """
+
+
+def _busiest_weeks_sql(days: int = 7, n: int = 5) -> str:
+    from aerolake.operators.analysis import frame_sql
+    from aerolake.streaming.survivors import REFRESH_FROM_POLL_STREAM_SQL
+
+    return f"""
+WITH RECURSIVE d AS (SELECT departure_airport AS a, flight_date_clean AS day, count(*) AS n FROM ({frame_sql(REFRESH_FROM_POLL_STREAM_SQL)}) GROUP BY ALL),
+runs AS MATERIALIZED (
+    SELECT x.a, x.day AS start, sum(y.n) AS departures FROM d x JOIN d y ON x.a = y.a AND y.day BETWEEN x.day AND x.day + {days - 1} GROUP BY ALL
+),
+chosen AS (
+    SELECT a, 0 AS rank, CAST([] AS DATE[]) AS starts, CAST(0 AS HUGEINT) AS departures FROM runs GROUP BY a
+    UNION ALL
+    SELECT a, rank + 1, list_append(starts, best.start), -best.o FROM (
+        SELECT c.a, c.rank, c.starts, min(struct_pack(o := -r.departures, start := r.start)) AS best
+        FROM chosen c JOIN runs r ON r.a = c.a AND len(list_filter(c.starts, lambda s: abs(s - r.start) < {days})) = 0
+        WHERE c.rank < {n} GROUP BY c.a, c.rank, c.starts
+    )
+)
+SELECT a AS departure_airport, rank, starts[-1] AS start_date, CAST(starts[-1] + {days - 1} AS DATE) AS end_date, CAST(departures AS BIGINT) AS departures
+FROM chosen WHERE rank > 0
+"""
+
+
+BUSIEST_WEEKS_SQL = _busiest_weeks_sql()

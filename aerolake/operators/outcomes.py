@@ -53,15 +53,14 @@ def flight_outcomes(records: DataFrame, source_order: list[Column]) -> DataFrame
 
 # Reference SQL (DuckDB dialect) over the stored files and polls, for testing the outcomes.
 
-def _outcomes_sql() -> str:
-    from aerolake.operators.silver import RAW_FLIGHT_RECORDS_SQL, cleaned_fields_sql
+def placed_records_sql() -> str:
+    """CTEs of all complete raw records of files and polls, `placed` in source order."""
+    from aerolake.operators.silver import RAW_FLIGHT_RECORDS_SQL
     from aerolake.schemas import RAW_FIELDS
     from aerolake.sources.polls import POLL_FEED_RECORDS_SQL
 
     fields = ", ".join(RAW_FIELDS)
-    last = ",\n           ".join(f"last(c.{c} ORDER BY place) FILTER (WHERE c.{c} IS NOT NULL) AS {c}" for c in LAST_KNOWN)
-    return f"""
-WITH records AS (
+    return f"""records AS (
     SELECT 0 AS rank, src_file, src_pos, CAST(NULL AS BIGINT) AS poll_id, CAST(NULL AS TIMESTAMP) AS polled_at, {fields}
     FROM ({RAW_FLIGHT_RECORDS_SQL})
     UNION ALL
@@ -70,7 +69,15 @@ WITH records AS (
 placed AS (
     SELECT *, row_number() OVER (ORDER BY rank, src_file, src_pos, polled_at, poll_id) AS place FROM records
     WHERE flight_date IS NOT NULL AND flight_iata IS NOT NULL AND dep_iata IS NOT NULL AND arr_iata IS NOT NULL
-),
+)"""
+
+
+def _outcomes_sql() -> str:
+    from aerolake.operators.silver import cleaned_fields_sql
+
+    last = ",\n           ".join(f"last(c.{c} ORDER BY place) FILTER (WHERE c.{c} IS NOT NULL) AS {c}" for c in LAST_KNOWN)
+    return f"""
+WITH {placed_records_sql()},
 clean AS (SELECT place, {cleaned_fields_sql()} FROM placed),
 merged AS (
     SELECT p.flight_date, p.flight_iata, p.dep_scheduled, count(*) AS records, any_value(c.dep_scheduled) AS planned,

@@ -134,7 +134,7 @@ def curated_dim_airport(silver: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], id_col: str, alias: str, null_safe: bool) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], id_col: str, alias: str, null_safe: bool) -> DataFrame:
     """Left join `fact` to `dim` on column pairs, adding `alias` = the member id."""
     cols = [F.col(d).alias(f"_{alias}_{d}") for _, d in pairs] + [F.col(id_col).alias(alias)]
     side = bounded_broadcast(dim.select(*cols), sized_by=dim)
@@ -152,14 +152,14 @@ def curated_fact(placed: DataFrame, dims: dict[str, DataFrame], keep: Sequence[s
 
     Columns named in `keep` are carried over from Silver.
     """
-    f = _lookup(placed, dims["dim_date"], [("flight_date", "full_date")], "date_id", "date_id", True)
-    f = _lookup(f, dims["dim_airline"], [("airline_iata", "iata"), ("airline_icao", "icao")], "airline_id", "airline_id", True)
-    f = _lookup(
+    f = lookup(placed, dims["dim_date"], [("flight_date", "full_date")], "date_id", "date_id", True)
+    f = lookup(f, dims["dim_airline"], [("airline_iata", "iata"), ("airline_icao", "icao")], "airline_id", "airline_id", True)
+    f = lookup(
         f, dims["dim_aircraft"], [("aircraft_registration", "registration"), ("aircraft_iata", "iata_type")],
         "aircraft_id", "aircraft_id", True,
     )
-    f = _lookup(f, dims["dim_airport"], [("dep_iata", "iata"), ("dep_icao", "icao")], "airport_id", "departure_airport_id", True)
-    f = _lookup(f, dims["dim_airport"], [("arr_iata", "iata"), ("arr_icao", "icao")], "airport_id", "arrival_airport_id", True)
+    f = lookup(f, dims["dim_airport"], [("dep_iata", "iata"), ("dep_icao", "icao")], "airport_id", "departure_airport_id", True)
+    f = lookup(f, dims["dim_airport"], [("arr_iata", "iata"), ("arr_icao", "icao")], "airport_id", "arrival_airport_id", True)
     return f.select(
         F.col(POSITION).alias("flight_id"),
         "date_id",
@@ -272,6 +272,24 @@ def _first_member(dim: DataFrame, key: str, id_col: str, unique: bool) -> DataFr
     return out
 
 
+GOLD_FACT_COLUMNS = [
+    "flight_id",
+    "date_id",
+    "airline_id",
+    "aircraft_id",
+    "departure_airport_id",
+    "arrival_airport_id",
+    "flight_number",
+    "flight_status",
+    "dep_delay",
+    "arr_delay",
+    "dep_scheduled",
+    "dep_actual",
+    "arr_scheduled",
+    "arr_actual",
+]
+
+
 def gold_fact(placed: DataFrame, dims: dict[str, DataFrame], unique_keys: bool = False) -> DataFrame:
     """Silver rows looked up by single attributes; a multi-member value multiplies the row.
 
@@ -282,32 +300,17 @@ def gold_fact(placed: DataFrame, dims: dict[str, DataFrame], unique_keys: bool =
     airline = _first_member(dims["gold_dim_airline"], "airline_name", "airline_id", unique_keys)
     aircraft = _first_member(dims["gold_dim_aircraft"], "aircraft_registration", "aircraft_id", unique_keys)
     airport = _first_member(dims["gold_dim_airport"], "iata_code", "airport_id", unique_keys)
-    f = _lookup(placed, dims["gold_dim_date"], [("flight_date", "flight_date")], "date_id", "date_id", False)
-    f = _lookup(f, airline, [("airline_name", "airline_name")], "airline_id", "airline_id", False)
-    f = _lookup(f, aircraft, [("aircraft_registration", "aircraft_registration")], "aircraft_id", "aircraft_id", False)
-    f = _lookup(f, airport, [("dep_iata", "iata_code")], "airport_id", "departure_airport_id", False)
-    f = _lookup(f, airport, [("arr_iata", "iata_code")], "airport_id", "arrival_airport_id", False)
+    f = lookup(placed, dims["gold_dim_date"], [("flight_date", "flight_date")], "date_id", "date_id", False)
+    f = lookup(f, airline, [("airline_name", "airline_name")], "airline_id", "airline_id", False)
+    f = lookup(f, aircraft, [("aircraft_registration", "aircraft_registration")], "aircraft_id", "aircraft_id", False)
+    f = lookup(f, airport, [("dep_iata", "iata_code")], "airport_id", "departure_airport_id", False)
+    f = lookup(f, airport, [("arr_iata", "iata_code")], "airport_id", "arrival_airport_id", False)
     numbered = number_rows(
         f,
         [F.col(POSITION).asc()] + [F.col(c).asc() for c in ("airline_id", "aircraft_id", "departure_airport_id", "arrival_airport_id")],
         "flight_id",
     )
-    return numbered.select(
-        "flight_id",
-        "date_id",
-        "airline_id",
-        "aircraft_id",
-        "departure_airport_id",
-        "arrival_airport_id",
-        "flight_number",
-        "flight_status",
-        "dep_delay",
-        "arr_delay",
-        "dep_scheduled",
-        "dep_actual",
-        "arr_scheduled",
-        "arr_actual",
-    )
+    return numbered.select(*GOLD_FACT_COLUMNS)
 
 
 GOLD_TABLES = ["gold_dim_date", "gold_dim_airport", "gold_dim_airline", "gold_dim_aircraft", "gold_fact_flights"]

@@ -323,6 +323,10 @@ def traffic_concentration(spark, tables_dir, **slices):
     return insights.traffic_concentration(silver(spark, tables_dir), read_table(spark, tables_dir, "airports"), **slices)
 
 
+def traffic_concentration_slices(spark, tables_dir, **filters):
+    return insights.traffic_concentration_slices(silver(spark, tables_dir), read_table(spark, tables_dir, "airports"), **filters)
+
+
 def traffic_share(spark, tables_dir):
     return insights.traffic_share(frame(spark, tables_dir))
 

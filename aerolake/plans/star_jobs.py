@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import quality, stars
+from aerolake.operators import conformed, quality, stars
 from aerolake.operators.analysis import analysis_frame
 from aerolake.operators.reports import produce_reports
 from aerolake.plans.silver_jobs import silver
@@ -146,6 +146,14 @@ def build_gold_layer(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return write_tables(tables, output_dir)
 
 
+def conformed_gold_star(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and write the gold star with one member per airport and airline; list what was merged into each."""
+    placed = stars.place_silver(silver(spark, tables_dir))
+    tables, merges = conformed.conformed_gold_star(placed)
+    write_tables(tables, output_dir or scratch_path(spark, "conformed-gold"))
+    return merges
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
     """Copy each table into `database` under the same name, replacing same-named tables only.
 

@@ -10,8 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.operators import incremental, marts, outcomes, reports, stars
+from aerolake.operators import delay_summaries, incremental, insights, marts, outcomes, reports, rotations, stars
 from aerolake.operators.analysis import analysis_frame, frame_sql
+from aerolake.operators.silver import silver_from_records
 from aerolake.schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.session import scratch_path
 from aerolake.sources.flight_files import raw_flight_records
@@ -33,6 +34,8 @@ from aerolake.streaming.survivors import (
 
 # The stored table of all report series.
 REPORTS_TABLE = "reports"
+# The stored table of delay summaries per airport and day.
+DELAYS_TABLE = "delay_summaries"
 
 
 def new_store(spark: SparkSession, tables_dir: str, path: str, buckets: int | None = None) -> SurvivorStore:
@@ -159,11 +162,52 @@ def flight_status_history(spark: SparkSession, tables_dir: str, work: str | None
     return status_history.status_history(store)
 
 
-def flight_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last known values of each flight over all its file records and polls."""
+def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record of the landed files and the poll feed, with what places it in source order."""
     files = as_store_rows(raw_flight_records(read_table(spark, tables_dir, "flight_files")), FILE_RANK, 1)
     polls = as_store_rows(poll_records(read_table(spark, tables_dir, "flight_polls")), POLL_RANK, 1)
-    return outcomes.flight_outcomes(files.unionByName(polls), source_order())
+    return files.unionByName(polls)
+
+
+def flight_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known values of each flight over all its file records and polls."""
+    return outcomes.flight_outcomes(all_records(spark, tables_dir), source_order())
+
+
+def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aircraft's flights in turn, from all file records and polls."""
+    return rotations.aircraft_rotations(all_records(spark, tables_dir), source_order())
+
+
+def busiest_weeks(spark: SparkSession, tables_dir: str, days: int = 7, n: int = 5) -> DataFrame:
+    """The busiest weeks of each analysed airport, from landed files and polls."""
+    silver = silver_from_records(all_records(spark, tables_dir), source_order())
+    return insights.busiest_weeks(analysis_frame(silver), days, n)
+
+
+def delay_percentile_history(spark: SparkSession, tables_dir: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Delay percentiles of every month, quarter, season and year, from stored daily summaries.
+
+    New files and polls go into Silver; then the summaries of days whose delays changed are
+    made anew from the partitions of Silver that changed.
+    """
+    work = work or scratch_path(spark, "delay-history")
+    store = new_store(spark, tables_dir, f"{work}/state", buckets)
+    store.initialize()
+    pj.upsert_objects(stream_table(spark, tables_dir, "flight_files"), store, f"{work}/files-checkpoint")
+    pj.upsert_polls(stream_table(spark, tables_dir, "flight_polls"), store, f"{work}/checkpoint")
+    return delay_summaries.delay_percentile_history(refresh_delay_summaries(store, PartitionedTables(spark, f"{work}/summaries")))
+
+
+def refresh_delay_summaries(store: SurvivorStore, tables: PartitionedTables) -> DataFrame:
+    """Bring the stored daily delay summaries up to date with Silver, and return them."""
+    changed = tables.behind(DELAYS_TABLE, store.versions()).checkpoint()
+    fresh = delay_summaries.daily_summaries(analysis_frame(store.silver(changed), keep=PARTITION_COLS))
+    if not changed.isEmpty():
+        stored = tables.read(DELAYS_TABLE, fresh.schema, changed)
+        tables.replace({DELAYS_TABLE: (delay_summaries.renew_changed_days(fresh, stored), changed)})
+    summaries = tables.read(DELAYS_TABLE, fresh.schema)
+    return fresh if summaries is None else summaries
 
 
 def dashboard_changes(warehouse: PartitionedTables, silver: DataFrame, partitions: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:

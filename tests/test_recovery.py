@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import delay_summaries
 from aerolake.operators.analysis import analysis_frame
+from aerolake.operators.silver import silver_from_records
 from aerolake.plans import ingest_jobs, stream_jobs
 from aerolake.sources import objects as obj
 from aerolake.sources.flight_files import raw_flight_records
 from aerolake.sources.salvage import complete_records, salvaged_records
 from aerolake.sources.tables import read_table
 from aerolake.streaming import status_history
-from aerolake.streaming.survivors import SurvivorStore
+from aerolake.streaming.partitions import PartitionedTables
+from aerolake.streaming.survivors import SurvivorStore, source_order
 from tests.helpers import files_frame, record, write_tables
 
 # Made-up records with brackets, quotes and escapes inside their texts.
@@ -114,3 +118,46 @@ def test_analysis_reads_text_date_times_and_the_iata_column(spark):
     rows = spark.createDataFrame([(" jfk ", d, "landed") for d in days], "IATA string, scheduled_departure string, status string")
     found = sorted(str(r["flight_date_clean"]) for r in analysis_frame(rows).collect())
     assert found == ["2024-03-15"] * 3 + ["2024-03-16"]
+
+
+def rank_errors(values, row):
+    """How far each percentile of a row is from its place among the sorted values, as a share of them."""
+    for q, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
+        target = math.ceil(q * len(values))
+        assert v in values
+        yield max(sum(x < v for x in values) - target, target - sum(x <= v for x in values)) / len(values)
+
+
+def test_percentiles_come_from_summaries_of_days_that_changed(spark, tmp_dir):
+    def flights(day, delays, airport="JFK", first=0):
+        return [record(date=day, flight=f"AL{first + i}", dep=(airport, "x"), delay=str(d)) for i, d in enumerate(delays)]
+
+    files = lambda rows: raw_flight_records(files_frame(spark, [("a.json", json.dumps(rows))]))
+    store = SurvivorStore(spark, os.path.join(tmp_dir, "state"), 2, "month")
+    tables = PartitionedTables(spark, os.path.join(tmp_dir, "summaries"))
+    store.initialize(files(flights("2024-01-30", range(9000)) + flights("2024-01-31", [5, 5]) + flights("2024-02-01", [7])))
+    revisions = lambda found: {str(r[0]): r[1] for r in found.groupBy("flight_date_clean").agg(F.max("revision")).collect()}
+    assert revisions(stream_jobs.refresh_delay_summaries(store, tables)) == {"2024-01-30": 1, "2024-01-31": 1, "2024-02-01": 1}
+    store.upsert(files(flights("2024-01-31", [40], first=2)))
+    found = stream_jobs.refresh_delay_summaries(store, tables)
+    assert revisions(found) == {"2024-01-30": 1, "2024-01-31": 2, "2024-02-01": 1}
+    values = {"2024-01": [*range(9000), 5, 5, 40], "2024-02": [7], "2024": [*range(9000), 5, 5, 40, 7], "2024-Q1": [*range(9000), 5, 5, 40, 7]}
+    history = delay_summaries.delay_percentile_history(found).where("grain <> 'season'").collect()
+    assert {r["period"]: r["flights"] for r in history} == {p: len(v) for p, v in values.items()}
+    assert all(error <= 0.01 for r in history for error in rank_errors(values[r["period"]], r))
+    span = delay_summaries.delay_percentiles(found.where("flight_date_clean > '2024-01-30'")).first()
+    assert tuple(span)[1:] == (4, 5.0, 40.0, 40.0)
+    assert delay_summaries.delay_percentiles(found.where("false")).count() == 0
+
+
+def test_delay_history_matches_exact_ranks(spark, odd_dir):
+    history = stream_jobs.delay_percentile_history(spark, odd_dir).collect()
+    frame = analysis_frame(silver_from_records(stream_jobs.all_records(spark, odd_dir), source_order()))
+    delays = {}
+    for r in frame.collect():
+        delays.setdefault((r["departure_airport"], r["month"]), []).append(r["departure_delay_min_clean"])
+    months = {(r["departure_airport"], r["period"]): r for r in history if r["grain"] == "month"}
+    assert {k: r["flights"] for k, r in months.items()} == {k: len(v) for k, v in delays.items()}
+    assert all(error <= 0.01 for k, r in months.items() for error in rank_errors(delays[k], r))
+    total = lambda grain: sum(r["flights"] for r in history if r["grain"] == grain)
+    assert {total(g) for g in delay_summaries.GRAINS} == {sum(map(len, delays.values()))}

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from aerolake.operators import analysis, incremental, insights, marts, outcomes, quality, reports, stars
+from aerolake.operators import analysis, conformed, incremental, insights, marts, outcomes, quality, reports, rotations, stars
 from aerolake.operators import silver as silver_ops
 from aerolake.plans import ingest_jobs, silver_jobs, star_jobs, stream_jobs
 from aerolake.streaming import status_history, survivors
@@ -52,6 +52,10 @@ CASES = {
     "cancellation_extremes": (silver_jobs.cancellation_extremes, insights.CANCELLATION_EXTREMES_SQL),
     "aircraft_activity": (silver_jobs.aircraft_activity, insights.AIRCRAFT_ACTIVITY_SQL),
     "traffic_concentration": (silver_jobs.traffic_concentration, insights.TRAFFIC_CONCENTRATION_SQL),
+    "traffic_concentration_slices": (silver_jobs.traffic_concentration_slices, insights.TRAFFIC_CONCENTRATION_SLICES_SQL),
+    "busiest_weeks": (stream_jobs.busiest_weeks, insights.BUSIEST_WEEKS_SQL),
+    "aircraft_rotations": (stream_jobs.aircraft_rotations, rotations.AIRCRAFT_ROTATIONS_SQL),
+    "conformed_gold_star": (star_jobs.conformed_gold_star, conformed.CONFORMED_GOLD_STAR_SQL),
     "traffic_share": (silver_jobs.traffic_share, insights.TRAFFIC_SHARE_SQL),
     "arrivals_vs_departures": (silver_jobs.arrivals_vs_departures, insights.ARRIVALS_VS_DEPARTURES_SQL),
     "monthly_airport_scorecard": (silver_jobs.monthly_airport_scorecard, insights.MONTHLY_AIRPORT_SCORECARD_SQL),

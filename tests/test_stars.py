@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.operators import quality, stars
+from aerolake.operators import conformed, quality, stars
 from aerolake.operators.ids import number_rows
 from aerolake.operators.silver import silver_from_records
 from aerolake.schemas import SILVER_COLUMNS
 from aerolake.sources.flight_files import raw_flight_records
 from aerolake.sources.tables import read_table
 from tests import brute
-from tests.helpers import objects_of
+from tests.helpers import files_frame, objects_of, record
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -168,3 +169,19 @@ def test_planted_key_violations_are_counted(spark):
         ("fact_flights", "aircraft_id", "null_fk"): 1,
         ("fact_flights", "arrival_airport_id", "orphan_fk"): 2,
     }
+
+
+def test_spellings_linked_by_codes_are_one_member(spark):
+    # Made-up airlines: A-B-C-D are a chain of shared codes; two share only a name; one has no codes.
+    airlines = [("A", "xx", "AAA"), ("B", "XX", "BBB"), ("C", "YY", "bbb"), ("D", "YY", None), ("Same", "S1", None), ("Same", "S2", None), ("Same", None, None)]
+    flights = [record(flight=f"AL{i}", airline=a) for i, a in enumerate([*airlines, airlines[2], (None, None, None)])]
+    silver = silver_from_records(raw_flight_records(files_frame(spark, [("a.json", json.dumps(flights))])))
+    tables, merges = conformed.conformed_gold_star(stars.place_silver(silver))
+    found = {tuple(r)[1:4]: tuple(r)[4:] for r in merges.where("entity = 'airline'").collect()}
+    assert found == {a: (2 if a[0] == "C" else 1, *(airlines[2] if a[0] in "ABCD" else a)) for a in airlines} | {(None,) * 3: (1, None, None, None)}
+    fact, names = tables["gold_fact_flights"], tables["gold_dim_airline"]
+    assert names.count() == 5 and fact.count() == fact.select("flight_id").distinct().count() == len(flights)
+    by_name = {r["airline_name"]: r["n"] for r in fact.join(names, "airline_id").groupBy("airline_name").agg(F.count("*").alias("n")).collect()}
+    assert by_name == {"C": 5, "Same": 3, None: 1}
+    assert fact.where("departure_airport_id is null or arrival_airport_id is null").isEmpty()
+    assert fact.columns == stars.GOLD_FACT_COLUMNS

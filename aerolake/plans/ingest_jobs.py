@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.session import scratch_path, work_dir
+from aerolake.sources import compaction
 from aerolake.sources import objects as obj
 from aerolake.sources.salvage import salvaged_records
 from aerolake.sources.tables import read_table, stored_table
@@ -88,6 +89,14 @@ def repair_bronze(spark: SparkSession, tables_dir: str, bronze_path: str | None
     return plan.drop("name")
 
 
+def compact_bronze(spark: SparkSession, tables_dir: str, packed_path: str | None = None) -> DataFrame:
+    """Pack the landed flight files into one per folder and tell what became of each object."""
+    files = _source(spark, tables_dir)
+    plan = compaction.packing_plan(files)
+    compaction.pack_objects(files, plan, packed_path or scratch_path(spark, "packed"))
+    return plan
+
+
 def salvage_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight records recovered from damaged files and API envelopes."""
     return salvaged_records(_source(spark, tables_dir))

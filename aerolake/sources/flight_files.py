@@ -66,7 +66,7 @@ def _text(content: Column) -> Column:
     return content.cast("string")
 
 
-def _numbers_as_text(text: Column) -> Column:
+def numbers_as_text(text: Column) -> Column:
     """The document with its numbers in quotes, so that text fields keep them as written (12.70, 1e2)."""
     return F.when(text.rlike(_NUMBER_FIELD), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 
@@ -82,7 +82,7 @@ def parse_objects(objects: DataFrame, name_col: str = "name", content_col: str =
     """
     text = _text(F.col(content_col))
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_ESCAPED}"]'))
-    records = F.from_json(_numbers_as_text(text), T.ArrayType(RAW_RECORD_SCHEMA), STRICT_JSON)
+    records = F.from_json(numbers_as_text(text), T.ArrayType(RAW_RECORD_SCHEMA), STRICT_JSON)
     one_document = (
         F.is_valid_utf8(F.col(content_col))
         & F.coalesce(F.json_array_length(framed) == 2, F.lit(False))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.schemas import RAW_FIELD_PATHS, RAW_RECORD_SCHEMA
-from aerolake.sources.flight_files import STRICT_JSON, _numbers_as_text, _text, parse_objects
+from aerolake.sources.flight_files import STRICT_JSON, numbers_as_text, _text, parse_objects
 
 _SPACE = re.compile(r"[ \t\n\r]*")
 
@@ -129,5 +129,5 @@ def salvaged_records(files: DataFrame) -> DataFrame:
         F.is_valid_utf8("content") & (~F.col("accepted") | may_be_envelope)
     )
     records = damaged.select(F.col("name").alias("src_file"), F.posexplode(recovered(text, "accepted")).alias("src_pos", "_text"))
-    parsed = records.select("src_file", "src_pos", F.from_json(_numbers_as_text(F.col("_text")), RAW_RECORD_SCHEMA, STRICT_JSON).alias("_rec"))
+    parsed = records.select("src_file", "src_pos", F.from_json(numbers_as_text(F.col("_text")), RAW_RECORD_SCHEMA, STRICT_JSON).alias("_rec"))
     return parsed.select("src_file", F.col("src_pos").cast("int"), *[F.col(f"_rec.{path}").alias(name) for name, path in RAW_FIELD_PATHS])

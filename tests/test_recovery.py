@@ -15,6 +15,7 @@ from aerolake.operators.analysis import analysis_frame
 from aerolake.operators.silver import silver_from_records
 from aerolake.plans import ingest_jobs, stream_jobs
 from aerolake.sources import objects as obj
+from aerolake.sources.compaction import PACKED_SCHEMA, packed_records
 from aerolake.sources.flight_files import raw_flight_records
 from aerolake.sources.salvage import complete_records, salvaged_records
 from aerolake.sources.tables import read_table
@@ -120,6 +121,24 @@ def test_analysis_reads_text_date_times_and_the_iata_column(spark):
     assert found == ["2024-03-15"] * 3 + ["2024-03-16"]
 
 
+def test_packed_files_give_the_same_silver(spark, odd_dir, tmp_dir):
+    # Made-up objects: copies in other folders, one record without an array, numbers to keep as written, unread fields.
+    one = json.dumps(record(flight="AL1") | {"extra": {"a": [1]}}).replace('"delay": null', '"delay": 12.70')
+    several = json.dumps([record(flight="AL2"), record(flight="AL3", delay=5)])
+    made_up = [("a/one.json", " \n" + one), ("a/two.json", several), ("b/c/two.json", several), ("two.json", several), ("x.json", "[]"), ("a/bad.json", "[{]"), ("a/n.txt", "")]
+    write_tables(spark, tmp_dir, flight_files=files_frame(spark, made_up))
+    for folder in (tmp_dir, odd_dir):
+        packed = os.path.join(tmp_dir, "packed-" + os.path.basename(folder))
+        plan = ingest_jobs.compact_bronze(spark, folder, packed).collect()
+        silver = lambda records: sorted(map(repr, silver_from_records(records).collect()))
+        assert silver(packed_records(spark, packed)) == silver(raw_flight_records(read_table(spark, folder, "flight_files")))
+        written = [d for d, _, names in os.walk(packed) for n in names if n.endswith(".parquet")]
+        assert len(written) == len(set(written)) == len({r["folder"] for r in plan if r["records"]})
+    first = spark.read.schema(PACKED_SCHEMA).parquet(os.path.join(tmp_dir, "packed-" + os.path.basename(tmp_dir)))
+    assert json.loads(first.where("src_file = 'a/one.json'").first()["record"]) == json.loads(one)
+    assert {r["src_file"] for r in first.collect()} == {"a/one.json", "two.json"}
+
+
 def rank_errors(values, row):
     """How far each percentile of a row is from its place among the sorted values, as a share of them."""
     for q, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):

@@ -12,7 +12,7 @@ from aerolake.operators import silver as silver_ops
 from aerolake.plans import ingest_jobs, silver_jobs, star_jobs, stream_jobs
 from aerolake.streaming import status_history, survivors
 from aerolake.sources import objects as obj
-from aerolake.sources import polls
+from aerolake.sources import compaction, polls
 
 TABLES = ["flight_files", "flight_polls", "landed_objects", "airports", "aircraft_registry"]
 
@@ -108,6 +108,7 @@ CASES = {
     "flight_outcomes": (stream_jobs.flight_outcomes, outcomes.FLIGHT_OUTCOMES_SQL),
     "scheduled_refresh": (stream_jobs.scheduled_refresh, stream_jobs.SCHEDULED_REFRESH_SQL),
     "reconcile_layers": (star_jobs.reconcile_layers, quality.RECONCILE_LAYERS_SQL),
+    "compact_bronze": (ingest_jobs.compact_bronze, compaction.COMPACT_BRONZE_SQL),
     "repair_bronze": (ingest_jobs.repair_bronze, obj.REPAIR_BRONZE_SQL),
     "incremental_warehouse_refresh": (
         lambda s, d: stream_jobs.incremental_warehouse_refresh(s, d, database="wh_incremental_test"),

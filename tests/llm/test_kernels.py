@@ -45,6 +45,26 @@ def test_bpe_round_trip(codecs, text):
     assert ours.decode(ours.encode(text)).decode("utf-8") == text
 
 
+def test_merging_together_equals_merging_alone():
+    # Made-up ranks in any order, so that a merge can open a pair that comes before the current one.
+    rng = random.Random(8)
+    pieces = {bytes([c]) for c in b"abc"} | {bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(90)}
+    ranks = dict(zip(sorted(pieces), rng.sample(range(2000), len(pieces))))
+    codec = BytePairCodec(ranks)
+    words = [w for w in (bytes(rng.choices(b"abc", k=rng.randint(2, 40))) for _ in range(3000)) if w not in ranks]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.merge_together(words)] == list(map(codec.merge, words))
+
+
+def test_pretokens_beyond_the_memory_are_not_kept(codecs):
+    ours, known = codecs
+    codec = BytePairCodec(ours.ranks)
+    codec.room = 400
+    texts = ["some unusualish wordings", "unusualish again", ""]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(texts)] == [known.encode_ordinary(t) for t in texts]
+    assert len(codec.known) <= 2
+
+
 def test_bands_reach_the_target_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99

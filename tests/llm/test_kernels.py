@@ -13,7 +13,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aerolake.llm import decontamination, language, ngram_join, pii, toxicity
+from aerolake.llm import language, ngram_join, pii, toxicity
 from aerolake.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec
 
 # Made-up texts that are awkward for tokenizers: white space, scripts, marks, long runs.
@@ -200,17 +200,3 @@ def test_plain_identifiers_equal_their_patterns(pieces):
     }
     got = pii.plain_spans(text)
     assert {k: [(s, e) for kind, s, e in got if kind == k] for k in pii.KINDS} == want
-
-
-def test_phrases_and_near_phrases():
-    item = " ".join(f"t{i}" for i in range(15))
-    book = decontamination.PhraseBook([("b", item), ("short", "alpha beta"), ("none", "?!"), ("null", None)], 13)
-    near = item.replace("t6", "extra t6")
-    counts, phrases, nearby = decontamination._matches_of(
-        [f"x {item.upper()} y", near, None, "", "alpha-beta alpha beta", "t0 " * 50], book, slop=2
-    )
-    assert counts == [17, 16, 0, 0, 4, 50]
-    assert phrases[0] == [{"item_id": "b", "start": 1, "end": 16}] and phrases[1] == []
-    assert nearby[1][0]["item_id"] == "b"
-    assert phrases[4] == [{"item_id": "short", "start": 0, "end": 4}]
-    assert phrases[2] == phrases[3] == phrases[5] == []

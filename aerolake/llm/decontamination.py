@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from aerolake.llm.batches import text_slices
 from aerolake.session import scratch_path
@@ -43,6 +44,8 @@ BLOCK_WORDS = 250_000
 CONTAMINATED_SHARE = 0.05
 # A segment of the index is closed when it has so many words.
 SEGMENT_WORDS = 1_000_000
+# Copies of one text meet its matches in so many tasks.
+SPREAD = 8
 # Free positions between the texts of a segment, so that no match reaches from one into the next.
 GAP = 64
 
@@ -51,8 +54,6 @@ _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
     for b in range(256)
 )
-# The same words, for counting them in an expression.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A term that is no word: it stands before each text of a segment, and after the last one.
 _BORDER = b""
 INDEX_SCHEMA = "segment long, term binary, positions binary, texts array<binary>"
@@ -65,6 +66,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(_WORD_BYTES).split()
 
 
+@F.arrow_udf(IntegerType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Number of words of each text."""
+    return pa.array([len(words_of(text.as_py())) for text in texts], pa.int32())
+
+
 def _text_key(text: Column) -> Column:
     """Names a text in the index; equal texts share it."""
     return F.unhex(F.sha2(text, 256))
@@ -313,13 +320,18 @@ def find_matches(
     path = scratch_path(documents.sparkSession, "positional-index")
     store_index(kept, path, text_col)
     found = search_index(path, benchmark, item_col, item_text_col, window, slop, block_words)
-    joined = kept.join(found, _text_key(kept[text_col]) == found["text_key"], "left")
+    # Keys and counts are made ahead of the join, so texts travel only if they are asked for.
+    # The names are longer than any name of the input, and so not among them.
+    key, part, count = (max(kept.columns, key=len) + end for end in ("_key", "_part", "_count"))
+    text = F.col(f"`{text_col}`")
+    keyed = kept.withColumns({key: _text_key(text), part: F.spark_partition_id() % SPREAD, count: word_count(text)})
+    spread = found.select(F.col("text_key").alias(key), "phrases", "nearby", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias(part))
     none = F.array().cast(MATCH_TYPE)
-    return joined.select(
-        *[kept[c] for c in kept.columns],
-        F.coalesce(F.regexp_count(kept[text_col], F.lit(_WORD)), F.lit(0)).alias("n_words"),
-        F.coalesce(found["phrases"], none).alias("phrases"),
-        F.coalesce(found["nearby"], none).alias("nearby"),
+    return keyed.join(spread.hint("merge"), [key, part], "left").select(
+        *[F.col(f"`{c}`") for c in kept.columns],
+        F.col(f"`{count}`").alias("n_words"),
+        F.coalesce("phrases", none).alias("phrases"),
+        F.coalesce("nearby", none).alias("nearby"),
     )
 
 

@@ -111,6 +111,16 @@ def malformed_objects(files: DataFrame) -> DataFrame:
     return parsed.select(F.inline(rejected))
 
 
+def _fields_of(exploded: DataFrame, *others: str) -> DataFrame:
+    """Exploded records as src_file, src_pos and the 27 raw fields, after columns to keep."""
+    return exploded.select(
+        *others,
+        "src_file",
+        F.col("src_pos").cast("int").alias("src_pos"),
+        *[F.col(f"_rec.{path}").alias(name) for name, path in RAW_FIELD_PATHS],
+    )
+
+
 def records_of(parsed: DataFrame, name_col: str = "name") -> DataFrame:
     """One row per record of every accepted object: src_file, src_pos and the 27 raw fields.
 
@@ -123,11 +133,23 @@ def records_of(parsed: DataFrame, name_col: str = "name") -> DataFrame:
         F.col(name_col).alias("src_file"),
         F.posexplode(F.when(F.col("accepted"), F.col("_records"))).alias("src_pos", "_rec"),
     )
-    return exploded.select(
-        "src_file",
-        F.col("src_pos").cast("int").alias("src_pos"),
-        *[F.col(f"_rec.{path}").alias(name) for name, path in RAW_FIELD_PATHS],
+    return _fields_of(exploded)
+
+
+def records_and_rejects(files: DataFrame) -> DataFrame:
+    """The rows of `raw_flight_records` and one row per rejected object, told apart by `accepted`.
+
+    Every row has its object's `size`; a rejected object's row has no fields.  Both results
+    come from one parse.  The rows are flat and hold none of the objects' bytes, so
+    they take little room when persisted.
+    """
+    exploded = parse_objects(files).select(
+        "accepted",
+        "size",
+        F.col("name").alias("src_file"),
+        F.posexplode(F.when(F.col("accepted"), F.col("_records")).otherwise(F.array(F.lit(None)))).alias("src_pos", "_rec"),
     )
+    return _fields_of(exploded, "accepted", "size")
 
 
 def raw_flight_records(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.marts import at_airports, is_cancelled_status
 from aerolake.functions.text import upper_code
 from aerolake.schemas import ANALYSED_AIRPORTS
-from aerolake.sources.flight_files import malformed_objects, parse_objects, raw_flight_records, records_of
+from aerolake.sources.flight_files import malformed_objects, raw_flight_records, records_and_rejects
 from aerolake.sources.polls import poll_records
 from aerolake.sources.tables import stored_table
 from aerolake.streaming.survivors import FILE_RANK, PARTITION_COLS, POLL_RANK, SurvivorStore
@@ -215,12 +215,14 @@ def file_stream_to_records(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_objects(batch).persist()
-        records_of(parsed).write.mode("overwrite").parquet(f"{records_path.rstrip('/')}/batch={batch_id}")
-        parsed.where(~F.col("accepted")).select("name", "size").write.mode("overwrite").parquet(
+        rows = records_and_rejects(batch).persist()
+        rows.where("accepted").drop("accepted", "size").write.mode("overwrite").parquet(
+            f"{records_path.rstrip('/')}/batch={batch_id}"
+        )
+        rows.where(~F.col("accepted")).select(F.col("src_file").alias("name"), "size").write.mode("overwrite").parquet(
             f"{quarantine_path.rstrip('/')}/batch={batch_id}"
         )
-        parsed.unpersist()
+        rows.unpersist()
 
     writer = objects.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     _run(writer, available_now)

@@ -17,6 +17,7 @@ from aerolake.sources.tables import read_table
 from aerolake.streaming import poll_jobs as pj
 from aerolake.streaming.sources import stream_parquet
 from aerolake.streaming.survivors import FILE_RANK, SurvivorStore, source_order
+from tests.helpers import as_json, files_frame, record
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +119,27 @@ def test_file_stream_exactly_once(spark, inputs, tmp_dir):
     assert sorted(r.name for r in spark.read.parquet(quarantine).collect()) == sorted(r.name for r in malformed_objects(files).collect())
 
 
+def test_file_stream_keeps_little_between_its_writes(spark, tmp_dir, monkeypatch):
+    """What a batch persists for its second write is far smaller than the files it read."""
+    # Made-up flights and one deliberately cut text.
+    flights = [as_json([record(flight=f"AL{n}", sched=f"{i % 24:02d}:{n % 60:02d}") for n in range(200)]) for i in range(40)]
+    files = files_frame(spark, [(f"f{i:02d}.json", text) for i, text in enumerate(flights)] + [("cut.json", flights[0][:-9])])
+    files.coalesce(4).write.parquet(os.path.join(tmp_dir, "objects"))
+    kept_now = lambda: sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, kept, unpersist = kept_now(), [], type(files).unpersist
+
+    def measured(df, *args):
+        kept.append(kept_now() - before)
+        return unpersist(df, *args)
+
+    monkeypatch.setattr(type(files), "unpersist", measured)
+    records, quarantine, ckpt = (os.path.join(tmp_dir, x) for x in ("records", "quarantine", "ckpt"))
+    pj.file_stream_to_records(stream_parquet(spark, os.path.join(tmp_dir, "objects"), files.schema), records, quarantine, ckpt)
+    assert max(kept, default=0) < sum(map(len, flights)) / 2
+    assert spark.read.parquet(records).count() == 40 * 200
+    assert [(r["name"], r["size"]) for r in spark.read.parquet(quarantine).collect()] == [("cut.json", len(flights[0]) - 9)]
+
+
 def test_layout_follows_size():
     from aerolake.streaming.survivors import choose_layout
 
